@@ -1,0 +1,22 @@
+"""Cutting indicators into tiles of whole series, so that matrix work on a tile fits in a task."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from yearbook.runtime import broadcast_if_small
+
+FACTS_PER_TILE = 20_000
+
+
+def with_tiles(rows: DataFrame, facts: DataFrame, facts_per_tile: int) -> DataFrame:
+    """Add each row's ``tile``, and the number of ``tiles`` that its indicator has.
+
+    An indicator gets as many tiles as its share of ``facts`` needs, and its countries are hashed
+    over them. Only the few indicators with more than one tile have to be looked up.
+    """
+    needed = F.ceil(F.count("*") / facts_per_tile).cast("int").alias("tiles")
+    large = facts.groupBy("indicator_key").agg(needed).where(F.col("tiles") > 1)
+    sized = rows.join(broadcast_if_small(large), "indicator_key", "left").fillna({"tiles": 1})
+    return sized.withColumn("tile", F.pmod(F.xxhash64("country_key"), "tiles").cast("int"))
