@@ -12,8 +12,8 @@ CLOSED_ERAS = {"Pre-1990": 1990, "1990s": 2000, "2000s": 2010, "2010s": 2020}
 OPEN_ERA = "2020s"
 ERAS = (*CLOSED_ERAS, OPEN_ERA)
 
-# The folder levels of a snapshot day, with the format of each.
-DAY_FOLDERS = {"year": "yyyy", "month": "MM", "day": "dd"}
+# The folder levels of a snapshot day, with the number of digits of each.
+DAY_FOLDERS = {"year": 4, "month": 2, "day": 2}
 
 _DATED_FILE = r"(?s)\A.*/year=(?!0000)(\d{4})/month=(\d{2})/day=(\d{2})/[^/]*\z"
 
@@ -31,7 +31,10 @@ def era(year: Column) -> Column:
 
 def day_parts(day: Column) -> dict[str, Column]:
     """A day's zero-padded ``year``, ``month`` and ``day`` folder values."""
-    return {level: F.date_format(day, pattern) for level, pattern in DAY_FOLDERS.items()}
+    return {
+        level: F.lpad(F.date_part(F.lit(level), day).cast("string"), digits, "0")
+        for level, digits in DAY_FOLDERS.items()
+    }
 
 
 def day_folder(day: Column) -> Column:

@@ -2,31 +2,40 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _END = "end of document"
 
-# The JSON type that a value has, by the first character of its text. Any other is a number.
-_TYPE_BY_START = {
-    "{": "object",
-    "[": "array",
-    '"': "string",
-    "t": "boolean",
-    "f": "boolean",
-    "n": "null",
+# The JSON name of each of Spark's types. Any other type is a number.
+_JSON_TYPES = {
+    "OBJECT": "object",
+    "ARRAY": "array",
+    "STRING": "string",
+    "BOOLEAN": "boolean",
+    "VOID": "null",
 }
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once. Spark repeats it in each branch of a ``when``."""
+    return F.transform(F.array(value), use)[0]
+
+
 def parse_document(text: Column) -> Column:
     """Text that is exactly one complete JSON value as a variant, and anything else as null.
 
     Spark stops reading after the first value, so two uploads glued together would pass as the
     first alone. Parsing the text inside an array, before a marker, makes it read to the end.
     """
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END}"]')))
-    complete = F.try_variant_get(wrapped, "$[1]", "string") == _END
-    return F.when(complete, F.try_variant_get(wrapped, "$[0]", "variant"))
+
+    def unwrap(wrapped: Column) -> Column:
+        complete = F.try_variant_get(wrapped, "$[1]", "string") == _END
+        return F.when(complete, F.try_variant_get(wrapped, "$[0]", "variant"))
+
+    return _once(F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END}"]'))), unwrap)
 
 
 def object_count(objects: Column) -> Column:
@@ -34,7 +43,7 @@ def object_count(objects: Column) -> Column:
 
     Such a cast turns elements of another type, and only those, into nulls.
     """
-    return F.when(F.forall(objects, lambda item: item.isNotNull()), F.array_size(objects))
+    return _once(objects, lambda items: F.when(F.forall(items, F.isnotnull), F.array_size(items)))
 
 
 def as_integer(value: Column) -> Column:
@@ -49,5 +58,6 @@ def as_fields(value: Column) -> Column:
 
 def json_type(value: Column) -> Column:
     """``object``, ``array``, ``string``, ``number``, ``boolean`` or ``null``."""
-    types = F.create_map(*(F.lit(item) for pair in _TYPE_BY_START.items() for item in pair))
-    return F.coalesce(F.try_element_at(types, F.substring(F.to_json(value), 1, 1)), F.lit("number"))
+    names = F.create_map(*(F.lit(item) for pair in _JSON_TYPES.items() for item in pair))
+    spark_type = F.substring_index(F.schema_of_variant(value), "<", 1)
+    return F.coalesce(F.try_element_at(names, spark_type), F.lit("number"))

@@ -12,10 +12,14 @@ def significant_length(text: Column) -> Column:
 
 
 def exceeds(text: Column, limit: int) -> Column:
-    """True if the text cannot be stored in ``limit`` characters. Null always can."""
-    return text.isNotNull() & (significant_length(text) > limit)
+    """True if the text cannot be stored in ``limit`` characters. Null always can.
+
+    The size in bytes is known without decoding, and settles the question for nearly all values.
+    """
+    return text.isNotNull() & (F.octet_length(text) > limit) & (significant_length(text) > limit)
 
 
 def cut_excess_spaces(text: Column, limit: int) -> Column:
     """Cut text to ``limit`` characters if only spaces lie beyond; leave it alone otherwise."""
-    return F.when(exceeds(text, limit), text).otherwise(F.substring(text, 1, limit))
+    only_padded = (F.octet_length(text) > limit) & (significant_length(text) <= limit)
+    return F.when(only_padded, F.substring(text, 1, limit)).otherwise(text)

@@ -7,11 +7,10 @@ than its figures' base rates suggest. Both are shrunk toward the average where e
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from yearbook.operators.cleaning import with_figure, with_keys
-from yearbook.operators.revisions import SNAPSHOT, snapshot_calendar
+from yearbook.operators.revisions import cell_figures
 from yearbook.runtime import broadcast_if_small, materialize
 from yearbook.schemas import CELL
 
@@ -27,22 +26,20 @@ def revision_examples(observations: DataFrame) -> DataFrame:
 
     ``revised`` says whether the two differ. ``status`` and ``disputed`` describe the first alone.
     """
-    figures = with_keys(with_figure(observations), *CELL).groupBy(*CELL, "ingest_date").agg(
-        F.max("gdp_usd").alias("gdp_usd"),
-        F.coalesce(F.max("obs_status"), F.lit("")).alias("status"),
-        (F.min("gdp_usd") != F.max("gdp_usd")).alias("disputed"),
+    span = F.min("ingest_date").alias("first_date"), F.max("ingest_date").alias("last_date")
+    feeds = observations.groupBy("indicator_id").agg(*span)
+
+    earliness = (-F.unix_date("ingest_date")).alias("earliness")
+    first = F.max(F.struct(earliness, "gdp_usd", "obs_status"))
+    dated = F.struct("ingest_date", "gdp_usd")
+    cells = cell_figures(observations).groupBy(*CELL).agg(
+        *span,
+        (first["gdp_usd"] != F.max(dated)["gdp_usd"]).alias("revised"),
+        F.coalesce(first["obs_status"], F.lit("")).alias("status"),
+        (first["gdp_usd"] != F.min(dated)["gdp_usd"]).alias("disputed"),
     )
-    is_first, is_last = F.isnull("previous_date"), F.isnull("next_date")
-    ends = snapshot_calendar(observations).where(is_first != is_last)
-
-    def at(end: Column, name: str) -> Column:
-        return F.max(F.when(end, F.col(name)))
-
-    cells = figures.join(ends, list(SNAPSHOT)).groupBy(*CELL).agg(
-        (at(is_first, "gdp_usd") != at(is_last, "gdp_usd")).alias("revised"),
-        *(at(is_first, name).alias(name) for name in _KIND),
-    )
-    return with_keys(cells, "revised")
+    in_both = cells.join(feeds, ["indicator_id", "first_date", "last_date"])
+    return in_both.where(F.col("first_date") < F.col("last_date")).select(*CELL, "revised", *_KIND)
 
 
 def with_risk(training: DataFrame, examples: DataFrame) -> DataFrame:

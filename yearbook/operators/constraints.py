@@ -48,30 +48,44 @@ def breaks_row_rule(table: Table) -> Column:
 
 
 def row_violations(rows: DataFrame, table: Table) -> DataFrame:
-    """One row per broken not-null or length ``rule``, with the ``row_count`` that breaks it."""
-    tests = (F.when(broken, rule) for rule, broken in row_rules(table).items())
-    broken = rows.where(breaks_row_rule(table)).select(F.explode(F.array(*tests)).alias("rule"))
-    return with_keys(broken, "rule").groupBy("rule").agg(F.count("*").alias("row_count"))
+    """One row per not-null or length ``rule``, with the ``row_count`` that breaks it."""
+    counts = (
+        F.struct(F.lit(rule).alias("rule"), F.count_if(broken).alias("row_count"))
+        for rule, broken in row_rules(table).items()
+    )
+    return rows.agg(F.array(*counts).alias("counts")).select(F.inline("counts"))
 
 
-def key_violations(star: Star, changed: Sequence[Table]) -> DataFrame:
-    """One row per unique or foreign key ``rule`` that the changed tables break."""
-    found = {}
+def key_rules(star: Star, changed: Sequence[Table]) -> dict[str, DataFrame]:
+    """The unique and foreign key rules that a change could break, each with the keys that do."""
+    rules = {}
     for table in changed:
         for keys in table.unique:
-            found[f"{table.name}({', '.join(keys)}) repeats"] = repeated_keys(star[table], keys)
+            rules[f"{table.name}({', '.join(keys)}) repeats"] = repeated_keys(star[table], keys)
     for table in star:
         for parent in table.parents:
             if table in changed or parent in changed:
                 rule = f"{table.name}.{parent.key} is not in {parent.name}"
-                found[rule] = missing_keys(star[table], star[parent], parent.key)
-    labelled = (rows.select(F.lit(rule).alias("rule"), "row_count") for rule, rows in found.items())
-    return union_all(labelled).groupBy("rule").agg(F.sum("row_count").alias("row_count"))
+                rules[rule] = missing_keys(star[table], star[parent], parent.key)
+    return rules
+
+
+def key_violations(star: Star, changed: Sequence[Table]) -> DataFrame:
+    """One row per ``rule`` of ``key_rules``, with the ``row_count`` that breaks it."""
+    row_count = F.coalesce(F.sum("row_count"), F.lit(0)).alias("row_count")
+    rules = key_rules(star, changed).items()
+    return union_all(keys.agg(F.lit(rule).alias("rule"), row_count) for rule, keys in rules)
+
+
+def star_violations(star: Star) -> DataFrame:
+    """One row per ``rule`` of the star, with the ``row_count`` that breaks it."""
+    by_row = (row_violations(rows, table) for table, rows in star.items())
+    return union_all([*by_row, key_violations(star, list(star))])
 
 
 def enforce(violations: DataFrame) -> None:
-    """Raise ``Rejected`` if there are violations. They come as one row per rule."""
-    broken = dict(sorted(violations.collect()))
+    """Raise ``Rejected`` if any rule is broken. ``violations`` has one row per rule."""
+    broken = {rule: rows for rule, rows in violations.collect() if rows}
     if broken:
         raise Rejected(broken)
 

@@ -32,8 +32,13 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], value: str, time: str)
 
 
 def unseen(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The source rows whose key the target lacks."""
-    return source.join(target, list(keys), "left_anti")
+    """The source rows whose key the target lacks.
+
+    Spark may move an anti join below the aggregate that made the source, which then has to be
+    computed again for each use. An outer join stays above it and shares its shuffle.
+    """
+    known = target.select(*keys, F.lit(True).alias("_known"))
+    return source.join(known, list(keys), "left").where(F.isnull("_known")).drop("_known")
 
 
 def insert_if_absent(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -4,12 +4,13 @@ A snapshot is everything that one indicator published on one day, so a cell that
 withdrawn. The functions therefore take all observations with their ``ingest_date``, including
 those without a figure or key: such rows still prove that the snapshot exists.
 
-Rows are first reduced to one per cell and day, and windows only ever span one cell's days. What
+Rows are reduced per cell before any shuffle, and windows only ever span one cell's days. What
 is known about a whole indicator comes in through a join, which Spark can split if it is skewed.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
@@ -17,22 +18,31 @@ from pyspark.sql import functions as F
 
 from yearbook.functions.numbers import is_finite
 from yearbook.operators.cleaning import with_figure, with_keys
-from yearbook.operators.merge import largest_per_key
+from yearbook.operators.merge import largest_per_key, latest_per_key
 from yearbook.schemas import CELL
 
 SNAPSHOT = ("indicator_id", "ingest_date")
 
 
+def cell_figures(observations: DataFrame) -> DataFrame:
+    """The observations that have a figure and a complete key."""
+    return with_keys(with_figure(observations), *CELL)
+
+
 def snapshot_figures(observations: DataFrame) -> DataFrame:
     """One row per cell and snapshot in which it has a figure: the largest, if it has several."""
-    cells = with_keys(with_figure(observations), *CELL)
-    return largest_per_key(cells, (*CELL, "ingest_date"), "gdp_usd")
+    return largest_per_key(cell_figures(observations), (*CELL, "ingest_date"), "gdp_usd")
+
+
+def latest_snapshots(observations: DataFrame) -> DataFrame:
+    """Each indicator with the ``ingest_date`` of its last snapshot."""
+    return largest_per_key(observations, ["indicator_id"], "ingest_date")
 
 
 def snapshot_calendar(observations: DataFrame) -> DataFrame:
     """One row per snapshot with the same indicator's ``previous_date`` and ``next_date``."""
     by_date = Window.partitionBy("indicator_id").orderBy("ingest_date")
-    snapshots = with_keys(observations, "indicator_id").select(*SNAPSHOT).distinct()
+    snapshots = observations.select(*SNAPSHOT).distinct()
     return snapshots.withColumns(
         {
             "previous_date": F.lag("ingest_date").over(by_date),
@@ -41,30 +51,12 @@ def snapshot_calendar(observations: DataFrame) -> DataFrame:
     )
 
 
-def _figures_in_calendar(observations: DataFrame) -> DataFrame:
-    return snapshot_figures(observations).join(snapshot_calendar(observations), list(SNAPSHOT))
-
-
-def _with_neighbours(observations: DataFrame) -> DataFrame:
-    """Each figure with the cell's figures in the adjacent snapshots, null where it has none."""
-    by_date = Window.partitionBy(*CELL).orderBy("ingest_date")
-
-    def adjacent(shift, snapshot_date: str) -> Column:
-        is_adjacent = shift("ingest_date").over(by_date) == F.col(snapshot_date)
-        return F.when(is_adjacent, shift("gdp_usd").over(by_date))
-
-    return _figures_in_calendar(observations).withColumns(
-        {
-            "previous_value": adjacent(F.lag, "previous_date"),
-            "next_value": adjacent(F.lead, "next_date"),
-        }
-    )
-
-
 def as_of(observations: DataFrame, day: date) -> DataFrame:
     """The figures of each indicator's last snapshot on or before ``day``."""
-    known = _figures_in_calendar(observations.where(F.col("ingest_date") <= day))
-    return known.where(F.isnull("next_date")).select(*CELL, "gdp_usd", "ingest_date")
+    known = observations.where(F.col("ingest_date") <= day)
+    last_seen = latest_per_key(cell_figures(known), CELL, "gdp_usd", "ingest_date")
+    current = last_seen.join(latest_snapshots(known), list(SNAPSHOT))
+    return current.select(*CELL, "gdp_usd", "ingest_date")
 
 
 def changes(observations: DataFrame) -> DataFrame:
@@ -72,8 +64,37 @@ def changes(observations: DataFrame) -> DataFrame:
 
     An indicator's first snapshot has nothing to be compared with and gives no rows.
     """
+    return with_keys(_events(observations), "previous_date")
+
+
+def history(observations: DataFrame) -> DataFrame:
+    """One row per period in which a cell kept its figure. A current period has no ``valid_to``."""
+    by_date = Window.partitionBy(*CELL).orderBy("ingest_date")
+    so_far = by_date.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    periods = _events(observations).select(
+        *CELL,
+        F.count("new_value").over(so_far).cast("int").alias("version"),
+        F.col("new_value").alias("gdp_usd"),
+        F.col("ingest_date").alias("valid_from"),
+        F.lead("ingest_date").over(by_date).alias("valid_to"),
+    )
+    return with_figure(periods)
+
+
+def _events(observations: DataFrame) -> DataFrame:
+    """Every change of every cell, counting an indicator's first snapshot as additions.
+
+    Each figure looks at the cell's row in the snapshots before and after. It is an arrival if it
+    differs from the one before, and is followed by a withdrawal if there is none after. So no row
+    is ever made for a snapshot that a cell is missing from.
+    """
+    by_date = Window.partitionBy(*CELL).orderBy("ingest_date")
+
+    def adjacent(shift: Callable[[str], Column], snapshot_date: str) -> Column:
+        is_adjacent = shift("ingest_date").over(by_date) == F.col(snapshot_date)
+        return F.when(is_adjacent, shift("gdp_usd").over(by_date))
 
-    def change(day: str, previous_day: str, kind: Column, old: Column, new: Column) -> Column:
+    def event(day: str, previous_day: str, kind: Column, old: Column, new: Column) -> Column:
         return F.struct(
             F.col(day).alias("ingest_date"),
             F.col(previous_day).alias("previous_date"),
@@ -82,42 +103,37 @@ def changes(observations: DataFrame) -> DataFrame:
             new.alias("new_value"),
         )
 
-    before, figure, after = F.col("previous_value"), F.col("gdp_usd"), F.col("next_value")
+    neighbours = {"before": adjacent(F.lag, "previous_date"), "after": adjacent(F.lead, "next_date")}
+    before, figure, after = F.col("before"), F.col("gdp_usd"), F.col("after")
     arrival = F.when(before.isNull(), "added").when(before != figure, "revised")
-    departure = F.when(after.isNull(), "withdrawn")
     candidates = F.array(
-        change("ingest_date", "previous_date", arrival, before, figure),
-        change("next_date", "ingest_date", departure, figure, after),
+        event("ingest_date", "previous_date", arrival, before, figure),
+        event("next_date", "ingest_date", F.when(after.isNull(), "withdrawn"), figure, after),
     )
-    rows = _with_neighbours(observations).select(*CELL, F.inline(candidates))
-    return with_keys(rows, "ingest_date", "previous_date", "change_type")
-
-
-def history(observations: DataFrame) -> DataFrame:
-    """One row per period in which a cell kept its figure. The current period has no ``valid_to``."""
-    starts_period = ~F.col("previous_value").eqNullSafe(F.col("gdp_usd"))
-    version = F.count_if(starts_period).over(Window.partitionBy(*CELL).orderBy("ingest_date"))
-    versions = _with_neighbours(observations).withColumn("version", version.cast("int"))
-    return versions.groupBy(*CELL, "version").agg(
-        F.max("gdp_usd").alias("gdp_usd"),
-        F.min("ingest_date").alias("valid_from"),
-        F.max_by("next_date", "ingest_date").alias("valid_to"),
+    events = (
+        snapshot_figures(observations)
+        .join(snapshot_calendar(observations), list(SNAPSHOT))
+        .withColumns(neighbours)
+        .select(*CELL, F.inline(candidates))
     )
+    return with_keys(events, "ingest_date", "change_type")
 
 
 def masked(observations: DataFrame) -> DataFrame:
     """Cells whose largest figure, which the daily load keeps, was since lowered or withdrawn."""
-    cells = _figures_in_calendar(observations).groupBy(*CELL).agg(
-        F.max(F.struct("gdp_usd", "ingest_date")).alias("kept"),
-        F.max(F.when(F.isnull("next_date"), F.col("gdp_usd"))).alias("current_value"),
+    largest = F.max(F.struct("gdp_usd", "ingest_date"))
+    latest = F.max(F.struct("ingest_date", "gdp_usd"))
+    cells = cell_figures(observations).groupBy(*CELL).agg(
+        largest["gdp_usd"].alias("kept_value"),
+        largest["ingest_date"].alias("last_seen"),
+        latest["gdp_usd"].alias("last_value"),
+        latest["ingest_date"].alias("ingest_date"),
     )
-    kept, current = F.col("kept.gdp_usd"), F.col("current_value")
-    explained = cells.select(
-        *CELL,
-        kept.alias("kept_value"),
-        F.col("kept.ingest_date").alias("last_seen"),
-        current,
-        F.when(current.isNull(), "withdrawn").when(current < kept, "lowered").alias("cause"),
+    newest = latest_snapshots(observations).withColumn("is_current", F.lit(True))
+    current = F.when(F.col("is_current"), F.col("last_value"))
+    cause = F.when(current.isNull(), "withdrawn").when(current < F.col("kept_value"), "lowered")
+    explained = cells.join(newest, list(SNAPSHOT), "left").select(
+        *CELL, "kept_value", "last_seen", current.alias("current_value"), cause.alias("cause")
     )
     return with_keys(explained, "cause")
 

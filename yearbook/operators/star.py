@@ -35,9 +35,19 @@ def _keyed(rows: DataFrame, *keys: str) -> DataFrame:
     return with_keys(with_star_keys(rows), *keys)
 
 
+def _names_in_use(rows: DataFrame, *by: str) -> DataFrame:
+    """The distinct pairs of code and name.
+
+    Spark takes the maximum of text by sorting its input, so it pays to shrink that input first.
+    The optimizer would drop a plain ``distinct`` as redundant, but keeps a count that is tested.
+    """
+    pairs = _keyed(rows, "country_key").groupBy("country_key", "country_name", *by).count()
+    return pairs.where(F.col("count") > 0)
+
+
 def greatest_names(rows: DataFrame) -> DataFrame:
     """One row per country code with its greatest name, null if it has none."""
-    return merge.largest_per_key(_keyed(rows, "country_key"), ["country_key"], "country_name")
+    return merge.largest_per_key(_names_in_use(rows), ["country_key"], "country_name")
 
 
 def observed_years(rows: DataFrame) -> DataFrame:
@@ -88,7 +98,7 @@ def days_as_star(rows: DataFrame, load_clock: time) -> Star:
     A later load overwrites an earlier one, so only each key's last day matters, and any number
     of days can be merged with one pass over the stored facts.
     """
-    countries = _keyed(rows, "country_key")
+    countries = _names_in_use(rows, "ingest_date")
     names = merge.latest_per_key(countries, ["country_key"], "country_name", "ingest_date")
     return {
         **batch_dimensions(rows),
@@ -114,9 +124,10 @@ def merge_facts(stored: DataFrame, incoming: DataFrame, last_id: int) -> DataFra
 
 def with_known_keys(facts: DataFrame, star: Star) -> DataFrame:
     """Keep the facts whose country, year and indicator are all in their dimension."""
+    known = facts
     for dimension in FACT.parents:
-        facts = facts.join(star[dimension], dimension.key, "left_semi")
-    return facts
+        known = known.join(star[dimension], dimension.key, "left_semi")
+    return known.select(*facts.columns)
 
 
 def without_retired(star: Star, requests: DataFrame) -> Star:

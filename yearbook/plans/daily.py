@@ -38,7 +38,7 @@ class DailyReport:
 
     @property
     def succeeded(self) -> bool:
-        return self.transform.succeeded
+        return self.extract.succeeded and self.transform.succeeded
 
 
 def run_day(

@@ -35,4 +35,4 @@ def rebuild_year_layer(lake: Lake, records: DataFrame) -> DataFrame:
 
 def _replace(folder: Folder, rows: DataFrame) -> DataFrame:
     rows.write.mode("overwrite").parquet(folder.uri)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder.uri)
+    return folder.read_parquet(rows.schema)

@@ -28,6 +28,11 @@ class ExtractReport:
     advertised_records: int
     fetched_records: int
 
+    @property
+    def succeeded(self) -> bool:
+        """False if there were extractions and not one completed, as when the feed is down."""
+        return bool(self.days) or not self.extractions
+
 
 def extract(lake: Lake, source: PageSource, run_date: date | str) -> ExtractReport:
     """Save the records of each extraction's highest complete attempt, replacing earlier saves.
@@ -68,7 +73,7 @@ def read_audit(lake: Lake, run_date: date | str) -> DataFrame:
     folder = lake.extract_audit(run_date)
     if not folder.exists():
         raise FileNotFoundError(f"the run of {run_date} has no extract in {lake.root}")
-    return lake.spark.read.schema(pages.AUDIT_SCHEMA).parquet(folder.uri)
+    return folder.read_parquet(pages.AUDIT_SCHEMA)
 
 
 def land(lake: Lake, run_date: date | str) -> list[date]:

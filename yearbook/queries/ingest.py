@@ -10,27 +10,26 @@ from yearbook.operators import cleaning, pages, profiling, snapshots
 from yearbook.plans.extract import extract, land
 from yearbook.queries.sandbox import RUN_DATE, open_archive, open_lake
 from yearbook.runtime import pin
-from yearbook.schemas import API_PAGES, SNAPSHOT_FILES
 from yearbook.sources.feed import LoggedFeed
-from yearbook.sources.tables import read_table
+from yearbook.sources.tables import read_files, read_responses
 
 
 def extract_snapshots(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """Save the records of each extraction's highest complete attempt, and read them back."""
     lake = open_lake(spark, data_dir)
-    report = extract(lake, LoggedFeed(read_table(spark, data_dir, API_PAGES)), run_date)
+    report = extract(lake, LoggedFeed(read_responses(spark, data_dir)), run_date)
     return pages.with_record_fields(lake.extracts.read(report.days))
 
 
 def extract_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare what each extraction fetched with what the feed advertised."""
-    return pages.audit_extractions(pin(pages.inspect_pages(read_table(spark, data_dir, API_PAGES))))
+    return pages.audit_extractions(pin(pages.inspect_pages(read_responses(spark, data_dir))))
 
 
 def land_raw_snapshots(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """Land the extracted days over the raw layer, and count what each snapshot then holds."""
     lake = open_lake(spark, data_dir, raw=True)
-    extract(lake, LoggedFeed(read_table(spark, data_dir, API_PAGES)), run_date)
+    extract(lake, LoggedFeed(read_responses(spark, data_dir)), run_date)
     land(lake, run_date)
     return profiling.snapshot_sizes(lake.raw.read())
 
@@ -42,9 +41,9 @@ def read_snapshot_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def snapshot_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every archived file as ok, empty, unreadable or ignored."""
-    return snapshots.audit_files(read_table(spark, data_dir, SNAPSHOT_FILES))
+    return snapshots.audit_files(read_files(spark, data_dir))
 
 
 def snapshot_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the fields and JSON types of archived records, and when each was in use."""
-    return snapshots.field_usage(read_table(spark, data_dir, SNAPSHOT_FILES))
+    return snapshots.field_usage(read_files(spark, data_dir))

@@ -11,15 +11,14 @@ from yearbook.plans.backfill import backfill
 from yearbook.plans.daily import run_day
 from yearbook.plans.transform import transform, transform_archive
 from yearbook.queries.sandbox import RUN_DATE, open_archive, open_lake, published_facts
-from yearbook.schemas import API_PAGES
 from yearbook.sources.feed import LoggedFeed
-from yearbook.sources.tables import read_table
+from yearbook.sources.tables import read_responses
 
 
 def daily_run(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """Extract the logged pages, land them, transform all history, and list the facts."""
     lake = open_lake(spark, data_dir, raw=True, star=True)
-    run_day(lake, LoggedFeed(read_table(spark, data_dir, API_PAGES)), run_date)
+    run_day(lake, LoggedFeed(read_responses(spark, data_dir)), run_date)
     return published_facts(lake)
 
 

@@ -11,6 +11,7 @@ from yearbook.operators import cleaning, profiling, summaries
 from yearbook.plans import derived, transform
 from yearbook.queries.sandbox import RUN_DATE, open_lake, reporting_rejection
 from yearbook.schemas import RAW_OBSERVATIONS, STAGING
+from yearbook.sources import jdbc
 from yearbook.sources.staging import JdbcStaging
 from yearbook.sources.tables import read_table
 
@@ -70,9 +71,10 @@ def rejected_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def stage_cleaned_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace the leftover batch in staging with all cleaned rows, and read staging back.
 
-    Staging is the SQL table that the ``spark.yearbook.staging.*`` settings name, if they name one.
+    Staging is the SQL table that the ``spark.yearbook.jdbc.*`` settings name, if they name one.
     """
-    staging = JdbcStaging.from_settings(spark) or open_lake(spark, data_dir).staging
+    database = jdbc.options_from_settings(spark)
+    staging = JdbcStaging(spark, database) if database else open_lake(spark, data_dir).staging
     staging.overwrite(read_table(spark, data_dir, STAGING))
     with reporting_rejection():
         staging.replace(cleaning.clean(read_table(spark, data_dir, RAW_OBSERVATIONS)))

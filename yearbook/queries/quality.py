@@ -1,12 +1,12 @@
-"""Checks and profiles of staging, the archive and the raw layer. None of them changes anything."""
+"""Checks and profiles of the raw layer, the archive, staging and the star. They change nothing."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from yearbook.operators import cleaning, constraints, profiling, reconciliation, snapshots, star
-from yearbook.schemas import CELL, FACT, RAW_OBSERVATIONS, SNAPSHOT_FILES, STAGING
-from yearbook.sources.tables import read_star, read_table
+from yearbook.schemas import CELL, FACT, RAW_OBSERVATIONS, STAGING
+from yearbook.sources.tables import read_files, read_star, read_table
 
 
 def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,6 +32,11 @@ def check_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
     return constraints.overlong_values(_cleaned_archive(spark, data_dir), STAGING, by=["path"])
 
 
+def check_star(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the rows of the stored star that break each of its rules, as before adopting one."""
+    return constraints.star_violations(read_star(spark, data_dir))
+
+
 def validate_daily_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decide which archived days the warehouse would accept."""
     dated = cleaning.with_keys(_cleaned_archive(spark, data_dir), "ingest_date")
@@ -75,5 +80,5 @@ def _observations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _cleaned_archive(spark: SparkSession, data_dir: str) -> DataFrame:
-    parsed = snapshots.parse_files(read_table(spark, data_dir, SNAPSHOT_FILES))
+    parsed = snapshots.parse_files(read_files(spark, data_dir))
     return cleaning.clean(snapshots.file_records(parsed), "path", "ingest_date")

@@ -78,6 +78,16 @@ def growth_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.outliers(read_table(spark, data_dir, FACT))
 
 
+def unit_slips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find single figures that are off by a power of 1,000, and propose the intended value."""
+    return series.unit_slips(read_table(spark, data_dir, FACT))
+
+
+def copied_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find series that republish another one, and would count twice in totals and models."""
+    return series.copies(read_table(spark, data_dir, FACT))
+
+
 def country_comovement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure, per indicator, how closely the growth of two countries moves together."""
     return comovement.country_correlations(read_table(spark, data_dir, FACT))

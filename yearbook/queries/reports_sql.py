@@ -168,6 +168,31 @@ SELECT indicator_key, country_key, time_key, log_growth, distance / spread AS sc
 FROM scaled WHERE spread >= 1e-9 AND abs(score) > 6
 """
 
+UNIT_SLIPS = f"""
+WITH {FINITE_FACTS},
+neighbours AS (
+    SELECT *, lag(gdp_usd) OVER series AS earlier, lead(gdp_usd) OVER series AS later,
+           pow(1000, round((log10(gdp_usd) - log10(earlier)) / 3)) AS factor
+    FROM facts WHERE gdp_usd > 0
+    WINDOW series AS (PARTITION BY indicator_key, country_key ORDER BY time_key)
+)
+SELECT * EXCLUDE (earlier, later), gdp_usd / factor AS likely_value FROM neighbours
+WHERE factor <> 1 AND likely_value > earlier / 2 AND likely_value < earlier * 2
+  AND likely_value > later / 2 AND likely_value < later * 2
+"""
+
+COPIED_SERIES = f"""
+WITH {FINITE_FACTS},
+contents AS (
+    SELECT indicator_key, country_key, list((time_key, gdp_usd) ORDER BY time_key) AS points
+    FROM facts GROUP BY ALL HAVING count(DISTINCT gdp_usd) >= 5
+)
+SELECT indicator_key, country_key, first(indicator_key) OVER alike AS original_indicator,
+       first(country_key) OVER alike AS original_country, len(points) AS year_count
+FROM contents WINDOW alike AS (PARTITION BY points ORDER BY indicator_key, country_key)
+QUALIFY row_number() OVER alike > 1
+"""
+
 COUNTRY_CORRELATIONS = f"""
 WITH {FINITE_FACTS},
 pairs AS (

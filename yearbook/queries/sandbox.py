@@ -13,10 +13,10 @@ from yearbook.operators.constraints import Rejected
 from yearbook.operators.star import facts_with_attributes
 from yearbook.plans.load import LOAD_CLOCK
 from yearbook.runtime import concurrently, scratch_folder
-from yearbook.schemas import RAW_OBSERVATIONS, SNAPSHOT_FILES, STAGING, STAR_TABLES
+from yearbook.schemas import RAW_OBSERVATIONS, SNAPSHOT_FILES, STAGING
 from yearbook.sources.archive import Archive, RestoredArchive
 from yearbook.sources.lake import Lake
-from yearbook.sources.tables import read_table, table_path
+from yearbook.sources.tables import read_table, star_folders
 
 log = logging.getLogger(__name__)
 
@@ -41,8 +41,7 @@ def open_lake(
     if staging:
         steps.append(lambda: lake.staging.overwrite(read_table(spark, data_dir, STAGING)))
     if star:
-        paths = {table: table_path(data_dir, table) for table in STAR_TABLES}
-        steps.append(lambda: lake.warehouse.adopt(paths))
+        steps.append(lambda: lake.warehouse.adopt(star_folders(spark, data_dir)))
     concurrently(spark, *steps)
     return lake
 

@@ -119,9 +119,12 @@ FACTS_AFTER_LATEST_FIGURES = f"WITH {OBSERVATIONS}, {_known_facts_after('cleaned
 
 MERGED_COUNTRIES = f"{_STAGED_LOAD} SELECT * FROM new_countries"
 
-MERGED_INDICATORS = f"{_STAGED_LOAD} SELECT * FROM new_indicators"
+# A code without a name stops only the loads that write the country dimension.
+_NAMED_ROWS = "(SELECT * REPLACE ('' AS country_name) FROM stg_gdp)"
 
-MERGED_YEARS = f"{_STAGED_LOAD} SELECT * FROM new_years"
+MERGED_INDICATORS = f"WITH {GIVEN_STAR}, {star_after(_NAMED_ROWS)} SELECT * FROM new_indicators"
+
+MERGED_YEARS = f"WITH {GIVEN_STAR}, {star_after(_NAMED_ROWS)} SELECT * FROM new_years"
 
 REMAINING_FACTS = f"WITH {_STAR_WITHOUT_RETIRED} SELECT * FROM old_facts"
 

@@ -9,8 +9,9 @@ from __future__ import annotations
 import sys
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark import cloudpickle, inheritable_thread_target
@@ -55,7 +56,7 @@ def materialize(rows: DataFrame, label: str, *partition_by: str) -> DataFrame:
     """Compute a large result once and continue from Parquet, so that readers can prune it."""
     folder = scratch_folder(rows.sparkSession, label) / "rows"
     rows.write.partitionBy(*partition_by).parquet(folder.uri)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder.uri)
+    return folder.read_parquet(rows.schema)
 
 
 def observed(rows: DataFrame, /, **metrics: Column) -> tuple[DataFrame, Observation]:
@@ -76,6 +77,29 @@ def broadcast_if_small(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) ->
     return F.broadcast(pinned) if (size.get["bytes"] or 0) <= max_bytes else pinned
 
 
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal the rows of a scan out to all cores if it has too few splits to keep them busy.
+
+    JSON text compresses so well that one split can hold minutes of parsing. A scan with enough
+    splits, as any large one has, is not shuffled.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores, *keys) if 2 * rows.rdd.getNumPartitions() <= cores else rows
+
+
+@contextmanager
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Within the block, apply those of the settings that the session's owner has not set."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from yearbook.operators import snapshots
-from yearbook.runtime import materialize, observed, ship_with_tasks
+from yearbook.runtime import default_settings, materialize, observed, ship_with_tasks
 from yearbook.sources.folder import Folder
 
 log = logging.getLogger(__name__)
@@ -22,6 +22,8 @@ ship_with_tasks(__name__)
 
 UNREADABLE_FILES_LOGGED = 20
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 
 @dataclass(frozen=True)
 class ArchiveScan:
@@ -30,7 +32,14 @@ class ArchiveScan:
     records: DataFrame
     unreadable_files: DataFrame
     record_count: int
-    unreadable_count: int
+
+    def report(self) -> None:
+        log.info("read %d archived records", self.record_count)
+        unreadable, seen = observed(self.unreadable_files, files=F.count("*"))
+        first = unreadable.select("path").orderBy("path").take(UNREADABLE_FILES_LOGGED)
+        if first:
+            paths = ", ".join(row.path for row in first)
+            log.warning("%d snapshot files are unreadable, first: %s", seen.get["files"], paths)
 
 
 @dataclass(frozen=True)
@@ -41,45 +50,41 @@ class Archive:
 
     def scan(self) -> ArchiveScan:
         """Parse every file once, and report the unreadable ones instead of dropping them unseen."""
-        unreadable = F.col("status") == "unreadable"
+        texts = self._whole_files()
+        path = self._path(F.col("_metadata.file_path")).alias("path")
         parsed, seen = observed(
-            snapshots.parse_files(self.files()),
+            snapshots.parse_files(texts.select(path, F.col("value").alias("content"))),
             records=F.sum("record_count"),
-            unreadable=F.count_if(unreadable),
         )
         parsed = materialize(parsed, "archive")
+
+        # Spark lists files of no bytes but reads no row from them. They are failed uploads.
+        listing = pa.table({"uri": pa.array(texts.inputFiles(), pa.string())})
+        listed = self.root.spark.createDataFrame(listing).withColumn("path", self._path(F.col("uri")))
+        blank = listed.join(parsed, "path", "left_anti").withColumn("content", F.lit(""))
+        files = parsed.drop("records").unionByName(snapshots.audit_files(blank))
+
         scan = ArchiveScan(
             records=snapshots.file_records(parsed),
-            unreadable_files=parsed.where(unreadable).select("path", "ingest_date", "size_bytes"),
+            unreadable_files=files.where(F.col("status") == "unreadable"),
             record_count=seen.get["records"] or 0,
-            unreadable_count=seen.get["unreadable"],
         )
-        log.info("read %d records from %s", scan.record_count, self.root)
-        if scan.unreadable_count:
-            first = scan.unreadable_files.orderBy("path").take(UNREADABLE_FILES_LOGGED)
-            paths = ", ".join(row.path for row in first)
-            log.warning("%d snapshot files are unreadable, first: %s", scan.unreadable_count, paths)
+        scan.report()
         return scan
 
-    def files(self) -> DataFrame:
-        """One row per file that is named like a snapshot, with its ``path`` and ``content``."""
+    def _whole_files(self) -> DataFrame:
+        """One row per file named like a snapshot. Folders are listed in batches, not one a task."""
         spark = self.root.spark
-        scan = spark.read.text(
-            self.root.uri,
-            wholetext=True,
-            recursiveFileLookup=True,
-            pathGlobFilter=snapshots.SNAPSHOT_NAME,
-        )
-        path = self._path(F.col("_metadata.file_path")).alias("path")
-        filled = scan.select(path, F.col("value").alias("content"))
-
-        # Spark lists files of no bytes but reads no row from them. They are failed uploads.
-        listing = spark.createDataFrame(pa.table({"uri": pa.array(scan.inputFiles(), pa.string())}))
-        listed = listing.select(self._path(F.col("uri")).alias("path"))
-        blank = listed.join(scan.select(path), "path", "left_anti")
-        return filled.unionByName(blank.withColumn("content", F.lit("")))
+        with default_settings(spark, {_LISTING_TASKS: str(spark.sparkContext.defaultParallelism)}):
+            return spark.read.text(
+                self.root.uri,
+                wholetext=True,
+                recursiveFileLookup=True,
+                pathGlobFilter=snapshots.SNAPSHOT_NAME,
+            )
 
     def _path(self, uri: Column) -> Column:
+        """The ``path`` by which a file is reported. Spark spells one URI in two ways."""
         return F.regexp_replace(uri, r"\A(\w+):///", "$1:/")
 
 

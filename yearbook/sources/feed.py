@@ -12,13 +12,13 @@ from typing import Protocol
 from urllib import error, parse, request
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from yearbook.operators import pages
 from yearbook.runtime import pin, ship_with_tasks
 from yearbook.schemas import API_PAGES
-from yearbook.sources.folder import Folder
+from yearbook.sources.layers import ResponseLog
 
 log = logging.getLogger(__name__)
 ship_with_tasks(__name__)
@@ -79,22 +79,20 @@ class HttpPages:
 class LiveFeed:
     """Fetches indicators on the executors, starting an indicator afresh if any page goes wrong.
 
-    Every response is appended to ``log_folder`` before it is looked at, so no later stage or task
+    Every response is appended to ``response_log`` before it is looked at, so no later stage or task
     retry asks the feed again. ``connections`` limits how many requests run at once.
     """
 
     fetch: PageFetcher
     indicators: Sequence[str]
-    log_folder: Folder
+    response_log: ResponseLog
     attempts: int = 3
     connections: int = 8
 
     def responses(self, run_date: date) -> DataFrame:
-        folder = self.log_folder / f"run_date={run_date}"
-        logged = [name for name in folder.names() if name.startswith("attempt=")]
-        first = 1 + max((int(name.removeprefix("attempt=")) for name in logged), default=0)
         ids = pa.table({"indicator_id": pa.array(sorted(set(self.indicators)), pa.string())})
-        pending = folder.spark.createDataFrame(ids)
+        pending = self.response_log.root.spark.createDataFrame(ids)
+        first = self.response_log.next_attempt(run_date)
         for attempt in range(first, first + self.attempts):
             complete = self._attempt(pending, run_date, attempt)
             pending = pin(pending.join(complete, "indicator_id", "left_anti"))
@@ -102,26 +100,30 @@ class LiveFeed:
             log.info("attempt %d left %d indicators incomplete", attempt, remaining)
             if not remaining:
                 break
-        return self._read(folder)
+        return self.response_log.read_run(run_date)
 
     def _attempt(self, indicators: DataFrame, run_date: date, attempt: int) -> DataFrame:
         """Fetch all first pages, then the pages that they announce. Return the complete ones."""
-        folder = self.log_folder / f"run_date={run_date}" / f"attempt={attempt}"
-        self._fetch(indicators.withColumn("page", F.lit(1)), folder)
-        opened = pages.opened_attempts(pages.inspect_pages(self._read(folder)))
-        later = F.explode(F.sequence(F.lit(2), F.col("page_count").cast("int"))).alias("page")
-        self._fetch(opened.where(F.col("page_count") > 1).select("indicator_id", later), folder)
-        return pages.complete_attempts(pin(pages.inspect_pages(self._read(folder))))
-
-    def _fetch(self, requests: DataFrame, folder: Folder) -> None:
-        schema = ", ".join(f"{name} {API_PAGES.columns[name]}" for name in _RESPONSE.names)
-        spread = requests.repartition(self.connections, "indicator_id", "page")
-        answers = spread.mapInArrow(partial(_answer_requests, self.fetch), schema)
-        answers.write.mode("append").parquet(folder.uri)
 
-    def _read(self, folder: Folder) -> DataFrame:
-        reader = folder.spark.read.schema(API_PAGES.schema).option("basePath", self.log_folder.uri)
-        return API_PAGES.conform(reader.parquet(folder.uri))
+        def fetch_and_inspect(requests: DataFrame, are_requested: Column) -> DataFrame:
+            self.response_log.append(self._answers(requests), run_date, attempt)
+            logged = self.response_log.read_run(run_date).where(F.col("attempt") == attempt)
+            return pin(pages.inspect_pages(logged.where(are_requested)))
+
+        page = F.col("page")
+        first_pages = fetch_and_inspect(indicators.withColumn("page", F.lit(1)), page == 1)
+        announced = (
+            pages.opened_attempts(first_pages)
+            .where(F.col("page_count") > 1)
+            .withColumn("page", F.explode(F.sequence(F.lit(2), F.col("page_count").cast("int"))))
+        )
+        return pages.complete_attempts(first_pages.union(fetch_and_inspect(announced, page > 1)))
+
+    def _answers(self, requests: DataFrame) -> DataFrame:
+        keys = ("indicator_id", "page")
+        schema = ", ".join(f"{name} {API_PAGES.columns[name]}" for name in _RESPONSE.names)
+        dealt = requests.select(*keys).repartition(self.connections, *keys)
+        return dealt.mapInArrow(partial(_answer_requests, self.fetch), schema)
 
 
 def _answer_requests(

@@ -5,7 +5,8 @@ from __future__ import annotations
 import uuid
 from dataclasses import dataclass, field
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 @dataclass(frozen=True)
@@ -22,7 +23,8 @@ class Folder:
         return self.uri
 
     def _resolve(self, name: str | None = None):
-        path = self.spark._jvm.org.apache.hadoop.fs.Path((self / name).uri if name else self.uri)
+        hadoop_path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")
+        path = hadoop_path((self / name).uri if name else self.uri)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
     def qualified(self) -> str:
@@ -48,6 +50,9 @@ class Folder:
         system.deleteOnExit(path)
         return self / name
 
+    def read_parquet(self, schema: StructType | str) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(self.uri)
+
     def read_text(self, name: str) -> str:
         system, path = self._resolve(name)
         stream = system.open(path)

@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 from yearbook.functions.dates import as_day
 from yearbook.schemas import ANALYTICS, PROCESSED, STAGING
 from yearbook.sources.folder import Folder
-from yearbook.sources.layers import ExtractLayer, RawLayer, RunLayer, YearLayer
+from yearbook.sources.layers import ExtractLayer, RawLayer, ResponseLog, RunLayer, YearLayer
 from yearbook.sources.staging import ParquetStaging, Staging
 from yearbook.sources.warehouse import Warehouse
 
@@ -17,12 +17,18 @@ from yearbook.sources.warehouse import Warehouse
 class Lake:
     """The layers, staging and star below ``root``, which may be any URI that Spark can write."""
 
-    def __init__(self, spark: SparkSession, root: str, staging: Staging | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        staging: Staging | None = None,
+        raw_compression: str = "none",
+    ):
         self.spark = spark
         self.root = Folder(spark, str(root))
-        self.responses = self.root / "responses"
+        self.responses = ResponseLog(self.root / "responses")
         self.extracts = ExtractLayer(self.root / "extracts")
-        self.raw = RawLayer(self.root / "raw")
+        self.raw = RawLayer(self.root / "raw", raw_compression)
         self.processed = RunLayer(self.root / "processed", PROCESSED)
         self.analytics = RunLayer(self.root / "analytics", ANALYTICS)
         self.by_year = YearLayer(self.root / "processed_by_year")

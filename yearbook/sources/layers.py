@@ -9,16 +9,20 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from yearbook.functions.dates import DAY_FOLDERS, as_day, day_parts
 from yearbook.runtime import observed
-from yearbook.schemas import DATED_OBSERVATIONS, RECORD, Table
+from yearbook.schemas import API_PAGES, DATED_OBSERVATIONS, RECORD, Table
 from yearbook.sources.folder import Folder
 
+# Give a layer ``spark.readStream`` to read it as a stream.
+Reader = DataFrameReader | DataStreamReader
 
-def _replace_partitions(rows: DataFrame, *columns: str):
+
+def _replace_partitions(rows: DataFrame, *columns: str) -> DataFrameWriter:
     """A writer that swaps in the partitions that ``rows`` has, at its end, and keeps the others."""
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     return writer.partitionBy(*columns)
@@ -30,6 +34,32 @@ def _with_blank_lines(lines: DataFrame, days: Sequence[date]) -> DataFrame:
     return lines.union(lines.sparkSession.range(0, 1, 1, 1).select(each_day, F.lit("")))
 
 
+@dataclass(frozen=True)
+class ResponseLog:
+    """Every response of the live feed as Parquet, by run date and attempt. It only ever grows."""
+
+    root: Folder
+
+    def next_attempt(self, run_date: date) -> int:
+        """The first attempt number that no run of this date has used."""
+        names = (self.root / f"run_date={run_date}").names()
+        used = (int(name.removeprefix("attempt=")) for name in names if name.startswith("attempt="))
+        return max(used, default=0) + 1
+
+    def append(self, responses: DataFrame, run_date: date, attempt: int) -> None:
+        folder = self.root / f"run_date={run_date}" / f"attempt={attempt}"
+        responses.write.mode("append").parquet(folder.uri)
+
+    def read(self, reader: Reader | None = None) -> DataFrame:
+        reader = reader or self.root.spark.read
+        return API_PAGES.conform(reader.schema(API_PAGES.schema).parquet(self.root.uri))
+
+    def read_run(self, run_date: date) -> DataFrame:
+        """The responses of one run date, without listing the others."""
+        reader = self.root.spark.read.schema(API_PAGES.schema).option("basePath", self.root.uri)
+        return API_PAGES.conform(reader.parquet((self.root / f"run_date={run_date}").uri))
+
+
 @dataclass(frozen=True)
 class ExtractLayer:
     """Extracted records that wait to be landed, each with its place in the feed, by run date."""
@@ -58,9 +88,13 @@ class ExtractLayer:
 
 @dataclass(frozen=True)
 class RawLayer:
-    """Every landed snapshot, whole, in ``year=YYYY/month=MM/day=DD`` folders."""
+    """Every landed snapshot, whole, in ``year=YYYY/month=MM/day=DD`` folders.
+
+    ``compression`` is one of Spark's codecs for text, such as ``gzip``. Days may differ in it.
+    """
 
     root: Folder
+    compression: str = "none"
 
     _SCHEMA = f"{RECORD.schema}, _corrupt_record string, year int, month int, day int"
 
@@ -71,24 +105,21 @@ class RawLayer:
         """
         lines = _with_blank_lines(records.select("ingest_date", "record"), days)
         dated = lines.withColumns(day_parts(F.col("ingest_date"))).drop("ingest_date")
-        _replace_partitions(dated, *DAY_FOLDERS).text(self.root.uri)
+        _replace_partitions(dated, *DAY_FOLDERS).text(self.root.uri, self.compression)
 
     def land_rows(self, rows: DataFrame) -> None:
         """Land typed rows: all their columns but ``ingest_date`` become the record."""
         fields = F.struct(*(name for name in rows.columns if name != "ingest_date"))
         self.land(rows.withColumn("record", F.to_json(fields, {"ignoreNullFields": "false"})))
 
-    def read(self) -> DataFrame:
-        """All snapshots. A filter on ``ingest_date`` skips the folders of other days."""
-        return self._records(self.root.spark.read.schema(self._SCHEMA).json(self.root.uri))
-
-    def stream(self) -> DataFrame:
-        """Present and future snapshots as a stream. A day that is landed again arrives again."""
-        return self._records(self.root.spark.readStream.schema(self._SCHEMA).json(self.root.uri))
+    def read(self, reader: Reader | None = None) -> DataFrame:
+        """All snapshots. A filter on ``ingest_date`` skips the folders of other days.
 
-    @staticmethod
-    def _records(lines: DataFrame) -> DataFrame:
-        """A field of an unexpected type reads as null, but a line that is no JSON stops the job."""
+        A field of an unexpected type reads as null, but a line that is no JSON stops the job
+        instead of passing as a record without a figure. In a stream, a day that is landed again
+        arrives again.
+        """
+        lines = (reader or self.root.spark.read).schema(self._SCHEMA).json(self.root.uri)
         day = F.make_date(*DAY_FOLDERS)
         suspect = F.col("_corrupt_record")
         damaged = F.isnull("value") & suspect.isNotNull() & F.try_parse_json(suspect).isNull()
@@ -122,12 +153,12 @@ class RunLayer:
         _replace_partitions(by_run, "run_date").parquet(self.root.uri)
 
     def read(self, run_date: date) -> DataFrame:
-        return self.root.spark.read.schema(self.table.schema).parquet(self.folder(run_date).uri)
+        return self.folder(run_date).read_parquet(self.table.schema)
 
     def read_runs(self) -> DataFrame:
         """The rows of all runs, each with its ``run_date``."""
-        reader = self.root.spark.read.schema(f"{self.table.schema}, run_date date")
-        return reader.parquet(self.root.uri).select("run_date", *self.table.columns)
+        rows = self.root.read_parquet(f"{self.table.schema}, run_date date")
+        return rows.select("run_date", *self.table.columns)
 
 
 @dataclass(frozen=True)
@@ -143,8 +174,7 @@ class YearLayer:
         writer.partitionBy("year").parquet(self.root.uri)
 
     def read(self) -> DataFrame:
-        rows = self.root.spark.read.schema(DATED_OBSERVATIONS.schema).parquet(self.root.uri)
-        return DATED_OBSERVATIONS.conform(rows)
+        return DATED_OBSERVATIONS.conform(self.root.read_parquet(DATED_OBSERVATIONS.schema))
 
     def read_years(self, first: int, last: int) -> DataFrame:
         """The years from ``first`` to ``last``. No file of another year is opened."""

@@ -11,16 +11,11 @@ from pyspark.sql import functions as F
 
 from yearbook.operators import constraints
 from yearbook.schemas import STAGING
+from yearbook.sources import jdbc
 from yearbook.sources.folder import Folder
 
 log = logging.getLogger(__name__)
 
-JDBC_BATCH_ROWS = 5000
-JDBC_CONNECTIONS = 8
-
-# Session settings below this prefix are Spark JDBC options that put staging into a SQL database.
-JDBC_SETTINGS = "spark.yearbook.staging."
-
 
 class Staging(ABC):
     """A bag of cleaned rows with limits on text lengths and no other rule."""
@@ -73,48 +68,28 @@ class ParquetStaging(Staging):
         self.folder = folder
 
     def read(self) -> DataFrame:
-        return self.spark.read.schema(STAGING.schema).parquet(self.folder.uri)
+        return self.folder.read_parquet(STAGING.schema)
 
     def _write(self, rows: DataFrame, mode: str) -> None:
         rows.write.mode(mode).parquet(self.folder.uri)
 
 
 class JdbcStaging(Staging):
-    """Staging as a table in a SQL database, truncated rather than dropped to keep its definition.
+    """Staging as a table in a SQL database, written 5,000 rows a batch.
 
-    ``options`` are Spark's JDBC options, of which only ``url`` is needed. ``numPartitions`` limits
-    the connections that are open at once.
+    ``options`` are Spark's JDBC options. Only ``url`` is needed; ``dbtable`` names another table.
     """
 
+    # Reads are split by year. The bounds only place the splits: the outer ones are open.
+    _SPLITS = {"partitioncolumn": "year", "lowerbound": "1960", "upperbound": "2040"}
+
     def __init__(self, spark: SparkSession, options: Mapping[str, str]):
         super().__init__(spark)
-        self.options = {
-            "dbtable": STAGING.name,
-            "batchsize": str(JDBC_BATCH_ROWS),
-            "numpartitions": str(JDBC_CONNECTIONS),
-            "fetchsize": str(JDBC_BATCH_ROWS),
-            "truncate": "true",
-            **{name.lower(): value for name, value in options.items()},
-        }
-
-    @classmethod
-    def from_settings(cls, spark: SparkSession) -> JdbcStaging | None:
-        """The table that the session's settings name, such as ``spark.yearbook.staging.url``."""
-        options = {
-            name.removeprefix(JDBC_SETTINGS): value
-            for name, value in spark.conf.getAll.items()
-            if name.startswith(JDBC_SETTINGS)
-        }
-        return cls(spark, options) if options else None
+        self.options = jdbc.with_defaults({"dbtable": STAGING.name, **options})
 
     def read(self) -> DataFrame:
-        """The staged rows, read in parallel by ranges of years.
-
-        The bounds only place the ranges: the outer ones are open, and the first takes null years.
-        """
-        ranges = {"partitioncolumn": "year", "lowerbound": "1960", "upperbound": "2040"}
-        reader = self.spark.read.format("jdbc").options(**{**ranges, **self.options})
+        reader = self.spark.read.format("jdbc").options(**{**self._SPLITS, **self.options})
         return STAGING.conform(reader.load())
 
     def _write(self, rows: DataFrame, mode: str) -> None:
-        rows.write.format("jdbc").options(**self.options).mode(mode).save()
+        jdbc.write(rows, self.options, mode)

@@ -1,4 +1,8 @@
-"""Reading a data folder that holds each table as ``NAME.parquet``, a file or a folder."""
+"""Reading tables by name from a data folder.
+
+A table is ``NAME.parquet`` in that folder, as one file or a folder of files. If there is none and
+the folder is the root of a lake, the lake's own raw layer, response log, staging or star is read.
+"""
 
 from __future__ import annotations
 
@@ -6,29 +10,70 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from yearbook.schemas import STAR_TABLES, Star, Table
-
-
-def table_path(data_dir: str, table: Table) -> str:
-    return f"{str(data_dir).rstrip('/')}/{table.name}.parquet"
+from yearbook.runtime import spread
+from yearbook.schemas import (
+    API_PAGES,
+    PAGE,
+    RAW_OBSERVATIONS,
+    SNAPSHOT_FILES,
+    STAGING,
+    STAR_TABLES,
+    Star,
+    Table,
+)
+from yearbook.sources.folder import Folder
+from yearbook.sources.lake import Lake
 
 
 def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     """Read a table with its declared schema, which saves a pass over the file footers."""
-    return spark.read.schema(table.schema).parquet(table_path(data_dir, table))
+    if table in STAR_TABLES:
+        return read_star(spark, data_dir, [table])[table]
+    lake = Lake(spark, data_dir)
+    in_lake = {RAW_OBSERVATIONS: lake.raw, API_PAGES: lake.responses, STAGING: lake.staging}
+    if table in in_lake and not _parquet(lake, table).exists():
+        return in_lake[table].read()
+    return _parquet(lake, table).read_parquet(table.schema)
+
+
+def read_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The logged responses of the feed, partitioned for parsing their bodies."""
+    return spread(read_table(spark, data_dir, API_PAGES), *PAGE)
+
+
+def read_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archived files, partitioned for parsing their content."""
+    return spread(read_table(spark, data_dir, SNAPSHOT_FILES), "path")
+
+
+def read_star(spark: SparkSession, data_dir: str, tables: Sequence[Table] = STAR_TABLES) -> Star:
+    """Read the star's tables, or only those that are needed, all from the same version."""
+    folders = star_folders(spark, data_dir)
+    return {table: folders[table].read_parquet(table.schema) for table in tables}
+
+
+def star_folders(spark: SparkSession, data_dir: str) -> dict[Table, Folder]:
+    """Where each table of the star is stored."""
+    lake = Lake(spark, data_dir)
+    if lake.warehouse.exists():
+        return lake.warehouse.folders()
+    return {table: _parquet(lake, table) for table in STAR_TABLES}
 
 
 def stream_table(
     spark: SparkSession, data_dir: str, table: Table, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Read a table's present and future files as a stream."""
-    reader = spark.readStream.schema(table.schema)
+    """Read a table's present and future files as a stream, by default all new ones in a batch."""
+    lake = Lake(spark, data_dir)
+    reader = spark.readStream
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    in_lake = {RAW_OBSERVATIONS: lake.raw, API_PAGES: lake.responses}
+    if table in in_lake and not _parquet(lake, table).exists():
+        return in_lake[table].read(reader)
     # A file stream takes a folder or a pattern. As a pattern, the name may be a single file too.
-    return reader.parquet(f"{str(data_dir).rstrip('/')}/{{{table.name}.parquet}}")
+    return reader.schema(table.schema).parquet((lake.root / f"{{{table.name}.parquet}}").uri)
 
 
-def read_star(spark: SparkSession, data_dir: str, tables: Sequence[Table] = STAR_TABLES) -> Star:
-    """Read the star's tables, or only those that are needed."""
-    return {table: read_table(spark, data_dir, table) for table in tables}
+def _parquet(lake: Lake, table: Table) -> Folder:
+    return lake.root / f"{table.name}.parquet"

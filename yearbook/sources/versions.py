@@ -43,3 +43,8 @@ class Versions:
     def new_folder_name(number: int) -> str:
         """A name that no earlier try at the same version has used."""
         return f"v{number:010d}-{uuid.uuid4().hex[:12]}"
+
+    @staticmethod
+    def number_of(folder_name: str) -> int:
+        """The version that a folder was written for."""
+        return int(folder_name.removeprefix("v").partition("-")[0])

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import asdict, dataclass, field, replace
+from dataclasses import asdict, dataclass, field
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
@@ -39,19 +39,26 @@ class Warehouse:
         self.spark = root.spark
         self.versions = Versions(root)
 
+    def exists(self) -> bool:
+        return self.versions.latest() > 0
+
     def create(self) -> None:
         """Create the four tables, empty, unless the warehouse exists."""
-        if not self.versions.latest():
-            change = StarChange(self, StarVersion())
-            change.write({table: table.empty(self.spark) for table in STAR_TABLES})
-            change.publish()
+        if self.exists():
+            return
+        names = {table: f"{table.name}/{Versions.new_folder_name(1)}" for table in STAR_TABLES}
+        writes = (
+            partial(table.empty(self.spark).write.parquet, (self.root / name).uri)
+            for table, name in names.items()
+        )
+        concurrently(self.spark, *writes)
+        self.versions.publish(1, asdict(StarVersion(1, {t.name: name for t, name in names.items()})))
 
-    def adopt(self, paths: Mapping[Table, str]) -> None:
+    def adopt(self, folders: Mapping[Table, Folder]) -> None:
         """Start a warehouse from existing Parquet tables, which are neither copied nor changed."""
-        folders = {t.name: Folder(self.spark, paths[t]).qualified() for t in STAR_TABLES}
-        version = StarVersion(1, folders)
-        highest = self.read(version)[FACT].agg(F.max(FACT.key)).first()[0]
-        self.versions.publish(1, asdict(replace(version, last_id=max(highest or 0, 0))))
+        highest = folders[FACT].read_parquet(FACT.schema).agg(F.max(FACT.key)).first()[0]
+        uris = {table.name: folders[table].qualified() for table in STAR_TABLES}
+        self.versions.publish(1, asdict(StarVersion(1, uris, last_id=max(highest or 0, 0))))
 
     def version(self, number: int | None = None) -> StarVersion:
         """The newest version, or an earlier one by its number."""
@@ -60,14 +67,32 @@ class Warehouse:
             raise FileNotFoundError(f"there is no warehouse at {self.root}")
         return StarVersion(**self.versions.read(number))
 
+    def folders(self, version: StarVersion | None = None) -> dict[Table, Folder]:
+        """The plain Parquet folder of each table in one version, by default the newest."""
+        names = (version or self.version()).folders
+        return {table: self._locate(names[table.name]) for table in STAR_TABLES}
+
     def read(self, version: StarVersion | None = None) -> Star:
         """All four tables as of one version, by default the newest."""
-        folders = (version or self.version()).folders
-        return {table: self.read_folder(table, folders[table.name]) for table in STAR_TABLES}
-
-    def read_folder(self, table: Table, folder: str) -> DataFrame:
-        path = folder if ":" in folder else (self.root / folder).uri
-        return self.spark.read.schema(table.schema).parquet(path)
+        return {t: folder.read_parquet(t.schema) for t, folder in self.folders(version).items()}
+
+    def unused_folders(self, keep_versions: int = 2) -> list[Folder]:
+        """The folders that neither the newest versions nor a running change can need.
+
+        Nothing is deleted here: how long readers may lag is for a retention policy to decide.
+        """
+        newest = self.versions.latest()
+        kept = range(max(newest - keep_versions, 0) + 1, newest + 1)
+        used = {name for number in kept for name in self.version(number).folders.values()}
+        return [
+            self.root / table.name / name
+            for table in STAR_TABLES
+            for name in (self.root / table.name).names()
+            if Versions.number_of(name) <= newest and f"{table.name}/{name}" not in used
+        ]
+
+    def _locate(self, name: str) -> Folder:
+        return Folder(self.spark, name) if ":" in name else self.root / name
 
     def begin(self) -> StarChange:
         """Start a change from the newest version."""
@@ -104,18 +129,19 @@ class StarChange:
             # In key order, Parquet statistics let a reader skip most of each file.
             rows = rows.sortWithinPartitions(*FACT_KEY)
             metrics["last_id"] = F.max(FACT.key)
-        folder = f"{table.name}/{Versions.new_folder_name(self.base.number + 1)}"
+        name = f"{table.name}/{Versions.new_folder_name(self.base.number + 1)}"
+        folder = self.warehouse.root / name
         rows, seen = observed(rows, **metrics)
-        rows.write.parquet((self.warehouse.root / folder).uri)
+        rows.write.parquet(folder.uri)
 
         if seen.get["broken"]:
             # As in a database, a change answers only for the rows that it adds or alters.
-            altered = self.warehouse.read_folder(table, folder).subtract(self.stored[table])
+            altered = folder.read_parquet(table.schema).subtract(self.stored[table])
             constraints.enforce(constraints.row_violations(altered, table))
         if table is FACT:
             self._last_id = max(self._last_id, seen.get["last_id"] or 0)
         self.row_counts[table.name] = seen.get["rows"]
-        self._folders[table] = folder
+        self._folders[table] = name
 
     def publish(self, marks: Mapping[str, str] | None = None) -> StarVersion:
         """Check unique and foreign keys on the written files, then switch readers over to them."""

@@ -4,8 +4,18 @@ from __future__ import annotations
 
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from yearbook.runtime import default_settings
 from yearbook.sources.folder import Folder
 
+# State grows with the number of cells, so it is kept on disk rather than on the executors' heaps.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 def start(writer: DataStreamWriter, home: Folder, every: str | None) -> StreamingQuery:
     """Start a stream whose progress and state live in ``home``, where a restart finds them.
@@ -14,7 +24,8 @@ def start(writer: DataStreamWriter, home: Folder, every: str | None) -> Streamin
     the files that have arrived and then ends.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    return writer.trigger(**trigger).option("checkpointLocation", (home / "checkpoint").uri).start()
+    with default_settings(home.spark, STATE_SETTINGS):
+        return writer.trigger(**trigger).start(checkpointLocation=(home / "checkpoint").uri)
 
 
 def await_all(*streams: StreamingQuery) -> None:

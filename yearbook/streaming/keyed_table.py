@@ -50,7 +50,7 @@ class KeyedTable:
         return Versions(self.root).read(number)["folders"] if number else []
 
     def _read_folder(self, name: str) -> DataFrame:
-        return self.root.spark.read.schema(self.table.schema).parquet((self.root / name).uri)
+        return (self.root / name).read_parquet(self.table.schema)
 
     def _newest(self, oldest_first: Sequence[DataFrame]) -> DataFrame:
         if len(oldest_first) == 1:

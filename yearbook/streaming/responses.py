@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from yearbook.functions.dates import as_day
 from yearbook.operators import pages
-from yearbook.runtime import observed
+from yearbook.runtime import observed, spread
 from yearbook.schemas import ATTEMPT, PAGE, Table
 from yearbook.sources.folder import Folder
 from yearbook.streaming.control import start
@@ -76,19 +76,20 @@ class CompleteAttempts:
         return start(responses.writeStream.foreachBatch(self._store), self.home, every)
 
     def read(self) -> DataFrame:
-        spark, table = self.home.spark, self.home / "table"
+        table = self.home / "table"
         if not table.exists():
-            return COMPLETE_ATTEMPTS.empty(spark)
-        return spark.read.schema(COMPLETE_ATTEMPTS.schema).parquet(table.uri).drop("batch")
+            return COMPLETE_ATTEMPTS.empty(table.spark)
+        return table.read_parquet(COMPLETE_ATTEMPTS.schema).drop("batch")
 
     def _store(self, responses: DataFrame, batch_id: int) -> None:
         folder, own = self.home / "ledger", f"batch={batch_id}"
         arrived, seen = observed(
-            pages.inspect_pages(responses), days=F.collect_set(F.col("run_date").cast("string"))
+            pages.inspect_pages(spread(responses, *PAGE)),
+            days=F.collect_set(F.col("run_date").cast("string")),
         )
         arrived.write.mode("overwrite").parquet((folder / own).uri)
 
-        ledger = self.home.spark.read.schema(arrived.schema).parquet(folder.uri)
+        ledger = folder.read_parquet(arrived.schema)
         touched = ledger.where(F.col("batch") == batch_id).select(*ATTEMPT).distinct()
         details = (name for name in ledger.columns if name not in PAGE)
         known = (

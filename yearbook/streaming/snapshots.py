@@ -14,14 +14,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from yearbook.operators import cleaning, constraints, summaries
-from yearbook.plans.load import load_staged
-from yearbook.schemas import ANALYTICS, CELL, DATED_OBSERVATIONS, STAGING, Table
+from yearbook.operators import cleaning, constraints, star, summaries
+from yearbook.operators.merge import largest_per_key
+from yearbook.plans.load import load
+from yearbook.schemas import ANALYTICS, CELL, DATED_OBSERVATIONS, DIM_COUNTRY, STAGING, Table
 from yearbook.sources.folder import Folder
 from yearbook.sources.staging import ParquetStaging
 from yearbook.sources.warehouse import Warehouse
 from yearbook.streaming.control import start
-from yearbook.streaming.keyed_table import RunningAggregate
+from yearbook.streaming.keyed_table import KeyedTable, RunningAggregate
 
 LATEST_VALUES = Table(
     "latest_values",
@@ -36,6 +37,12 @@ LATEST_VALUES = Table(
     unique=(CELL,),
 )
 
+STREAMED_NAMES = Table(
+    "streamed_names",
+    {"country_key": "string", "country_name": "string"},
+    unique=(("country_key",),),
+)
+
 
 @dataclass(frozen=True)
 class CleanedSnapshots:
@@ -78,8 +85,8 @@ class LatestValues(RunningAggregate):
 class StarLoader:
     """Keeps the star as one load of everything streamed so far would leave it.
 
-    The stream's state holds the largest figure of each fact and the greatest name of each country.
-    A batch stages those of the keys that it touched and loads them like any other batch, so a
+    The stream's state holds the largest figure of each cell, and a small table beside it the
+    greatest name of each country. A batch loads those maxima for the cells that it touched, so a
     replay writes the same values again. ``clock`` gives each batch's load time.
     """
 
@@ -90,35 +97,35 @@ class StarLoader:
     def start(self, records: DataFrame, every: str | None = None) -> list[StreamingQuery]:
         """Start loading, and setting aside the rows that could make the star reject a batch."""
         self.warehouse.create()
-        reason = F.when(constraints.is_overlong(STAGING), "overlong_text").when(
-            F.isnull("country_name"), "missing_name"
+        overlong, nameless = constraints.is_overlong(STAGING), F.isnull("country_name")
+        reason = F.when(overlong, "overlong_text").otherwise("missing_name")
+        rows = cleaning.observations(records, "ingest_date")
+        set_aside = cleaning.with_figure(rows.where(overlong | nameless)).withColumn("reason", reason)
+        loadable = cleaning.with_figure(rows.where(~(overlong | nameless)))
+
+        # One row per cell, without a name, and one per name of a code, without year or indicator.
+        maxima = (
+            constraints.fit_to_limits(loadable, STAGING)
+            .groupingSets([CELL, summaries.COUNTRY], *CELL, "country_name")
+            .agg(F.max("gdp_usd").alias("gdp_usd"))
         )
-        cleaned = constraints.fit_to_limits(cleaning.clean(records, "ingest_date"), STAGING)
-        rows = cleaned.withColumn("reason", reason)
-        maxima = self._running_maxima(rows.where(F.isnull("reason")))
         loader = maxima.writeStream.outputMode("update").foreachBatch(self._load)
-        return [
-            start(loader, self.home, every),
-            _append_by_day(cleaning.with_keys(rows, "reason"), self.home / "quarantine", every),
-        ]
+        quarantine = self.home / "quarantine"
+        return [start(loader, self.home, every), _append_by_day(set_aside, quarantine, every)]
 
     def read_quarantine(self) -> DataFrame:
         """The rows that were set aside, each with its ``reason``."""
         schema = f"{DATED_OBSERVATIONS.schema}, reason string"
         return _read_appended(self.home / "quarantine", schema)
 
-    @staticmethod
-    def _running_maxima(rows: DataFrame) -> DataFrame:
-        """One row per cell, and one per country that has a name but no year or indicator."""
-        groups = rows.groupingSets([CELL, ["country_iso3"]], *CELL)
-        return groups.agg(
-            F.max("country_name").alias("country_name"), F.max("gdp_usd").alias("gdp_usd")
-        )
-
     def _load(self, maxima: DataFrame, _batch_id: int) -> None:
         staging = ParquetStaging(self.home / STAGING.name)
         staging.overwrite(maxima)
-        load_staged(self.warehouse, staging, self.clock())
+        incoming = star.batch_as_star(staging.read(), self.clock())
+        names = KeyedTable(self.home / STREAMED_NAMES.name, STREAMED_NAMES)
+        candidates = names.read().unionByName(incoming[DIM_COUNTRY])
+        names.upsert(largest_per_key(candidates, ["country_key"], "country_name"))
+        load(self.warehouse, {**incoming, DIM_COUNTRY: names.read()})
 
 
 def _append_by_day(rows: DataFrame, home: Folder, every: str | None) -> StreamingQuery:
@@ -128,4 +135,4 @@ def _append_by_day(rows: DataFrame, home: Folder, every: str | None) -> Streamin
 
 def _read_appended(home: Folder, schema: str) -> DataFrame:
     """Spark's own log of the sink lists the files, so those of failed tasks are not read."""
-    return home.spark.read.schema(schema).parquet((home / "table").uri)
+    return (home / "table").read_parquet(schema)
