@@ -16,8 +16,8 @@ ID_LANES = 65_536
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
-    """All rows of all parts, matched by column name, with repeats kept."""
-    return reduce(DataFrame.unionByName, parts)
+    """All rows of all parts, repeats kept, with nulls in the columns that a part lacks."""
+    return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), parts)
 
 
 def largest_per_key(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
@@ -43,7 +43,7 @@ def unseen(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFra
 
 def insert_if_absent(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add unseen keys and leave existing rows alone."""
-    return target.unionByName(unseen(target, source, keys), allowMissingColumns=True)
+    return union_all([target, unseen(target, source, keys)])
 
 
 def update_matched(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -83,4 +83,4 @@ def upsert_with_ids(
 ) -> DataFrame:
     """Upsert so that stored rows keep their id and only new rows are shuffled to get one."""
     added = assign_ids(unseen(target, source, keys), keys, id_column, last_id)
-    return update_matched(target, source, keys).unionByName(added, allowMissingColumns=True)
+    return union_all([update_matched(target, source, keys), added])

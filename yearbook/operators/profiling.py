@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from yearbook.functions.dates import day_folder
 from yearbook.functions.numbers import is_finite
-from yearbook.operators.cleaning import flatten, with_figure, with_keys
+from yearbook.operators.cleaning import flatten, with_keys
+from yearbook.operators.merge import union_all
+from yearbook.operators.revisions import cell_figures
 from yearbook.operators.summaries import COUNTRY
 from yearbook.schemas import CELL
 
@@ -22,23 +24,27 @@ QUANTILE_ACCURACY = 500
 
 def row_accounting(observations: DataFrame) -> DataFrame:
     """How many rows each step of the transform sees, per day and, on a null day, overall."""
-    countries = observations.groupingSets([("ingest_date", *COUNTRY), COUNTRY], "ingest_date", *COUNTRY)
-    rows = (
-        countries.agg(F.count("*").alias("raw"), F.count("gdp_usd").alias("cleaned"))
-        .groupBy("ingest_date")
-        .agg(
-            F.sum("raw").alias("raw_rows"),
-            F.sum("cleaned").alias("cleaned_rows"),
-            F.sum(F.col("raw") - F.col("cleaned")).alias("dropped_rows"),
-            F.count_if(F.col("cleaned") > 0).alias("summary_rows"),
-        )
+    day_and_overall = F.explode(F.array("ingest_date", F.lit(None)))
+    countries = (
+        observations.groupBy("ingest_date", *COUNTRY)
+        .agg(F.count("*").alias("raw"), F.count("gdp_usd").alias("cleaned"))
+        .withColumn("ingest_date", day_and_overall)
+    )
+    cells = (
+        cell_figures(observations)
+        .select(day_and_overall.alias("ingest_date"), *CELL)
+        .distinct()
+        .select("ingest_date", F.lit(1).alias("cell"))
     )
-    daily_cells = with_keys(with_figure(observations), *CELL).select(
-        F.explode(F.array("ingest_date", F.lit(None))).alias("day"), *CELL
+    overall = observations.sparkSession.range(0, 1, 1, 1).select(F.lit(None).alias("ingest_date"))
+    parts = union_all([countries, cells, overall]).fillna(0)
+    return parts.groupBy("ingest_date").agg(
+        F.sum("raw").alias("raw_rows"),
+        F.sum("cleaned").alias("cleaned_rows"),
+        F.sum(F.col("raw") - F.col("cleaned")).alias("dropped_rows"),
+        F.count_if(F.col("cleaned") > 0).alias("summary_rows"),
+        F.sum("cell").alias("fact_keys"),
     )
-    keys = daily_cells.distinct().groupBy("day").agg(F.count("*").alias("fact_keys"))
-    joined = rows.join(keys, F.col("ingest_date").eqNullSafe(F.col("day")), "left")
-    return joined.drop("day").fillna({"fact_keys": 0})
 
 
 def snapshot_sizes(records: DataFrame) -> DataFrame:

@@ -8,8 +8,10 @@ import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from urllib.parse import quote
 
 import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -98,7 +100,7 @@ class RestoredArchive(Archive):
 
         A retried task writes the same bytes to the same names.
         """
-        uri = re.sub(r"\As3[an]:", "s3:", root.qualified())
+        uri = quote(re.sub(r"\As3[an]:", "s3:", root.qualified()), safe="/:@")
         written = files.select("path", "content").mapInArrow(partial(_write_files, uri), "n long")
         log.info("unpacked %d files into %s", written.agg(F.sum("n")).first()[0] or 0, root)
         return cls(root)
@@ -120,8 +122,6 @@ def stored_name(path: str) -> str:
 
 
 def _write_files(root_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    from pyarrow.fs import FileSystem
-
     system, root = FileSystem.from_uri(root_uri)
     for batch in batches:
         for path, content in zip(batch["path"].to_pylist(), batch["content"], strict=True):
