@@ -1,4 +1,4 @@
-"""Small tables full of edge cases. All rows, the damaged JSON included, are made up for the tests."""
+"""Small tables full of edge cases. All rows, damaged JSON included, are made up for the tests."""
 
 from __future__ import annotations
 
@@ -14,7 +14,7 @@ NAN, INF = math.nan, math.inf
 DAYS = [date(2024, 12, 29), date(2024, 12, 31), date(2025, 1, 2), date(2025, 1, 7)]
 CODES = ["AA", "aa", "", "010", "1E1", "😀é", "￮", "BB", "CC", "DD", "EE", "FF"]
 NAMES = ["Arland", "arland", "Zedonia ", "", "Île 😀", "Île ￮", 'Quote "Q"\nLand', None]
-DATES = ["2019", "2020", " 2020 ", "2020.5", ".5", "-15", "1995", "2031", "2e3", "99999999999", None]
+DATES = ["2019", "2020", " 2020 ", "2020.5", ".5", "-15", "1995", "2031", "2e3", "9" * 11, None]
 VALUES = ["1", "1.0", "2", "0", "-0.0", "-7", " 2.5e3\t", "5d", "0x1p3", "..", "", "1,204.5", None]
 NON_FINITE = ["NaN", "Infinity", "-Infinity"]
 YEARS = [year for year in range(1985, 2024) if year != 2000] + [2_000_000_000]
@@ -28,8 +28,8 @@ def raw_record(day, indicator, code, name, year, value, status=""):
 
 def record(code="AA", name="Arland", indicator="GDP", year="2020", value=1.5, **more) -> dict:
     """A record as the feed sends it."""
-    country = {"id": code, "value": name}
-    return {"country": country, "indicator": {"id": indicator}, "date": year, "value": value, **more}
+    keys = {"country": {"id": code, "value": name}, "indicator": {"id": indicator}, "date": year}
+    return {**keys, "value": value, **more}
 
 
 def body(records, pages=1, total=None) -> str:
@@ -118,7 +118,8 @@ def _facts(chance: random.Random) -> list[tuple]:
                 level += growth + chance.gauss(0, 0.02)
                 odd = chance.choice([None, NAN, INF, -INF, 0.0, -5.0, math.exp(level) * 1000])
                 if chance.random() > 0.05:
-                    cells[code, year, indicator] = odd if chance.random() < 0.05 else math.exp(level)
+                    is_odd = chance.random() < 0.05
+                    cells[code, year, indicator] = odd if is_odd else math.exp(level)
     for year in YEARS[:-1]:
         cells["EE", year, "gdp"] = 7.0
         cells["FF", year, "gdp"] = 2.0 ** (year - 1985)
@@ -155,7 +156,8 @@ def _pages() -> list[tuple]:
         "fractional total": [[(200, body([record()], total=1.5))]],
         "timed out": [[(None, one)]],
     }
-    bad_bodies = [one[:-3], one + "]", one + one, '[{"pages": 1, "total": 0}]', "[[], []]", "{}", ""]
+    bad_bodies = [one[:-3], one + "]", one + one]
+    bad_bodies += ['[{"pages": 1, "total": 0}]', "[[], []]", "{}", ""]
     bad_bodies += [body(items) for items in ([record(), None], ["{}"], [[record()]], {}, "[]")]
     attempts |= {f"bad {number}": [[(200, text)]] for number, text in enumerate(bad_bodies)}
     start = datetime(2025, 1, 8, 23, 30)
@@ -178,14 +180,15 @@ def _files() -> list[tuple]:
         return f"raw/{feed}/year=2024/month=11/day={day}/{name}"
 
     good = snapshot(record(), record(value="9"), record("NEW     ", "Newland", value=-2))
+    drifted = {"country": "AA", "Value": 1, "a b": {"c": {"d": 1}, "": 1.5}}
     files = {
         path("a", "01"): good,
         path("a", "02"): snapshot(record(name="Aaland", value=1), record(None, None, tags=["x"])),
-        path("a", "03"): snapshot(record(value=77), record("ABCD"), record("ABCD"), record("AAA\t")),
+        path("a", "03"): snapshot(record(value=77), *[record("ABCD")] * 2, record("AAA\t")),
         path("a", "04"): snapshot(record(value=88), record("NIL", None)),
         path("a", "05"): snapshot(record("😀😀😀", "é" * 100, year=2021), record("LONG", value=None)),
         path("b", "03"): snapshot(record(name="n" * 101 + " ", indicator="i" * 21)),
-        path("b", "05"): snapshot({"country": "AA", "Value": 1, "a b": {"c": {"d": 1}, "": 1.5}}, {}),
+        path("b", "05"): snapshot(drifted, {}),
         path("c", "31"): good,
         path("c", "7"): good,
         path("_hidden/../../sp ace+%20{x}:é/", "01"): good,
@@ -194,6 +197,7 @@ def _files() -> list[tuple]:
         path("d", "01", "extra/data.json"): good,
         path("e", "01"): " [ ]\n",
     }
-    damaged = [good[:-20], good + good, good + "\n  }\n]", "", " \n", "{}", "null", "[1]", "[{}, null]"]
+    damaged = [good[:-20], good + good, good + "\n  }\n]", "", " \n"]
+    damaged += ["{}", "null", "[1]", "[{}, null]"]
     files |= {path(f"damaged{number}", "02"): text for number, text in enumerate(damaged)}
     return [(name, datetime(2024, 12, 1), text) for name, text in files.items()]

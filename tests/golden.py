@@ -50,7 +50,14 @@ FIGURES = [
     ("FF", 2031, -4.0),
 ]
 
-NAMES = {"AA": "Arland", "BB": "Borvia", "CC": "Zedonia", "DD": "Dunmar", "EE": "Estmark", "FF": "Farrow"}
+NAMES = {
+    "AA": "Arland",
+    "BB": "Borvia",
+    "CC": "Zedonia",
+    "DD": "Dunmar",
+    "EE": "Estmark",
+    "FF": "Farrow",
+}
 
 YEARS = [
     (1989, 1989, 1980, "Pre-1990"),

@@ -25,7 +25,7 @@ def responses(spark, tmp_path):
     return tmp_path / "api_pages.parquet"
 
 
-def test_stages_run_alone_and_queries_and_streams_read_the_lake(spark, lake, run, responses, tmp_path):
+def test_stages_run_alone_and_queries_read_the_lake(spark, lake, run, responses, tmp_path):
     assert run("land", "--run-date", DAY_1) == 1
     assert run("extract", "--run-date", DAY_1, "--responses", responses) == 0
     assert run("land", "--run-date", DAY_1) == 0
@@ -40,7 +40,7 @@ def test_stages_run_alone_and_queries_and_streams_read_the_lake(spark, lake, run
     assert_rows(streamed, [("Arland", "AA", 105.0, 2), ("Borvia", "BB", 5.0, 1)])
 
 
-def test_a_day_is_run_from_an_argument_file_and_the_star_is_maintained(lake, run, responses, tmp_path):
+def test_a_day_is_run_from_a_file_and_the_star_is_maintained(lake, run, responses, tmp_path):
     (tmp_path / "arguments").write_text(f"--run-date={DAY_1}\n--responses={responses}\n")
     write_table(tmp_path, RETIRED_KEYS, [("country", "BB")])
     write_table(tmp_path, COUNTRY_PROFILES, [("AA", DAY_1, "North", "High")])

@@ -16,11 +16,15 @@ from yearbook.sources.feed import HttpPages, LiveFeed
 DAY = date(2025, 1, 8)
 
 
+def page_record(indicator: str, page: int) -> dict:
+    return record(indicator=indicator, year=str(2000 + page), extra=[page])
+
+
 def scripted_feed(calls: Path):
     """``LONG`` has three pages, ``FLAKY`` fails once on its second, and ``DOWN`` never answers."""
     page_counts = {"LONG": 3, "FLAKY": 2}
     bodies = {
-        (name, page): body([record(indicator=name, year=str(2000 + page), extra=[page])], pages, pages)
+        (name, page): body([page_record(name, page)], pages, total=pages)
         for name, pages in page_counts.items()
         for page in range(1, pages + 1)
     }
@@ -45,7 +49,8 @@ def test_only_incomplete_indicators_are_fetched_again(lake, tmp_path):
     assert extract(lake, feed, DAY) == ExtractReport([DAY], 3, 1, 5, 5)
 
     tallies = {path.name: len(path.read_text()) for path in calls.iterdir()}
-    assert tallies == {"LONG-1": 1, "LONG-2": 1, "LONG-3": 1, "FLAKY-1": 2, "FLAKY-2": 2, "DOWN-1": 3}
+    once = dict.fromkeys(["LONG-1", "LONG-2", "LONG-3"], 1)
+    assert tallies == {**once, "FLAKY-1": 2, "FLAKY-2": 2, "DOWN-1": 3}
     audit = read_audit(lake, DAY).select("indicator_id", "attempts", "accepted_attempt", "status")
     assert_rows(audit, [("LONG", 1, 1, "ok"), ("FLAKY", 2, 2, "ok"), ("DOWN", 3, None, "failed")])
 
@@ -59,7 +64,7 @@ def test_a_rerun_replaces_the_day_and_unknown_fields_reach_the_raw_layer(lake, t
     assert read_audit(lake, DAY).first().accepted_attempt == 2
     files = Path(lake.raw.root.uri, "year=2025/month=01/day=08").glob("part-*")
     landed = [json.loads(line) for path in files for line in path.read_text().splitlines() if line]
-    expected = [record(indicator="LONG", year=str(2000 + page), extra=[page]) for page in (1, 2, 3)]
+    expected = [page_record("LONG", page) for page in (1, 2, 3)]
     assert sorted(landed, key=lambda item: item["date"]) == expected
 
 
@@ -74,7 +79,10 @@ def test_a_page_is_asked_for_as_json_with_a_timeout(monkeypatch):
     class Answer(io.BytesIO):
         status = 200
 
-    monkeypatch.setattr(request, "urlopen", lambda url, timeout: Answer(f"{url} {timeout}".encode()))
+    def echo(url, timeout):
+        return Answer(f"{url} {timeout}".encode())
+
+    monkeypatch.setattr(request, "urlopen", echo)
     url = "https://feed.example/v2/country/all/indicator/A%2FB?format=json&per_page=1000&page=3"
     assert HttpPages("https://feed.example/v2/")("A/B", 3) == (200, f"{url} 60")
 

@@ -43,7 +43,10 @@ def figures_of(lake):
 def second_day_feed(spark, lake):
     """The first golden snapshot is landed, and the feed has the second."""
     lake.raw.land_rows(frame(spark, RAW_OBSERVATIONS, golden.FIRST))
-    records = [record(row[2]["id"], row[2]["value"], "GDP", row[4], row[5]) for row in golden.SECOND]
+    records = [
+        record(country["id"], country["value"], "GDP", year, value)
+        for _, _, country, _, year, value, *_ in golden.SECOND
+    ]
     return LoggedFeed(frame(spark, API_PAGES, [("GDP", DAY_2, 1, 1, TIME_2, 200, body(records))]))
 
 
@@ -89,7 +92,7 @@ def test_a_stage_is_retried_twice_and_then_stops_the_run(lake, second_day_feed,
     assert not lake.processed.root.exists() and not lake.warehouse.exists()
 
 
-def test_a_run_that_stops_in_every_stage_loses_and_repeats_nothing(lake, second_day_feed, monkeypatch):
+def test_a_stop_in_every_stage_loses_and_repeats_nothing(lake, second_day_feed, monkeypatch):
     fail_on(monkeypatch, ExtractLayer, "save", {1})
     fail_on(monkeypatch, RawLayer, "land", {1, 2})
     fail_on(monkeypatch, StarChange, "publish", {1})

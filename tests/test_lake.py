@@ -58,7 +58,8 @@ def test_a_damaged_raw_line_stops_the_read(lake, records):
 
 
 def test_a_rerun_replaces_only_its_own_folder(spark, lake):
-    for day, rows in [(DAY_1, golden.SUMMARY), (DAY_2, golden.SUMMARY), (DAY_2, golden.SUMMARY[:1])]:
+    runs = [(DAY_1, golden.SUMMARY), (DAY_2, golden.SUMMARY), (DAY_2, golden.SUMMARY[:1])]
+    for day, rows in runs:
         assert lake.analytics.replace(day, frame(spark, ANALYTICS, rows)) == len(rows)
     expected = [(DAY_1, *row) for row in golden.SUMMARY] + [(DAY_2, *golden.SUMMARY[0])]
     assert_rows(lake.analytics.read_runs(), expected)

@@ -26,7 +26,8 @@ def test_insert_if_absent_leaves_existing_rows_alone(spark):
 
 
 def test_the_latest_time_wins_and_then_the_largest_value(spark):
-    rows = frame(spark, f"{SOURCE}, day int", [("a", 9, 1), ("a", 2, 2), ("a", 3, 2), ("a", None, 2)])
+    values = [("a", 9, 1), ("a", 2, 2), ("a", 3, 2), ("a", None, 2)]
+    rows = frame(spark, f"{SOURCE}, day int", values)
     assert_rows(merge.latest_per_key(rows, ["key"], "value", "day"), [("a", 2, 3)])
 
 
@@ -48,7 +49,8 @@ figures = st.dictionaries(st.text("aA ", max_size=2), st.none() | st.integers(-2
 @given(stored=figures, incoming=figures)
 def test_upsert_with_ids_behaves_like_a_dictionary(spark, stored, incoming):
     old_ids = {key: number for number, key in enumerate(stored, 1)}
-    target = frame(spark, f"{SOURCE}, id bigint", [(*row, old_ids[row[0]]) for row in stored.items()])
+    rows = [(key, value, old_ids[key]) for key, value in stored.items()]
+    target = frame(spark, f"{SOURCE}, id bigint", rows)
     source = frame(spark, SOURCE, incoming.items())
     merged = rows_of(merge.upsert_with_ids(target, source, ["key"], "id", last_id=100))
 

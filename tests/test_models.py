@@ -47,7 +47,8 @@ def test_the_trend_minimises_its_penalised_squares(spark, data):
             size = len(run)
             bends = (np.eye(size) - 2 * np.eye(size, k=1) + np.eye(size, k=2))[:-2]
             target = np.concatenate([np.log(run.gdp_usd), np.zeros(len(bends))])
-            expected += with_fit(run, np.linalg.lstsq(np.vstack([np.eye(size), 10 * bends]), target)[0])
+            design = np.vstack([np.eye(size), math.sqrt(100) * bends])
+            expected += with_fit(run, np.linalg.lstsq(design, target)[0])
     assert_rows(estimates.trend_and_cycle(spark, data), expected)
 
 
@@ -113,7 +114,8 @@ def test_clusters_are_tight_and_each_series_is_nearest_to_its_own(spark, larger_
 @pytest.mark.parametrize("distinct", [1, 3, 4, 5])
 def test_few_distinct_points_leave_no_cluster_empty(spark, distinct):
     points = [(number / 10, 0.0) for number in range(distinct)] + [(0.0, 0.0)] * 50
-    clustered = growth.cluster_profiles(frame(spark, "fall_share double, boom_share double", points))
+    profiles = frame(spark, "fall_share double, boom_share double", points)
+    clustered = growth.cluster_profiles(profiles)
     assert {row[-1] for row in rows_of(clustered)} == set(range(min(distinct, 4)))
 
 
@@ -136,7 +138,8 @@ def test_imputation_beats_the_series_mean_on_held_out_cells(spark, larger_data):
     means = np.log(training.gdp_usd).groupby([training.indicator_key, training.country_key]).mean()
     baseline = held_out.join(means, on=["indicator_key", "country_key"]).gdp_usd
     truth = np.log(held_out.held_out_value)
-    assert (np.log(held_out.estimate) - truth).abs().median() < 0.2 * (baseline - truth).abs().median()
+    error = (np.log(held_out.estimate) - truth).abs().median()
+    assert error < 0.2 * (baseline - truth).abs().median()
 
 
 def test_imputation_follows_the_common_path_and_ignores_held_out_figures(spark):
@@ -150,10 +153,12 @@ def test_imputation_follows_the_common_path_and_ignores_held_out_figures(spark):
 
 
 def test_each_country_with_figures_gets_a_known_income_level(spark, data):
-    labels = f"SELECT country_key, income_level FROM dim_country SEMI JOIN ({POSITIVE}) USING (country_key)"
+    labels = f"""SELECT country_key, income_level FROM dim_country
+                 SEMI JOIN ({POSITIVE}) USING (country_key)"""
     levels = estimates.income_level_classifier(spark, data).toArrow()
     assert_rows(levels.drop("predicted_level"), rows_of(run_sql(data, labels)))
-    assert set(levels["predicted_level"].to_pylist()) <= set(levels["income_level"].to_pylist()) - {None}
+    known = set(levels["income_level"].drop_null().to_pylist())
+    assert set(levels["predicted_level"].to_pylist()) <= known
 
 
 def test_income_levels_beat_the_commonest_label(spark, larger_data):
@@ -165,10 +170,11 @@ def test_income_levels_beat_the_commonest_label(spark, larger_data):
 
 def test_a_country_never_learns_from_its_own_label(spark):
     figures = {"AA": 1.0, "BB": 2.0, "CC": 100.0}
-    facts = frame(spark, FACT, [(1, code, 2000, "GDP", value, None) for code, value in figures.items()])
+    facts = frame(spark, FACT, [(1, code, 2000, "GDP", figures[code], None) for code in figures])
 
     def predicted(**labels):
-        countries = frame(spark, DIM_COUNTRY, [(code, code, None, labels.get(code)) for code in figures])
+        rows = [(code, code, None, labels.get(code)) for code in figures]
+        countries = frame(spark, DIM_COUNTRY, rows)
         return dict(rows_of(income.predict_levels(facts, countries).drop("income_level")))
 
     assert predicted(AA="Low") == {"AA": None, "BB": "Low", "CC": "Low"}
@@ -181,7 +187,8 @@ def test_each_example_of_an_odd_year_gets_a_probability(spark, data):
         spans AS (SELECT indicator_id, min(ingest_date) AS low, max(ingest_date) AS high
                   FROM observations GROUP BY ALL)
         SELECT indicator_id, country_iso3, year,
-               max(gdp_usd) FILTER (ingest_date = low) <> max(gdp_usd) FILTER (ingest_date = high) AS revised
+               max(gdp_usd) FILTER (ingest_date = low)
+               <> max(gdp_usd) FILTER (ingest_date = high) AS revised
         FROM cleaned JOIN spans USING (indicator_id)
         WHERE low < high AND year % 2 <> 0 AND country_iso3 IS NOT NULL
         GROUP BY 1, 2, 3 HAVING revised IS NOT NULL"""
@@ -202,7 +209,8 @@ def test_the_risk_does_not_see_later_figures_of_odd_years(spark, sample_data):
     rows = cleaning.observations(records, "ingest_date", "obs_status")
     is_later = "year % 2 = 1 AND ingest_date > min(ingest_date) OVER (PARTITION BY indicator_id)"
     changed = rows.withColumn("gdp_usd", F.expr(f"gdp_usd + if({is_later}, 1, 0)"))
-    assert_rows(risk.backtest(changed).drop("revised"), rows_of(risk.backtest(rows).drop("revised")))
+    before, after = (risk.backtest(source).drop("revised") for source in (rows, changed))
+    assert_rows(after, rows_of(before))
 
 
 @pytest.mark.parametrize("data", ["larger", "awkward", "empty"], indirect=True)

@@ -31,6 +31,7 @@ EXACT = {
     ingest.extract_audit: ingest_sql.EXTRACT_AUDIT,
     ingest.land_raw_snapshots: ingest_sql.LANDED_SNAPSHOT_SIZES,
     ingest.read_snapshot_files: ingest_sql.ARCHIVED_RECORDS,
+    ingest.import_archive: ingest_sql.IMPORTED_SNAPSHOT_SIZES,
     ingest.snapshot_file_audit: ingest_sql.FILE_AUDIT,
     ingest.snapshot_schema_drift: ingest_sql.FIELD_USAGE,
     layers.clean_observations: layers_sql.CLEANED_OBSERVATIONS,

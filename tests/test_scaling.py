@@ -90,7 +90,8 @@ def test_a_snapshot_that_holds_most_rows_is_split_in_the_join(large_scale):
 
 
 def test_a_side_is_broadcast_only_below_the_limit(large_scale):
-    facts, side = large_scale.range(1000), large_scale.range(100).withColumn("text", F.lit("x" * 100))
+    facts = large_scale.range(1000)
+    side = large_scale.range(100).withColumn("text", F.lit("x" * 100))
     for limit, expected in [(20_000, True), (10_000, False)]:
         plan = final_plan(facts.join(runtime.broadcast_if_small(side, limit), "id"))
         assert ("BroadcastHashJoin" in plan) is expected

@@ -25,7 +25,8 @@ def database():
 
 @pytest.fixture(params=["parquet", "jdbc"])
 def staging(spark, folder, database, request):
-    table = JdbcStaging(spark, database) if request.param == "jdbc" else ParquetStaging(folder / "s")
+    path = folder / "staging"
+    table = JdbcStaging(spark, database) if request.param == "jdbc" else ParquetStaging(path)
     table.create()
     assert table.read().isEmpty()
     table.replace(frame(spark, STAGING, LEFTOVER))
@@ -33,7 +34,7 @@ def staging(spark, folder, database, request):
 
 
 def test_a_batch_replaces_the_last_and_keeps_repeats_nulls_and_empty_text(spark, staging):
-    rows = [("", "", "", -5, 0.0), ("", "", "", -5, 0.0), (None,) * 5, ("É😀", "😀😀😀", "X", 9999, -1.5)]
+    rows = [("", "", "", -5, 0.0)] * 2 + [(None,) * 5, ("É😀", "😀😀😀", "X", 9999, -1.5)]
     assert staging.replace(frame(spark, STAGING, [*rows, ("A", "AA    ", "X", 2000, 1.0)])) == 5
     assert_rows(staging.read(), [*rows, ("A", "AA ", "X", 2000, 1.0)])
 

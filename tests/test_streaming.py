@@ -8,12 +8,20 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests import awkward
-from tests.support import assert_rows, assert_same, frame, rows_of, run_sql, without_new_ids, write_table
+from tests.support import (
+    assert_rows,
+    assert_same,
+    frame,
+    rows_of,
+    run_sql,
+    without_new_ids,
+    write_table,
+)
 from yearbook.operators.star import facts_with_attributes
 from yearbook.queries import layers_sql, streams_sql
 from yearbook.queries.sandbox import LOAD_TIME
 from yearbook.schemas import API_PAGES, FACT, RAW_OBSERVATIONS, STAR_TABLES, Table
-from yearbook.sources.tables import star_folders, stream_table
+from yearbook.sources.tables import star_paths, stream_table
 from yearbook.streaming.control import await_all
 from yearbook.streaming.keyed_table import KeyedTable
 from yearbook.streaming.responses import CompleteAttempts, FetchHealth
@@ -86,11 +94,11 @@ def test_an_attempt_is_recorded_once_when_its_first_page_comes_last(spark, folde
     assert recorded == [0, 1, 1]
 
 
-def test_the_streamed_star_equals_one_load_and_a_replay_changes_nothing(spark, lake, tmp_path, monkeypatch):
+def test_the_streamed_star_equals_one_load_despite_a_replay(spark, lake, tmp_path, monkeypatch):
     tables = awkward.tables()
     for table in STAR_TABLES:
         write_table(tmp_path, table, tables[table])
-    lake.warehouse.adopt(star_folders(spark, str(tmp_path)))
+    lake.warehouse.adopt(star_paths(spark, str(tmp_path)))
     job = StarLoader(lake.streams, lake.warehouse, lambda: LOAD_TIME)
 
     def catch_up():
@@ -108,7 +116,8 @@ def test_the_streamed_star_equals_one_load_and_a_replay_changes_nothing(spark, l
     catch_up()
 
     assert_rows(lake.warehouse.read()[FACT], before_replay)
-    facts = without_new_ids(facts_with_attributes(lake.warehouse.read()).toArrow(), tables[FACT][-1][0])
+    last_old_id = max(row[0] for row in tables[FACT])
+    facts = without_new_ids(facts_with_attributes(lake.warehouse.read()).toArrow(), last_old_id)
     assert_same(facts, run_sql(tmp_path, streams_sql.FACTS_AFTER_STREAM))
     nameless = run_sql(tmp_path, f"{streams_sql.DATED_OBSERVATIONS} WHERE country_name IS NULL")
     reasons = job.read_quarantine().groupBy("reason").count()

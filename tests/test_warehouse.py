@@ -20,7 +20,7 @@ from yearbook.schemas import (
     RETIRED_KEYS,
     STAGING,
 )
-from yearbook.sources.tables import star_folders
+from yearbook.sources.tables import star_paths
 
 
 def load_records(lake, records, load_time):
@@ -120,10 +120,30 @@ def test_ids_of_deleted_facts_are_not_issued_again(spark, loaded):
 def test_unused_folders_leave_out_recent_versions_and_running_changes(loaded):
     running = loaded.warehouse.begin()
     running.write({DIM_TIME: running.stored[DIM_TIME]})
-    first = loaded.warehouse.folders(loaded.warehouse.version(1))
-    assert loaded.warehouse.unused_folders(keep_versions=1) == list(first.values())
+    first = [path for [path] in loaded.warehouse.paths(loaded.warehouse.version(1)).values()]
+    assert loaded.warehouse.unused_folders(keep_versions=1) == first
     assert loaded.warehouse.unused_folders(keep_versions=2) == []
-    assert all(Path(folder.uri).exists() for folder in first.values())
+    assert all(Path(path).exists() for path in first)
+
+
+def test_a_change_for_one_indicator_rewrites_only_its_bucket(spark, lake):
+    def load_figures(figures, buckets):
+        rows = [("Arland", "AA", name, 2000, figure) for name, figure in figures.items()]
+        incoming = star.batch_as_star(frame(spark, STAGING, rows), TIME_1)
+        load.load(lake.warehouse.begin_for(incoming[DIM_INDICATOR], buckets), incoming)
+        expected.update(figures)
+        stored = lake.warehouse.read()[FACT]
+        assert_rows(stored.select("indicator_key", "gdp_usd"), expected.items())
+        return set(lake.warehouse.paths()[FACT])
+
+    expected = {}
+    lake.warehouse.create()
+    before = load_figures({f"I{number}": 1.0 for number in range(30)}, buckets=4)
+    after = load_figures({"I7": 2.0}, buckets=4)
+    assert len(before) == len(after) == 4 and len(before & after) == 3
+    unused = tuple(lake.warehouse.unused_folders(keep_versions=1))
+    assert not any(path.startswith(unused) for path in after)
+    assert not after & load_figures({"NEW": 3.0}, buckets=2)
 
 
 def test_a_load_survives_tasks_that_die_halfway(spark, lake):
@@ -135,7 +155,7 @@ def test_a_load_survives_tasks_that_die_halfway(spark, lake):
     cleaned = cleaning.clean(frame(spark, RAW_OBSERVATIONS, golden.FIRST + golden.SECOND))
     flaky = cleaned.coalesce(2).mapInArrow(die_on_first_try, STAGING.schema)
     lake.warehouse.create()
-    report = load.load(lake.warehouse, star.batch_as_star(flaky, TIME_1))
+    report = load.load(lake.warehouse.begin(), star.batch_as_star(flaky, TIME_1))
 
     assert sorted((*key, row[1]) for key, row in facts_of(lake).items()) == golden.FIGURES
     assert report.row_counts == {"dim_country": 6, "dim_indicator": 1, "dim_time": 9, "fact_gdp": 7}
@@ -145,7 +165,7 @@ def test_an_adopted_flaw_does_not_block_later_loads(spark, lake, tmp_path):
     write_table(tmp_path, DIM_TIME, [(1950, 1950, 1950, "an era with far too long a name")])
     for table in (DIM_COUNTRY, DIM_INDICATOR, FACT):
         write_table(tmp_path, table, [])
-    lake.warehouse.adopt(star_folders(spark, str(tmp_path)))
+    lake.warehouse.adopt(star_paths(spark, str(tmp_path)))
     assert load_records(lake, golden.FIRST, TIME_1).row_counts["fact_gdp"] == 4
 
 
@@ -153,7 +173,7 @@ def test_the_star_check_counts_each_broken_rule(spark, tmp_path, sample_data):
     write_table(tmp_path, DIM_COUNTRY, [("AA", None, None, None), ("ABCD", "Long", None, None)])
     write_table(tmp_path, DIM_TIME, [(2000, 2000, 2000, None)] * 2)
     write_table(tmp_path, DIM_INDICATOR, [])
-    write_table(tmp_path, FACT, [(1, "AA", 2000, "GDP", 1.0, None), (1, "AA", None, "GDP", 1.0, None)])
+    write_table(tmp_path, FACT, [(1, "AA", year, "GDP", 1.0, None) for year in (2000, None)])
     assert dict(rows_of(check_star(spark, str(tmp_path)).where("row_count > 0"))) == {
         "dim_country.country_name is null": 1,
         "dim_country.country_key is longer than 3": 1,

@@ -6,6 +6,7 @@ import argparse
 import logging
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,7 +21,7 @@ from yearbook.sources.feed import HttpPages, LiveFeed, LoggedFeed, PageSource
 from yearbook.sources.folder import Folder
 from yearbook.sources.lake import Lake
 from yearbook.sources.staging import JdbcStaging
-from yearbook.sources.tables import star_folders, stream_table
+from yearbook.sources.tables import star_paths, stream_table
 from yearbook.streaming.control import await_all
 from yearbook.streaming.responses import CompleteAttempts, FetchHealth
 from yearbook.streaming.snapshots import CleanedSnapshots, CountryAverages, LatestValues, StarLoader
@@ -62,7 +63,7 @@ def main(argv: Sequence[str] | None = None) -> int:
 def _init(lake: Lake, args: argparse.Namespace) -> None:
     """Create staging and the star where they are missing."""
     if args.adopt:
-        lake.warehouse.adopt(star_folders(lake.spark, args.adopt))
+        lake.warehouse.adopt(star_paths(lake.spark, args.adopt))
     lake.create_warehouse()
 
 
@@ -84,6 +85,11 @@ def _land(lake: Lake, args: argparse.Namespace) -> None:
     extract.land(lake, args.run_date)
 
 
+def _import(lake: Lake, args: argparse.Namespace) -> None:
+    """Land the days of an archive of data.json files in the raw layer."""
+    extract.land_archive(lake, Archive(Folder(lake.spark, args.archive)))
+
+
 def _transform(lake: Lake, args: argparse.Namespace) -> bool:
     """Clean, summarise and load all raw snapshots."""
     return transform.transform(lake, args.run_date, args.load_time, _records(lake, args)).succeeded
@@ -118,12 +124,13 @@ def _rebuild(lake: Lake, args: argparse.Namespace) -> None:
 def _stream(lake: Lake, args: argparse.Namespace) -> None:
     """Keep a table current as files arrive."""
     home = lake.streams / args.table
-    job, table = STREAMS.get(args.table, (None, RAW_OBSERVATIONS))
-    rows = stream_table(lake.spark, lake.root.uri, table, args.files_per_batch)
-    if job:
-        await_all(job(home).start(rows, args.every))
+    arriving = partial(stream_table, lake.spark, args.root, files_per_batch=args.files_per_batch)
+    if args.table == "star":
+        loader = StarLoader(home, lake.warehouse, _now, args.fact_buckets)
+        await_all(*loader.start(arriving(RAW_OBSERVATIONS), args.every))
     else:
-        await_all(*StarLoader(home, lake.warehouse, _now).start(rows, args.every))
+        job, source = STREAMS[args.table]
+        await_all(job(home).start(arriving(source), args.every))
 
 
 def _export(lake: Lake, _: argparse.Namespace) -> None:
@@ -179,12 +186,13 @@ def _setting(text: str) -> tuple[str, str]:
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(
-        "yearbook", description="Arguments can be kept in a file, as @FILE.", fromfile_prefix_chars="@"
+        "yearbook", epilog="@FILE reads arguments from a file.", fromfile_prefix_chars="@"
     )
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
 
     def command(run: Callable[[Lake, argparse.Namespace], bool | None]) -> argparse.ArgumentParser:
-        own = commands.add_parser(run.__name__.lstrip("_"), help=run.__doc__, description=run.__doc__)
+        name, purpose = run.__name__.lstrip("_"), run.__doc__
+        own = commands.add_parser(name, help=purpose, description=purpose)
         own.set_defaults(run=run)
         own.add_argument("--root", required=True, help="URI of the lake")
         own.add_argument("--conf", type=_setting, action="append", default=[], metavar="NAME=VALUE")
@@ -212,6 +220,7 @@ def _parser() -> argparse.ArgumentParser:
     replay.add_argument("--name", default="backfill", help="name under which progress is kept")
 
     command(_init).add_argument("--adopt", help="folder of existing star tables to start from")
+    command(_import).add_argument("archive", help="URI above the dated folders")
     command(_retire).add_argument("requests", help="Parquet table of dimension and dim_key")
     command(_classify).add_argument("profiles", help="Parquet table of country profiles")
     command(_rebuild).add_argument("table", choices=DERIVED_TABLES)
@@ -222,6 +231,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("table", choices=["star", *STREAMS])
     stream.add_argument("--every", help="such as '10 minutes'; default: catch up, then exit")
     stream.add_argument("--files-per-batch", type=int)
+    stream.add_argument("--fact-buckets", type=int, default=StarLoader.fact_buckets)
 
     query = command(_query)
     query.add_argument("name", choices=sorted(named_queries()), metavar="NAME", help="%(choices)s")

@@ -20,7 +20,7 @@ _JSON_TYPES = {
 
 
 def _once(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)`` with the value computed once. Spark repeats it in each branch of a ``when``."""
+    """``use(value)`` with the value computed once, not again in each branch of a ``when``."""
     return F.transform(F.array(value), use)[0]
 
 

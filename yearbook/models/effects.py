@@ -20,8 +20,9 @@ from yearbook.schemas import FACT_KEY
 ship_with_tasks(__name__)
 
 _TILE = ["indicator_key", "tile"]
-_EQUATIONS = "indicator_key string, tile int, years array<bigint>, lhs array<double>, rhs array<double>"
-_SOLUTION = "indicator_key string, tile int, years array<bigint>, effects array<double>"
+_TILE_YEARS = "indicator_key string, tile int, years array<bigint>"
+_EQUATIONS = f"{_TILE_YEARS}, lhs array<double>, rhs array<double>"
+_SOLUTION = f"{_TILE_YEARS}, effects array<double>"
 
 
 def two_way_fit(facts: DataFrame, facts_per_tile: int = FACTS_PER_TILE) -> DataFrame:

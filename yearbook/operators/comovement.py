@@ -13,7 +13,7 @@ from yearbook.operators import graphs
 from yearbook.operators.panel import BASE_INDICATOR, COUNTRY_YEAR
 from yearbook.operators.series import NOISE, growth_factors
 from yearbook.operators.tiles import FACTS_PER_TILE, with_tiles
-from yearbook.runtime import broadcast_if_small, ship_with_tasks
+from yearbook.runtime import broadcast_if_small, ship_with_tasks, splittable
 from yearbook.schemas import SERIES
 
 ship_with_tasks(__name__)
@@ -67,18 +67,17 @@ def blocs(
         first, second, _, correlation = _correlate(series, min_years)
         strong = correlation >= threshold
         least = _least_connected(series.num_rows, first[strong], second[strong])
-        countries = series["country_key"]
-        return pa.table(
-            {"indicator_key": series["indicator_key"], "node": countries, "other": countries.take(least)}
-        )
+        indicator, country = series["indicator_key"], series["country_key"]
+        return pa.table({"indicator_key": indicator, "node": country, "other": country.take(least)})
 
     schema = "indicator_key string, node string, other string"
     links = _on_tile_pairs(facts, min_years, facts_per_tile, link, schema)
     members = graphs.components(links, ["indicator_key"]).withColumnsRenamed(
         {"node": "country_key", "component": "bloc_key"}
     )
-    sizes = members.groupBy("indicator_key", "bloc_key").agg(F.count("*").alias("bloc_size"))
-    return members.join(sizes, ["indicator_key", "bloc_key"]).select(*SERIES, "bloc_key", "bloc_size")
+    bloc = ["indicator_key", "bloc_key"]
+    sizes = members.groupBy(*bloc).agg(F.count("*").alias("bloc_size"))
+    return members.join(splittable(sizes), bloc).select(*SERIES, "bloc_key", "bloc_size")
 
 
 def leading_correlations(

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from yearbook.operators import graphs
 from yearbook.operators.cleaning import with_keys
 from yearbook.operators.merge import latest_per_key
-from yearbook.runtime import pin
+from yearbook.runtime import pin, splittable
 from yearbook.schemas import DIM_COUNTRY
 
 CLASSIFICATIONS = ("region", "income_level")
@@ -57,7 +57,7 @@ def identities(observations: DataFrame) -> DataFrame:
     sizes = members.groupBy("identity_key").agg(
         F.count("*").alias("code_count"), F.sum("names").alias("name_count")
     )
-    return members.join(sizes, "identity_key").select(
+    return members.join(splittable(sizes), "identity_key").select(
         "country_iso3", "identity_key", "code_count", "name_count"
     )
 
@@ -82,7 +82,8 @@ def classify(countries: DataFrame, profiles: DataFrame) -> DataFrame:
 
     published = profiles.groupBy("country_key").agg(*map(last_published, CLASSIFICATIONS))
     updates = {name: F.coalesce(f"published_{name}", name) for name in CLASSIFICATIONS}
-    return DIM_COUNTRY.conform(countries.join(published, "country_key", "left").withColumns(updates))
+    classified = countries.join(published, "country_key", "left").withColumns(updates)
+    return DIM_COUNTRY.conform(classified)
 
 
 def yearly_classification(profiles: DataFrame, attribute: str) -> DataFrame:

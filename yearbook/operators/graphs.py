@@ -59,8 +59,8 @@ def _both_ways(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
 def _large_star(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
     """Point the greater neighbours of each node at the least node that it knows."""
     around = with_group_minimum(_both_ways(edges, scope), [*scope, "node"], "other", "least")
-    moved = around.where(F.col("other") > F.col("node")).withColumn("node", F.least("node", "least"))
-    return _downward(moved, scope)
+    greater = around.where(F.col("other") > F.col("node"))
+    return _downward(greater.withColumn("node", F.least("node", "least")), scope)
 
 
 def _small_star(edges: DataFrame, scope: Sequence[str]) -> DataFrame:

@@ -67,9 +67,10 @@ def rollup(star: Star) -> DataFrame:
 
 def era_averages(star: Star) -> DataFrame:
     """One row per series with its names and one column of mean figures per era."""
+    names = {label: "avg_" + label.lower().replace("-", "_") for label in ERAS}
     means = {
-        "avg_" + label.lower().replace("-", "_"): F.avg(F.when(F.col("era") == label, F.col("gdp_usd")))
-        for label in ERAS
+        name: F.avg(F.when(F.col("era") == label, F.col("gdp_usd")))
+        for label, name in names.items()
     }
     facts = finite_facts(star[FACT]).join(star[DIM_TIME], "time_key")
     return (

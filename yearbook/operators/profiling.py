@@ -29,6 +29,8 @@ def row_accounting(observations: DataFrame) -> DataFrame:
         observations.groupBy("ingest_date", *COUNTRY)
         .agg(F.count("*").alias("raw"), F.count("gdp_usd").alias("cleaned"))
         .withColumn("ingest_date", day_and_overall)
+        .groupBy("ingest_date", *COUNTRY)
+        .agg(F.sum("raw").alias("raw"), F.sum("cleaned").alias("cleaned"))
     )
     cells = (
         cell_figures(observations)

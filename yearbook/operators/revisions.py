@@ -103,7 +103,10 @@ def _events(observations: DataFrame) -> DataFrame:
             new.alias("new_value"),
         )
 
-    neighbours = {"before": adjacent(F.lag, "previous_date"), "after": adjacent(F.lead, "next_date")}
+    neighbours = {
+        "before": adjacent(F.lag, "previous_date"),
+        "after": adjacent(F.lead, "next_date"),
+    }
     before, figure, after = F.col("before"), F.col("gdp_usd"), F.col("after")
     arrival = F.when(before.isNull(), "added").when(before != figure, "revised")
     candidates = F.array(
@@ -139,7 +142,7 @@ def masked(observations: DataFrame) -> DataFrame:
 
 
 def summary(observations: DataFrame) -> DataFrame:
-    """Per indicator, how many cells moved between their first and last finite figure, and how far."""
+    """Per indicator, how often and how far cells moved from first to last finite figure."""
     finite = snapshot_figures(observations).where(is_finite(F.col("gdp_usd")))
     cells = finite.groupBy(*CELL).agg(
         F.count("*").alias("snapshots"),

@@ -69,11 +69,9 @@ def yearly_changes(facts: DataFrame) -> DataFrame:
     """Each figure's change since the year before. A rate needs a positive figure to start from."""
     previous = F.col("previous_value")
     change = F.col("gdp_usd") - previous
-    return (
-        finite_facts(facts)
-        .withColumn("previous_value", year_before("gdp_usd"))
-        .withColumns({"value_change": change, "growth_rate": F.when(previous > 0, change / previous)})
-    )
+    rate = F.when(previous > 0, change / previous)
+    paired = finite_facts(facts).withColumn("previous_value", year_before("gdp_usd"))
+    return paired.withColumns({"value_change": change, "growth_rate": rate})
 
 
 def trailing_means(facts: DataFrame, years: int = 5) -> DataFrame:
@@ -129,18 +127,16 @@ def fill_gaps(facts: DataFrame, years: DataFrame) -> DataFrame:
         F.lead("gdp_usd").over(by_year()).alias("end_value"),
     )
     start, end, year = F.col("start"), F.col("end"), F.col("time_key")
-    before_end = F.filter("calendar", lambda known: (known >= start) & (known < end))
-    covered = F.when(end > start + 1, before_end).otherwise(F.array(start))
+    calendar = years.agg(F.collect_set("time_key")).scalar()
+    candidates = F.when(end > start + 1, calendar).otherwise(F.array(start))
+    covered = F.filter("years", lambda known: (known == start) | ((known > start) & (known < end)))
+    rows = spans.withColumn("years", candidates).withColumn("time_key", F.explode(covered))
     share = (year - start) / (end - start)
     on_line = F.col("start_value") + (F.col("end_value") - F.col("start_value")) * share
-    return (
-        spans.withColumn("calendar", years.agg(F.collect_set("time_key")).scalar())
-        .withColumn("time_key", F.explode(covered))
-        .select(
-            *FACT_KEY,
-            F.when(year > start, on_line).otherwise(F.col("start_value")).alias("gdp_usd"),
-            (year > start).alias("is_filled"),
-        )
+    return rows.select(
+        *FACT_KEY,
+        F.when(year > start, on_line).otherwise(F.col("start_value")).alias("gdp_usd"),
+        (year > start).alias("is_filled"),
     )
 
 
@@ -209,9 +205,8 @@ def unit_slips(facts: DataFrame, tolerance: float = 2) -> DataFrame:
         (digits != 0) & (misfit < math.log10(tolerance))
     )
     factor = F.pow(F.lit(10), digits)
-    return slips.select(
-        *FACT_KEY, "gdp_usd", factor.alias("factor"), (F.col("gdp_usd") / factor).alias("likely_value")
-    )
+    likely = F.try_divide("gdp_usd", factor)
+    return slips.select(*FACT_KEY, "gdp_usd", factor.alias("factor"), likely.alias("likely_value"))
 
 
 def copies(facts: DataFrame, min_distinct: int = 5) -> DataFrame:

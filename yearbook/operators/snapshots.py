@@ -17,33 +17,40 @@ SNAPSHOT_NAME = "data.json"
 
 _SNAPSHOT_PATH = r"/year=[^/]*/month=[^/]*/day=[^/]*/data\.json\z"
 
-# The fields that cleaning needs. The others differ from file to file.
-_RECORD_TYPE = """struct<country: struct<id: string, value: string>,
-                         indicator: struct<id: string>, date: string, value: string>"""
+# How much of a record to decode: the fields that cleaning needs, all of them, or none.
+CORE_FIELDS = """struct<country: struct<id: string, value: string>,
+                        indicator: struct<id: string>, date: string, value: string>"""
+WHOLE_RECORD = "map<string, variant>"
+NO_FIELDS = "struct<>"
 
 
-def parse_files(files: DataFrame, record_type: str = _RECORD_TYPE) -> DataFrame:
+def is_snapshot(path: Column) -> Column:
+    """True for paths in the dated layout, whether or not their folders name a real date."""
+    return path.rlike(_SNAPSHOT_PATH)
+
+
+def parse_files(files: DataFrame, record_type: str = CORE_FIELDS) -> DataFrame:
     """One row per file with its ``status`` and, if it is readable, its ``records``.
 
     A file is ``ignored`` if its path is not that of a snapshot, ``unreadable`` unless it holds one
     complete JSON array of objects, and otherwise ``empty`` or ``ok``.
     """
-    is_snapshot = F.col("path").rlike(_SNAPSHOT_PATH)
+    wanted = is_snapshot(F.col("path"))
     items = parse_document(F.col("content")).try_cast(f"array<{record_type}>")
     count = F.col("record_count")
     status = (
-        F.when(~is_snapshot, "ignored")
+        F.when(~wanted, "ignored")
         .when(count.isNull(), "unreadable")
         .when(count == 0, "empty")
         .otherwise("ok")
     )
     return (
-        files.withColumn("items", F.when(is_snapshot, items))
+        files.withColumn("items", F.when(wanted, items))
         .withColumn("record_count", object_count(F.col("items")).cast("bigint"))
         .select(
             "path",
             status.alias("status"),
-            F.when(is_snapshot, folder_day(F.col("path"))).alias("ingest_date"),
+            F.when(wanted, folder_day(F.col("path"))).alias("ingest_date"),
             "record_count",
             F.octet_length("content").cast("bigint").alias("size_bytes"),
             F.when(count.isNotNull(), F.col("items")).alias("records"),
@@ -53,15 +60,16 @@ def parse_files(files: DataFrame, record_type: str = _RECORD_TYPE) -> DataFrame:
 
 def audit_files(files: DataFrame) -> DataFrame:
     """The state, day, record count and size of every file, without decoding any field."""
-    return parse_files(files, "struct<>").drop("records")
+    return parse_files(files, NO_FIELDS).drop("records")
 
 
 def file_records(parsed: DataFrame) -> DataFrame:
-    """One row per record of ``parse_files``, with the ``path`` and ``ingest_date`` of its file."""
-    return _each_record(parsed).select("path", "ingest_date", "record.*")
+    """Like ``each_record``, with the core fields as columns."""
+    return each_record(parsed).select("path", "ingest_date", "record.*")
 
 
-def _each_record(parsed: DataFrame) -> DataFrame:
+def each_record(parsed: DataFrame) -> DataFrame:
+    """One row per ``record`` of ``parse_files``, with its file's ``path`` and ``ingest_date``."""
     # A plain explode would make Spark add a filter on the array, and parse each file again for it.
     rows = parsed.select("path", "ingest_date", F.explode_outer("records").alias("record"))
     return with_keys(rows, "record")
@@ -73,7 +81,7 @@ def field_usage(files: DataFrame) -> DataFrame:
     A field is a key of a record, or ``parent.child`` for a key of an object directly under it.
     """
     dated = files.where(folder_day(F.col("path")).isNotNull())
-    records = _each_record(parse_files(dated, "map<string, variant>"))
+    records = each_record(parse_files(dated, WHOLE_RECORD))
     fields = records.select("path", "ingest_date", F.explode("record").alias("name", "value"))
 
     def described(path: Column, value: Column) -> Column:

@@ -131,18 +131,17 @@ def with_known_keys(facts: DataFrame, star: Star) -> DataFrame:
 
 
 def without_retired(star: Star, requests: DataFrame) -> Star:
-    """The star without the requested dimension rows and the facts that belong to them.
+    """The dimensions without the requested rows.
 
     A request names a ``dimension`` and gives its key as the text ``dim_key``. Keys compare as
     text, so ``01975`` is not a year, and requests that match nothing have no effect.
     """
-    remaining, facts = {}, star[FACT]
+    remaining = {}
     for name, dimension in DIMENSIONS.items():
         keys = requests.where(F.col("dimension") == name).select("dim_key").distinct()
         retired = F.col(dimension.key).cast("string") == F.col("dim_key")
         remaining[dimension] = star[dimension].join(keys, retired, "left_anti")
-        facts = facts.join(keys, retired, "left_anti")
-    return {**remaining, FACT: facts}
+    return remaining
 
 
 def facts_with_attributes(star: Star) -> DataFrame:

@@ -60,9 +60,10 @@ def averages_by_run(observations: DataFrame) -> DataFrame:
             "next_date": F.lead("ingest_date").over(so_far),
         }
     )
-    until = F.col("next_date")
-    runs = F.filter("runs", lambda run: (run >= F.col("ingest_date")) & (until.isNull() | (run < until)))
-    return running.withColumn("runs", daily.agg(F.collect_set("ingest_date")).scalar()).select(
+    since, until = F.col("ingest_date"), F.col("next_date")
+    all_runs = daily.agg(F.collect_set("ingest_date")).scalar()
+    runs = F.filter("all_runs", lambda run: (run >= since) & (until.isNull() | (run < until)))
+    return running.withColumn("all_runs", all_runs).select(
         F.explode(runs).alias("run_date"),
         *COUNTRY,
         (F.col("total") / F.col("year_count")).alias("avg_gdp_usd"),

@@ -60,5 +60,5 @@ def backfill(
     for start in range(0, len(report.loaded_days), days_per_version):
         days = report.loaded_days[start : start + days_per_version]
         incoming = star.days_as_star(rows.where(F.col("ingest_date").isin(days)), LOAD_CLOCK)
-        load(warehouse, incoming, {name: days[-1].isoformat()})
+        load(warehouse.begin(), incoming, {name: days[-1].isoformat()})
     return report

@@ -10,8 +10,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from yearbook.functions.dates import as_day
-from yearbook.operators import pages
+from yearbook.operators import pages, snapshots
+from yearbook.operators.cleaning import with_keys
 from yearbook.runtime import observed, pin
+from yearbook.sources.archive import Archive
 from yearbook.sources.feed import PageSource
 from yearbook.sources.lake import Lake
 
@@ -84,3 +86,13 @@ def land(lake: Lake, run_date: date | str) -> list[date]:
     lake.raw.land(records, days)
     log.info("landed the snapshots of %s", ", ".join(map(str, days)) or "no day")
     return days
+
+
+def land_archive(lake: Lake, archive: Archive) -> None:
+    """Make the readable files of each archived day that day's raw snapshot, with all fields.
+
+    This carries an older history over, so that the daily transform reads one layer. Files in
+    folders that name no real date are left out.
+    """
+    dated = with_keys(archive.scan(snapshots.WHOLE_RECORD).files, "ingest_date")
+    lake.raw.land(snapshots.each_record(dated).withColumn("record", F.to_json("record")))

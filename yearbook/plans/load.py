@@ -22,7 +22,7 @@ LOAD_CLOCK = time(6)
 
 @dataclass(frozen=True)
 class LoadReport:
-    """The version that a job published, and the size of each table that it wrote."""
+    """The version that a job published, and how many rows it wrote of each table."""
 
     version: int
     row_counts: dict[str, int]
@@ -34,14 +34,13 @@ def load_staged(warehouse: Warehouse, staging: Staging, load_time: datetime) ->
     Raises ``Rejected`` if the result would break a rule. Star and staging are then as before, as
     they are after any other failure, and loading a batch again changes nothing but ``loaded_at``.
     """
-    report = load(warehouse, star.batch_as_star(staging.read(), load_time))
+    report = load(warehouse.begin(), star.batch_as_star(staging.read(), load_time))
     staging.clear()
     return report
 
 
-def load(warehouse: Warehouse, incoming: Star, marks: dict[str, str] | None = None) -> LoadReport:
+def load(change: StarChange, incoming: Star, marks: dict[str, str] | None = None) -> LoadReport:
     """Merge incoming rows into the star. The dimensions go first: they are cheap to reject."""
-    change = warehouse.begin()
     write_dimensions(change, incoming)
     write_facts(change, incoming[FACT])
     return _publish(change, marks)
@@ -75,6 +74,7 @@ def retire(warehouse: Warehouse, requests: DataFrame) -> LoadReport:
     """Delete the requested dimension rows with their facts. Their ids are never issued again."""
     change = warehouse.begin()
     change.write(star.without_retired(change.stored, requests))
+    change.write({FACT: star.with_known_keys(change.stored[FACT], change.current())})
     return _publish(change)
 
 
@@ -86,6 +86,7 @@ def classify_countries(warehouse: Warehouse, profiles: DataFrame) -> LoadReport:
 
 
 def _publish(change: StarChange, marks: dict[str, str] | None = None) -> LoadReport:
-    report = LoadReport(change.publish(marks).number, dict(sorted(change.row_counts.items())))
+    written = {table.name: rows for table, rows in change.row_counts.items()}
+    report = LoadReport(change.publish(marks).number, dict(sorted(written.items())))
     log.info("%s", report)
     return report

@@ -1,8 +1,8 @@
 """Named queries: each takes a session and a data folder, does one job, and returns its result.
 
-A data folder is the root of a lake, or holds the tables of ``yearbook.schemas`` as ``NAME.parquet``.
-It is only read. Jobs that store something do so in a lake of their own in shared scratch space,
-which lasts until the application ends, and return what a reader then finds there.
+A data folder is the root of a lake, or holds each table as ``NAME.parquet``. It is only read.
+Jobs that store something do so in a lake of their own in shared scratch space, which lasts until
+the application ends, and return what a reader then finds there.
 
 Beside each module, ``*_sql`` states the same results as DuckDB SQL, for tests to compare with.
 """

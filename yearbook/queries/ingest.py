@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from yearbook.operators import cleaning, pages, profiling, snapshots
-from yearbook.plans.extract import extract, land
+from yearbook.plans.extract import extract, land, land_archive
 from yearbook.queries.sandbox import RUN_DATE, open_archive, open_lake
 from yearbook.runtime import pin
 from yearbook.sources.feed import LoggedFeed
@@ -39,6 +39,13 @@ def read_snapshot_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.flatten(open_archive(spark, data_dir).scan().records, "path", "ingest_date")
 
 
+def import_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the archive's days in a raw layer, and count what each snapshot then holds."""
+    lake = open_lake(spark, data_dir)
+    land_archive(lake, open_archive(spark, data_dir))
+    return profiling.snapshot_sizes(lake.raw.read())
+
+
 def snapshot_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every archived file as ok, empty, unreadable or ignored."""
     return snapshots.audit_files(read_files(spark, data_dir))

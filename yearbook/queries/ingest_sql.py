@@ -43,6 +43,13 @@ SELECT path, ingest_date, country_name, country_iso3, indicator_id, date, gdp_us
 FROM archived
 """
 
+IMPORTED_SNAPSHOT_SIZES = f"""
+WITH {ARCHIVE}
+SELECT ingest_date, indicator_id, strftime(ingest_date, 'year=%Y/month=%m/day=%d') AS folder,
+       count(*) AS record_count, count(record ->> '$.footnote') AS footnote_count
+FROM archived WHERE ingest_date IS NOT NULL GROUP BY ALL
+"""
+
 FILE_AUDIT = f"""
 WITH {ARCHIVE}
 SELECT path,

@@ -1,4 +1,4 @@
-"""What the queries in ``jobs`` return, as DuckDB SQL. New facts have a null ``measurement_id``."""
+"""What the queries in ``jobs`` return, as DuckDB SQL. New facts have a null id."""
 
 from yearbook.queries.common_sql import ARCHIVE, EXTRACTED, OBSERVATIONS
 from yearbook.queries.warehouse_sql import FACTS_WITH_ATTRIBUTES, GIVEN_STAR, star_after

@@ -16,7 +16,7 @@ from yearbook.runtime import concurrently, scratch_folder
 from yearbook.schemas import RAW_OBSERVATIONS, SNAPSHOT_FILES, STAGING
 from yearbook.sources.archive import Archive, RestoredArchive
 from yearbook.sources.lake import Lake
-from yearbook.sources.tables import read_table, star_folders
+from yearbook.sources.tables import read_table, star_paths
 
 log = logging.getLogger(__name__)
 
@@ -41,7 +41,7 @@ def open_lake(
     if staging:
         steps.append(lambda: lake.staging.overwrite(read_table(spark, data_dir, STAGING)))
     if star:
-        steps.append(lambda: lake.warehouse.adopt(star_folders(spark, data_dir)))
+        steps.append(lambda: lake.warehouse.adopt(star_paths(spark, data_dir)))
     concurrently(spark, *steps)
     return lake
 

@@ -5,7 +5,8 @@ from yearbook.queries.common_sql import ATTEMPTS, OBSERVATIONS
 
 def _advertised(field: str) -> str:
     return f"""CASE WHEN json_type(responses.body, '$[0].{field}') IN ('BIGINT', 'UBIGINT')
-               THEN TRY_CAST(responses.body ->> '$[0].{field}' AS BIGINT) END AS advertised_{field}"""
+               THEN TRY_CAST(responses.body ->> '$[0].{field}' AS BIGINT)
+               END AS advertised_{field}"""
 
 
 INSPECTED_PAGES = f"""

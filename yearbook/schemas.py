@@ -43,6 +43,10 @@ class Table:
         nulls = {name: F.lit(None) for name in self.columns}
         return self.conform(spark.range(1).withColumns(nulls)).limit(0)
 
+    def read(self, spark: SparkSession, *paths: str) -> DataFrame:
+        """The rows at any number of Parquet paths. The declared schema saves a pass over them."""
+        return spark.read.schema(self.schema).parquet(*paths) if paths else self.empty(spark)
+
 
 # One figure, as the feed and as the star name it.
 CELL = ("indicator_id", "country_iso3", "year")

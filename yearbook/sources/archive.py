@@ -15,7 +15,9 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from yearbook.functions.dates import folder_day
 from yearbook.operators import snapshots
+from yearbook.operators.merge import union_all
 from yearbook.runtime import default_settings, materialize, observed, ship_with_tasks
 from yearbook.sources.folder import Folder
 
@@ -29,16 +31,23 @@ _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 @dataclass(frozen=True)
 class ArchiveScan:
-    """The records of all readable snapshots, and an account of the files they came from."""
+    """The parsed ``files`` of an archive, as ``snapshots.parse_files`` describes them."""
 
-    records: DataFrame
-    unreadable_files: DataFrame
+    files: DataFrame
     record_count: int
 
+    @property
+    def records(self) -> DataFrame:
+        return snapshots.file_records(self.files.where(F.col("status") == "ok"))
+
+    @property
+    def unreadable_files(self) -> DataFrame:
+        return self.files.where(F.col("status") == "unreadable").select("path", "ingest_date")
+
     def report(self) -> None:
         log.info("read %d archived records", self.record_count)
         unreadable, seen = observed(self.unreadable_files, files=F.count("*"))
-        first = unreadable.select("path").orderBy("path").take(UNREADABLE_FILES_LOGGED)
+        first = unreadable.orderBy("path").take(UNREADABLE_FILES_LOGGED)
         if first:
             paths = ", ".join(row.path for row in first)
             log.warning("%d snapshot files are unreadable, first: %s", seen.get["files"], paths)
@@ -50,29 +59,31 @@ class Archive:
 
     root: Folder
 
-    def scan(self) -> ArchiveScan:
+    def scan(self, record_type: str = snapshots.CORE_FIELDS) -> ArchiveScan:
         """Parse every file once, and report the unreadable ones instead of dropping them unseen."""
         texts = self._whole_files()
         path = self._path(F.col("_metadata.file_path")).alias("path")
         parsed, seen = observed(
-            snapshots.parse_files(texts.select(path, F.col("value").alias("content"))),
+            snapshots.parse_files(texts.select(path, F.col("value").alias("content")), record_type),
             records=F.sum("record_count"),
         )
         parsed = materialize(parsed, "archive")
+        files = union_all([parsed, self._blank(texts, parsed)])
+        scan = ArchiveScan(files, seen.get["records"] or 0)
+        scan.report()
+        return scan
 
-        # Spark lists files of no bytes but reads no row from them. They are failed uploads.
+    def _blank(self, texts: DataFrame, parsed: DataFrame) -> DataFrame:
+        """Spark lists files of no bytes but reads no row from them. They are failed uploads."""
         listing = pa.table({"uri": pa.array(texts.inputFiles(), pa.string())})
-        listed = self.root.spark.createDataFrame(listing).withColumn("path", self._path(F.col("uri")))
-        blank = listed.join(parsed, "path", "left_anti").withColumn("content", F.lit(""))
-        files = parsed.drop("records").unionByName(snapshots.audit_files(blank))
-
-        scan = ArchiveScan(
-            records=snapshots.file_records(parsed),
-            unreadable_files=files.where(F.col("status") == "unreadable"),
-            record_count=seen.get["records"] or 0,
+        path = self._path(F.col("uri"))
+        listed = self.root.spark.createDataFrame(listing).where(snapshots.is_snapshot(path))
+        described = listed.select(
+            path.alias("path"),
+            F.lit("unreadable").alias("status"),
+            folder_day(path).alias("ingest_date"),
         )
-        scan.report()
-        return scan
+        return described.join(parsed, "path", "left_anti")
 
     def _whole_files(self) -> DataFrame:
         """One row per file named like a snapshot. Folders are listed in batches, not one a task."""

@@ -11,7 +11,12 @@ SETTINGS_PREFIX = "spark.yearbook.jdbc."
 
 # Tables are truncated rather than dropped, which keeps their definition, grants and indexes.
 # ``numpartitions`` limits the connections that are open at once.
-DEFAULT_OPTIONS = {"batchsize": "5000", "fetchsize": "5000", "numpartitions": "8", "truncate": "true"}
+DEFAULT_OPTIONS = {
+    "batchsize": "5000",
+    "fetchsize": "5000",
+    "numpartitions": "8",
+    "truncate": "true",
+}
 
 
 def options_from_settings(spark: SparkSession) -> dict[str, str]:

@@ -26,7 +26,7 @@ from yearbook.sources.lake import Lake
 
 
 def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
-    """Read a table with its declared schema, which saves a pass over the file footers."""
+    """Read a table with its declared schema."""
     if table in STAR_TABLES:
         return read_star(spark, data_dir, [table])[table]
     lake = Lake(spark, data_dir)
@@ -48,16 +48,16 @@ def read_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_star(spark: SparkSession, data_dir: str, tables: Sequence[Table] = STAR_TABLES) -> Star:
     """Read the star's tables, or only those that are needed, all from the same version."""
-    folders = star_folders(spark, data_dir)
-    return {table: folders[table].read_parquet(table.schema) for table in tables}
+    paths = star_paths(spark, data_dir)
+    return {table: table.read(spark, *paths[table]) for table in tables}
 
 
-def star_folders(spark: SparkSession, data_dir: str) -> dict[Table, Folder]:
+def star_paths(spark: SparkSession, data_dir: str) -> dict[Table, list[str]]:
     """Where each table of the star is stored."""
     lake = Lake(spark, data_dir)
     if lake.warehouse.exists():
-        return lake.warehouse.folders()
-    return {table: _parquet(lake, table) for table in STAR_TABLES}
+        return lake.warehouse.paths()
+    return {table: [_parquet(lake, table).uri] for table in STAR_TABLES}
 
 
 def stream_table(

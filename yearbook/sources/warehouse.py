@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from functools import cached_property, partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from yearbook.operators import constraints
@@ -25,8 +25,8 @@ class StarVersion:
     the progress of jobs that must resume exactly where the published data ends.
     """
 
-    number: int = 0
-    folders: Mapping[str, str] = field(default_factory=dict)
+    number: int
+    folders: Mapping[str, list[str]]
     last_id: int = 0
     marks: Mapping[str, str] = field(default_factory=dict)
 
@@ -44,21 +44,19 @@ class Warehouse:
 
     def create(self) -> None:
         """Create the four tables, empty, unless the warehouse exists."""
-        if self.exists():
-            return
-        names = {table: f"{table.name}/{Versions.new_folder_name(1)}" for table in STAR_TABLES}
-        writes = (
-            partial(table.empty(self.spark).write.parquet, (self.root / name).uri)
-            for table, name in names.items()
-        )
-        concurrently(self.spark, *writes)
-        self.versions.publish(1, asdict(StarVersion(1, {t.name: name for t, name in names.items()})))
+        if not self.exists():
+            change = StarChange(self, StarVersion(0, {table.name: [] for table in STAR_TABLES}))
+            change.write(change.stored)
+            self.versions.publish(1, asdict(change.next_version()))
 
-    def adopt(self, folders: Mapping[Table, Folder]) -> None:
+    def adopt(self, paths: Mapping[Table, Sequence[str]]) -> None:
         """Start a warehouse from existing Parquet tables, which are neither copied nor changed."""
-        highest = folders[FACT].read_parquet(FACT.schema).agg(F.max(FACT.key)).first()[0]
-        uris = {table.name: folders[table].qualified() for table in STAR_TABLES}
-        self.versions.publish(1, asdict(StarVersion(1, uris, last_id=max(highest or 0, 0))))
+        folders = {
+            table.name: [Folder(self.spark, path).qualified() for path in paths[table]]
+            for table in STAR_TABLES
+        }
+        highest = self.read_folders(FACT, folders[FACT.name]).agg(F.max(FACT.key)).first()[0]
+        self.versions.publish(1, asdict(StarVersion(1, folders, last_id=max(highest or 0, 0))))
 
     def version(self, number: int | None = None) -> StarVersion:
         """The newest version, or an earlier one by its number."""
@@ -67,36 +65,72 @@ class Warehouse:
             raise FileNotFoundError(f"there is no warehouse at {self.root}")
         return StarVersion(**self.versions.read(number))
 
-    def folders(self, version: StarVersion | None = None) -> dict[Table, Folder]:
-        """The plain Parquet folder of each table in one version, by default the newest."""
-        names = (version or self.version()).folders
-        return {table: self._locate(names[table.name]) for table in STAR_TABLES}
-
     def read(self, version: StarVersion | None = None) -> Star:
         """All four tables as of one version, by default the newest."""
-        return {t: folder.read_parquet(t.schema) for t, folder in self.folders(version).items()}
+        folders = (version or self.version()).folders
+        return {table: self.read_folders(table, folders[table.name]) for table in STAR_TABLES}
+
+    def paths(self, version: StarVersion | None = None) -> dict[Table, list[str]]:
+        """The plain Parquet folders of each table in one version, for any tool to read."""
+        folders = (version or self.version()).folders
+        return {table: list(map(self._uri, folders[table.name])) for table in STAR_TABLES}
+
+    def begin(self) -> StarChange:
+        """Start a change from the newest version."""
+        return StarChange(self, self.version())
+
+    def begin_for(self, indicators: DataFrame, buckets: int) -> StarChange:
+        """Start a change to the facts of some indicators that removes no dimension row.
 
-    def unused_folders(self, keep_versions: int = 2) -> list[Folder]:
+        Facts are then stored in ``buckets`` folders by a hash of their indicator, and the change
+        neither reads nor rewrites the folders that it cannot affect. Facts that are not yet stored
+        in that many buckets are all rewritten, once.
+        """
+        base, layout = self.version(), FactBuckets(buckets)
+        untouched = layout.untouched(base.folders[FACT.name], indicators)
+        return StarChange(self, base, layout, untouched)
+
+    def unused_folders(self, keep_versions: int = 2) -> list[str]:
         """The folders that neither the newest versions nor a running change can need.
 
         Nothing is deleted here: how long readers may lag is for a retention policy to decide.
         """
         newest = self.versions.latest()
-        kept = range(max(newest - keep_versions, 0) + 1, newest + 1)
-        used = {name for number in kept for name in self.version(number).folders.values()}
+        kept = map(self.version, range(max(newest - keep_versions, 0) + 1, newest + 1))
+        names = (name for version in kept for own in version.folders.values() for name in own)
+        used = {tuple(name.split("/")[:2]) for name in names}
         return [
-            self.root / table.name / name
+            (self.root / table.name / name).uri
             for table in STAR_TABLES
             for name in (self.root / table.name).names()
-            if Versions.number_of(name) <= newest and f"{table.name}/{name}" not in used
+            if Versions.number_of(name) <= newest and (table.name, name) not in used
         ]
 
-    def _locate(self, name: str) -> Folder:
-        return Folder(self.spark, name) if ":" in name else self.root / name
+    def read_folders(self, table: Table, names: Sequence[str]) -> DataFrame:
+        return table.read(self.spark, *map(self._uri, names))
 
-    def begin(self) -> StarChange:
-        """Start a change from the newest version."""
-        return StarChange(self, self.version())
+    def _uri(self, name: str) -> str:
+        return name if ":" in name else (self.root / name).uri
+
+
+@dataclass(frozen=True)
+class FactBuckets:
+    """A split of the facts into folders by indicator. The folder names state the ``count``."""
+
+    count: int
+
+    @property
+    def column(self) -> str:
+        return f"bucket_of_{self.count}"
+
+    def number(self) -> Column:
+        return F.pmod(F.xxhash64("indicator_key"), F.lit(self.count))
+
+    def untouched(self, folders: Sequence[str], indicators: DataFrame) -> list[str]:
+        """Those of the folders that cannot hold a fact of any of the indicators."""
+        touched = indicators.agg(F.collect_set(self.number())).first()[0]
+        others = {f"{self.column}={number}" for number in set(range(self.count)) - set(touched)}
+        return [name for name in folders if name.rpartition("/")[2] in others]
 
 
 class StarChange:
@@ -105,54 +139,83 @@ class StarChange:
     A change that is rejected or abandoned needs no undoing, because nothing points to it.
     """
 
-    def __init__(self, warehouse: Warehouse, base: StarVersion):
+    def __init__(
+        self,
+        warehouse: Warehouse,
+        base: StarVersion,
+        buckets: FactBuckets | None = None,
+        untouched_facts: Sequence[str] = (),
+    ):
         self.warehouse = warehouse
         self.base = base
-        self.row_counts: dict[str, int] = {}
-        self._folders: dict[Table, str] = {}
+        self.row_counts: dict[Table, int] = {}
+        self._buckets = buckets
+        self._untouched_facts = list(untouched_facts)
         self._last_id = base.last_id
+        own_facts = sorted(set(base.folders[FACT.name]) - set(untouched_facts))
+        self._before = {**base.folders, FACT.name: own_facts}
+        self._after = dict(self._before)
 
     @cached_property
     def stored(self) -> Star:
-        """The tables as they were when the change began."""
-        return self.warehouse.read(self.base)
+        """The rows that this change may replace, as they were when it began."""
+        return self._read(self._before)
+
+    def current(self) -> Star:
+        """The same rows with the writes so far in place."""
+        return self._read(self._after)
 
     def write(self, tables: Star) -> None:
-        """Store the next state of some tables. Raises ``Rejected`` for a null or over-long value."""
+        """Store the next state of some tables. A null or over-long value raises ``Rejected``."""
         writes = (partial(self._write, table, rows) for table, rows in tables.items())
         concurrently(self.warehouse.spark, *writes)
 
+    def next_version(self, marks: Mapping[str, str] | None = None) -> StarVersion:
+        return StarVersion(
+            number=self.base.number + 1,
+            folders={**self._after, FACT.name: self._untouched_facts + self._after[FACT.name]},
+            last_id=self._last_id,
+            marks={**self.base.marks, **(marks or {})},
+        )
+
+    def publish(self, marks: Mapping[str, str] | None = None) -> StarVersion:
+        """Check unique and foreign keys on the written files, then switch readers over to them."""
+        constraints.enforce(constraints.key_violations(self.current(), list(self.row_counts)))
+        version = self.next_version(marks)
+        self.warehouse.versions.publish(version.number, asdict(version))
+        return version
+
+    def _read(self, folders: Mapping[str, list[str]]) -> Star:
+        return {t: self.warehouse.read_folders(t, folders[t.name]) for t in STAR_TABLES}
+
     def _write(self, table: Table, rows: DataFrame) -> None:
-        rows = table.conform(rows)
+        name = f"{table.name}/{Versions.new_folder_name(self.base.number + 1)}"
+        folder = self.warehouse.root / name
+        rows, split_by = table.conform(rows), []
         metrics = {"rows": F.count("*"), "broken": F.count_if(constraints.breaks_row_rule(table))}
         if table is FACT:
-            # In key order, Parquet statistics let a reader skip most of each file.
-            rows = rows.sortWithinPartitions(*FACT_KEY)
+            rows, split_by = self._lay_out_facts(rows)
             metrics["last_id"] = F.max(FACT.key)
-        name = f"{table.name}/{Versions.new_folder_name(self.base.number + 1)}"
-        folder = self.warehouse.root / name
         rows, seen = observed(rows, **metrics)
-        rows.write.parquet(folder.uri)
+        rows.write.partitionBy(*split_by).parquet(folder.uri)
 
-        if seen.get["broken"]:
+        written = [name]
+        if split_by:
+            written = [f"{name}/{bucket}" for bucket in folder.names() if "=" in bucket]
+        totals = seen.get
+        if totals["broken"]:
             # As in a database, a change answers only for the rows that it adds or alters.
-            altered = folder.read_parquet(table.schema).subtract(self.stored[table])
+            altered = self.warehouse.read_folders(table, written).subtract(self.stored[table])
             constraints.enforce(constraints.row_violations(altered, table))
         if table is FACT:
-            self._last_id = max(self._last_id, seen.get["last_id"] or 0)
-        self.row_counts[table.name] = seen.get["rows"]
-        self._folders[table] = name
-
-    def publish(self, marks: Mapping[str, str] | None = None) -> StarVersion:
-        """Check unique and foreign keys on the written files, then switch readers over to them."""
-        written = {table.name: folder for table, folder in self._folders.items()}
-        version = StarVersion(
-            number=self.base.number + 1,
-            folders={**self.base.folders, **written},
-            last_id=self._last_id,
-            marks={**self.base.marks, **(marks or {})},
-        )
-        star = self.warehouse.read(version)
-        constraints.enforce(constraints.key_violations(star, list(self._folders)))
-        self.warehouse.versions.publish(version.number, asdict(version))
-        return version
+            self._last_id = max(self._last_id, totals["last_id"] or 0)
+        self.row_counts[table] = totals["rows"]
+        self._after[table.name] = written
+
+    def _lay_out_facts(self, facts: DataFrame) -> tuple[DataFrame, list[str]]:
+        """In key order, Parquet statistics let a reader skip most of each file."""
+        if not self._buckets:
+            return facts.sortWithinPartitions(*FACT_KEY), []
+        bucket = self._buckets.column
+        balanced = facts.withColumn(bucket, self._buckets.number()).hint("rebalance", bucket)
+        return balanced.sortWithinPartitions(bucket, *FACT_KEY), [bucket]

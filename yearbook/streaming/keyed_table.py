@@ -57,7 +57,8 @@ class KeyedTable:
             return oldest_first[0]
         keys = self.table.unique[0]
         rows = union_all(part.withColumn("_part", F.lit(n)) for n, part in enumerate(oldest_first))
-        newest = (F.max_by(name, "_part").alias(name) for name in self.table.columns if name not in keys)
+        values = (name for name in self.table.columns if name not in keys)
+        newest = (F.max_by(name, "_part").alias(name) for name in values)
         return self.table.conform(rows.groupBy(*keys).agg(*newest))
 
 

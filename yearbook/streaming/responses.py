@@ -1,4 +1,4 @@
-"""Streams over the feed's page responses, each with its checkpoint and table in a ``home`` folder."""
+"""Streams over page responses, each keeping its checkpoint and table in a ``home`` folder."""
 
 from __future__ import annotations
 
@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from yearbook.functions.dates import as_day
 from yearbook.operators import pages
-from yearbook.runtime import observed, spread
+from yearbook.runtime import observed, splittable, spread
 from yearbook.schemas import ATTEMPT, PAGE, Table
 from yearbook.sources.folder import Folder
 from yearbook.streaming.control import start
@@ -94,7 +94,7 @@ class CompleteAttempts:
         details = (name for name in ledger.columns if name not in PAGE)
         known = (
             ledger.where(F.col("run_date").isin([as_day(day) for day in seen.get["days"]]))
-            .join(touched, list(ATTEMPT), "left_semi")
+            .join(splittable(touched), list(ATTEMPT), "left_semi")
             .groupBy(*PAGE)
             .agg(*(F.min(name).alias(name) for name in details))
         )

@@ -17,7 +17,15 @@ from pyspark.sql.streaming import StreamingQuery
 from yearbook.operators import cleaning, constraints, star, summaries
 from yearbook.operators.merge import largest_per_key
 from yearbook.plans.load import load
-from yearbook.schemas import ANALYTICS, CELL, DATED_OBSERVATIONS, DIM_COUNTRY, STAGING, Table
+from yearbook.schemas import (
+    ANALYTICS,
+    CELL,
+    DATED_OBSERVATIONS,
+    DIM_COUNTRY,
+    DIM_INDICATOR,
+    STAGING,
+    Table,
+)
 from yearbook.sources.folder import Folder
 from yearbook.sources.staging import ParquetStaging
 from yearbook.sources.warehouse import Warehouse
@@ -88,20 +96,25 @@ class StarLoader:
     The stream's state holds the largest figure of each cell, and a small table beside it the
     greatest name of each country. A batch loads those maxima for the cells that it touched, so a
     replay writes the same values again. ``clock`` gives each batch's load time.
+
+    A batch rewrites only those of the ``fact_buckets`` that hold its indicators. Choose many more
+    buckets than a usual batch has indicators.
     """
 
     home: Folder
     warehouse: Warehouse
     clock: Callable[[], datetime]
+    fact_buckets: int = 16
 
     def start(self, records: DataFrame, every: str | None = None) -> list[StreamingQuery]:
         """Start loading, and setting aside the rows that could make the star reject a batch."""
         self.warehouse.create()
-        overlong, nameless = constraints.is_overlong(STAGING), F.isnull("country_name")
+        overlong = constraints.is_overlong(STAGING)
+        faulty = overlong | F.isnull("country_name")
         reason = F.when(overlong, "overlong_text").otherwise("missing_name")
         rows = cleaning.observations(records, "ingest_date")
-        set_aside = cleaning.with_figure(rows.where(overlong | nameless)).withColumn("reason", reason)
-        loadable = cleaning.with_figure(rows.where(~(overlong | nameless)))
+        set_aside = cleaning.with_figure(rows.where(faulty)).withColumn("reason", reason)
+        loadable = cleaning.with_figure(rows.where(~faulty))
 
         # One row per cell, without a name, and one per name of a code, without year or indicator.
         maxima = (
@@ -125,7 +138,8 @@ class StarLoader:
         names = KeyedTable(self.home / STREAMED_NAMES.name, STREAMED_NAMES)
         candidates = names.read().unionByName(incoming[DIM_COUNTRY])
         names.upsert(largest_per_key(candidates, ["country_key"], "country_name"))
-        load(self.warehouse, {**incoming, DIM_COUNTRY: names.read()})
+        change = self.warehouse.begin_for(incoming[DIM_INDICATOR], self.fact_buckets)
+        load(change, {**incoming, DIM_COUNTRY: names.read()})
 
 
 def _append_by_day(rows: DataFrame, home: Folder, every: str | None) -> StreamingQuery:
