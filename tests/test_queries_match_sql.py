@@ -1,5 +1,7 @@
 """Every query that SQL can state, against that SQL, on sample, awkward and empty tables."""
 
+from functools import partial
+
 import pytest
 
 from tests.support import assert_same, rows_of, run_sql, with_canonical_json, without_new_ids
@@ -25,6 +27,7 @@ from yearbook.queries import (
     warehouse,
     warehouse_sql,
 )
+from yearbook.runtime import concurrently
 
 EXACT = {
     jobs.transform_snapshot_files: jobs_sql.ARCHIVE_SUMMARY,
@@ -108,28 +111,48 @@ WITH_NEW_IDS = {
 }
 
 
-@pytest.fixture(params=["sample", "awkward", "empty"])
-def data(request) -> str:
-    return request.getfixturevalue(f"{request.param}_data")
+@pytest.fixture
+def on_all_data(spark, sample_data, awkward_data, empty_data):
+    """Run a check on the three data folders at once, since each alone leaves most cores idle."""
+
+    def labelled(check, data):
+        try:
+            check(data)
+        except Exception as failure:
+            failure.add_note(f"on the tables in {data}")
+            raise
+
+    folders = (sample_data, awkward_data, empty_data)
+    return lambda check: concurrently(spark, *(partial(labelled, check, data) for data in folders))
 
 
 @pytest.mark.parametrize("query", EXACT)
-def test_result_matches(spark, data, query):
-    assert_same(query(spark, data), run_sql(data, EXACT[query]))
+def test_result_matches(spark, on_all_data, query):
+    on_all_data(lambda data: assert_same(query(spark, data), run_sql(data, EXACT[query])))
 
 
 @pytest.mark.parametrize("query", WITH_NEW_IDS)
-def test_facts_match_and_new_ids_are_above_old_ones(spark, data, query):
-    [(last_id,)] = rows_of(run_sql(data, "SELECT coalesce(max(measurement_id), 0) FROM fact_gdp"))
-    facts = without_new_ids(query(spark, data).toArrow(), last_id)
-    assert_same(facts, run_sql(data, WITH_NEW_IDS[query]))
+def test_facts_match_and_new_ids_are_above_old_ones(spark, on_all_data, query):
+    def check(data):
+        [(last_id,)] = rows_of(run_sql(data, "SELECT max(measurement_id) FROM fact_gdp"))
+        facts = without_new_ids(query(spark, data).toArrow(), last_id or 0)
+        assert_same(facts, run_sql(data, WITH_NEW_IDS[query]))
+
+    on_all_data(check)
+
+
+def test_first_load_matches_and_has_positive_ids(spark, on_all_data):
+    def check(data):
+        facts = without_new_ids(warehouse.star_first_load(spark, data).toArrow(), 0)
+        assert_same(facts, run_sql(data, warehouse_sql.FACTS_AFTER_FIRST_LOAD))
 
+    on_all_data(check)
 
-def test_first_load_matches_and_has_positive_ids(spark, data):
-    facts = without_new_ids(warehouse.star_first_load(spark, data).toArrow(), 0)
-    assert_same(facts, run_sql(data, warehouse_sql.FACTS_AFTER_FIRST_LOAD))
 
+def test_extracted_records_match_in_content(spark, on_all_data):
+    def check(data):
+        records = ingest.extract_snapshots(spark, data).toArrow()
+        expected = run_sql(data, ingest_sql.EXTRACTED_RECORDS)
+        assert_same(with_canonical_json(records, "record"), with_canonical_json(expected, "record"))
 
-def test_extracted_records_match_in_content(spark, data):
-    records = with_canonical_json(ingest.extract_snapshots(spark, data).toArrow(), "record")
-    assert_same(records, with_canonical_json(run_sql(data, ingest_sql.EXTRACTED_RECORDS), "record"))
+    on_all_data(check)

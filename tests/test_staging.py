@@ -12,6 +12,7 @@ from yearbook.plans.export import export_star
 from yearbook.plans.transform import stage_and_load
 from yearbook.queries import layers, layers_sql
 from yearbook.schemas import RAW_OBSERVATIONS, STAGING
+from yearbook.sources import jdbc
 from yearbook.sources.lake import Lake
 from yearbook.sources.staging import JdbcStaging, ParquetStaging
 
@@ -25,8 +26,7 @@ def database():
 
 @pytest.fixture(params=["parquet", "jdbc"])
 def staging(spark, folder, database, request):
-    path = folder / "staging"
-    table = JdbcStaging(spark, database) if request.param == "jdbc" else ParquetStaging(path)
+    table = JdbcStaging(spark, database) if request.param == "jdbc" else ParquetStaging(folder)
     table.create()
     assert table.read().isEmpty()
     table.replace(frame(spark, STAGING, LEFTOVER))
@@ -46,6 +46,20 @@ def test_overlong_text_rejects_the_batch_and_leaves_staging_empty(spark, staging
     assert staging.read().dtypes == list(STAGING.columns.items())
 
 
+def test_rows_that_a_retried_task_inserted_twice_do_not_stay(spark, database, monkeypatch):
+    write, repeats = jdbc.write, ["append"]
+
+    def write_with_one_repeat(rows, options, mode):
+        write(rows, options, mode)
+        if repeats:
+            write(rows, options, repeats.pop())
+
+    monkeypatch.setattr(jdbc, "write", write_with_one_repeat)
+    staging = JdbcStaging(spark, database)
+    staging.replace(frame(spark, STAGING, LEFTOVER))
+    assert_rows(staging.read(), LEFTOVER)
+
+
 def test_session_settings_choose_the_staging_table(spark, sample_data, database):
     session = spark.newSession()
     session.conf.set("spark.yearbook.jdbc.url", database["url"])

@@ -1,6 +1,7 @@
 """Streams are fed shuffled rows in several batches, restarted, and made to replay a batch."""
 
 import random
+import re
 import shutil
 from pathlib import Path
 
@@ -25,7 +26,13 @@ from yearbook.sources.tables import star_paths, stream_table
 from yearbook.streaming.control import await_all
 from yearbook.streaming.keyed_table import KeyedTable
 from yearbook.streaming.responses import CompleteAttempts, FetchHealth
-from yearbook.streaming.snapshots import CleanedSnapshots, CountryAverages, LatestValues, StarLoader
+from yearbook.streaming.snapshots import (
+    STREAM_MARK,
+    CleanedSnapshots,
+    CountryAverages,
+    LatestValues,
+    StarLoader,
+)
 
 
 def shuffled_parts(table, count):
@@ -99,7 +106,8 @@ def test_the_streamed_star_equals_one_load_despite_a_replay(spark, lake, tmp_pat
     for table in STAR_TABLES:
         write_table(tmp_path, table, tables[table])
     lake.warehouse.adopt(star_paths(spark, str(tmp_path)))
-    job = StarLoader(lake.streams, lake.warehouse, lambda: LOAD_TIME)
+    clock = iter([LOAD_TIME, LOAD_TIME, LOAD_TIME.replace(hour=7)])
+    job = StarLoader(lake.streams, lake.warehouse, lambda: next(clock))
 
     def catch_up():
         await_all(*job.start(stream_table(spark, str(tmp_path), RAW_OBSERVATIONS)))
@@ -116,6 +124,7 @@ def test_the_streamed_star_equals_one_load_despite_a_replay(spark, lake, tmp_pat
     catch_up()
 
     assert_rows(lake.warehouse.read()[FACT], before_replay)
+    assert re.fullmatch(r"[0-9a-f-]{36}/1", lake.warehouse.version().marks[STREAM_MARK])
     last_old_id = max(row[0] for row in tables[FACT])
     facts = without_new_ids(facts_with_attributes(lake.warehouse.read()).toArrow(), last_old_id)
     assert_same(facts, run_sql(tmp_path, streams_sql.FACTS_AFTER_STREAM))

@@ -158,8 +158,13 @@ def _page_source(lake: Lake, args: argparse.Namespace) -> PageSource:
         return LoggedFeed(Folder(lake.spark, args.responses).read_parquet(API_PAGES.schema))
     if not args.indicator:
         raise ValueError("--feed-url needs at least one --indicator")
-    pages = HttpPages(args.feed_url, args.per_page)
-    return LiveFeed(pages, args.indicator, lake.responses, connections=args.connections)
+    return LiveFeed(
+        HttpPages(args.feed_url, args.per_page),
+        args.indicator,
+        lake.responses,
+        connections=args.connections,
+        pause_seconds=args.pause_seconds,
+    )
 
 
 def _records(lake: Lake, args: argparse.Namespace) -> DataFrame:
@@ -214,6 +219,7 @@ def _parser() -> argparse.ArgumentParser:
         own.add_argument("--indicator", action="extend", nargs="+", help="indicators to fetch")
         own.add_argument("--per-page", type=int, default=HttpPages.per_page)
         own.add_argument("--connections", type=int, default=LiveFeed.connections)
+        own.add_argument("--pause-seconds", type=float, default=30, help="before fetching again")
     for own in (clean, replay):
         own.add_argument("--archive", help="read the data.json files below this URI instead")
     day.add_argument("--retry-seconds", type=float, default=300, help="pause before a retry")

@@ -27,8 +27,11 @@ _SOLUTION = f"{_TILE_YEARS}, effects array<double>"
 
 def two_way_fit(facts: DataFrame, facts_per_tile: int = FACTS_PER_TILE) -> DataFrame:
     """Each positive figure's least-squares ``fitted_value`` and its ratio to that value."""
-    panel = with_tiles(positive_facts(facts), facts, facts_per_tile).select(
-        *FACT_KEY, "tile", F.ln("gdp_usd").alias("level")
+    # The fit and the final join share this one shuffle of the facts.
+    panel = (
+        with_tiles(positive_facts(facts), facts, facts_per_tile)
+        .select(*FACT_KEY, "tile", F.ln("gdp_usd").alias("level"))
+        .repartition(*_TILE)
     )
     equations = panel.groupBy(*_TILE).applyInArrow(_year_equations, _EQUATIONS)
     paths = equations.groupBy("indicator_key").applyInArrow(_solve, _SOLUTION)

@@ -24,19 +24,17 @@ QUANTILE_ACCURACY = 500
 
 def row_accounting(observations: DataFrame) -> DataFrame:
     """How many rows each step of the transform sees, per day and, on a null day, overall."""
-    day_and_overall = F.explode(F.array("ingest_date", F.lit(None)))
     countries = (
         observations.groupBy("ingest_date", *COUNTRY)
         .agg(F.count("*").alias("raw"), F.count("gdp_usd").alias("cleaned"))
-        .withColumn("ingest_date", day_and_overall)
-        .groupBy("ingest_date", *COUNTRY)
+        .groupingSets([("ingest_date", *COUNTRY), COUNTRY], "ingest_date", *COUNTRY)
         .agg(F.sum("raw").alias("raw"), F.sum("cleaned").alias("cleaned"))
     )
     cells = (
         cell_figures(observations)
-        .select(day_and_overall.alias("ingest_date"), *CELL)
-        .distinct()
-        .select("ingest_date", F.lit(1).alias("cell"))
+        .groupBy(*CELL)
+        .agg(F.array_append(F.collect_set("ingest_date"), F.lit(None).cast("date")).alias("days"))
+        .select(F.explode("days").alias("ingest_date"), F.lit(1).alias("cell"))
     )
     overall = observations.sparkSession.range(0, 1, 1, 1).select(F.lit(None).alias("ingest_date"))
     parts = union_all([countries, cells, overall]).fillna(0)

@@ -18,5 +18,5 @@ def export_star(warehouse: Warehouse, options: Mapping[str, str]) -> StarVersion
     version = warehouse.version()
     star = warehouse.read(version)
     for table in STAR_TABLES:
-        jdbc.write(star[table], {**options, "dbtable": table.name}, "overwrite")
+        jdbc.replace(star[table], {**options, "dbtable": table.name})
     return version

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import time
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from datetime import UTC, date, datetime
@@ -80,7 +81,8 @@ class LiveFeed:
     """Fetches indicators on the executors, starting an indicator afresh if any page goes wrong.
 
     Every response is appended to ``response_log`` before it is looked at, so no later stage or task
-    retry asks the feed again. ``connections`` limits how many requests run at once.
+    retry asks the feed again. ``connections`` limits how many requests run at once, and each
+    attempt waits ``pause_seconds`` longer than the one before.
     """
 
     fetch: PageFetcher
@@ -88,12 +90,14 @@ class LiveFeed:
     response_log: ResponseLog
     attempts: int = 3
     connections: int = 8
+    pause_seconds: float = 0
 
     def responses(self, run_date: date) -> DataFrame:
         ids = pa.table({"indicator_id": pa.array(sorted(set(self.indicators)), pa.string())})
         pending = self.response_log.root.spark.createDataFrame(ids)
         first = self.response_log.next_attempt(run_date)
         for attempt in range(first, first + self.attempts):
+            time.sleep(self.pause_seconds * (attempt - first))
             complete = self._attempt(pending, run_date, attempt)
             pending = pin(pending.join(complete, "indicator_id", "left_anti"))
             remaining = pending.count()

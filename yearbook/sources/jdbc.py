@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+log = logging.getLogger(__name__)
+
+WRITE_TRIES = 3
+
 # Session settings below this prefix, such as ``url`` and ``user``, are Spark's JDBC options.
 SETTINGS_PREFIX = "spark.yearbook.jdbc."
 
@@ -34,3 +39,26 @@ def with_defaults(options: Mapping[str, str]) -> dict[str, str]:
 
 def write(rows: DataFrame, options: Mapping[str, str], mode: str) -> None:
     rows.write.format("jdbc").options(**with_defaults(options)).mode(mode).save()
+
+
+def count(spark: SparkSession, options: Mapping[str, str]) -> int:
+    """The size of a table, counted by the database."""
+    options = with_defaults(options)
+    query = f"SELECT COUNT(*) AS row_count FROM {options.pop('dbtable')}"
+    return int(spark.read.format("jdbc").options(**options, query=query).load().first()[0])
+
+
+def replace(rows: DataFrame, options: Mapping[str, str]) -> None:
+    """Make ``rows`` the only contents of a table.
+
+    Each task commits on its own, so one whose executor is lost just after its commit inserts its
+    rows a second time. The table is therefore counted, and written afresh if the count is off.
+    """
+    expected = rows.count()
+    for _ in range(WRITE_TRIES):
+        write(rows, options, "overwrite")
+        found = count(rows.sparkSession, options)
+        if found == expected:
+            return
+        log.warning("%s holds %d rows instead of %d", options["dbtable"], found, expected)
+    raise RuntimeError(f"{options['dbtable']} does not hold the rows that were written to it")

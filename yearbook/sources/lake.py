@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import SparkSession
 
 from yearbook.functions.dates import as_day
-from yearbook.schemas import ANALYTICS, PROCESSED, STAGING
+from yearbook.schemas import ANALYTICS, PROCESSED
 from yearbook.sources.folder import Folder
 from yearbook.sources.layers import ExtractLayer, RawLayer, ResponseLog, RunLayer, YearLayer
 from yearbook.sources.staging import ParquetStaging, Staging
@@ -35,7 +35,7 @@ class Lake:
         self.value_history = self.root / "value_history"
         self.quarantine = self.root / "quarantine"
         self.streams = self.root / "streams"
-        self.staging = staging or ParquetStaging(self.root / STAGING.name)
+        self.staging = staging or ParquetStaging(self.root)
         self.warehouse = Warehouse(self.root / "star")
 
     def extract_audit(self, run_date: date | str) -> Folder:

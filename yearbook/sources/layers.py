@@ -22,7 +22,7 @@ from yearbook.sources.folder import Folder
 Reader = DataFrameReader | DataStreamReader
 
 
-def _replace_partitions(rows: DataFrame, *columns: str) -> DataFrameWriter:
+def replace_partitions(rows: DataFrame, *columns: str) -> DataFrameWriter:
     """A writer that swaps in the partitions that ``rows`` has, at its end, and keeps the others."""
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     return writer.partitionBy(*columns)
@@ -71,7 +71,7 @@ class ExtractLayer:
         place = F.to_json(F.struct("indicator_id", "page", "record_number"))
         line = F.concat(F.lit('{"place":'), place, F.lit(',"record":'), "record", F.lit("}"))
         lines = _with_blank_lines(records.select("run_date", line.alias("line")), days)
-        _replace_partitions(lines, "run_date").text(self.root.uri)
+        replace_partitions(lines, "run_date").text(self.root.uri)
 
     def read(self, days: Sequence[date]) -> DataFrame:
         """The records of the given run dates. Raises ``FileNotFoundError`` if any is missing."""
@@ -105,7 +105,7 @@ class RawLayer:
         """
         lines = _with_blank_lines(records.select("ingest_date", "record"), days)
         dated = lines.withColumns(day_parts(F.col("ingest_date"))).drop("ingest_date")
-        _replace_partitions(dated, *DAY_FOLDERS).text(self.root.uri, self.compression)
+        replace_partitions(dated, *DAY_FOLDERS).text(self.root.uri, self.compression)
 
     def land_rows(self, rows: DataFrame) -> None:
         """Land typed rows: all their columns but ``ingest_date`` become the record."""
@@ -150,7 +150,7 @@ class RunLayer:
     def replace_runs(self, rows: DataFrame) -> None:
         """Replace the folder of each ``run_date`` that occurs in ``rows``."""
         by_run = rows.select("run_date", *self.table.columns).hint("rebalance", "run_date")
-        _replace_partitions(by_run, "run_date").parquet(self.root.uri)
+        replace_partitions(by_run, "run_date").parquet(self.root.uri)
 
     def read(self, run_date: date) -> DataFrame:
         return self.folder(run_date).read_parquet(self.table.schema)

@@ -28,21 +28,17 @@ class Staging(ABC):
         """The staged rows."""
 
     @abstractmethod
-    def _write(self, rows: DataFrame, mode: str) -> None:
-        """Store rows with one of Spark's save modes."""
-
     def create(self) -> None:
         """Create the table unless it exists."""
-        self._write(STAGING.empty(self.spark), "ignore")
+
+    @abstractmethod
+    def overwrite(self, rows: DataFrame) -> None:
+        """Store rows that are known to fit in place of all others. Use ``replace`` if in doubt."""
 
     def clear(self) -> None:
         """Empty the table and keep its schema."""
         self.overwrite(STAGING.empty(self.spark))
 
-    def overwrite(self, rows: DataFrame) -> None:
-        """Store rows that are known to fit, in one pass. Use ``replace`` for any others."""
-        self._write(STAGING.conform(rows), "overwrite")
-
     def replace(self, rows: DataFrame) -> int:
         """Make ``rows`` the only contents and return their number.
 
@@ -61,17 +57,20 @@ class Staging(ABC):
 
 
 class ParquetStaging(Staging):
-    """Staging as a Parquet table, which scales with the cluster."""
+    """Staging as a Parquet table in a folder of its own below ``parent``."""
 
-    def __init__(self, folder: Folder):
-        super().__init__(folder.spark)
-        self.folder = folder
+    def __init__(self, parent: Folder):
+        super().__init__(parent.spark)
+        self.folder = parent / STAGING.name
 
     def read(self) -> DataFrame:
         return self.folder.read_parquet(STAGING.schema)
 
-    def _write(self, rows: DataFrame, mode: str) -> None:
-        rows.write.mode(mode).parquet(self.folder.uri)
+    def create(self) -> None:
+        STAGING.empty(self.spark).write.mode("ignore").parquet(self.folder.uri)
+
+    def overwrite(self, rows: DataFrame) -> None:
+        STAGING.conform(rows).write.mode("overwrite").parquet(self.folder.uri)
 
 
 class JdbcStaging(Staging):
@@ -91,5 +90,8 @@ class JdbcStaging(Staging):
         reader = self.spark.read.format("jdbc").options(**{**self._SPLITS, **self.options})
         return STAGING.conform(reader.load())
 
-    def _write(self, rows: DataFrame, mode: str) -> None:
-        jdbc.write(rows, self.options, mode)
+    def create(self) -> None:
+        jdbc.write(STAGING.empty(self.spark), self.options, "ignore")
+
+    def overwrite(self, rows: DataFrame) -> None:
+        jdbc.replace(STAGING.conform(rows), self.options)

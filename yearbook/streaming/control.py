@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from yearbook.runtime import default_settings
@@ -28,6 +29,11 @@ def start(writer: DataStreamWriter, home: Folder, every: str | None) -> Streamin
         return writer.trigger(**trigger).start(checkpointLocation=(home / "checkpoint").uri)
 
 
+def batch_name(spark: SparkSession, batch_id: int) -> str:
+    """A name for the running batch that only its own replays share, unlike its bare number."""
+    return f"{spark.sparkContext.getLocalProperty('sql.streaming.queryId')}/{batch_id}"
+
+
 def await_all(*streams: StreamingQuery) -> None:
     """Wait until all streams have ended. If one fails, stop the others and raise its error."""
     try:

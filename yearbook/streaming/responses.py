@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from yearbook.functions.dates import as_day
 from yearbook.operators import pages
-from yearbook.runtime import observed, splittable, spread
+from yearbook.runtime import observed, pin, splittable, spread
 from yearbook.schemas import ATTEMPT, PAGE, Table
 from yearbook.sources.folder import Folder
+from yearbook.sources.layers import replace_partitions
 from yearbook.streaming.control import start
 from yearbook.streaming.keyed_table import RunningAggregate
 
@@ -82,22 +82,24 @@ class CompleteAttempts:
         return table.read_parquet(COMPLETE_ATTEMPTS.schema).drop("batch")
 
     def _store(self, responses: DataFrame, batch_id: int) -> None:
-        folder, own = self.home / "ledger", f"batch={batch_id}"
-        arrived, seen = observed(
-            pages.inspect_pages(spread(responses, *PAGE)),
-            days=F.collect_set(F.col("run_date").cast("string")),
-        )
-        arrived.write.mode("overwrite").parquet((folder / own).uri)
-
-        ledger = folder.read_parquet(arrived.schema)
+        ledger = self._enter_in_ledger(pages.inspect_pages(spread(responses, *PAGE)), batch_id)
         touched = ledger.where(F.col("batch") == batch_id).select(*ATTEMPT).distinct()
-        details = (name for name in ledger.columns if name not in PAGE)
-        known = (
-            ledger.where(F.col("run_date").isin([as_day(day) for day in seen.get["days"]]))
-            .join(splittable(touched), list(ATTEMPT), "left_semi")
+        # Copies of a page differ only in their batch, so the minima are its first arrival.
+        first_arrivals = (
+            ledger.join(splittable(touched), list(ATTEMPT), "left_semi")
             .groupBy(*PAGE)
-            .agg(*(F.min(name).alias(name) for name in details))
+            .agg(*(F.min(name).alias(name) for name in ledger.columns if name not in PAGE))
         )
-        complete = pages.complete_attempts(known, F.max("batch").alias("batch"))
+        complete = pages.complete_attempts(pin(first_arrivals), F.max("batch").alias("batch"))
         new = COMPLETE_ATTEMPTS.conform(complete.where(F.col("batch") == batch_id))
-        new.write.mode("overwrite").parquet((self.home / "table" / own).uri)
+        new.write.mode("overwrite").parquet((self.home / "table" / f"batch={batch_id}").uri)
+
+    def _enter_in_ledger(self, arrived: DataFrame, batch_id: int) -> DataFrame:
+        """Add a batch's pages, and return all pages of their run dates. Others are not listed."""
+        folder = self.home / "ledger"
+        entries = arrived.withColumn("batch", F.lit(batch_id).cast("bigint"))
+        counted, seen = observed(entries, days=F.collect_set(F.col("run_date").cast("string")))
+        replace_partitions(counted, "run_date", "batch").parquet(folder.uri)
+        days = [(folder / f"run_date={day}").uri for day in seen.get["days"]]
+        reader = self.home.spark.read.schema(entries.schema).option("basePath", folder.uri)
+        return reader.parquet(*days)

@@ -29,9 +29,12 @@ from yearbook.schemas import (
 from yearbook.sources.folder import Folder
 from yearbook.sources.staging import ParquetStaging
 from yearbook.sources.warehouse import Warehouse
-from yearbook.streaming.control import start
+from yearbook.streaming.control import batch_name, start
 from yearbook.streaming.keyed_table import KeyedTable, RunningAggregate
 
+# The mark under which the star remembers the last streamed batch that it has taken.
+STREAM_MARK = "last_streamed_batch"
+
 LATEST_VALUES = Table(
     "latest_values",
     {
@@ -94,8 +97,8 @@ class StarLoader:
     """Keeps the star as one load of everything streamed so far would leave it.
 
     The stream's state holds the largest figure of each cell, and a small table beside it the
-    greatest name of each country. A batch loads those maxima for the cells that it touched, so a
-    replay writes the same values again. ``clock`` gives each batch's load time.
+    greatest name of each country. A batch loads those maxima for the cells that it touched, and is
+    skipped if it is replayed after it was published. ``clock`` gives each batch's load time.
 
     A batch rewrites only those of the ``fact_buckets`` that hold its indicators. Choose many more
     buckets than a usual batch has indicators.
@@ -131,15 +134,19 @@ class StarLoader:
         schema = f"{DATED_OBSERVATIONS.schema}, reason string"
         return _read_appended(self.home / "quarantine", schema)
 
-    def _load(self, maxima: DataFrame, _batch_id: int) -> None:
-        staging = ParquetStaging(self.home / STAGING.name)
+    def _load(self, maxima: DataFrame, batch_id: int) -> None:
+        # Spark saves a batch's state while its rows are computed, so a replay must do this too.
+        staging = ParquetStaging(self.home)
         staging.overwrite(maxima)
+        batch = batch_name(self.home.spark, batch_id)
+        if self.warehouse.version().marks.get(STREAM_MARK) == batch:
+            return
         incoming = star.batch_as_star(staging.read(), self.clock())
         names = KeyedTable(self.home / STREAMED_NAMES.name, STREAMED_NAMES)
         candidates = names.read().unionByName(incoming[DIM_COUNTRY])
         names.upsert(largest_per_key(candidates, ["country_key"], "country_name"))
         change = self.warehouse.begin_for(incoming[DIM_INDICATOR], self.fact_buckets)
-        load(change, {**incoming, DIM_COUNTRY: names.read()})
+        load(change, {**incoming, DIM_COUNTRY: names.read()}, {STREAM_MARK: batch})
 
 
 def _append_by_day(rows: DataFrame, home: Folder, every: str | None) -> StreamingQuery:
