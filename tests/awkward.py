@@ -189,6 +189,7 @@ def _files() -> list[tuple]:
         path("a", "05"): snapshot(record("😀😀😀", "é" * 100, year=2021), record("LONG", value=None)),
         path("b", "03"): snapshot(record(name="n" * 101 + " ", indicator="i" * 21)),
         path("b", "05"): snapshot(drifted, {}),
+        path("b", "06"): snapshot(record("NAN", value=NAN), record("INF", value=-INF)),
         path("c", "31"): good,
         path("c", "7"): good,
         path("_hidden/../../sp ace+%20{x}:é/", "01"): good,

@@ -84,5 +84,5 @@ def test_length_counts_code_points(spark):
 def test_a_document_must_end_where_its_value_ends(spark):
     # The damaged JSON is made up for the test.
     damaged = ["[1] x", "[1][2]", "[1],[2]", "[1]]", "[1", "[1,]", "['a']", "", None]
-    cases = {" [1]\n": "[1]"} | dict.fromkeys(damaged)
+    cases = {" [1]\n": "[1]", '{"a": 1, "a": 2}': '{"a":2}'} | dict.fromkeys(damaged)
     check(spark, lambda value: F.to_json(documents.parse_document(value)), "string", cases)

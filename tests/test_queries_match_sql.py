@@ -107,6 +107,7 @@ WITH_NEW_IDS = {
     warehouse.load_fact: warehouse_sql.FACTS_AFTER_KNOWN_KEYS,
     warehouse.load_fact_latest: warehouse_sql.FACTS_AFTER_LATEST_FIGURES,
     warehouse.reload_after_delete: warehouse_sql.FACTS_AFTER_RELOAD,
+    warehouse.star_change_feed: warehouse_sql.FACT_CHANGES,
     streams.stream_star_load: streams_sql.FACTS_AFTER_STREAM,
 }
 

@@ -66,7 +66,8 @@ def die_after_storing(monkeypatch, owner, method, run):
 )
 def test_order_batches_and_replays_do_not_matter(spark, folder, monkeypatch, job, table, sql):
     def catch_up():
-        await_all(job(folder / "home").start(stream_table(spark, folder.uri, table, 1)))
+        file_by_file = stream_table(spark, folder.uri, table, batch_bytes=1)
+        await_all(job(folder / "home").start(file_by_file))
 
     for number, rows in enumerate(shuffled_parts(table, 3)):
         write_table(Path(folder.uri), table, rows, part=str(number))

@@ -117,6 +117,14 @@ def test_ids_of_deleted_facts_are_not_issued_again(spark, loaded):
     assert min(facts_of(loaded).values())[0] > highest
 
 
+def test_restoring_a_version_undoes_a_load_but_frees_no_id(loaded):
+    first, before = loaded.warehouse.version(), facts_of(loaded)
+    load_records(loaded, golden.SECOND, TIME_2)
+    issued = max(facts_of(loaded).values())[0]
+    assert loaded.warehouse.restore(first.number).last_id == issued
+    assert facts_of(loaded) == before
+
+
 def test_unused_folders_leave_out_recent_versions_and_running_changes(loaded):
     running = loaded.warehouse.begin()
     running.write({DIM_TIME: running.stored[DIM_TIME]})

@@ -21,7 +21,7 @@ from yearbook.sources.feed import HttpPages, LiveFeed, LoggedFeed, PageSource
 from yearbook.sources.folder import Folder
 from yearbook.sources.lake import Lake
 from yearbook.sources.staging import JdbcStaging
-from yearbook.sources.tables import star_paths, stream_table
+from yearbook.sources.tables import BATCH_BYTES, star_paths, stream_table
 from yearbook.streaming.control import await_all
 from yearbook.streaming.responses import CompleteAttempts, FetchHealth
 from yearbook.streaming.snapshots import CleanedSnapshots, CountryAverages, LatestValues, StarLoader
@@ -116,6 +116,11 @@ def _classify(lake: Lake, args: argparse.Namespace) -> None:
     load.classify_countries(lake.warehouse, profiles)
 
 
+def _rollback(lake: Lake, args: argparse.Namespace) -> None:
+    """Make an earlier version of the star the current one again."""
+    log.info("published version %d", lake.warehouse.restore(args.version).number)
+
+
 def _rebuild(lake: Lake, args: argparse.Namespace) -> None:
     """Rebuild a derived table from the raw layer."""
     DERIVED_TABLES[args.table](lake, lake.raw.read())
@@ -124,7 +129,7 @@ def _rebuild(lake: Lake, args: argparse.Namespace) -> None:
 def _stream(lake: Lake, args: argparse.Namespace) -> None:
     """Keep a table current as files arrive."""
     home = lake.streams / args.table
-    arriving = partial(stream_table, lake.spark, args.root, files_per_batch=args.files_per_batch)
+    arriving = partial(stream_table, lake.spark, args.root, batch_bytes=args.batch_bytes)
     if args.table == "star":
         loader = StarLoader(home, lake.warehouse, _now, args.fact_buckets)
         await_all(*loader.start(arriving(RAW_OBSERVATIONS), args.every))
@@ -229,6 +234,7 @@ def _parser() -> argparse.ArgumentParser:
     command(_import).add_argument("archive", help="URI above the dated folders")
     command(_retire).add_argument("requests", help="Parquet table of dimension and dim_key")
     command(_classify).add_argument("profiles", help="Parquet table of country profiles")
+    command(_rollback).add_argument("version", type=int, help="number of the version to restore")
     command(_rebuild).add_argument("table", choices=DERIVED_TABLES)
     command(_export)
     command(_unused).add_argument("--keep-versions", type=int, default=2)
@@ -236,10 +242,13 @@ def _parser() -> argparse.ArgumentParser:
     stream = command(_stream)
     stream.add_argument("table", choices=["star", *STREAMS])
     stream.add_argument("--every", help="such as '10 minutes'; default: catch up, then exit")
-    stream.add_argument("--files-per-batch", type=int)
+    stream.add_argument("--batch-bytes", type=int, default=BATCH_BYTES, help="0: no limit")
     stream.add_argument("--fact-buckets", type=int, default=StarLoader.fact_buckets)
 
     query = command(_query)
-    query.add_argument("name", choices=sorted(named_queries()), metavar="NAME", help="%(choices)s")
+    purposes = {name: run.__doc__.splitlines()[0] for name, run in sorted(named_queries().items())}
+    query.formatter_class = argparse.RawDescriptionHelpFormatter
+    query.epilog = "\n".join(f"{name}\n    {purpose}" for name, purpose in purposes.items())
+    query.add_argument("name", choices=purposes, metavar="NAME", help="one of the queries below")
     query.add_argument("--output", help="write Parquet to this new folder instead of showing rows")
     return parser

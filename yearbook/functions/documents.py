@@ -29,13 +29,14 @@ def parse_document(text: Column) -> Column:
 
     Spark stops reading after the first value, so two uploads glued together would pass as the
     first alone. Parsing the text inside an array, before a marker, makes it read to the end.
+    Bare ``NaN`` and ``Infinity`` count as numbers, because common JSON writers emit them.
     """
 
-    def unwrap(wrapped: Column) -> Column:
-        complete = F.try_variant_get(wrapped, "$[1]", "string") == _END
-        return F.when(complete, F.try_variant_get(wrapped, "$[0]", "variant"))
+    def unwrap(parts: Column) -> Column:
+        return F.when(F.get(parts, 1).try_cast("string") == _END, F.get(parts, 0))
 
-    return _once(F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END}"]'))), unwrap)
+    wrapped = F.concat(F.lit("["), text, F.lit(f',"{_END}"]'))
+    return _once(F.from_json(wrapped, "array<variant>", {"allowSingleQuotes": "false"}), unwrap)
 
 
 def object_count(objects: Column) -> Column:

@@ -23,25 +23,33 @@ AUDIT_SCHEMA = """indicator_id string, run_date date, attempts bigint, accepted_
 def inspect_pages(responses: DataFrame) -> DataFrame:
     """Reduce each response to a few numbers, so that attempts are judged without their bodies.
 
-    One row per page, however often it was logged. ``record_count`` is null for a bad page: an
-    error status, a timeout, or a body that is not an object followed by null or a list of objects.
-    ``advertised_pages`` and ``advertised_total`` are null unless the metadata has them as integers.
+    One row per page, however often it was logged. A good page has a ``record_count``. A bad one has
+    a ``fault`` instead: ``timeout``, ``http_error``, ``not_json``, or ``wrong_shape`` if its body
+    is not an object followed by null or a list of objects. ``advertised_pages`` and
+    ``advertised_total`` are null unless the metadata has them as integers.
     """
-    parts = F.col("parts")
+    parts, status = F.col("parts"), F.col("http_status")
     metadata, records = F.get(parts, 0), F.get(parts, 1)
-    well_formed = (
-        (F.col("http_status") < FIRST_ERROR_STATUS)
-        & (F.array_size(parts) == 2)
-        & metadata.try_cast("struct<>").isNotNull()
-    )
+    is_pair = (F.array_size(parts) == 2) & metadata.try_cast("struct<>").isNotNull()
     count = F.when(F.is_variant_null(records), 0).otherwise(
         object_count(records.try_cast("array<struct<>>"))
     )
-    parsed = responses.withColumn("parts", parse_document(F.col("body")).try_cast("array<variant>"))
+    fault = (
+        F.when(status.isNull(), "timeout")
+        .when(status >= FIRST_ERROR_STATUS, "http_error")
+        .when(F.isnull("document"), "not_json")
+        .when(F.isnull("count"), "wrong_shape")
+    )
+    parsed = (
+        responses.withColumn("document", parse_document(F.col("body")))
+        .withColumn("parts", F.col("document").try_cast("array<variant>"))
+        .withColumn("count", F.when(is_pair, count).cast("bigint"))
+    )
     return parsed.select(
         *PAGE,
         "fetched_at",
-        F.when(well_formed, count).cast("bigint").alias("record_count"),
+        fault.alias("fault"),
+        F.when(fault.isNull(), F.col("count")).alias("record_count"),
         as_integer(F.try_variant_get(metadata, "$.pages", "variant")).alias("advertised_pages"),
         as_integer(F.try_variant_get(metadata, "$.total", "variant")).alias("advertised_total"),
     ).dropDuplicates(list(PAGE))

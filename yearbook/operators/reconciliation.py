@@ -1,4 +1,4 @@
-"""Comparing stored facts with the facts that a batch of observations implies."""
+"""Comparing stored facts with what a batch of observations implies, or with an earlier state."""
 
 from __future__ import annotations
 
@@ -51,3 +51,25 @@ def load_preview(facts: DataFrame, cleaned: DataFrame) -> DataFrame:
     }
     counts = (F.count_if(F.col("status") == status).alias(name) for name, status in effects.items())
     return compare(facts, cleaned).groupBy("indicator_key").agg(*counts)
+
+
+def fact_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The facts that were ``inserted``, ``updated`` or ``deleted`` between two versions.
+
+    Facts are matched by id, so one that was deleted and loaded again shows as two changes. One that
+    only got a new load time has not changed.
+    """
+
+    def side(facts: DataFrame, name: str) -> DataFrame:
+        return facts.select("measurement_id", F.struct(*FACT_KEY, "gdp_usd").alias(name))
+
+    old, new = F.col("old"), F.col("new")
+    kind = F.when(old.isNull(), "inserted").when(new.isNull(), "deleted").otherwise("updated")
+    paired = side(before, "old").join(side(after, "new"), "measurement_id", "full")
+    return paired.where(~old.eqNullSafe(new)).select(
+        "measurement_id",
+        *(F.coalesce(new, old)[key].alias(key) for key in FACT_KEY),
+        kind.alias("change_type"),
+        old["gdp_usd"].alias("old_value"),
+        new["gdp_usd"].alias("new_value"),
+    )

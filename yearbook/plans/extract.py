@@ -82,8 +82,8 @@ def land(lake: Lake, run_date: date | str) -> list[date]:
     """Make each day that a run extracted that day's whole raw snapshot, and return those days."""
     accepted = read_audit(lake, run_date).where(F.col("status") != "failed")
     days = sorted(accepted.agg(F.collect_set("run_date")).first()[0])
-    records = lake.extracts.read(days).withColumnRenamed("run_date", "ingest_date")
-    lake.raw.land(records, days)
+    if days:
+        lake.raw.land(lake.extracts.read(days).withColumnRenamed("run_date", "ingest_date"), days)
     log.info("landed the snapshots of %s", ", ".join(map(str, days)) or "no day")
     return days
 

@@ -12,7 +12,7 @@ from yearbook.sources.tables import read_responses, read_star, read_table
 
 
 def inspected_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show what each logged page advertised and held. A bad page has no record count."""
+    """Show what each logged page advertised and held, or what was wrong with it."""
     return pages.inspect_pages(read_responses(spark, data_dir))
 
 

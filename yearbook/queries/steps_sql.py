@@ -12,6 +12,10 @@ def _advertised(field: str) -> str:
 INSPECTED_PAGES = f"""
 WITH {ATTEMPTS}
 SELECT indicator_id, run_date, attempt, page, responses.fetched_at,
+       CASE WHEN responses.http_status IS NULL THEN 'timeout'
+            WHEN responses.http_status >= 400 THEN 'http_error'
+            WHEN responses.body IS NULL THEN 'not_json'
+            WHEN record_count IS NULL THEN 'wrong_shape' END AS fault,
        record_count::BIGINT AS record_count, {_advertised("pages")}, {_advertised("total")}
 FROM responses LEFT JOIN good_pages USING (indicator_id, run_date, attempt, page)
 """

@@ -39,10 +39,13 @@ def stream_latest_values(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_star_load(
     spark: SparkSession, data_dir: str, load_time: datetime = LOAD_TIME
 ) -> DataFrame:
-    """Keep the star current by the daily load's largest-value rule, and list the final facts."""
+    """Keep the star current by the daily load's largest-value rule, and list the final facts.
+
+    The backlog is taken as one batch, since a batch that spans all indicators rewrites all facts.
+    """
     lake = open_lake(spark, data_dir, star=True)
     job = StarLoader(lake.streams / "star", lake.warehouse, clock=lambda: load_time)
-    await_all(*job.start(stream_table(spark, data_dir, RAW_OBSERVATIONS)))
+    await_all(*job.start(stream_table(spark, data_dir, RAW_OBSERVATIONS, batch_bytes=None)))
     return published_facts(lake)
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yearbook.functions.dates import clock_time
-from yearbook.operators import cleaning, star
+from yearbook.operators import cleaning, reconciliation, star
 from yearbook.operators.merge import union_all
 from yearbook.plans import load
 from yearbook.queries.sandbox import LOAD_TIME, open_lake, published_facts, reporting_rejection
@@ -114,6 +114,17 @@ def reload_after_delete(
     return published_facts(lake).withColumn("new_id", F.col(FACT.key) > last_id)
 
 
+def star_change_feed(
+    spark: SparkSession, data_dir: str, load_time: datetime = LOAD_TIME
+) -> DataFrame:
+    """Delete the retired keys, load the staged batch, and list what a copy of the facts must do."""
+    lake = open_lake(spark, data_dir, staging=True, star=True)
+    before = lake.warehouse.read()[FACT]
+    load.retire(lake.warehouse, read_table(spark, data_dir, RETIRED_KEYS))
+    _load_staged(lake, load_time)
+    return reconciliation.fact_changes(before, lake.warehouse.read()[FACT])
+
+
 def enrich_countries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill regions and income levels from the classification feed."""
     warehouse = open_lake(spark, data_dir, star=True).warehouse

@@ -1,7 +1,7 @@
 """What the queries in ``warehouse`` return, as DuckDB SQL.
 
 The ids of new facts are only promised to be unique and above all earlier ones. The statements
-named ``FACTS_AFTER_*`` therefore leave ``measurement_id`` null for them.
+therefore leave ``measurement_id`` null for them.
 """
 
 from yearbook.queries.common_sql import OBSERVATIONS, fitted
@@ -113,6 +113,18 @@ WITH {_STAR_WITHOUT_RETIRED}, {star_after("stg_gdp")}
 SELECT *, measurement_id IS NULL AS new_id FROM ({FACTS_WITH_ATTRIBUTES})
 """
 
+FACT_CHANGES = f"""
+WITH {_STAR_WITHOUT_RETIRED}, {star_after("stg_gdp")}
+SELECT measurement_id, indicator_key, country_key, time_key, 'deleted' AS change_type,
+       gdp_usd AS old_value, NULL::DOUBLE AS new_value
+FROM fact_gdp ANTI JOIN old_facts USING (measurement_id)
+UNION ALL
+SELECT measurement_id, now.indicator_key, now.country_key, now.time_key,
+       if(measurement_id IS NULL, 'inserted', 'updated'), old_facts.gdp_usd, now.gdp_usd
+FROM new_facts now LEFT JOIN old_facts USING (measurement_id)
+WHERE measurement_id IS NULL OR old_facts.gdp_usd IS DISTINCT FROM now.gdp_usd
+"""
+
 FACTS_AFTER_KNOWN_KEYS = f"WITH {_known_facts_after('stg_gdp', '1')}"
 
 FACTS_AFTER_LATEST_FIGURES = f"WITH {OBSERVATIONS}, {_known_facts_after('cleaned', 'ingest_date')}"

@@ -24,6 +24,9 @@ from yearbook.schemas import (
 from yearbook.sources.folder import Folder
 from yearbook.sources.lake import Lake
 
+# A stream works off a backlog in steps of this size, so that a failure loses only one step.
+BATCH_BYTES = 256 * 1024**3
+
 
 def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     """Read a table with its declared schema."""
@@ -61,13 +64,16 @@ def star_paths(spark: SparkSession, data_dir: str) -> dict[Table, list[str]]:
 
 
 def stream_table(
-    spark: SparkSession, data_dir: str, table: Table, files_per_batch: int | None = None
+    spark: SparkSession, data_dir: str, table: Table, batch_bytes: int | None = BATCH_BYTES
 ) -> DataFrame:
-    """Read a table's present and future files as a stream, by default all new ones in a batch."""
+    """Read a table's present and future files as a stream.
+
+    A batch takes at least one file and at most ``batch_bytes``, or with None all that are new.
+    """
     lake = Lake(spark, data_dir)
     reader = spark.readStream
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    if batch_bytes:
+        reader = reader.option("maxBytesPerTrigger", batch_bytes)
     in_lake = {RAW_OBSERVATIONS: lake.raw, API_PAGES: lake.responses}
     if table in in_lake and not _parquet(lake, table).exists():
         return in_lake[table].read(reader)

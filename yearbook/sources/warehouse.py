@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from functools import cached_property, partial
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -90,6 +91,19 @@ class Warehouse:
         untouched = layout.untouched(base.folders[FACT.name], indicators)
         return StarChange(self, base, layout, untouched)
 
+    def restore(self, number: int) -> StarVersion:
+        """Undo later changes by publishing an earlier version again. No data is copied.
+
+        Ids that those changes issued stay used, since readers may have seen them.
+        """
+        newest = self.version()
+        restored = replace(self.version(number), number=newest.number + 1, last_id=newest.last_id)
+        for path in chain(*self.paths(restored).values()):
+            if not Folder(self.spark, path).exists():
+                raise FileNotFoundError(f"version {number} needs {path}, which is gone")
+        self.versions.publish(restored.number, asdict(restored))
+        return restored
+
     def unused_folders(self, keep_versions: int = 2) -> list[str]:
         """The folders that neither the newest versions nor a running change can need.
 
