@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from yearbook.operators.series import positive_facts
-from yearbook.operators.tiles import FACTS_PER_TILE, with_tiles
+from yearbook.operators.skew import FACTS_PER_TILE, with_tiles
 from yearbook.runtime import ship_with_tasks
 from yearbook.schemas import FACT_KEY
 

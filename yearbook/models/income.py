@@ -30,7 +30,8 @@ def predict_levels(facts: DataFrame, countries: DataFrame) -> DataFrame:
 
     Features are taken as independent, so the model is a count, mean and spread per level and
     feature. A country's own share is subtracted from those before it is scored, which gives exact
-    leave-one-out predictions without training a model per country.
+    leave-one-out predictions without training a model per country. Everything after the features
+    is as small as the country dimension.
     """
     features = country_features(facts)
     names = [name for name in features.columns if name != "country_key"]

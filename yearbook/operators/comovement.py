@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from yearbook.operators import graphs
 from yearbook.operators.panel import BASE_INDICATOR, COUNTRY_YEAR
 from yearbook.operators.series import NOISE, growth_factors
-from yearbook.operators.tiles import FACTS_PER_TILE, with_tiles
-from yearbook.runtime import broadcast_if_small, ship_with_tasks, splittable
+from yearbook.operators.skew import FACTS_PER_TILE, splittable, with_tiles
+from yearbook.runtime import broadcast_if_small, ship_with_tasks
 from yearbook.schemas import SERIES
 
 ship_with_tasks(__name__)

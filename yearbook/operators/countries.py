@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from yearbook.operators import graphs
 from yearbook.operators.cleaning import with_keys
 from yearbook.operators.merge import latest_per_key
-from yearbook.runtime import pin, splittable
+from yearbook.operators.skew import splittable, with_group_minimum
+from yearbook.runtime import pin
 from yearbook.schemas import DIM_COUNTRY
 
 CLASSIFICATIONS = ("region", "income_level")
@@ -45,7 +46,7 @@ def identities(observations: DataFrame) -> DataFrame:
     """
     named = observations.where((F.col("country_iso3") != "") & (F.col("country_name") != ""))
     pairs = pin(named.select(F.col("country_iso3").alias("node"), "country_name").distinct())
-    links = pin(graphs.with_group_minimum(pairs, ["country_name"], "node", "other"))
+    links = pin(with_group_minimum(pairs, ["country_name"], "node", "other"))
 
     # Counting a name only at its least code counts it once per identity.
     codes = links.groupBy("node").agg(F.count_if(F.col("node") == F.col("other")).alias("names"))

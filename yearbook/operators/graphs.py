@@ -9,25 +9,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from yearbook.operators.skew import with_group_minimum
 from yearbook.runtime import pin
 
-SALTS = 256
-
-
-def with_group_minimum(rows: DataFrame, group: Sequence[str], value: str, name: str) -> DataFrame:
-    """Add the least ``value`` of each row's group as ``name``, without gathering the group.
-
-    Rows are salted by their value. The least of a group is taken over its few salted minima and
-    joined back by salt, so even a group that holds most rows is spread over many tasks.
-    """
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(value), F.lit(SALTS)))
-    minima = salted.groupBy(*group, "_salt").agg(F.min(value).alias(name))
-    least = minima.withColumn(name, F.min(name).over(Window.partitionBy(*group)))
-    return salted.join(least, [*group, "_salt"]).drop("_salt")
-
 
 def components(links: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """One row per linked ``node`` with the least node of its ``component``.

@@ -16,38 +16,44 @@ YEAR_END = date(2024, 12, 31)
 
 
 def observations_as_of(spark: SparkSession, data_dir: str, day: date = YEAR_END) -> DataFrame:
-    """Reconstruct the figures as the feed showed them on a past day."""
+    """What someone who asked the feed on ``day`` would have been told, for repeating a study."""
     return revisions.as_of(_observations(spark, data_dir), day)
 
 
 def snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn successive full extracts into added, revised and withdrawn figures."""
+    """One row per figure that a snapshot added, revised or withdrew, with both values.
+
+    The feed only ever sends everything, and consumers mostly want what is new.
+    """
     return revisions.changes(_observations(spark, data_dir))
 
 
 def value_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the history table, with one row per period in which a figure held, and read it back."""
+    """The stored history table: each figure of each cell, with when it began and ceased to hold."""
     records = read_table(spark, data_dir, RAW_OBSERVATIONS)
     return derived.rebuild_value_history(open_lake(spark, data_dir), records)
 
 
 def masked_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the figures that the daily load keeps although they were lowered or withdrawn."""
+    """The cells in which the star's largest-ever figure is no longer what the feed says."""
     return revisions.masked(_observations(spark, data_dir))
 
 
 def revision_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how often and how far each indicator revises its figures."""
+    """Per indicator, how many cells went up or down after they first appeared, and by how much."""
     return revisions.summary(_observations(spark, data_dir))
 
 
 def country_name_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show every name that a country code has carried, and which one is current."""
+    """One row per code and name, with when it was used and whether it is the name in use now."""
     return countries.name_history(_observations(spark, data_dir))
 
 
 def country_identities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Link the codes that belong to one country across renames and code changes."""
+    """For each code, one key that it shares with all codes that chains of shared names reach.
+
+    Grouping by that key keeps a country's history together when its code changes.
+    """
     return countries.identities(_observations(spark, data_dir))
 
 

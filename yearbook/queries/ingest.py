@@ -15,19 +15,28 @@ from yearbook.sources.tables import read_files, read_responses
 
 
 def extract_snapshots(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
-    """Save the records of each extraction's highest complete attempt, and read them back."""
+    """One row per record that the extract saved, with its page, position and full JSON.
+
+    Each indicator and run date contributes the last of its attempts that got all of its pages.
+    """
     lake = open_lake(spark, data_dir)
     report = extract(lake, LoggedFeed(read_responses(spark, data_dir)), run_date)
     return pages.with_record_fields(lake.extracts.read(report.days))
 
 
 def extract_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare what each extraction fetched with what the feed advertised."""
+    """One row per indicator and run date: how often it was tried, and whether it got everything.
+
+    The feed's own total is the only evidence that a complete-looking extraction is short.
+    """
     return pages.audit_extractions(pin(pages.inspect_pages(read_responses(spark, data_dir))))
 
 
 def land_raw_snapshots(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
-    """Land the extracted days over the raw layer, and count what each snapshot then holds."""
+    """Record counts per day and indicator after the extracted days were landed.
+
+    A day that was extracted again loses its old snapshot, so a rerun cannot double any record.
+    """
     lake = open_lake(spark, data_dir, raw=True)
     extract(lake, LoggedFeed(read_responses(spark, data_dir)), run_date)
     land(lake, run_date)
@@ -35,22 +44,31 @@ def land_raw_snapshots(spark: SparkSession, data_dir: str, run_date: date = RUN_
 
 
 def read_snapshot_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read every record of the archive's readable files, with its path and day."""
+    """One flat row per archived record, with the file and day that it came from.
+
+    The archive is read as real files. A damaged file gives no rows and is named in the log.
+    """
     return cleaning.flatten(open_archive(spark, data_dir).scan().records, "path", "ingest_date")
 
 
 def import_archive(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land the archive's days in a raw layer, and count what each snapshot then holds."""
+    """Record counts per day and indicator after the archive was landed in a raw layer."""
     lake = open_lake(spark, data_dir)
     land_archive(lake, open_archive(spark, data_dir))
     return profiling.snapshot_sizes(lake.raw.read())
 
 
 def snapshot_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every archived file as ok, empty, unreadable or ignored."""
+    """One row per archived file: ok, empty, unreadable or ignored, with its day and size.
+
+    Readers skip what they cannot parse, and this is where to see what they skipped.
+    """
     return snapshots.audit_files(read_files(spark, data_dir))
 
 
 def snapshot_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the fields and JSON types of archived records, and when each was in use."""
+    """One row per field and JSON type in the archive, with how much and when it was in use.
+
+    A declared schema hides new fields and changed types, so this looks at the records without one.
+    """
     return snapshots.field_usage(read_files(spark, data_dir))

@@ -16,14 +16,21 @@ from yearbook.sources.tables import read_responses
 
 
 def daily_run(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
-    """Extract the logged pages, land them, transform all history, and list the facts."""
+    """The facts after one full day: extract, land, transform.
+
+    The logged responses stand in for the feed. This is what the ``daily`` command does to a real
+    lake, so it shows the outcome of a run before anything is committed to it.
+    """
     lake = open_lake(spark, data_dir, raw=True, star=True)
     run_day(lake, LoggedFeed(read_responses(spark, data_dir)), run_date)
     return published_facts(lake)
 
 
 def transform_job(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
-    """Clean, summarise and load all landed snapshots, and list the facts."""
+    """The facts after the whole raw layer has been cleaned, summarised and loaded.
+
+    Every snapshot takes part, so a fact gets the largest figure that was ever published for it.
+    """
     lake = open_lake(spark, data_dir, raw=True, star=True)
     transform(lake, run_date)
     return published_facts(lake)
@@ -32,14 +39,21 @@ def transform_job(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE)
 def transform_snapshot_files(
     spark: SparkSession, data_dir: str, run_date: date = RUN_DATE
 ) -> DataFrame:
-    """Transform the archived files, and show the summary and whether the star took the batch."""
+    """The country summary of the archive, with whether the star accepted the same rows.
+
+    The layers are written whether or not the load succeeds, so one over-long code does not cost
+    analysts the summary.
+    """
     lake = open_lake(spark, data_dir, star=True)
     report = transform_archive(lake, open_archive(spark, data_dir), run_date)
     return lake.analytics.read(run_date).withColumn("star_loaded", F.lit(report.succeeded))
 
 
 def backfill_star(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the archive's acceptable days into the star in date order, and list the facts."""
+    """The facts after each archived day was loaded in turn, as if on that day.
+
+    A later day overwrites an earlier one, and a day that breaks a rule is left out whole.
+    """
     lake = open_lake(spark, data_dir, star=True)
     backfill(lake.warehouse, open_archive(spark, data_dir).scan().records)
     return published_facts(lake)

@@ -17,14 +17,17 @@ from yearbook.sources.tables import read_table
 
 
 def clean_observations(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
-    """Write the run's processed folder of flat, typed rows with a figure, and read it back."""
+    """The run's processed folder: a flat, typed row for each raw record that has a figure.
+
+    Nothing is trimmed or deduplicated, and a row with an unreadable year stays.
+    """
     lake = open_lake(spark, data_dir)
     transform.write_processed(lake, run_date, read_table(spark, data_dir, RAW_OBSERVATIONS))
     return lake.processed.read(run_date)
 
 
 def country_average(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
-    """Write the run's analytics folder of mean figures per country, and read it highest first."""
+    """The run's analytics folder: the mean figure per country name and code, highest first."""
     lake = open_lake(spark, data_dir)
     cleaned = cleaning.clean(read_table(spark, data_dir, RAW_OBSERVATIONS))
     transform.write_summary(lake, run_date, cleaned)
@@ -32,31 +35,43 @@ def country_average(spark: SparkSession, data_dir: str, run_date: date = RUN_DAT
 
 
 def top_countries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank the ten countries with the highest mean figure."""
+    """The head of the country summary: ten rows, numbered, with ties in a fixed order."""
     cleaned = cleaning.clean(read_table(spark, data_dir, RAW_OBSERVATIONS))
     return summaries.top_averages(summaries.country_averages(cleaned))
 
 
 def country_average_by_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild the analytics folder of every past run from the snapshots that existed then."""
+    """The country summary as each past run would have written it, one folder per run.
+
+    Use it to restore the analytics layer, or to redo it after a fix to the cleaning rules.
+    """
     records = read_table(spark, data_dir, RAW_OBSERVATIONS)
     return derived.rebuild_analytics(open_lake(spark, data_dir), records)
 
 
 def country_indicator_average(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Average each country's latest figures per indicator, counting each year once."""
+    """A mean per indicator and code in which each year has one figure, its most recent.
+
+    The plain summary mixes indicators and weighs a year by how often it was republished.
+    """
     records = read_table(spark, data_dir, RAW_OBSERVATIONS)
     return summaries.latest_averages(cleaning.clean(records, "ingest_date"))
 
 
 def processed_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the cleaned history by observation year, and profile what a reader finds."""
+    """Counts and ranges per year and snapshot day, read from the layer that is split by year.
+
+    That layout lets a study of one period skip the files of all others.
+    """
     records = read_table(spark, data_dir, RAW_OBSERVATIONS)
     return profiling.year_profile(derived.rebuild_year_layer(open_lake(spark, data_dir), records))
 
 
 def rejected_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quarantine the raw records that lack a figure or key, and list them with the reason."""
+    """The raw records that will never reach the fact table, each with the first reason why.
+
+    They are also stored whole in quarantine, so that they can be raised with the publisher.
+    """
     records = read_table(spark, data_dir, RAW_OBSERVATIONS)
     return derived.quarantine_rejected(open_lake(spark, data_dir), records).select(
         "ingest_date",
@@ -69,9 +84,10 @@ def rejected_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stage_cleaned_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replace the leftover batch in staging with all cleaned rows, and read staging back.
+    """Staging after the cleaned rows have taken the place of a leftover batch.
 
-    Staging is the SQL table that the ``spark.yearbook.jdbc.*`` settings name, if they name one.
+    Staging is the SQL table that the ``spark.yearbook.jdbc.*`` settings name, or else Parquet. It
+    ends empty if any text is too long for it.
     """
     database = jdbc.options_from_settings(spark)
     staging = JdbcStaging(spark, database) if database else open_lake(spark, data_dir).staging

@@ -10,68 +10,77 @@ from yearbook.sources.tables import read_files, read_star, read_table
 
 
 def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the fact keys that are staged more than once, and whether their figures conflict."""
+    """The fact keys that are staged more than once, with the spread of their figures.
+
+    A load silently keeps the largest, which is harmless only where they agree.
+    """
     keys = ("country_iso3", "year", "indicator_id")
     return constraints.key_conflicts(read_table(spark, data_dir, STAGING), keys, "gdp_usd")
 
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count, per indicator, the staged rows that lack a column the star requires."""
+    """Per indicator and required column, how many staged rows leave it null."""
     staged = read_table(spark, data_dir, STAGING)
     return constraints.null_counts(staged, ("country_name", *CELL), by=["indicator_id"])
 
 
 def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the staged keys that the dimensions lack."""
+    """The staged codes, years and ids that have no dimension row, with how many rows use each.
+
+    A full load would add them all, so this is the moment to spot a mistyped code.
+    """
     staged = star.with_star_keys(read_table(spark, data_dir, STAGING))
     return constraints.missing_dimension_keys(staged, read_star(spark, data_dir, FACT.parents))
 
 
 def check_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the archived names, codes and ids that are too long for staging, by file."""
+    """Each archived name, code or id that staging has no room for, with the file to correct."""
     return constraints.overlong_values(_cleaned_archive(spark, data_dir), STAGING, by=["path"])
 
 
 def check_star(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the rows of the stored star that break each of its rules, as before adopting one."""
+    """Every rule of the star with the number of rows that break it, as a check before adopting."""
     return constraints.star_violations(read_star(spark, data_dir))
 
 
 def validate_daily_batches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Decide which archived days the warehouse would accept."""
+    """One verdict per archived day, with the counts that would make a load reject it."""
     dated = cleaning.with_keys(_cleaned_archive(spark, data_dir), "ingest_date")
     return constraints.batch_verdicts(dated, "ingest_date")
 
 
 def stage_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Account for the rows at each step of the transform, per snapshot day and overall."""
+    """How raw rows shrink to cleaned rows, summary rows and fact keys, per day and in all."""
     return profiling.row_accounting(_observations(spark, data_dir))
 
 
 def feed_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report missed runs and stale feeds per indicator."""
+    """Per indicator, the days it skipped, how far it trails the others, and its newest year."""
     return profiling.freshness(_observations(spark, data_dir))
 
 
 def load_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Preview, per indicator, what loading the staged batch would do to the facts."""
+    """Per indicator, how many facts the staged batch would insert, change, confirm or not touch."""
     facts = read_table(spark, data_dir, FACT)
     return reconciliation.load_preview(facts, read_table(spark, data_dir, STAGING))
 
 
 def reconcile_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every difference between the stored facts and what the raw layer implies."""
+    """The facts that are missing, unsourced or different, judged by the raw layer."""
     cleaned = cleaning.clean(read_table(spark, data_dir, RAW_OBSERVATIONS))
     return reconciliation.differences(read_table(spark, data_dir, FACT), cleaned)
 
 
 def approx_distinct_observations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the distinct observations of each day, and of the history up to it."""
+    """Per day, estimates of its distinct observations and of all seen up to then.
+
+    The gap between rows and observations shows how much of each snapshot is mere repetition.
+    """
     return profiling.distinct_observations(read_table(spark, data_dir, RAW_OBSERVATIONS))
 
 
 def approx_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile the spread of each indicator's raw figures."""
+    """Per indicator, the range and the approximate 5th, 50th and 95th percentile of its figures."""
     return profiling.value_quantiles(_observations(spark, data_dir))
 
 

@@ -4,100 +4,103 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from yearbook.operators import comovement, panel, series
+from yearbook.operators import anomalies, comovement, panel, series
 from yearbook.schemas import COUNTRY_PROFILES, DIM_COUNTRY, DIM_TIME, FACT
 from yearbook.sources.tables import read_star, read_table
 
 
 def star_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarise each indicator by region, income level and era, with all subtotals."""
+    """Fact counts and means per indicator for every mix of region, income level and era."""
     return panel.rollup(read_star(spark, data_dir, [FACT, DIM_COUNTRY, DIM_TIME]))
 
 
 def era_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lay out each series' mean per era side by side."""
+    """One named row per series, with a column for its mean in each era."""
     return panel.era_averages(read_star(spark, data_dir))
 
 
 def yearly_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank countries per indicator and year, with their share and their move since last year."""
+    """Each fact's rank and share among the countries of its year, and the places it has gained."""
     return panel.rankings(read_table(spark, data_dir, FACT))
 
 
 def ratio_to_gdp(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Express every other indicator relative to the country's latest known GDP."""
+    """Each other fact over its country's GDP of that year, or of the last earlier year with one."""
     return panel.ratios_to_base(read_table(spark, data_dir, FACT))
 
 
 def region_growth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compute regional totals and growth over a constant set of countries."""
+    """Per indicator, region and year, the growth of the countries that report in both years."""
     facts = read_table(spark, data_dir, FACT)
     return panel.regional_growth(facts, read_table(spark, data_dir, DIM_COUNTRY))
 
 
 def income_group_medians(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each indicator's yearly median by the income level that countries had at the time."""
+    """Per indicator and year, the median of each income group as it was made up in that year.
+
+    Today's groups would credit the rich with the past of every country that has since joined them.
+    """
     facts = read_table(spark, data_dir, FACT)
     return panel.income_medians(facts, read_table(spark, data_dir, COUNTRY_PROFILES))
 
 
 def yearly_growth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compute the year-on-year change and growth of every series."""
+    """Each fact with the figure of the year before, and the difference and rate between them."""
     return series.yearly_changes(read_table(spark, data_dir, FACT))
 
 
 def decade_growth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each series' mean level and compound yearly growth per decade."""
+    """Per series and decade, the mean figure and the steady yearly factor from first to last."""
     facts = read_table(spark, data_dir, FACT)
     return series.decade_summaries(facts, read_table(spark, data_dir, DIM_TIME))
 
 
 def moving_average(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Smooth every series with a trailing five-year mean, and track its running peak."""
+    """Each fact's mean over five calendar years, and the highest figure of its series so far."""
     return series.trailing_means(read_table(spark, data_dir, FACT))
 
 
 def series_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report how complete each series is, and its most recent figure."""
+    """Per series, the years it spans, the holes in that span, and its last figure."""
     return series.coverage(read_table(spark, data_dir, FACT))
 
 
 def fill_series_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Complete each series by interpolating the years that are missing inside it."""
+    """Every series with its inner holes filled on a straight line, and those years flagged."""
     facts = read_table(spark, data_dir, FACT)
     return series.fill_gaps(facts, read_table(spark, data_dir, DIM_TIME))
 
 
 def decline_spells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find runs of falling years, their depth and the year of recovery."""
+    """One row per unbroken fall of a series: its peak, its trough and when it was made good."""
     return series.declines(read_table(spark, data_dir, FACT))
 
 
 def growth_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag implausible jumps, such as figures in the wrong unit."""
-    return series.outliers(read_table(spark, data_dir, FACT))
+    """The years whose growth is far out of line with the rest of their series, with a score."""
+    return anomalies.outliers(read_table(spark, data_dir, FACT))
 
 
 def unit_slips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find single figures that are off by a power of 1,000, and propose the intended value."""
-    return series.unit_slips(read_table(spark, data_dir, FACT))
+    """The single figures that are off by a power of 1,000, with the value that was likely meant."""
+    return anomalies.unit_slips(read_table(spark, data_dir, FACT))
 
 
 def copied_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find series that republish another one, and would count twice in totals and models."""
-    return series.copies(read_table(spark, data_dir, FACT))
+    """The series that repeat another one figure for figure, and would count twice in a total."""
+    return anomalies.copies(read_table(spark, data_dir, FACT))
 
 
 def country_comovement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure, per indicator, how closely the growth of two countries moves together."""
+    """Per indicator, the growth correlation of any two countries with enough years in common."""
     return comovement.country_correlations(read_table(spark, data_dir, FACT))
 
 
 def comovement_blocs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group countries, per indicator, into blocs connected by strongly correlated growth."""
+    """Per indicator, each country's bloc: all that it reaches through high growth correlations."""
     return comovement.blocs(read_table(spark, data_dir, FACT))
 
 
 def leading_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find which indicators move with GDP growth, or one or two years ahead of it."""
+    """Per indicator, how its growth correlates with GDP growth up to two years later."""
     return comovement.leading_correlations(read_table(spark, data_dir, FACT))

@@ -12,35 +12,35 @@ from yearbook.sources.tables import read_responses, read_star, read_table
 
 
 def inspected_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show what each logged page advertised and held, or what was wrong with it."""
+    """What each logged page advertised and held, or what was wrong with it."""
     return pages.inspect_pages(read_responses(spark, data_dir))
 
 
 def landed_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land the raw records as dated JSON and read every field back with the declared schema."""
+    """The raw records as the transform sees them: landed as dated JSON, and read back."""
     return open_lake(spark, data_dir, raw=True).raw.read()
 
 
 def year_range(
     spark: SparkSession, data_dir: str, first_year: int = 1990, last_year: int = 1999
 ) -> DataFrame:
-    """Store the cleaned history by observation year, and read back one range of years alone."""
+    """One period of the cleaned history, read from the by-year layer without opening the rest."""
     lake = open_lake(spark, data_dir)
     derived.rebuild_year_layer(lake, read_table(spark, data_dir, RAW_OBSERVATIONS))
     return lake.by_year.read_years(first_year, last_year)
 
 
 def incoming_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the name that a load would give each staged country code."""
+    """The name that a load would give each staged country code."""
     return star.greatest_names(read_table(spark, data_dir, STAGING))
 
 
 def incoming_figures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the figure that a load would give each staged fact key."""
+    """The figure that a load would give each staged fact key."""
     return star.largest_figures(read_table(spark, data_dir, STAGING))
 
 
 def incoming_known_figures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the incoming figures whose country, year and indicator the dimensions already have."""
+    """The incoming figures whose country, year and indicator the dimensions already have."""
     dimensions = read_star(spark, data_dir, FACT.parents)
     return star.with_known_keys(incoming_figures(spark, data_dir), dimensions)

@@ -16,21 +16,21 @@ from yearbook.streaming.snapshots import CleanedSnapshots, CountryAverages, Late
 
 
 def stream_clean_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean records as they arrive, append them by day exactly once, and read them back."""
+    """The cleaned rows that the stream has appended, each exactly once, with their snapshot day."""
     job = CleanedSnapshots(scratch_folder(spark, "stream"))
     await_all(job.start(stream_table(spark, data_dir, RAW_OBSERVATIONS)))
     return job.read()
 
 
 def stream_country_average(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the country summary current without rereading history, and read its final state."""
+    """The country summary, kept up by running sums instead of by reading all snapshots again."""
     job = CountryAverages(scratch_folder(spark, "stream"))
     await_all(job.start(stream_table(spark, data_dir, RAW_OBSERVATIONS)))
     return job.read()
 
 
 def stream_latest_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep each cell's current figure, whatever order the snapshots come in, and read them all."""
+    """Each cell with the figure of its latest day, which a late, older snapshot cannot undo."""
     job = LatestValues(scratch_folder(spark, "stream"))
     await_all(job.start(stream_table(spark, data_dir, RAW_OBSERVATIONS)))
     return job.read()
@@ -39,7 +39,7 @@ def stream_latest_values(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_star_load(
     spark: SparkSession, data_dir: str, load_time: datetime = LOAD_TIME
 ) -> DataFrame:
-    """Keep the star current by the daily load's largest-value rule, and list the final facts.
+    """The facts after the streamed records were merged into the star by the daily load's rules.
 
     The backlog is taken as one batch, since a batch that spans all indicators rewrites all facts.
     """
@@ -50,14 +50,14 @@ def stream_star_load(
 
 
 def stream_extract_completion(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Record each extraction attempt when its last page arrives, and list them."""
+    """The attempts that the stream found complete, each recorded when its last page came in."""
     job = CompleteAttempts(scratch_folder(spark, "stream"))
     await_all(job.start(stream_table(spark, data_dir, API_PAGES)))
     return job.read()
 
 
 def stream_fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the feed's requests, timeouts and errors per quarter hour."""
+    """Per quarter hour, how many requests the feed got, and how many timed out or were refused."""
     job = FetchHealth(scratch_folder(spark, "stream"))
     await_all(job.start(stream_table(spark, data_dir, API_PAGES)))
     return job.read()

@@ -29,7 +29,10 @@ from yearbook.sources.tables import read_table
 
 
 def load_star(spark: SparkSession, data_dir: str, load_time: datetime = LOAD_TIME) -> DataFrame:
-    """Load the staged batch into all four tables, or none, and list the facts."""
+    """The facts, with their dimensions' attributes, after the staged batch was loaded.
+
+    If the batch is rejected, they are the facts from before: no table changes on its own.
+    """
     lake = open_lake(spark, data_dir, staging=True, star=True)
     _load_staged(lake, load_time)
     return published_facts(lake)
@@ -38,7 +41,7 @@ def load_star(spark: SparkSession, data_dir: str, load_time: datetime = LOAD_TIM
 def star_first_load(
     spark: SparkSession, data_dir: str, load_time: datetime = LOAD_TIME
 ) -> DataFrame:
-    """Create a warehouse from nothing, load the staged batch, and list the facts."""
+    """The facts of a new warehouse, made from nothing but the staged batch."""
     lake = open_lake(spark, data_dir, staging=True)
     lake.create_warehouse()
     _load_staged(lake, load_time)
@@ -48,7 +51,11 @@ def star_first_load(
 def star_load_restart(
     spark: SparkSession, data_dir: str, load_time: datetime = LOAD_TIME
 ) -> DataFrame:
-    """Rehearse recovery: abandon a load halfway, restart it, repeat it, and count after each."""
+    """A recovery drill: table sizes after a load is abandoned, restarted and repeated.
+
+    The first try ends when its dimensions are written. The restart shares nothing with it but
+    storage.
+    """
     lake = open_lake(spark, data_dir, staging=True, star=True)
     with reporting_rejection():
         load.write_dimensions(lake.warehouse.begin(), star.batch_dimensions(lake.staging.read()))
@@ -64,22 +71,25 @@ def star_load_restart(
 
 
 def load_dim_country(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upsert the staged country names, keeping regions and income levels."""
+    """The country dimension with each staged code's greatest name. Classifications are kept.
+
+    A staged code without any name leaves the dimension as it was.
+    """
     return _load_dimension(spark, data_dir, DIM_COUNTRY)
 
 
 def load_dim_indicator(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Add the staged indicators that their dimension lacks."""
+    """The indicator dimension with a row for each new staged id. Edited names are kept."""
     return _load_dimension(spark, data_dir, DIM_INDICATOR)
 
 
 def load_dim_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Add the staged years that the time dimension lacks, with decade and era."""
+    """The time dimension with a row for each new staged year. Edited eras are kept."""
     return _load_dimension(spark, data_dir, DIM_TIME)
 
 
 def load_fact(spark: SparkSession, data_dir: str, load_time: datetime = LOAD_TIME) -> DataFrame:
-    """Upsert the largest staged figure of each key that the dimensions already know."""
+    """The facts after a load that may not add to the dimensions and skips keys they lack."""
     warehouse = open_lake(spark, data_dir, star=True).warehouse
     figures = star.largest_figures(read_table(spark, data_dir, STAGING))
     load.load_known_facts(warehouse, figures, load_time)
@@ -89,7 +99,10 @@ def load_fact(spark: SparkSession, data_dir: str, load_time: datetime = LOAD_TIM
 def load_fact_latest(
     spark: SparkSession, data_dir: str, load_time: datetime = LOAD_TIME
 ) -> DataFrame:
-    """Upsert each known key's most recent raw figure, so that downward revisions arrive too."""
+    """The facts after a load that takes each key's most recent raw figure, not its largest.
+
+    Unlike the daily load, this lets a figure go down when the publisher lowers it.
+    """
     warehouse = open_lake(spark, data_dir, star=True).warehouse
     cleaned = cleaning.clean(read_table(spark, data_dir, RAW_OBSERVATIONS), "ingest_date")
     load.load_known_facts(warehouse, star.latest_figures(cleaned), load_time)
@@ -97,7 +110,7 @@ def load_fact_latest(
 
 
 def cascade_delete(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Delete the retired countries, years and indicators, and list the facts that remain."""
+    """The facts that are left once the retired countries, years and indicators are gone."""
     warehouse = open_lake(spark, data_dir, star=True).warehouse
     load.retire(warehouse, read_table(spark, data_dir, RETIRED_KEYS))
     return warehouse.read()[FACT]
@@ -106,7 +119,10 @@ def cascade_delete(spark: SparkSession, data_dir: str) -> DataFrame:
 def reload_after_delete(
     spark: SparkSession, data_dir: str, load_time: datetime = LOAD_TIME
 ) -> DataFrame:
-    """Delete the retired keys, load the staged batch, and flag the facts that got a new id."""
+    """The facts after a delete and then a load, flagged if their id is a new one.
+
+    A key that returns gets a fresh id, so an id held elsewhere never comes to mean another fact.
+    """
     lake = open_lake(spark, data_dir, staging=True, star=True)
     load.retire(lake.warehouse, read_table(spark, data_dir, RETIRED_KEYS))
     last_id = lake.warehouse.version().last_id
@@ -117,7 +133,10 @@ def reload_after_delete(
 def star_change_feed(
     spark: SparkSession, data_dir: str, load_time: datetime = LOAD_TIME
 ) -> DataFrame:
-    """Delete the retired keys, load the staged batch, and list what a copy of the facts must do."""
+    """The facts that a delete and then a load insert, update or delete.
+
+    A copy of the fact table can apply these rows instead of being exported again.
+    """
     lake = open_lake(spark, data_dir, staging=True, star=True)
     before = lake.warehouse.read()[FACT]
     load.retire(lake.warehouse, read_table(spark, data_dir, RETIRED_KEYS))
@@ -126,7 +145,10 @@ def star_change_feed(
 
 
 def enrich_countries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fill regions and income levels from the classification feed."""
+    """The country dimension with the last usable region and income level that were published.
+
+    The indicator feed carries neither, so loads leave both empty.
+    """
     warehouse = open_lake(spark, data_dir, star=True).warehouse
     load.classify_countries(warehouse, read_table(spark, data_dir, COUNTRY_PROFILES))
     return warehouse.read()[DIM_COUNTRY]

@@ -14,6 +14,12 @@ old_years AS (SELECT * FROM dim_time),
 old_indicators AS (SELECT * FROM dim_indicator),
 old_facts AS (SELECT * FROM fact_gdp)"""
 
+_EMPTY_STAR = """
+old_countries AS (SELECT * FROM dim_country WHERE false),
+old_years AS (SELECT * FROM dim_time WHERE false),
+old_indicators AS (SELECT * FROM dim_indicator WHERE false),
+old_facts AS (SELECT * FROM fact_gdp WHERE false)"""
+
 _STAR_WITHOUT_RETIRED = """
 old_countries AS (
     SELECT * FROM dim_country
@@ -104,9 +110,7 @@ _STAGED_LOAD = f"WITH {GIVEN_STAR}, {star_after('stg_gdp')}"
 
 FACTS_AFTER_LOAD = f"{_STAGED_LOAD} {FACTS_WITH_ATTRIBUTES}"
 
-FACTS_AFTER_FIRST_LOAD = f"""
-WITH {GIVEN_STAR.replace(")", " WHERE false)")}, {star_after("stg_gdp")} {FACTS_WITH_ATTRIBUTES}
-"""
+FACTS_AFTER_FIRST_LOAD = f"WITH {_EMPTY_STAR}, {star_after('stg_gdp')} {FACTS_WITH_ATTRIBUTES}"
 
 FACTS_AFTER_RELOAD = f"""
 WITH {_STAR_WITHOUT_RETIRED}, {star_after("stg_gdp")}

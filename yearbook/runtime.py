@@ -80,15 +80,6 @@ def broadcast_if_small(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) ->
     return F.broadcast(pinned) if (size.get["bytes"] or 0) <= max_bytes else pinned
 
 
-def splittable(totals: DataFrame) -> DataFrame:
-    """Prepare a per-key aggregate for a join on that key in which the other side may be skewed.
-
-    Spark splits a hot partition only if both sides are shuffled for the join itself, and would
-    not shuffle an aggregate that is already partitioned by its key.
-    """
-    return totals.hint("rebalance")
-
-
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Deal the rows of a scan out to all cores if it has too few splits to keep them busy.
 

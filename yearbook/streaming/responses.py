@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from yearbook.operators import pages
-from yearbook.runtime import observed, pin, splittable, spread
+from yearbook.operators.skew import splittable
+from yearbook.runtime import observed, pin, spread
 from yearbook.schemas import ATTEMPT, PAGE, Table
 from yearbook.sources.folder import Folder
 from yearbook.sources.layers import replace_partitions
