@@ -45,7 +45,7 @@ def test_a_day_is_run_from_a_file_and_the_star_is_maintained(lake, run, response
     write_table(tmp_path, RETIRED_KEYS, [("country", "BB")])
     write_table(tmp_path, COUNTRY_PROFILES, [("AA", DAY_1, "North", "High")])
 
-    assert run("daily", f"@{tmp_path / 'arguments'}") == 0
+    assert run("daily", f"@{tmp_path / 'arguments'}", "--incremental") == 0
     assert run("retire", tmp_path / "retired_keys.parquet") == 0
     assert run("classify", tmp_path / "country_profiles.parquet") == 0
 

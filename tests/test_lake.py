@@ -57,6 +57,19 @@ def test_a_damaged_raw_line_stops_the_read(lake, records):
         cleaning.clean(lake.raw.read()).collect()
 
 
+def test_the_mirror_follows_the_raw_layer_and_parses_each_landing_once(spark, lake, records):
+    lake.raw.land_rows(records)
+    assert_rows(lake.mirror.read(), golden.FIRST + golden.SECOND)
+
+    spoil(lake.raw.root / "year=2024/month=03/day=01")
+    lake.raw.land_rows(frame(spark, RAW_OBSERVATIONS, golden.SECOND[:1]))
+    assert_rows(lake.mirror.read(), golden.FIRST + golden.SECOND[:1])
+
+    lake.raw.land(frame(spark, "ingest_date date, record string", []), [DAY_2])
+    for _ in range(2):
+        assert_rows(lake.mirror.read(), golden.FIRST)
+
+
 def test_a_rerun_replaces_only_its_own_folder(spark, lake):
     runs = [(DAY_1, golden.SUMMARY), (DAY_2, golden.SUMMARY), (DAY_2, golden.SUMMARY[:1])]
     for day, rows in runs:

@@ -134,11 +134,15 @@ def test_the_streamed_star_equals_one_load_despite_a_replay(spark, lake, tmp_pat
     assert_rows(reasons, [("overlong_text", 1), ("missing_name", nameless.num_rows)])
 
 
-def test_a_keyed_table_keeps_the_newest_rows_when_it_folds_its_folders(spark, folder):
+def test_a_keyed_table_keeps_the_newest_rows_when_it_folds_its_folders(spark, lake):
     table = Table("pairs", {"key": "string", "value": "int"}, unique=(("key",),))
-    stored, expected = KeyedTable(folder, table, max_folders=2), {}
+    stored, expected = KeyedTable(lake.streams / "pairs" / "table", table, max_folders=2), {}
     for batch in [{"a": 1, None: 1}, {"a": None, "b": 2}, {None: 3}, {"b": 0}]:
         stored.upsert(frame(spark, table, batch.items()))
         expected |= batch
         assert_rows(stored.read(), list(expected.items()))
         assert len({Path(name).parent for name in stored.read().inputFiles()}) <= 2
+
+    unused = set(map(Path, lake.unused_folders(keep_versions=1)))
+    in_use = {Path(name.removeprefix("file://")).parent for name in stored.read().inputFiles()}
+    assert len(unused) == 2 and not unused & in_use

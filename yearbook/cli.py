@@ -69,9 +69,13 @@ def _init(lake: Lake, args: argparse.Namespace) -> None:
 
 def _daily(lake: Lake, args: argparse.Namespace) -> bool:
     """Extract, land and transform one day."""
-    source = _page_source(lake, args)
     return daily.run_day(
-        lake, source, args.run_date, args.load_time, retry_seconds=args.retry_seconds
+        lake,
+        _page_source(lake, args),
+        args.run_date,
+        args.load_time,
+        retry_seconds=args.retry_seconds,
+        incremental=args.incremental,
     ).succeeded
 
 
@@ -144,8 +148,8 @@ def _export(lake: Lake, _: argparse.Namespace) -> None:
 
 
 def _unused(lake: Lake, args: argparse.Namespace) -> None:
-    """List the star's folders that recent versions no longer use."""
-    for folder in lake.warehouse.unused_folders(args.keep_versions):
+    """List the folders that recent versions of their table no longer use."""
+    for folder in lake.unused_folders(args.keep_versions):
         print(folder)
 
 
@@ -175,7 +179,7 @@ def _page_source(lake: Lake, args: argparse.Namespace) -> PageSource:
 def _records(lake: Lake, args: argparse.Namespace) -> DataFrame:
     if args.archive:
         return Archive(Folder(lake.spark, args.archive)).scan().records
-    return lake.raw.read()
+    return lake.mirror.read() if args.incremental else lake.raw.read()
 
 
 def _database(spark: SparkSession) -> dict[str, str]:
@@ -225,6 +229,8 @@ def _parser() -> argparse.ArgumentParser:
         own.add_argument("--per-page", type=int, default=HttpPages.per_page)
         own.add_argument("--connections", type=int, default=LiveFeed.connections)
         own.add_argument("--pause-seconds", type=float, default=30, help="before fetching again")
+    for own in (day, clean, replay):
+        own.add_argument("--incremental", action="store_true", help="parse only newly landed days")
     for own in (clean, replay):
         own.add_argument("--archive", help="read the data.json files below this URI instead")
     day.add_argument("--retry-seconds", type=float, default=300, help="pause before a retry")

@@ -48,11 +48,15 @@ def run_day(
     load_time: datetime | None = None,
     retries: int = RETRIES,
     retry_seconds: float = 0,
+    incremental: bool = False,
 ) -> DailyReport:
     """Run all three stages for one date, which is fixed here so that midnight changes nothing.
 
     Stages hand over through storage alone and each replaces its own output, so a run that was
     stopped anywhere is simply started again. A rejected batch is reported without a retry.
+
+    An ``incremental`` run parses only newly landed JSON and takes older days from the lake's
+    Parquet mirror. The results are the same; it pays off from the second run on.
     """
     run_date = as_day(run_date)
 
@@ -68,8 +72,12 @@ def run_day(
         except Exception as cause:
             raise StageFailed(stage) from cause
 
+    def transform_history() -> TransformReport:
+        records = lake.mirror.read() if incremental else lake.raw.read()
+        return transform(lake, run_date, load_time, records)
+
     return DailyReport(
         extract=with_retries("extract", lambda: extract(lake, source, run_date)),
         landed_days=with_retries("land", lambda: land(lake, run_date)),
-        transform=with_retries("transform", lambda: transform(lake, run_date, load_time)),
+        transform=with_retries("transform", transform_history),
     )

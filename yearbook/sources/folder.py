@@ -42,6 +42,17 @@ class Folder:
         entries = system.listStatus(path) if system.exists(path) else []
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def partitions(self, column: str) -> dict[str, Folder]:
+        """The ``column=VALUE`` folders in this one, by value."""
+        prefix = f"{column}="
+        return {n.removeprefix(prefix): self / n for n in self.names() if n.startswith(prefix)}
+
+    def first_match(self, pattern: str) -> str | None:
+        """The least name that matches a glob pattern, without fetching the others."""
+        system, path = self._resolve(pattern)
+        entries = system.globStatus(path)
+        return entries[0].getPath().getName() if entries else None
+
     def temporary_child(self, name: str) -> Folder:
         """Make a new folder that is removed when the application ends."""
         system, path = self._resolve(name)

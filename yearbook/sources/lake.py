@@ -10,7 +10,9 @@ from yearbook.functions.dates import as_day
 from yearbook.schemas import ANALYTICS, PROCESSED
 from yearbook.sources.folder import Folder
 from yearbook.sources.layers import ExtractLayer, RawLayer, ResponseLog, RunLayer, YearLayer
+from yearbook.sources.mirror import RawMirror
 from yearbook.sources.staging import ParquetStaging, Staging
+from yearbook.sources.versions import Versions
 from yearbook.sources.warehouse import Warehouse
 
 
@@ -29,6 +31,7 @@ class Lake:
         self.responses = ResponseLog(self.root / "responses")
         self.extracts = ExtractLayer(self.root / "extracts")
         self.raw = RawLayer(self.root / "raw", raw_compression)
+        self.mirror = RawMirror(self.root / "raw_mirror", self.raw)
         self.processed = RunLayer(self.root / "processed", PROCESSED)
         self.analytics = RunLayer(self.root / "analytics", ANALYTICS)
         self.by_year = YearLayer(self.root / "processed_by_year")
@@ -46,3 +49,13 @@ class Lake:
         """Create staging and the star where they are missing. Existing rows stay."""
         self.staging.create()
         self.warehouse.create()
+
+    def unused_folders(self, keep_versions: int = 2) -> list[str]:
+        """The superseded and abandoned folders of the star, the mirror and the streams' tables.
+
+        Nothing is deleted here: how long readers may lag is for a retention policy to decide.
+        """
+        homes = [self.streams / name for name in self.streams.names()]
+        roots = [self.mirror.root, *(home / name for home in homes for name in home.names())]
+        others = [path for root in roots for path in Versions(root).unused(keep_versions)]
+        return self.warehouse.unused_folders(keep_versions) + others

@@ -42,9 +42,8 @@ class ResponseLog:
 
     def next_attempt(self, run_date: date) -> int:
         """The first attempt number that no run of this date has used."""
-        names = (self.root / f"run_date={run_date}").names()
-        used = (int(name.removeprefix("attempt=")) for name in names if name.startswith("attempt="))
-        return max(used, default=0) + 1
+        used = (self.root / f"run_date={run_date}").partitions("attempt")
+        return max(map(int, used), default=0) + 1
 
     def append(self, responses: DataFrame, run_date: date, attempt: int) -> None:
         folder = self.root / f"run_date={run_date}" / f"attempt={attempt}"
@@ -112,6 +111,19 @@ class RawLayer:
         fields = F.struct(*(name for name in rows.columns if name != "ingest_date"))
         self.land(rows.withColumn("record", F.to_json(fields, {"ignoreNullFields": "false"})))
 
+    def landings(self) -> dict[date, str]:
+        """Each day with a label that changes whenever the day is landed again.
+
+        Spark puts the id of a write into all its file names, so one name stands for them all.
+        """
+        folders = {
+            date(int(year), int(month), int(day)): folder
+            for year, months in self.root.partitions("year").items()
+            for month, days in months.partitions("month").items()
+            for day, folder in days.partitions("day").items()
+        }
+        return {day: f"{day}/{folder.first_match('part-*')}" for day, folder in folders.items()}
+
     def read(self, reader: Reader | None = None) -> DataFrame:
         """All snapshots. A filter on ``ingest_date`` skips the folders of other days.
 

@@ -5,12 +5,14 @@ from __future__ import annotations
 import json
 import re
 import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Any
 
 from yearbook.sources.folder import Folder
 
 _VERSION_FILE = re.compile(r"\d{10}\.json")
+_DATA_FOLDER = re.compile(r"v(?P<number>\d{10})-[0-9a-f]{12}")
 
 
 @dataclass(frozen=True)
@@ -44,7 +46,17 @@ class Versions:
         """A name that no earlier try at the same version has used."""
         return f"v{number:010d}-{uuid.uuid4().hex[:12]}"
 
-    @staticmethod
-    def number_of(folder_name: str) -> int:
-        """The version that a folder was written for."""
-        return int(folder_name.removeprefix("v").partition("-")[0])
+    def unused(self, keep: int, inside: Sequence[Folder] = ()) -> list[str]:
+        """The folders that neither the ``keep`` newest versions nor a running writer can need.
+
+        They are looked for in the root, or ``inside`` the given folders.
+        """
+        newest = self.latest()
+        kept = [self.read(number) for number in range(newest, max(newest - max(keep, 1), 0), -1)]
+        mentioned = {found[0] for found in _DATA_FOLDER.finditer(json.dumps(kept))}
+        return [
+            (parent / found[0]).uri
+            for parent in inside or [self.root]
+            for found in filter(None, map(_DATA_FOLDER.fullmatch, parent.names()))
+            if int(found["number"]) <= newest and found[0] not in mentioned
+        ]

@@ -105,20 +105,8 @@ class Warehouse:
         return restored
 
     def unused_folders(self, keep_versions: int = 2) -> list[str]:
-        """The folders that neither the newest versions nor a running change can need.
-
-        Nothing is deleted here: how long readers may lag is for a retention policy to decide.
-        """
-        newest = self.versions.latest()
-        kept = map(self.version, range(max(newest - keep_versions, 0) + 1, newest + 1))
-        names = (name for version in kept for own in version.folders.values() for name in own)
-        used = {tuple(name.split("/")[:2]) for name in names}
-        return [
-            (self.root / table.name / name).uri
-            for table in STAR_TABLES
-            for name in (self.root / table.name).names()
-            if Versions.number_of(name) <= newest and (table.name, name) not in used
-        ]
+        """The folders that neither the newest versions nor a running change can need."""
+        return self.versions.unused(keep_versions, [self.root / t.name for t in STAR_TABLES])
 
     def read_folders(self, table: Table, names: Sequence[str]) -> DataFrame:
         return table.read(self.spark, *map(self._uri, names))
