@@ -1,6 +1,9 @@
 import random
 
-from tests.support import assert_rows, assert_same, frame, run_sql
+import numpy as np
+import pytest
+
+from tests.support import assert_rows, assert_same, frame, rows_of, run_sql
 from yearbook.operators import comovement, graphs
 from yearbook.queries import reports_sql
 from yearbook.schemas import FACT
@@ -33,3 +36,20 @@ def test_correlations_and_blocs_do_not_depend_on_the_tiles(spark, awkward_data):
     assert pairs.num_rows > 100 and blocs.num_rows > 20
     assert_same(comovement.country_correlations(facts, facts_per_tile=100), pairs)
     assert_same(comovement.blocs(facts, facts_per_tile=100), blocs)
+
+
+def test_nearly_constant_growth_is_correlated_exactly(spark):
+    wiggles = np.random.default_rng(1).normal(0, 1e-7, (2, 20))
+    wiggles[1] += wiggles[0]
+    growths = {
+        "AA": [0, 7, *(0.03 + wiggles[0])],
+        "BB": [0, *(0.05 + wiggles[1])],
+        "CC": [0, *(0.05 + wiggles[1] / 1000)],
+    }
+    rows = [
+        (0, code, 2020 - age, "GDP", figure, None)
+        for code, steps in growths.items()
+        for age, figure in enumerate(np.exp(np.cumsum(steps))[::-1].tolist())
+    ]
+    found = rows_of(comovement.country_correlations(frame(spark, FACT, rows)))
+    assert found == [("GDP", "AA", "BB", 20, pytest.approx(np.corrcoef(wiggles)[0, 1], abs=1e-7))]

@@ -74,6 +74,15 @@ def test_a_fact_merge_reduces_the_batch_once_and_has_no_single_task(large_scale,
     assert "SinglePartition" not in plan and "Broadcast" not in plan
 
 
+def test_a_merge_issues_the_same_ids_after_its_shuffle_files_are_lost(large_scale, sample_data):
+    incoming = star.largest_figures(read_table(large_scale, sample_data, STAGING))
+    merged = star.merge_facts(read_table(large_scale, sample_data, FACT), incoming, last_id=2**40)
+    first = merged.collect()
+    environment = large_scale.sparkContext._jsc.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert set(merged.collect()) == set(first)
+
+
 def test_a_snapshot_that_holds_most_rows_is_split_in_the_join(large_scale):
     large_scale.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
     large_scale.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")

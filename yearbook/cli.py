@@ -220,7 +220,8 @@ def _parser() -> argparse.ArgumentParser:
     for own in (day, fetch, land, clean):
         own.add_argument("--run-date", type=as_day, default=_now().date(), help="default: today")
     for own in (day, clean, staged):
-        own.add_argument("--load-time", type=datetime.fromisoformat, help="stamp of loaded facts")
+        stamp = "stamp of loaded facts; default: 06:00 on the run date, or now if there is none"
+        own.add_argument("--load-time", type=datetime.fromisoformat, help=stamp)
     for own in (day, fetch):
         source = own.add_mutually_exclusive_group(required=True)
         source.add_argument("--feed-url", help="base URL of the live feed")

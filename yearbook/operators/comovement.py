@@ -21,7 +21,9 @@ ship_with_tasks(__name__)
 MIN_COMMON_YEARS = 15
 BLOC_CORRELATION = 0.8
 
-_PAIRS_PER_STEP = 2048
+# A spread that is less than this share of the raw squares has lost too many digits to be used.
+_LEAST_SPREAD_SHARE = 1e-4
+_PAIRS_PER_STEP = 512
 
 
 def country_correlations(
@@ -136,7 +138,10 @@ def _on_tile_pairs(
         .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
         .withColumns({"low": F.least("tile", "partner"), "high": F.greatest("tile", "partner")})
     )
-    return meetings.groupBy("indicator_key", "low", "high").applyInArrow(compute, schema)
+    # The input is small for the work that it causes, so Spark must not merge these partitions.
+    group = ("indicator_key", "low", "high")
+    tasks = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return meetings.repartition(tasks, *group).groupBy(*group).applyInArrow(compute, schema)
 
 
 def _correlate(series: pa.Table, min_years: int) -> tuple[np.ndarray, ...]:
@@ -147,34 +152,46 @@ def _correlate(series: pa.Table, min_years: int) -> tuple[np.ndarray, ...]:
     panel = np.full((series.num_rows, len(years)), np.nan)
     panel[points.value_parent_indices().to_numpy(), column] = growth
 
-    present = np.isfinite(panel).astype(np.float32)
-    common = present @ present.T
+    common, correlations = _pearson_matrix(panel)
     meet_here = series["partner"].to_numpy()[:, None] == series["tile"].to_numpy()
     first, second = np.nonzero(np.triu(meet_here & (common >= min_years), 1))
 
-    correlation = np.empty(len(first))
-    for start in range(0, len(first), _PAIRS_PER_STEP):
-        step = slice(start, start + _PAIRS_PER_STEP)
-        correlation[step] = _pearson(panel[first[step]], panel[second[step]])
+    correlation = correlations[first, second]
+    unsure = np.flatnonzero(np.isnan(correlation))
+    for start in range(0, len(unsure), _PAIRS_PER_STEP):
+        step = unsure[start : start + _PAIRS_PER_STEP]
+        correlation[step] = _pearson_by_row(panel[first[step]], panel[second[step]])
+    correlation = np.where(np.abs(correlation) <= NOISE, 0, np.clip(correlation, -1, 1))
+
     kept = ~np.isnan(correlation)
     first, second = first[kept], second[kept]
     return first, second, common[first, second].astype(np.int64), correlation[kept]
 
 
-def _pearson(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Row by row over the cells that both sides have; NaN if a side is constant there.
+def _pearson_matrix(panel: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The common years and correlation of all rows, from four matrix products.
 
-    Each pair is centred on its own years first. Sums of raw products would cancel to nothing but
-    error for series that grow at a nearly constant rate.
+    Sums of products cancel to little but error where growth is nearly constant. Such pairs are
+    left as NaN, for ``_pearson_by_row``.
     """
+    present = np.isfinite(panel).astype(float)
+    centred = np.nan_to_num(panel - np.nanmean(panel, axis=1, keepdims=True))
+    common, sums, squares = (matrix @ present.T for matrix in (present, centred, centred**2))
+    means = sums / np.maximum(common, 1)
+    spread = squares - sums * means
+    spread[spread <= np.maximum(_LEAST_SPREAD_SHARE * squares, common * NOISE**2)] = np.nan
+    return common, (centred @ centred.T - sums * means.T) / np.sqrt(spread * spread.T)
+
+
+def _pearson_by_row(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Each pair centred on the cells that both sides have; NaN if a side is constant there."""
     both = np.isfinite(left + right)
     sides = np.where(both, (left, right), np.nan)
     varies = (np.fmax.reduce(sides, axis=2) - np.fmin.reduce(sides, axis=2) >= NOISE).all(axis=0)
     means = np.where(both, sides, 0).sum(axis=2, keepdims=True) / both.sum(axis=1, keepdims=True)
     x, y = np.where(both, sides - means, 0)
     scale = np.sqrt(np.einsum("ij,ij->i", x, x) * np.einsum("ij,ij->i", y, y))
-    pearson = np.clip(np.einsum("ij,ij->i", x, y) / np.where(varies, scale, np.nan), -1, 1)
-    return np.where(np.abs(pearson) <= NOISE, 0, pearson)
+    return np.einsum("ij,ij->i", x, y) / np.where(varies, scale, np.nan)
 
 
 def _least_connected(nodes: int, first: np.ndarray, second: np.ndarray) -> np.ndarray:
