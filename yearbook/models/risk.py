@@ -29,6 +29,7 @@ def revision_examples(observations: DataFrame) -> DataFrame:
     span = F.min("ingest_date").alias("first_date"), F.max("ingest_date").alias("last_date")
     feeds = observations.groupBy("indicator_id").agg(*span)
 
+    # Negating the day lets one maximum pick the first day and the largest figure on it.
     earliness = (-F.unix_date("ingest_date")).alias("earliness")
     first = F.max(F.struct(earliness, "gdp_usd", "obs_status"))
     dated = F.struct("ingest_date", "gdp_usd")

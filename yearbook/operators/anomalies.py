@@ -17,6 +17,7 @@ from yearbook.operators.series import (
     positive_facts,
 )
 from yearbook.operators.skew import with_group_minimum
+from yearbook.runtime import pin
 from yearbook.schemas import FACT_KEY, SERIES
 
 
@@ -72,7 +73,7 @@ def copies(facts: DataFrame, min_distinct: int = 5) -> DataFrame:
     """
     # Adding zero turns -0.0 into 0.0, which would otherwise be spelt differently.
     content = in_year_order((F.col("gdp_usd") + 0.0).alias("figure"))
-    digests = (
+    digests = pin(
         finite_facts(facts)
         .groupBy(*SERIES)
         .agg(content.alias("points"))

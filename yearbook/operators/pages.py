@@ -86,8 +86,11 @@ def complete_attempts(pages: DataFrame, *extra: Column) -> DataFrame:
 
 
 def audit_extractions(pages: DataFrame) -> DataFrame:
-    """One row per extraction with its highest complete attempt, and how that compares with what
-    the feed advertised: ``ok``, ``short``, ``excess``, or ``failed`` if no attempt is complete."""
+    """One row per extraction with its highest complete attempt.
+
+    The ``status`` compares that attempt's records with the advertised total, as ``ok``, ``short``
+    or ``excess``. It is ``failed`` if no attempt is complete.
+    """
     tried = pages.groupBy(*EXTRACTION).agg(F.count_distinct("attempt").alias("attempts"))
     accepted = complete_attempts(pages).groupBy(*EXTRACTION).agg(
         F.max("attempt").alias("accepted_attempt"),

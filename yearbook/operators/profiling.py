@@ -23,7 +23,10 @@ QUANTILE_ACCURACY = 500
 
 
 def row_accounting(observations: DataFrame) -> DataFrame:
-    """How many rows each step of the transform sees, per day and, on a null day, overall."""
+    """How many rows each step of the transform sees, per day and, on a null day, overall.
+
+    Countries and cells recur on many days, so their overall counts are not sums of the days'.
+    """
     countries = (
         observations.groupBy("ingest_date", *COUNTRY)
         .agg(F.count("*").alias("raw"), F.count("gdp_usd").alias("cleaned"))
@@ -36,6 +39,7 @@ def row_accounting(observations: DataFrame) -> DataFrame:
         .agg(F.array_append(F.collect_set("ingest_date"), F.lit(None).cast("date")).alias("days"))
         .select(F.explode("days").alias("ingest_date"), F.lit(1).alias("cell"))
     )
+    # The overall row is there even if no record is.
     overall = observations.sparkSession.range(0, 1, 1, 1).select(F.lit(None).alias("ingest_date"))
     parts = union_all([countries, cells, overall]).fillna(0)
     return parts.groupBy("ingest_date").agg(

@@ -26,7 +26,8 @@ def with_group_minimum(rows: DataFrame, group: Sequence[str], value: str, name:
     """Add the least ``value`` of each row's group as ``name``, without gathering the group.
 
     Rows are salted by their value. The least of a group is taken over its few salted minima and
-    joined back by salt, so even a group that holds most rows is spread over many tasks.
+    joined back by salt, so even a group that holds most rows is spread over many tasks. This reads
+    ``rows`` twice, so pin them if they are costly.
     """
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(value), F.lit(SALTS)))
     minima = salted.groupBy(*group, "_salt").agg(F.min(value).alias(name))

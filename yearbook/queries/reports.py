@@ -31,8 +31,8 @@ def ratio_to_gdp(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def region_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per indicator, region and year, the growth of the countries that report in both years."""
-    facts = read_table(spark, data_dir, FACT)
-    return panel.regional_growth(facts, read_table(spark, data_dir, DIM_COUNTRY))
+    star = read_star(spark, data_dir, [FACT, DIM_COUNTRY])
+    return panel.regional_growth(star[FACT], star[DIM_COUNTRY])
 
 
 def income_group_medians(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,8 +51,8 @@ def yearly_growth(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def decade_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per series and decade, the mean figure and the steady yearly factor from first to last."""
-    facts = read_table(spark, data_dir, FACT)
-    return series.decade_summaries(facts, read_table(spark, data_dir, DIM_TIME))
+    star = read_star(spark, data_dir, [FACT, DIM_TIME])
+    return series.decade_summaries(star[FACT], star[DIM_TIME])
 
 
 def moving_average(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,8 +67,8 @@ def series_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fill_series_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every series with its inner holes filled on a straight line, and those years flagged."""
-    facts = read_table(spark, data_dir, FACT)
-    return series.fill_gaps(facts, read_table(spark, data_dir, DIM_TIME))
+    star = read_star(spark, data_dir, [FACT, DIM_TIME])
+    return series.fill_gaps(star[FACT], star[DIM_TIME])
 
 
 def decline_spells(spark: SparkSession, data_dir: str) -> DataFrame:

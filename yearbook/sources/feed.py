@@ -62,6 +62,7 @@ class HttpPages:
     timeout_seconds: float = 60
 
     def url(self, indicator: str, page: int) -> str:
+        # The path and the parameter names are fixed by the feed.
         path = f"country/all/indicator/{parse.quote(indicator, safe='')}"
         query = parse.urlencode({"format": "json", "per_page": self.per_page, "page": page})
         return f"{self.base_url.rstrip('/')}/{path}?{query}"

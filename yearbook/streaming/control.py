@@ -36,9 +36,10 @@ def batch_name(spark: SparkSession, batch_id: int) -> str:
 
 def await_all(*streams: StreamingQuery) -> None:
     """Wait until all streams have ended. If one fails, stop the others and raise its error."""
+    running = list(streams)
     try:
-        while not all([stream.awaitTermination(1) for stream in streams]):
-            pass
+        while running:
+            running = [stream for stream in running if not stream.awaitTermination(timeout=1)]
     finally:
         for stream in streams:
             stream.stop()
