@@ -8,6 +8,7 @@ from tests.golden import DAY_1, TIME_1
 from tests.support import assert_rows, write_table
 from yearbook import cli
 from yearbook.schemas import API_PAGES, COUNTRY_PROFILES, DIM_COUNTRY, FACT, RETIRED_KEYS
+from yearbook.streaming.responses import CompleteAttempts, FetchHealth
 from yearbook.streaming.snapshots import CountryAverages
 
 RECORDS = [record(year="2019", value=100), record(value=110), record("BB", "Borvia", value=5)]
@@ -64,6 +65,37 @@ def test_a_rejected_batch_fails_the_command_but_a_backfill_skips_it(lake, run, t
     assert lake.warehouse.read()[FACT].count() == 3
 
 
+def test_an_imported_archive_is_streamed_in_and_rolled_back(lake, run, tmp_path, capsys):
+    path = Path(tmp_path, "archive/year=2024/month=03/day=01/data.json")
+    path.parent.mkdir(parents=True)
+    path.write_text(json.dumps(RECORDS, indent=2))
+
+    assert run("init") == run("import", tmp_path / "archive") == run("stream", "star") == 0
+    assert lake.warehouse.read()[FACT].count() == 3
+    assert run("rebuild", "by-year") == 0
+    assert lake.by_year.read_years(2020, 2020).count() == 2
+
+    assert run("query", "load_star", "--output", tmp_path / "rehearsed") == 0
+    assert lake.spark.read.parquet(str(tmp_path / "rehearsed")).count() == 3
+    assert lake.warehouse.version().number == 2
+
+    assert run("rollback", 1) == run("unused", "--keep-versions", 1) == 0
+    assert lake.warehouse.read()[FACT].isEmpty()
+    assert len(capsys.readouterr().out.splitlines()) == 4
+
+
+def test_the_log_of_a_live_feed_can_be_monitored(lake, run, monkeypatch):
+    page = body(RECORDS)
+    monkeypatch.setattr(cli.HttpPages, "__call__", lambda *_: (200, page))
+    assert run("extract", "--feed-url", "https://feed.example", "--indicator", "GDP", "POP") == 0
+    assert run("stream", "complete-attempts") == run("stream", "fetch-health") == 0
+
+    attempts = CompleteAttempts(lake.streams / "complete-attempts").read()
+    assert_rows(attempts.select("indicator_id", "record_count"), [("GDP", 3), ("POP", 3)])
+    windows = FetchHealth(lake.streams / "fetch-health").read()
+    assert_rows(windows.groupBy().sum("requests", "timeouts"), [(2, 0)])
+
+
 def test_an_impossible_date_is_a_usage_error(run):
     with pytest.raises(SystemExit):
         run("land", "--run-date", "2024/13/01")

@@ -8,7 +8,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests import awkward
+from tests import awkward, golden
 from tests.support import (
     assert_rows,
     assert_same,
@@ -91,6 +91,21 @@ def test_cleaned_rows_are_appended_once_across_restarts(spark, folder):
     assert_same(job.read(), run_sql(folder.uri, streams_sql.DATED_OBSERVATIONS))
 
 
+def test_a_running_stream_picks_up_a_newly_landed_day(spark, lake):
+    lake.raw.land_rows(frame(spark, RAW_OBSERVATIONS, golden.FIRST))
+    job = CountryAverages(lake.streams / "averages")
+    stream = job.start(stream_table(spark, lake.root.uri, RAW_OBSERVATIONS), every="1 second")
+    try:
+        stream.processAllAvailable()
+        lake.raw.land_rows(frame(spark, RAW_OBSERVATIONS, golden.SECOND))
+        # The first call may only wait out a trigger that began before the landing.
+        stream.processAllAvailable()
+        stream.processAllAvailable()
+    finally:
+        stream.stop()
+    assert_rows(job.read(), golden.SUMMARY)
+
+
 def test_an_attempt_is_recorded_once_when_its_first_page_comes_last(spark, folder):
     retried = [row for row in awkward.tables()[API_PAGES] if (row[0], row[2]) == ("retried", 2)]
     first, second = retried[:2]
