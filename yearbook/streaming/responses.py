@@ -46,7 +46,7 @@ class FetchHealth(RunningAggregate):
     """Counts requests, timeouts and HTTP errors per quarter hour.
 
     A response may be logged again at any later time, so the state keeps the key of each request.
-    Bodies never enter it.
+    Bodies are not read, so even the copies of one request that a batch sends to one task are small.
     """
 
     table = FETCH_HEALTH
