@@ -12,7 +12,7 @@ import threading
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from typing import Any
 
 from pyspark import cloudpickle, inheritable_thread_target
@@ -45,8 +45,16 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, label: str) -> Folder:
     """Make a new, empty folder in shared storage that lasts until the application ends."""
-    name = f"yearbook-{label}-{uuid.uuid4().hex}"
-    return Folder(spark, shared_folder(spark)).temporary_child(name)
+    return Folder(spark, shared_folder(spark)).temporary_child(_unused_name(label))
+
+
+def working_folder(spark: SparkSession, label: str) -> AbstractContextManager[Folder]:
+    """Make a new, empty folder in shared storage that lasts for one ``with`` block."""
+    return Folder(spark, shared_folder(spark)).working_child(_unused_name(label))
+
+
+def _unused_name(label: str) -> str:
+    return f"yearbook-{label}-{uuid.uuid4().hex}"
 
 
 def pin(rows: DataFrame) -> DataFrame:

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -61,6 +63,17 @@ class Folder:
         system.deleteOnExit(path)
         return self / name
 
+    @contextmanager
+    def working_child(self, name: str) -> Iterator[Folder]:
+        """Make a new folder that is removed when the block ends."""
+        child = self.temporary_child(name)
+        try:
+            yield child
+        finally:
+            system, path = self._resolve(name)
+            system.delete(path, True)
+            system.cancelDeleteOnExit(path)
+
     def read_parquet(self, schema: StructType | str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(self.uri)
 
