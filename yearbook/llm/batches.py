@@ -1,0 +1,48 @@
+"""Column functions that run Python on Arrow batches, a bounded chunk of rows at a time."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterator, Sequence
+from itertools import pairwise
+
+import pyarrow as pa
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
+
+CHUNK_BYTES = 1024 * 1024
+
+
+def per_chunk(setup: Callable[[], Callable], result: str) -> Callable[..., Column]:
+    """A column function of the SQL type ``result``.
+
+    Each task calls ``setup`` once. What that returns is called with one Arrow array per argument
+    and gives one value per row.
+    """
+    spark_type = DataType.fromDDL(result)
+    arrow_type = to_arrow_type(spark_type)
+
+    def in_chunks(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        work = setup()
+        for batch in batches:
+            step = max(1, len(batch) * CHUNK_BYTES // max(batch.nbytes, 1))
+            for first in range(0, len(batch), step):
+                yield pa.array(work(*batch.slice(first, step).flatten()), arrow_type)
+
+    # The mark keeps the optimizer from copying the call into each filter that uses its result.
+    function = F.arrow_udf(in_chunks, spark_type).asNondeterministic()
+    return lambda *columns: function(F.struct(*columns))
+
+
+def per_row(function: Callable, result: str) -> Callable[..., Column]:
+    """Like ``per_chunk`` for a function of one row's values. Arrays arrive as NumPy arrays."""
+    return per_chunk(lambda: lambda *columns: list(map(function, *map(values, columns))), result)
+
+
+def values(column: pa.Array) -> Sequence:
+    """The rows of a column. Lists become NumPy views, and a null list an empty one."""
+    if not pa.types.is_list(column.type):
+        return column.to_numpy(zero_copy_only=False)
+    items = column.values.to_numpy(zero_copy_only=False)
+    return [items[start:end] for start, end in pairwise(column.offsets.to_numpy().tolist())]
