@@ -10,8 +10,9 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from yearbook.llm.corpus import identified, stored
 from yearbook.llm.ordering import quantile_edges, with_weight_before
@@ -93,19 +94,23 @@ def with_curve_index(cells: DataFrame, axes: Sequence[str], bits: int) -> DataFr
 
 
 def _quantised(points: DataFrame, axes: Sequence[str], bits: int) -> DataFrame:
-    """Replace each value by its cell, found by a binary search among the cells' edges."""
+    """Replace each value by the number of its cell."""
     searches = (partial(_cell_edges, points, axis, 1 << bits) for axis in axes)
     for axis, edges in zip(axes, concurrently(points.sparkSession, *searches), strict=True):
-        table = F.lit(edges).cast(f"array<{points.schema[axis].dataType.simpleString()}>")
-        points = points.withColumn("cell", F.lit(0))
-        for bit in reversed(range(bits)):
-            further = F.col("cell") + (1 << bit)
-            reached = F.try_element_at(table, further) <= F.col(axis)
-            points = points.withColumn("cell", F.when(reached, further).otherwise(F.col("cell")))
-        points = points.withColumn(axis, F.col("cell")).drop("cell")
+        table = F.lit(edges).cast(ArrayType(points.schema[axis].dataType))
+        points = points.withColumn(axis, _edges_reached(F.col(axis), table, bits))
     return points
 
 
+def _edges_reached(value: Column, edges: Column, bits: int) -> Column:
+    """How many of the sorted edges do not exceed the value, by binary search."""
+
+    def advance(cell: Column, step: Column) -> Column:
+        return F.when(F.try_element_at(edges, cell + step) <= value, cell + step).otherwise(cell)
+
+    return F.aggregate(F.lit([1 << bit for bit in reversed(range(bits))]), F.lit(0), advance)
+
+
 def _cell_edges(points: DataFrame, axis: str, cells: int) -> list:
     filled = points.select(F.col(axis).alias("value")).where(F.col("value").isNotNull())
     return quantile_edges(filled.groupBy("value").agg(F.count("*").alias("weight")), cells)
