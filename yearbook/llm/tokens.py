@@ -15,6 +15,7 @@ from tokenizers import Tokenizer
 from yearbook.llm.batches import values
 
 _CACHED_WORDS = 400_000
+_BYTE_LEVEL = {"type": "ByteLevel", "use_regex": True, "add_prefix_space": False}
 _SENTENCE_ENDS = (".", "!", "?", "。")
 
 
@@ -41,16 +42,16 @@ class Encoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.dtype = np.dtype(np.uint16 if self.tokenizer.get_vocab_size() <= 1 << 16 else np.uint32)
+        self.dtype = np.min_scalar_type(self.tokenizer.get_vocab_size())
         added = self.tokenizer.get_added_tokens_decoder().values()
         self._added = [token.content.encode() for token in added]
         self._by_word = _splits_at_words(self.tokenizer)
-        self._cache: dict[str, bytes] = {}
+        self._cache: dict[bytes, bytes] = {}
 
     def encode(self, column: pa.Array) -> list[bytes]:
         texts = values(column)
         whole = [not self._by_word or any(map(text.__contains__, self._added)) for text in texts]
-        encoded = self._by_words([b"" if skip else text for text, skip in zip(texts, whole, strict=True)])
+        encoded = self._by_words(np.where(whole, b"", texts))
         for row in np.flatnonzero(whole):
             (encoded[row],) = self._packed([texts[row].decode(errors="replace")])
         return encoded
@@ -98,7 +99,7 @@ def _splits_at_words(tokenizer: Tokenizer) -> bool:
     if tokenizer.normalizer is not None or tokenizer.pre_tokenizer is None:
         return False
     splitter = json.loads(tokenizer.pre_tokenizer.__getstate__())
-    return splitter.items() >= {"type": "ByteLevel", "use_regex": True, "add_prefix_space": False}.items()
+    return _BYTE_LEVEL.items() <= splitter.items()
 
 
 def _word_cuts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -108,8 +109,9 @@ def _word_cuts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     also splits between a letter or digit and a punctuation mark.
     """
     cut = np.zeros(len(data) + 1, bool)
-    cut[:-2] = before_word = _SPACE[data[:-1]] & ~_MAYBE_SPACE[data[1:]]
+    cut[bounds] = True
+    before_word = _SPACE[data[:-1]] & ~_MAYBE_SPACE[data[1:]] & ~cut[1:-1]
+    cut[:-2] |= before_word
     cut[1:-1] |= before_word & (data[:-1] != ord(" "))
     cut[1:-1] |= _ALPHANUMERIC[data[:-1]] & _PUNCTUATION[data[1:]]
-    cut[bounds] = True
     return np.flatnonzero(cut)
