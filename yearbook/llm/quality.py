@@ -39,7 +39,8 @@ _FEATURES = len(_BYTE_CLASSES) + 6
 _SCORE_BINS = 1000
 _STEPS = 400
 _LEARNING_RATE = 0.05
-_WEIGHT_DECAY = 1e-4
+# A Gaussian prior on the weights. With few trusted documents, it keeps merely unusual text in.
+_WEIGHT_PRECISION = 0.5
 
 
 def features() -> Column:
@@ -102,8 +103,7 @@ def _fit(rows: DataFrame, sample_rows: int) -> QualityModel:
     trusted, unlabelled = _sample(rows.where("trusted"), sample_rows), _sample(rows, sample_rows)
     if not len(trusted):
         return QualityModel((0.0,) * _FEATURES, float("inf"), 1.0)
-    ranking = _descend(trusted, unlabelled, _separating_slopes)
-    model = ranking
+    model = _descend(trusted, unlabelled, _separating_slopes)
     # A better model ranks better, and so gives a better prior.
     for _ in range(2):
         prior = estimate_prior(*_score_counts(rows, model))
@@ -151,7 +151,7 @@ def _descend(trusted: np.ndarray, unlabelled: np.ndarray, slopes: Callable) -> Q
         scores = (0.5 + 0.5 * np.tanh(sample @ weights / 2) for sample in samples)
         parts = zip(slopes(*scores), samples, strict=True)
         gradient = sum(slope @ sample / len(sample) for slope, sample in parts)
-        gradient[:-1] += _WEIGHT_DECAY * weights[:-1]
+        gradient[:-1] += _WEIGHT_PRECISION / len(trusted) * weights[:-1]
         drift, spread = 0.9 * drift + 0.1 * gradient, 0.99 * spread + 0.01 * gradient**2
         direction = drift / (1 - 0.9**step) / (np.sqrt(spread / (1 - 0.99**step)) + 1e-8)
         weights = weights - _LEARNING_RATE * direction
