@@ -34,7 +34,7 @@ def test_patterns_and_their_least_lengths(spark):
     access, digest = "AKIA" + "TEST" * 4, "0a" * 12
     texts = [
         f"😀 Token = '{digest}' and {access}",
-        f"passwd: short {access[:-1]} {digest[:-1]} ſecret=abcdef",
+        f"{access[:-1]} {digest[:-1]} passwd: short ſecret=abcdef",
         'token=token = abcdefg {"API_KEY":"abcdef"}',
     ]
     assert found_in(spark, texts) == [
