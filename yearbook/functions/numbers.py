@@ -8,7 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _NUMBER = r"(?i)\A\s*+[+-]?((\d++\.?\d*+|\.\d++)(e[+-]?\d++)?|inf(inity)?|nan)\s*+\z"
-_WITH_FRACTION = r"\A\s*+(?<sign>[+-]?)(?=\.?\d)(?<whole>\d*+)\.\d*+\s*+\z"
+_WITH_FRACTION = r"\A\s*+(?<sign>[+-]?)(?<whole>\d*+)\.\d*+\s*+\z"
 
 
 def parse_figure(text: Column) -> Column:
@@ -22,7 +22,7 @@ def parse_figure(text: Column) -> Column:
 
 
 def parse_year(text: Column) -> Column:
-    """A 32-bit integer with optional padding. A fraction is cut off, so ``.5`` is year 0."""
+    """A 32-bit integer with optional padding. A fraction is cut off, so ``.5`` and ``.`` are 0."""
     whole = F.regexp_replace(text, _WITH_FRACTION, "${sign}0${whole}")
     return F.when(text.contains("."), whole).otherwise(text).try_cast("int")
 

@@ -8,7 +8,8 @@ def figure_of(text: str) -> str:
 
 def year_of(text: str) -> str:
     return rf"""CASE WHEN regexp_full_match({text}, '\s*[+-]?(\d+\.?\d*|\.\d+)\s*')
-                THEN TRY_CAST(trunc(TRY_CAST({text} AS DECIMAL(38, 24))) AS INTEGER) END"""
+                THEN TRY_CAST(trunc(TRY_CAST({text} AS DECIMAL(38, 24))) AS INTEGER)
+                WHEN regexp_full_match({text}, '\s*[+-]?\.\s*') THEN 0 END"""
 
 
 def fitted(source: str) -> str:
