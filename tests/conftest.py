@@ -19,6 +19,7 @@ def spark(tmp_path_factory):
     session = build_session(
         "local[*,2]",
         {
+            "spark.driver.memory": "3g",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(home / "warehouse"),
             "spark.ui.showConsoleProgress": "false",
@@ -43,6 +44,8 @@ def folder(spark, tmp_path) -> Folder:
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("set TEST_DATA_DIR to the folder of the sample tables")
     return Path(os.environ["TEST_DATA_DIR"])
 
 

@@ -57,12 +57,13 @@ def test_series_reports_shuffle_once_and_filter_in_the_scan(large_scale, sample_
     "query", [ingest.snapshot_file_audit, ingest.snapshot_schema_drift, quality.check_lengths]
 )
 def test_a_file_is_parsed_once(large_scale, sample_data, query):
-    assert final_plan(query(large_scale, sample_data)).count("from_json") == 1
+    plan = final_plan(query(large_scale, sample_data))
+    assert plan.count("ArrowEvalPython") + plan.count("MapInArrow") == 1
 
 
 def test_page_bodies_are_parsed_once_and_never_shuffled_for_it(large_scale, sample_data):
     plan = final_plan(pages.inspect_pages(read_table(large_scale, sample_data, API_PAGES)))
-    assert plan.count("from_json") == 1
+    assert plan.count("ArrowEvalPython") == 1
     assert "body" not in plan.split("Exchange")[0]
 
 

@@ -178,7 +178,7 @@ def _page_source(lake: Lake, args: argparse.Namespace) -> PageSource:
 
 def _records(lake: Lake, args: argparse.Namespace) -> DataFrame:
     if args.archive:
-        return Archive(Folder(lake.spark, args.archive)).scan().records
+        return Archive(Folder(lake.spark, args.archive)).scan(lake.archive_problems).records
     return lake.mirror.read() if args.incremental else lake.raw.read()
 
 

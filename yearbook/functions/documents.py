@@ -1,64 +1,244 @@
-"""Strict reading of JSON documents through Spark's variant type."""
+"""Strict reading of JSON documents, keeping the source text of their records.
+
+Spark's JSON functions stop after the first value, respell the numbers of nested values, and by a
+session setting may refuse a repeated key. So documents are validated and split by Python's JSON
+scanner on Arrow batches, and only single records are decoded by Spark, with a declared schema.
+
+Bare ``NaN`` and ``Infinity`` count as numbers, because common JSON writers emit them. Of a repeated
+key, the last value counts.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import json
+import re
+from collections import Counter
+from collections.abc import Callable, Collection, Iterator, Mapping
+from functools import partial
+from typing import Any
 
-from pyspark.sql import Column
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_END = "end of document"
+from yearbook.functions.batches import per_row
+from yearbook.runtime import ship_with_tasks
+
+ship_with_tasks(__name__)
+
+# Beyond its default limits, Spark's parser would take a valid record for a malformed one.
+NO_LIMITS = dict.fromkeys(("maxStringLen", "maxNumLen", "maxNestingDepth"), str(2**31 - 1))
+
+# As text, a bare NaN would come back in quotes.
+_CORE_FIELDS = """country struct<id: string, value: string>, indicator struct<id: string>,
+                  date string, value variant"""
 
-# The JSON name of each of Spark's types. Any other type is a number.
 _JSON_TYPES = {
-    "OBJECT": "object",
-    "ARRAY": "array",
-    "STRING": "string",
-    "BOOLEAN": "boolean",
-    "VOID": "null",
+    dict: "object",
+    list: "array",
+    str: "string",
+    float: "number",
+    bool: "boolean",
+    type(None): "null",
 }
 
+_SIGN = re.compile(r"[ \t\r\n]*([\[\],]?)[ \t\r\n]*")
+# JSON has no bare line break inside a string, so these are all layout.
+_LINE_BREAK = re.compile(r"[\r\n][ \t\r\n]*")
 
-def _once(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)`` with the value computed once, not again in each branch of a ``when``."""
-    return F.transform(F.array(value), use)[0]
+_BATCH_CHARS = 1 << 20
 
 
-def parse_document(text: Column) -> Column:
-    """Text that is exactly one complete JSON value as a variant, and anything else as null.
+def split_documents(rows: DataFrame, column: str) -> DataFrame:
+    """Replace a column of JSON arrays of objects by ``record_count`` and ``record``.
 
-    Spark stops reading after the first value, so two uploads glued together would pass as the
-    first alone. Parsing the text inside an array, before a marker, makes it read to the end.
-    Bare ``NaN`` and ``Infinity`` count as numbers, because common JSON writers emit them.
+    Each row gives one with a null record, and then one for each object, as it was written but on
+    one line. Text that is not exactly one such array has a null count and no objects.
     """
+    schema = rows.drop(column).schema.add("record_count", "long").add("record", "string")
+    documents = rows.withColumn(column, F.col(column).cast("binary"))
+    return documents.mapInArrow(partial(_split_batches, column), schema)
+
+
+def object_count(document: Column) -> Column:
+    """The length of a text that is exactly one JSON array of objects, and else null."""
+    return _reader(lambda text: sum(1 for _ in _objects(text)), "bigint", document)
 
-    def unwrap(parts: Column) -> Column:
-        return F.when(F.get(parts, 1).try_cast("string") == _END, F.get(parts, 0))
 
-    wrapped = F.concat(F.lit("["), text, F.lit(f',"{_END}"]'))
-    return _once(F.from_json(wrapped, "array<variant>", {"allowSingleQuotes": "false"}), unwrap)
+def field_counts(document: Column) -> Column:
+    """How many of an array's objects have each key, or key of an inner object, by JSON type."""
+    counts = "array<struct<field_path: string, json_type: string, record_count: bigint>>"
+    return _reader(_field_counts, counts, document)
 
 
-def object_count(objects: Column) -> Column:
-    """The length of an array cast from a variant, or null if any element was no object.
+def page_summary(body: Column) -> Column:
+    """Null unless the text is JSON, and else a struct of what can be read from it.
 
-    Such a cast turns elements of another type, and only those, into nulls.
+    ``records`` is their number if it is the pair of an object and null or a list of objects.
+    ``pages`` and ``total`` are those keys of a leading object, if they are 64-bit integers.
     """
-    return _once(objects, lambda items: F.when(F.forall(items, F.isnotnull), F.array_size(items)))
+    return _reader(_page_summary, "struct<records: bigint, pages: bigint, total: bigint>", body)
 
 
-def as_integer(value: Column) -> Column:
-    """A JSON integer as a bigint. Quoted numbers, fractions and other values give null."""
-    return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("bigint"))
+def page_records(body: Column) -> Column:
+    """The records of a pair that ``page_summary`` has accepted, as written but on one line each."""
+    return _reader(_page_records, "array<string>", body)
 
 
-def as_fields(value: Column) -> Column:
-    """A JSON object as a map from key to value, and any other value as null."""
-    return value.try_cast("map<string, variant>")
+def core_fields(record: Column) -> Column:
+    """The fields of one record that cleaning needs. One of an unexpected type is null."""
+    return F.from_json(record, _CORE_FIELDS, NO_LIMITS)
 
 
-def json_type(value: Column) -> Column:
-    """``object``, ``array``, ``string``, ``number``, ``boolean`` or ``null``."""
-    names = F.create_map(*(F.lit(item) for pair in _JSON_TYPES.items() for item in pair))
-    spark_type = F.substring_index(F.schema_of_variant(value), "<", 1)
-    return F.coalesce(F.try_element_at(names, spark_type), F.lit("number"))
+def may_have_other_keys(record: Column, declared: Mapping[str, Collection[str]]) -> Column:
+    """False for a record that plainly has only ``declared`` keys, without parsing it."""
+    scalar = r'"(?:[^"\\]++|\\.)*+"|[^"{\[,}]++'
+
+    def object_of(fields: Mapping[str, Collection[str]]) -> str:
+        members = (
+            rf'"{re.escape(key)}"\s*+:\s*+(?:{scalar}|{object_of(dict.fromkeys(inner, ()))})'
+            for key, inner in fields.items()
+        )
+        return rf"\{{(?:\s*+(?:{'|'.join(members) or '(?!)'})\s*+,?)*+\s*+\}}"
+
+    return ~record.rlike(rf"\A\s*+(?:{object_of(declared)})?\s*+\z")
+
+
+def undeclared_values(record: Column, declared: Mapping[str, Collection[str]]) -> Column:
+    """The strings, numbers and booleans at or under a record's other keys, each with its path.
+
+    ``declared`` maps each known key to the known keys of its object, if it has one. A record that
+    is no JSON object raises an error.
+    """
+    values = """array<struct<field_path: string, text_value: string, number_value: double,
+                             boolean_value: boolean>>"""
+    return per_row(partial(_undeclared_values, declared), values)(record.cast("binary"))
+
+
+def _reader(read: Callable[[str], Any], result: str, document: Column) -> Column:
+    def or_none(data: bytes | None) -> Any:
+        try:
+            return read((data or b"").decode(errors="replace"))
+        except ValueError:
+            return None
+
+    return per_row(or_none, result)(document.cast("binary"))
+
+
+def _objects(text: str) -> Iterator[tuple[dict, slice]]:
+    """Each object of a JSON array and where it stands. Only one is in memory at a time."""
+    decode = json.JSONDecoder(parse_int=float).raw_decode
+    sign = _SIGN.match(text)
+    if sign[1] != "[":
+        raise ValueError("not an array")
+    more = not text.startswith("]", sign.end())
+    if not more:
+        sign = _SIGN.match(text, sign.end())
+    while more:
+        item, end = decode(text, sign.end())
+        if not isinstance(item, dict):
+            raise ValueError("not an object")
+        yield item, slice(sign.end(), end)
+        sign = _SIGN.match(text, end)
+        more = sign[1] == ","
+    if sign[1] != "]" or sign.end() < len(text):
+        raise ValueError("the array does not end where the text does")
+
+
+def _split_batches(column: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        others, parts, size = batch.drop_columns(column), [], 0
+        for row, document in enumerate(batch[column]):
+            for count, record in _split((document.as_py() or b"").decode(errors="replace")):
+                parts.append((row, count, record))
+                size += len(record or "")
+                if size >= _BATCH_CHARS:
+                    yield _with_parts(others, parts)
+                    parts, size = [], 0
+        if parts:
+            yield _with_parts(others, parts)
+
+
+def _split(text: str) -> Iterator[tuple[int | None, str | None]]:
+    try:
+        places = [place for _, place in _objects(text)]
+    except ValueError:
+        yield None, None
+        return
+    yield len(places), None
+    for place in places:
+        yield len(places), _LINE_BREAK.sub("", text[place])
+
+
+def _with_parts(batch: pa.RecordBatch, parts: list[tuple]) -> pa.RecordBatch:
+    rows, counts, records = zip(*parts, strict=True)
+    counted = batch.take(list(rows)).append_column("record_count", pa.array(counts, pa.int64()))
+    return counted.append_column("record", pa.array(records, pa.string()))
+
+
+def _field_counts(text: str) -> list[tuple[str, str, int]]:
+    counts = Counter()
+    for record, _ in _objects(text):
+        fields = {(key, type(value)) for key, value in record.items()}
+        for key, value in record.items():
+            if isinstance(value, dict):
+                fields.update((f"{key}.{name}", type(inner)) for name, inner in value.items())
+        counts.update(fields)
+    return [(_storable(path), _JSON_TYPES[kind], count) for (path, kind), count in counts.items()]
+
+
+def _page_summary(text: str) -> tuple[int | None, ...]:
+    match json.loads(text, parse_int=_long_or_double):
+        case [dict(metadata), None]:
+            count = 0
+        case [dict(metadata), list(records)] if all(isinstance(item, dict) for item in records):
+            count = len(records)
+        case [dict(metadata), *_]:
+            count = None
+        case _:
+            metadata, count = {}, None
+    advertised = metadata.get("pages"), metadata.get("total")
+    return count, *(number if type(number) is int else None for number in advertised)
+
+
+def _long_or_double(digits: str) -> int | float:
+    return int(digits) if len(digits) <= 20 and abs(int(digits)) < 2**63 else float(digits)
+
+
+def _page_records(text: str) -> list[str]:
+    _, end = json.JSONDecoder(parse_int=float).raw_decode(text, _SIGN.match(text).end())
+    records = text[_SIGN.match(text, end).end() : text.rindex("]")]
+    found = () if records.startswith("null") else _objects(records)
+    return [_LINE_BREAK.sub("", records[place]) for _, place in found]
+
+
+def _undeclared_values(declared: Mapping[str, Collection[str]], line: bytes) -> list[tuple]:
+    found = []
+    for key, value in json.loads(line.decode(errors="replace"), parse_int=float).items():
+        if key not in declared:
+            found += _leaves(key, value)
+        elif declared[key] and isinstance(value, dict):
+            for name in value.keys() - declared[key]:
+                found += _leaves(f"{key}.{name}", value[name])
+    return found
+
+
+def _leaves(path: str, value: Any) -> Iterator[tuple]:
+    match value:
+        case dict():
+            for key, inner in value.items():
+                yield from _leaves(f"{path}.{key}", inner)
+        case list():
+            for place, inner in enumerate(value):
+                yield from _leaves(f"{path}[{place}]", inner)
+        case str():
+            yield _storable(path), _storable(value), None, None
+        case float():
+            yield _storable(path), None, value, None
+        case bool():
+            yield _storable(path), None, None, value
+
+
+def _storable(text: str) -> str:
+    """An escape can spell half of a surrogate pair, which UTF-8 cannot hold."""
+    return text.encode(errors="replace").decode()

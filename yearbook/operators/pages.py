@@ -10,9 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from yearbook.functions.documents import as_integer, object_count, parse_document
+from yearbook.functions.documents import core_fields, page_records, page_summary
 from yearbook.functions.numbers import parse_figure
-from yearbook.schemas import ATTEMPT, EXTRACTION, PAGE, RECORD
+from yearbook.schemas import ATTEMPT, EXTRACTION, PAGE
 
 FIRST_ERROR_STATUS = 400
 
@@ -28,30 +28,20 @@ def inspect_pages(responses: DataFrame) -> DataFrame:
     is not an object followed by null or a list of objects. ``advertised_pages`` and
     ``advertised_total`` are null unless the metadata has them as integers.
     """
-    parts, status = F.col("parts"), F.col("http_status")
-    metadata, records = F.get(parts, 0), F.get(parts, 1)
-    is_pair = (F.array_size(parts) == 2) & metadata.try_cast("struct<>").isNotNull()
-    count = F.when(F.is_variant_null(records), 0).otherwise(
-        object_count(records.try_cast("array<struct<>>"))
-    )
+    status = F.col("http_status")
     fault = (
         F.when(status.isNull(), "timeout")
         .when(status >= FIRST_ERROR_STATUS, "http_error")
-        .when(F.isnull("document"), "not_json")
-        .when(F.isnull("count"), "wrong_shape")
-    )
-    parsed = (
-        responses.withColumn("document", parse_document(F.col("body")))
-        .withColumn("parts", F.col("document").try_cast("array<variant>"))
-        .withColumn("count", F.when(is_pair, count).cast("bigint"))
+        .when(F.isnull("summary"), "not_json")
+        .when(F.isnull("summary.records"), "wrong_shape")
     )
-    return parsed.select(
+    return responses.withColumn("summary", page_summary(F.col("body"))).select(
         *PAGE,
         "fetched_at",
         fault.alias("fault"),
-        F.when(fault.isNull(), F.col("count")).alias("record_count"),
-        as_integer(F.try_variant_get(metadata, "$.pages", "variant")).alias("advertised_pages"),
-        as_integer(F.try_variant_get(metadata, "$.total", "variant")).alias("advertised_total"),
+        F.when(fault.isNull(), F.col("summary.records")).alias("record_count"),
+        F.col("summary.pages").alias("advertised_pages"),
+        F.col("summary.total").alias("advertised_total"),
     ).dropDuplicates(list(PAGE))
 
 
@@ -109,9 +99,10 @@ def audit_extractions(pages: DataFrame) -> DataFrame:
 
 
 def accepted_records(responses: DataFrame, audit: DataFrame) -> DataFrame:
-    """Every record of the accepted attempts, as one line of JSON so that no field is lost.
+    """Every record of the accepted attempts, as the feed wrote it but on one line.
 
-    Bodies are shuffled once, by page, which spreads even a very long extraction evenly.
+    Error responses are dropped in the scan. The other bodies are shuffled once, by page, which
+    spreads even a very long extraction evenly, and each wanted one is split once.
     """
     last_page = F.greatest("advertised_pages", F.lit(1)).cast("int")
     wanted = audit.where(F.col("accepted_attempt").isNotNull()).select(
@@ -119,10 +110,11 @@ def accepted_records(responses: DataFrame, audit: DataFrame) -> DataFrame:
         F.col("accepted_attempt").alias("attempt"),
         F.explode(F.sequence(F.lit(1), last_page)).alias("page"),
     )
-    bodies = responses.select(*PAGE, "body").dropDuplicates(list(PAGE))
-    records = F.from_json(F.get(F.from_json("body", "array<string>"), 1), "array<string>")
+    bodies = responses.where(F.col("http_status") < FIRST_ERROR_STATUS).select(*PAGE, "body")
+    records = page_records(F.col("body"))
     return (
         bodies.join(wanted, list(PAGE), "left_semi")
+        .dropDuplicates(list(PAGE))
         .select(*EXTRACTION, "page", F.posexplode(records).alias("position", "record"))
         .select(*EXTRACTION, "page", (F.col("position") + 1).alias("record_number"), "record")
     )
@@ -130,12 +122,12 @@ def accepted_records(responses: DataFrame, audit: DataFrame) -> DataFrame:
 
 def with_record_fields(records: DataFrame) -> DataFrame:
     """Show each record's country, date and figure beside its JSON text."""
-    parsed = records.withColumn("_fields", F.from_json("record", RECORD.schema))
+    parsed = records.withColumn("_fields", core_fields(F.col("record")))
     return parsed.select(
         *(name for name in records.columns if name != "record"),
         F.col("_fields.country.id").alias("country_iso3"),
         F.col("_fields.country.value").alias("country_name"),
         "_fields.date",
-        parse_figure(F.col("_fields.value")).alias("value"),
+        parse_figure(F.col("_fields.value").cast("string")).alias("value"),
         "record",
     )

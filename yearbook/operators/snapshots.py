@@ -10,69 +10,64 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from yearbook.functions.dates import folder_day
-from yearbook.functions.documents import as_fields, json_type, object_count, parse_document
+from yearbook.functions.documents import core_fields, field_counts, object_count, split_documents
 from yearbook.operators.cleaning import with_keys
 
 SNAPSHOT_NAME = "data.json"
 
 _SNAPSHOT_PATH = r"/year=[^/]*/month=[^/]*/day=[^/]*/data\.json\z"
 
-# How much of a record to decode: the fields that cleaning needs, all of them, or none.
-CORE_FIELDS = """struct<country: struct<id: string, value: string>,
-                        indicator: struct<id: string>, date: string, value: string>"""
-WHOLE_RECORD = "map<string, variant>"
-NO_FIELDS = "struct<>"
-
 
 def is_snapshot(path: Column) -> Column:
     """True for paths in the dated layout, whether or not their folders name a real date."""
     return path.rlike(_SNAPSHOT_PATH)
 
 
-def parse_files(files: DataFrame, record_type: str = CORE_FIELDS) -> DataFrame:
-    """One row per file with its ``status`` and, if it is readable, its ``records``.
+def parse_files(files: DataFrame) -> DataFrame:
+    """A row for each file as in ``audit_files``, and one with the text of each ``record`` in it."""
+    return _with_status(split_documents(_located(files), "content"), "record")
+
+
+def audit_files(files: DataFrame) -> DataFrame:
+    """One row per file with its ``status``, day, record count and size.
 
     A file is ``ignored`` if its path is not that of a snapshot, ``unreadable`` unless it holds one
     complete JSON array of objects, and otherwise ``empty`` or ``ok``.
     """
+    sized = _located(files, F.octet_length("content").cast("bigint").alias("size_bytes"))
+    counted = sized.withColumn("record_count", object_count(F.col("content")))
+    return _with_status(counted, "size_bytes")
+
+
+def _located(files: DataFrame, *more: Column) -> DataFrame:
+    """Whether each file is ``wanted``, and if so, its day and content."""
     wanted = is_snapshot(F.col("path"))
-    items = parse_document(F.col("content")).try_cast(f"array<{record_type}>")
+    day = F.when(wanted, folder_day(F.col("path"))).alias("ingest_date")
+    content = F.when(wanted, F.col("content")).alias("content")
+    return files.select("path", wanted.alias("wanted"), day, content, *more)
+
+
+def _with_status(counted: DataFrame, last: str) -> DataFrame:
     count = F.col("record_count")
     status = (
-        F.when(~wanted, "ignored")
+        F.when(~F.col("wanted"), "ignored")
         .when(count.isNull(), "unreadable")
         .when(count == 0, "empty")
         .otherwise("ok")
     )
-    return (
-        files.withColumn("items", F.when(wanted, items))
-        .withColumn("record_count", object_count(F.col("items")).cast("bigint"))
-        .select(
-            "path",
-            status.alias("status"),
-            F.when(wanted, folder_day(F.col("path"))).alias("ingest_date"),
-            "record_count",
-            F.octet_length("content").cast("bigint").alias("size_bytes"),
-            F.when(count.isNotNull(), F.col("items")).alias("records"),
-        )
-    )
-
-
-def audit_files(files: DataFrame) -> DataFrame:
-    """The state, day, record count and size of every file, without decoding any field."""
-    return parse_files(files, NO_FIELDS).drop("records")
+    return counted.select("path", status.alias("status"), "ingest_date", count, last)
 
 
 def file_records(parsed: DataFrame) -> DataFrame:
     """Like ``each_record``, with the core fields as columns."""
-    return each_record(parsed).select("path", "ingest_date", "record.*")
+    decoded = each_record(parsed).withColumn("record", core_fields(F.col("record")))
+    fields = decoded.select("path", "ingest_date", "record.*")
+    return fields.withColumn("value", F.col("value").cast("string"))
 
 
 def each_record(parsed: DataFrame) -> DataFrame:
     """One row per ``record`` of ``parse_files``, with its file's ``path`` and ``ingest_date``."""
-    # A plain explode would make Spark add a filter on the array, and parse each file again for it.
-    rows = parsed.select("path", "ingest_date", F.explode_outer("records").alias("record"))
-    return with_keys(rows, "record")
+    return with_keys(parsed, "record").select("path", "ingest_date", "record")
 
 
 def field_usage(files: DataFrame) -> DataFrame:
@@ -80,23 +75,8 @@ def field_usage(files: DataFrame) -> DataFrame:
 
     A field is a key of a record, or ``parent.child`` for a key of an object directly under it.
     """
-    dated = files.where(folder_day(F.col("path")).isNotNull())
-    records = each_record(parse_files(dated, WHOLE_RECORD))
-    fields = records.select("path", "ingest_date", F.explode("record").alias("name", "value"))
-
-    def described(path: Column, value: Column) -> Column:
-        return F.struct(path.alias("field_path"), json_type(value).alias("json_type"))
-
-    own = F.array(described(F.col("name"), F.col("value")))
-    children = F.transform(
-        F.map_entries(as_fields(F.col("value"))),
-        lambda child: described(F.concat("name", F.lit("."), child["key"]), child["value"]),
-    )
-    per_file = (
-        fields.select("path", "ingest_date", F.inline(F.coalesce(F.concat(own, children), own)))
-        .groupBy("path", "ingest_date", "field_path", "json_type")
-        .agg(F.count("*").alias("record_count"))
-    )
+    dated = with_keys(_located(files), "ingest_date")
+    per_file = dated.select("ingest_date", F.inline(field_counts(F.col("content"))))
     return per_file.groupBy("field_path", "json_type").agg(
         F.sum("record_count").alias("record_count"),
         F.count("*").alias("file_count"),

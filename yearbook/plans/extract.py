@@ -91,8 +91,8 @@ def land(lake: Lake, run_date: date | str) -> list[date]:
 def land_archive(lake: Lake, archive: Archive) -> None:
     """Make the readable files of each archived day that day's raw snapshot, with all fields.
 
-    This carries an older history over, so that the daily transform reads one layer. Files in
-    folders that name no real date are left out.
+    This carries an older history over, so that the daily transform reads one layer. Files that
+    are unreadable, or in folders that name no real date, are listed in ``lake.archive_problems``.
     """
-    dated = with_keys(archive.scan(snapshots.WHOLE_RECORD).files, "ingest_date")
-    lake.raw.land(snapshots.each_record(dated).withColumn("record", F.to_json("record")))
+    dated = with_keys(archive.scan(lake.archive_problems).parsed, "ingest_date")
+    lake.raw.land(snapshots.each_record(dated))

@@ -85,7 +85,7 @@ def transform_archive(
     lake: Lake, archive: Archive, run_date: date | str, load_time: datetime | None = None
 ) -> TransformReport:
     """Run the transform on archived snapshot files instead of the raw layer."""
-    return transform(lake, run_date, load_time, archive.scan().records)
+    return transform(lake, run_date, load_time, archive.scan(lake.archive_problems).records)
 
 
 def write_processed(lake: Lake, run_date: date, records: DataFrame) -> CleaningReport:

@@ -11,6 +11,7 @@ from yearbook.plans.extract import extract, land, land_archive
 from yearbook.queries.sandbox import RUN_DATE, open_archive, open_lake
 from yearbook.runtime import pin
 from yearbook.sources.feed import LoggedFeed
+from yearbook.sources.layers import RawLayer
 from yearbook.sources.tables import read_files, read_responses
 
 
@@ -37,18 +38,26 @@ def land_raw_snapshots(spark: SparkSession, data_dir: str, run_date: date = RUN_
 
     A day that was extracted again loses its old snapshot, so a rerun cannot double any record.
     """
-    lake = open_lake(spark, data_dir, raw=True)
-    extract(lake, LoggedFeed(read_responses(spark, data_dir)), run_date)
-    land(lake, run_date)
-    return profiling.snapshot_sizes(lake.raw.read())
+    return profiling.snapshot_sizes(_landed(spark, data_dir, run_date).read())
+
+
+def read_undeclared_fields(
+    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE
+) -> DataFrame:
+    """One row per value that the landed records hold outside the declared schema, with its path.
+
+    The raw layer keeps whatever the feed adds, so a new field can be used before it is declared.
+    """
+    return _landed(spark, data_dir, run_date).read_undeclared()
 
 
 def read_snapshot_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """One flat row per archived record, with the file and day that it came from.
 
-    The archive is read as real files. A damaged file gives no rows and is named in the log.
+    The archive is read as real files. A damaged file gives no rows and is listed in a report.
     """
-    return cleaning.flatten(open_archive(spark, data_dir).scan().records, "path", "ingest_date")
+    scan = open_archive(spark, data_dir).scan(open_lake(spark, data_dir).archive_problems)
+    return cleaning.flatten(scan.records, "path", "ingest_date")
 
 
 def import_archive(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,3 +81,10 @@ def snapshot_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     A declared schema hides new fields and changed types, so this looks at the records without one.
     """
     return snapshots.field_usage(read_files(spark, data_dir))
+
+
+def _landed(spark: SparkSession, data_dir: str, run_date: date) -> RawLayer:
+    lake = open_lake(spark, data_dir, raw=True)
+    extract(lake, LoggedFeed(read_responses(spark, data_dir)), run_date)
+    land(lake, run_date)
+    return lake.raw

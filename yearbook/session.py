@@ -14,8 +14,6 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Without this, a JSON object that repeats a key makes its whole page or file unreadable.
-    "spark.sql.variant.allowDuplicateKeys": "true",
     # A load is dozens of short stages. These let them share compiled code instead of rebuilding it.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",

@@ -11,79 +11,89 @@ from functools import partial
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
+from pyarrow.fs import FileSelector, FileSystem, FileType
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from yearbook.functions.dates import folder_day
 from yearbook.operators import snapshots
-from yearbook.operators.merge import union_all
+from yearbook.operators.snapshots import SNAPSHOT_NAME
 from yearbook.runtime import default_settings, materialize, observed, ship_with_tasks
 from yearbook.sources.folder import Folder
 
 log = logging.getLogger(__name__)
 ship_with_tasks(__name__)
 
-UNREADABLE_FILES_LOGGED = 20
-
+_URI_SAFE = "/:@=+,;$&!*'()"
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 @dataclass(frozen=True)
 class ArchiveScan:
-    """The parsed ``files`` of an archive, as ``snapshots.parse_files`` describes them."""
+    """The files and records of an archive, as ``snapshots.parse_files`` gives them."""
 
-    files: DataFrame
+    parsed: DataFrame
     record_count: int
 
+    @property
+    def files(self) -> DataFrame:
+        return self.parsed.where(F.isnull("record")).drop("record")
+
     @property
     def records(self) -> DataFrame:
-        return snapshots.file_records(self.files.where(F.col("status") == "ok"))
+        return snapshots.file_records(self.parsed)
 
     @property
     def unreadable_files(self) -> DataFrame:
         return self.files.where(F.col("status") == "unreadable").select("path", "ingest_date")
 
-    def report(self) -> None:
-        log.info("read %d archived records", self.record_count)
-        unreadable, seen = observed(self.unreadable_files, files=F.count("*"))
-        first = unreadable.orderBy("path").take(UNREADABLE_FILES_LOGGED)
-        if first:
-            paths = ", ".join(row.path for row in first)
-            log.warning("%d snapshot files are unreadable, first: %s", seen.get["files"], paths)
+    @property
+    def problems(self) -> DataFrame:
+        """The files with a ``problem``: ``unreadable``, or ``undated`` by their folders."""
+        status = F.col("status")
+        undated = (status != "ignored") & F.isnull("ingest_date")
+        problem = F.when(status == "unreadable", status).when(undated, "undated").alias("problem")
+        return self.files.select("path", "ingest_date", problem).dropna(subset="problem")
 
 
 @dataclass(frozen=True)
 class Archive:
-    """The ``year=/month=/day=/data.json`` files at any depth below ``root``."""
+    """The ``year=/month=/day=/data.json`` files at any depth below ``root``.
+
+    A file is read by one task. One of more than 2 GiB, which Spark cannot hold, fails the job.
+    """
 
     root: Folder
 
-    def scan(self, record_type: str = snapshots.CORE_FIELDS) -> ArchiveScan:
-        """Parse every file once, and report the unreadable ones instead of dropping them unseen."""
-        texts = self._whole_files()
-        path = self._path(F.col("_metadata.file_path")).alias("path")
+    def scan(self, report: Folder | None = None) -> ArchiveScan:
+        """Parse every file once. All ``problems`` are appended to ``report``, with the time."""
+        texts = self._whole_files().select(F.col("_metadata.file_path").alias("uri"), "value")
+        texts = texts.union(self._blank_files()).select(self._path(F.col("uri")), "value")
+        status = F.when(F.isnull("record"), F.col("status"))
         parsed, seen = observed(
-            snapshots.parse_files(texts.select(path, F.col("value").alias("content")), record_type),
-            records=F.sum("record_count"),
+            snapshots.parse_files(texts.toDF("path", "content")),
+            records=F.count("record"),
+            unreadable=F.count_if(status == "unreadable"),
+            undated=F.count_if(status.isin("ok", "empty") & F.isnull("ingest_date")),
         )
-        parsed = materialize(parsed, "archive")
-        files = union_all([parsed, self._blank(texts, parsed)])
-        scan = ArchiveScan(files, seen.get["records"] or 0)
-        scan.report()
+        scan = ArchiveScan(materialize(parsed, "archive"), seen.get["records"])
+        log.info("read %d archived records", scan.record_count)
+        counts = seen.get["unreadable"], seen.get["undated"]
+        if any(counts):
+            log.warning("%d snapshot files are unreadable and %d are undated", *counts)
+        if any(counts) and report:
+            found = scan.problems.withColumn("found_at", F.current_timestamp())
+            found.write.mode("append").parquet(report.uri)
+            log.warning("they are listed in %s", report)
         return scan
 
-    def _blank(self, texts: DataFrame, parsed: DataFrame) -> DataFrame:
-        """Spark lists files of no bytes but reads no row from them. They are failed uploads."""
-        listing = pa.table({"uri": pa.array(texts.inputFiles(), pa.string())})
-        path = self._path(F.col("uri"))
-        listed = self.root.spark.createDataFrame(listing).where(snapshots.is_snapshot(path))
-        described = listed.select(
-            path.alias("path"),
-            F.lit("unreadable").alias("status"),
-            folder_day(path).alias("ingest_date"),
-        )
-        return described.join(parsed, "path", "left_anti")
+    def _blank_files(self) -> DataFrame:
+        """Spark reads no row from a file of no bytes, a failed upload. The executors find those."""
+        spark, uri = self.root.spark, _arrow_uri(self.root)
+        folders = spark.range(0, 1, 1, 1).mapInArrow(partial(_branches, uri), "folder string")
+        dealt = folders.repartition(spark.sparkContext.defaultParallelism, "folder")
+        names = dealt.mapInArrow(partial(_blank_snapshots, uri), "name string")
+        prefix = quote(self.root.qualified(), _URI_SAFE)
+        return names.select(F.concat_ws("/", F.lit(prefix), "name"), F.lit(""))
 
     def _whole_files(self) -> DataFrame:
         """One row per file named like a snapshot. Folders are listed in batches, not one a task."""
@@ -93,7 +103,7 @@ class Archive:
                 self.root.uri,
                 wholetext=True,
                 recursiveFileLookup=True,
-                pathGlobFilter=snapshots.SNAPSHOT_NAME,
+                pathGlobFilter=SNAPSHOT_NAME,
             )
 
     def _path(self, uri: Column) -> Column:
@@ -111,8 +121,8 @@ class RestoredArchive(Archive):
 
         A retried task writes the same bytes to the same names.
         """
-        uri = quote(re.sub(r"\As3[an]:", "s3:", root.qualified()), safe="/:@")
-        written = files.select("path", "content").mapInArrow(partial(_write_files, uri), "n long")
+        write = partial(_write_files, _arrow_uri(root))
+        written = files.select("path", "content").mapInArrow(write, "n long")
         log.info("unpacked %d files into %s", written.agg(F.sum("n")).first()[0] or 0, root)
         return cls(root)
 
@@ -132,6 +142,33 @@ def stored_name(path: str) -> str:
     return _UNSAFE.sub(lambda found: "".join(f"~{byte:02X}" for byte in found[0].encode()), path)
 
 
+def _arrow_uri(folder: Folder) -> str:
+    return quote(re.sub(r"\As3[an]:", "s3:", folder.qualified()), safe="/:@")
+
+
+def _branches(root_uri: str, _: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The folders at the first depth that has several, so that tasks can list them side by side."""
+    system, root = FileSystem.from_uri(root_uri)
+    folders = [root]
+    while len(folders) == 1 and not posixpath.basename(folders[0]).startswith("day="):
+        entries = system.get_file_info(FileSelector(folders[0]))
+        folders = [entry.path for entry in entries if entry.type == FileType.Directory]
+    yield pa.record_batch({"folder": pa.array(folders, pa.string())})
+
+
+def _blank_snapshots(root_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The snapshots of no bytes below each folder, by their paths from the root."""
+    system, root = FileSystem.from_uri(root_uri)
+    for batch in batches:
+        blank = [
+            quote(posixpath.relpath(entry.path, root), _URI_SAFE)
+            for folder in batch["folder"].to_pylist()
+            for entry in system.get_file_info(FileSelector(folder, recursive=True))
+            if entry.size == 0 and entry.base_name == SNAPSHOT_NAME
+        ]
+        yield pa.record_batch({"name": pa.array(blank, pa.string())})
+
+
 def _write_files(root_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     system, root = FileSystem.from_uri(root_uri)
     for batch in batches:

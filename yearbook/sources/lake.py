@@ -37,6 +37,7 @@ class Lake:
         self.by_year = YearLayer(self.root / "processed_by_year")
         self.value_history = self.root / "value_history"
         self.quarantine = self.root / "quarantine"
+        self.archive_problems = self.root / "archive_problems"
         self.streams = self.root / "streams"
         self.staging = staging or ParquetStaging(self.root)
         self.warehouse = Warehouse(self.root / "star")

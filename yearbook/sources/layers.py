@@ -12,7 +12,9 @@ from datetime import date
 from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructType
 
+from yearbook.functions import documents
 from yearbook.functions.dates import DAY_FOLDERS, as_day, day_parts
 from yearbook.runtime import observed
 from yearbook.schemas import API_PAGES, DATED_OBSERVATIONS, RECORD, Table
@@ -128,17 +130,44 @@ class RawLayer:
         """All snapshots. A filter on ``ingest_date`` skips the folders of other days.
 
         A field of an unexpected type reads as null, but a line that is no JSON stops the job
-        instead of passing as a record without a figure. In a stream, a day that is landed again
-        arrives again.
+        instead of passing as a record without a figure.
         """
-        lines = (reader or self.root.spark.read).schema(self._SCHEMA).json(self.root.uri)
+        reader = (reader or self.root.spark.read).options(**documents.NO_LIMITS)
+        lines = reader.schema(self._SCHEMA).json(self.root.uri)
         day = F.make_date(*DAY_FOLDERS)
         suspect = F.col("_corrupt_record")
-        damaged = F.isnull("value") & suspect.isNotNull() & F.try_parse_json(suspect).isNull()
+        untyped = F.from_json(suspect, "text string", {"columnNameOfCorruptRecord": "text"})
+        damaged = F.isnull("value") & suspect.isNotNull() & untyped["text"].isNotNull()
         message = F.concat(F.lit("damaged record in the raw snapshot of "), day.cast("string"))
         checked = lines.where(F.assert_true(~damaged, message).isNull())
         return checked.select(day.alias("ingest_date"), *RECORD.columns)
 
+    def read_undeclared(self) -> DataFrame:
+        """One row per string, number or boolean that a record has outside the declared schema.
+
+        Each has the record's day, indicator, country and date, its ``field_path``, and a
+        ``text_value``, ``number_value`` or ``boolean_value``.
+        """
+        declared = {
+            field.name: field.dataType.names if isinstance(field.dataType, StructType) else []
+            for field in StructType.fromDDL(RECORD.schema)
+        }
+        reader = self.root.spark.read.schema("record string, year int, month int, day int")
+        record = F.col("record")
+        lines = reader.text(self.root.uri).where(documents.may_have_other_keys(record, declared))
+        decoded = lines.select(
+            F.make_date(*DAY_FOLDERS).alias("ingest_date"),
+            documents.core_fields(record).alias("core"),
+            documents.undeclared_values(record, declared).alias("values"),
+        )
+        return decoded.select(
+            "ingest_date",
+            F.col("core.indicator.id").alias("indicator_id"),
+            F.col("core.country.id").alias("country_iso3"),
+            "core.date",
+            F.inline("values"),
+        )
+
 
 @dataclass(frozen=True)
 class RunLayer:
