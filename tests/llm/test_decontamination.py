@@ -85,6 +85,7 @@ def test_the_query_flags_the_documents_that_quote_an_item(spark, sample_data):
     for doc_id, contaminated, _, item_id, distance in result:
         if contaminated:
             pattern = normalised(patterns[item_id])
-            assert least_distance(pattern, normalised(texts[doc_id])) == distance <= len(pattern) / 10
+            assert least_distance(pattern, normalised(texts[doc_id])) == distance
+            assert distance <= len(pattern) / 10
         else:
             assert not any(item in texts[doc_id] for _, item in items)

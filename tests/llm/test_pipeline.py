@@ -11,7 +11,7 @@ STAGES = dict(corpus_pipeline.STAGES)
 ITEM = prose(7, 70)[:200]
 CLEAN = [(doc_id, prose(doc_id, 60 + doc_id % 7 * 400)) for doc_id in range(100, 300)]
 # Made-up faults, one kind for each stage that drops documents.
-JUNK = [(1000 + number, "!! ".join(text.upper().split())) for number, (_, text) in enumerate(CLEAN[:50])]
+JUNK = [(1000 + doc_id, "!! ".join(text.upper().split())) for doc_id, text in CLEAN[:50]]
 COPIES = [(2000, CLEAN[0][1].replace(" ", "  ", 1)), (2001, CLEAN[4][1] + " more")]
 LEAK = [(3000, f"{prose(1, 100)} {ITEM.replace('a', 'e', 3)} {prose(2, 100)}")]
 
@@ -47,7 +47,7 @@ def test_a_filter_returns_the_odd_rows_that_stay_unchanged(spark, data_dir, stag
     docs = odd_documents(spark)
     kept = STAGES[stage](spark, docs, data_dir)
     assert kept.dtypes == docs.dtypes
-    texts = {doc_id: text for doc_id, text in texts_by_id(ODD_ROWS).items() if doc_id not in dropped}
+    texts = {key: text for key, text in texts_by_id(ODD_ROWS).items() if key not in dropped}
     assert_rows(kept, {row for row in rows_of(docs) if texts.get(row[0]) == (row[1] or "")})
 
 

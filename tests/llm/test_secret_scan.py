@@ -12,7 +12,9 @@ from tests.support import assert_rows, rows_of
 from yearbook.llm import queries
 from yearbook.llm.secret_scan import common_identifiers, find_secrets
 
-ASSIGNMENT = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+ASSIGNMENT = (
+    r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+)
 
 
 def pattern_spans(text: str) -> list[tuple[str, int, int]]:
@@ -47,7 +49,7 @@ def test_patterns_and_their_least_lengths(spark):
 def test_random_strings_are_novel_only_in_a_sensitive_context(spark):
     rng = random.Random(0)
     alphabets = [ascii_letters + digits, ascii_letters + digits + "+/", ascii_letters[26:] + digits]
-    keys = ["".join(rng.choices(alphabet, k=size)) for alphabet in alphabets for size in (20, 32, 64)]
+    keys = ["".join(rng.choices(signs, k=size)) for signs in alphabets for size in (20, 32, 64)]
     texts = [
         f"{prose(seed, 300 * (seed % 2))}\nAuthorization: Bearer {key}\ncopy: {key}"
         for seed, key in enumerate(keys)

@@ -20,7 +20,7 @@ def assert_even_and_gapless(places: list[tuple[int, int]], shards: int) -> None:
     counts = Counter(shard for shard, _ in places)
     sizes = [counts[shard] for shard in range(shards)]
     assert max(sizes) - min(sizes) <= 1
-    assert sorted(places) == [(shard, slot) for shard in range(shards) for slot in range(sizes[shard])]
+    assert sorted(places) == [(n, slot) for n, size in enumerate(sizes) for slot in range(size)]
 
 
 @pytest.mark.parametrize(("axes", "bits"), [("a", 3), ("ab", 4), ("abc", 3), ("abcd", 2)])
@@ -71,7 +71,7 @@ def test_fewer_documents_than_shards(spark, count):
     assert_even_and_gapless(places, 40)
 
 
-def test_the_query_places_every_document_without_python(spark, sample_data):
+def test_the_query_places_every_document(spark, sample_data):
     result = queries.hilbert_shards(spark, sample_data)
     texts = [(doc_id, text.encode()) for doc_id, text in sample_rows(sample_data)]
     expected = [(doc_id, len(text) + 16, zlib.crc32(text), "rows", None) for doc_id, text in texts]

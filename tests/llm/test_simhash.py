@@ -52,7 +52,8 @@ def test_a_chain_of_small_edits_is_one_group(spark):
     expected = brute_force(rows)
     prints = {doc_id: value for doc_id, value, _ in expected}
     assert any((value ^ prints[group]).bit_count() > 2 for _, value, group in expected)
-    assert_rows(near_duplicates(documents(spark, rows)), [(a, signed(f), b) for a, f, b in expected])
+    found = near_duplicates(documents(spark, rows))
+    assert_rows(found, [(doc_id, signed(value), group) for doc_id, value, group in expected])
 
 
 def test_odd_rows(spark):
@@ -70,7 +71,7 @@ def test_the_search_finds_every_pair_among_skewed_fingerprints(spark, distance,
     centres = [rng.getrandbits(rng.choice((12, 40, 64))) for _ in range(200)]
     flips = (sum(1 << bit for bit in rng.sample(range(64), rng.randrange(4))) for _ in range(900))
     values = {rng.choice(centres) ^ flip for flip in flips}
-    close = (pair for pair in combinations(values, 2) if (pair[0] ^ pair[1]).bit_count() <= distance)
+    close = ((a, b) for a, b in combinations(values, 2) if (a ^ b).bit_count() <= distance)
     expected = {tuple(sorted(map(signed, pair), reverse=True)) for pair in close}
     assert set(rows_of(close_pairs(fingerprints(spark, values), distance, partitions))) == expected
 

@@ -42,7 +42,7 @@ def test_rules_and_odd_urls(spark):
 def test_links_between_hosts(spark):
     html = """<A class=x HREF='//B.test?q'> <a href=http://c.test>  <a href="https://a.test/self">
         <a href="/relative"> <a data-href="//d.test"> <img src="//e.test"> <a href="//b.test/">"""
-    rows = [(1, "http://a.test/", "<p>" * 300_000 + html), (2, None, html), (3, "http://z.test", "")]
+    rows = [(1, "http://a.test", "<p>" * 300_000 + html), (2, None, html), (3, "http://z.test", "")]
     assert_rows(host_links(frame(spark, PAGES, rows)), [("a.test", "b.test"), ("a.test", "c.test")])
 
 

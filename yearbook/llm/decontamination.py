@@ -14,7 +14,7 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from functools import reduce
-from itertools import chain, islice
+from itertools import chain, islice, pairwise
 from math import ceil
 
 import ahocorasick
@@ -23,9 +23,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from yearbook.functions.batches import per_chunk, values
 from yearbook.llm import corpus
 from yearbook.llm.arrays import expand
-from yearbook.llm.batches import per_chunk, values
 
 MATCHES = "array<struct<distance: int, item_id: long>>"
 ERROR_RATE = 0.1
@@ -37,7 +37,10 @@ _HITS_AT_ONCE = 16_384
 
 
 def find_leaks(
-    docs: DataFrame, items: DataFrame, error_rate: float = ERROR_RATE, block_bytes: int = BLOCK_BYTES
+    docs: DataFrame,
+    items: DataFrame,
+    error_rate: float = ERROR_RATE,
+    block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """Each row's ``doc_id`` and ``matches``: the items in its text, closest first.
 
@@ -53,7 +56,10 @@ def find_leaks(
 
 
 def decontaminate(
-    docs: DataFrame, items: DataFrame, error_rate: float = ERROR_RATE, block_bytes: int = BLOCK_BYTES
+    docs: DataFrame,
+    items: DataFrame,
+    error_rate: float = ERROR_RATE,
+    block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """The rows in which ``find_leaks`` finds nothing, with all their columns."""
     marked = _with_matches(docs, items, error_rate, block_bytes)
@@ -110,10 +116,10 @@ class _Matcher:
             count = self.budgets[item] + 1
             cuts = [len(pattern) * piece // count for piece in range(count + 1)]
             for pieces in np.array_split(np.arange(count), ceil(count / _GROUP_PIECES)):
-                for piece in pieces:
-                    uses[pattern[cuts[piece] : cuts[piece + 1]]].append((len(groups), cuts[piece + 1]))
-                start, end = cuts[pieces[0]], cuts[pieces[-1] + 1]
-                groups.append((item, start, min(end - start, _WORD_BITS), len(pieces) - 1))
+                own = cuts[pieces[0] : pieces[-1] + 2]
+                for start, end in pairwise(own):
+                    uses[pattern[start:end]].append((len(groups), end))
+                groups.append((item, own[0], min(own[-1] - own[0], _WORD_BITS), len(pieces) - 1))
 
         self.groups = np.array(groups)
         self.masks = np.zeros((len(groups), 256), np.uint64)

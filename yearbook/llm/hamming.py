@@ -40,7 +40,8 @@ def close_pairs(fingerprints: DataFrame, distance: int, partitions: int | None =
     probes = fingerprints.mapInArrow(plan.probes, "partition int, key long, fingerprint long")
     masks = (int(_mask(bits).view(np.int64)) for bits in plan.partitions)
     keys = F.array(*(F.col("fingerprint").bitwiseAND(mask) for mask in masks))
-    index = fingerprints.select(F.posexplode(keys), "fingerprint").toDF("partition", "key", "lesser")
+    entries = F.posexplode(keys).alias("partition", "key")
+    index = fingerprints.select(entries, F.col("fingerprint").alias("lesser"))
     differing = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("lesser")))
     verified = (F.col("lesser") < F.col("fingerprint")) & (differing <= distance)
     return probes.join(index, ["partition", "key"]).where(verified).select("fingerprint", "lesser")
@@ -83,7 +84,9 @@ class SearchPlan:
                         yield pa.record_batch(columns, ["partition", "key", "fingerprint"])
 
 
-def plan_search(fingerprints: DataFrame, distance: int, partitions: int | None = None) -> SearchPlan:
+def plan_search(
+    fingerprints: DataFrame, distance: int, partitions: int | None = None
+) -> SearchPlan:
     """Group the bits and count their values, over all fingerprints and into fixed-size tables."""
     if not 0 <= distance < BITS:
         raise ValueError(f"the distance must be at least 0 and below {BITS}")

@@ -22,9 +22,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from yearbook.functions.batches import per_chunk, values
 from yearbook.llm import corpus
 from yearbook.llm.arrays import covered_by
-from yearbook.llm.batches import per_chunk, values
 from yearbook.llm.ordering import quantile_edges
 from yearbook.llm.tokens import Encoder
 
@@ -170,7 +170,8 @@ class _Packer:
         cuts = np.array(choose_cuts(*self._boundaries(ids, doc_bounds), self.length))
         bounds = np.union1d(cuts, doc_bounds)
         starts = bounds[:-1]
-        docs, sequences = (np.searchsorted(edges, starts, "right") - 1 for edges in (doc_bounds, cuts))
+        docs = np.searchsorted(doc_bounds, starts, "right") - 1
+        sequences = np.searchsorted(cuts, starts, "right") - 1
         buffers = [None, pa.py_buffer((4 * bounds).astype(np.int32)), pa.py_buffer(ids)]
         columns = [
             doc_ids[docs],
@@ -185,7 +186,8 @@ class _Packer:
 
     def _boundaries(self, ids: np.ndarray, doc_bounds: np.ndarray) -> tuple[list[int], list[int]]:
         """The places where a sequence may end, and the penalty of each."""
-        ends_line, ends_sentence, starts_word = (m.take(ids, mode="clip") for m in self.sentence_marks)
+        marks = (table.take(ids, mode="clip") for table in self.sentence_marks)
+        ends_line, ends_sentence, starts_word = marks
         natural = np.zeros(len(ids) + 1, bool)
         natural[1:-1] = ends_line[:-1] | ends_sentence[:-1] & starts_word[1:]
         natural[doc_bounds] = True
@@ -193,6 +195,7 @@ class _Packer:
         is_long = np.diff(places) > min(self.penalties.long_sentence, self.length)
         inside = covered_by(places[:-1][is_long], places[1:][is_long], len(natural))
         places = np.flatnonzero(natural | inside)
-        costs = np.where(natural[places], self.penalties.after_sentence, self.penalties.inside_sentence)
+        costs = np.full(len(places), self.penalties.inside_sentence)
+        costs[natural[places]] = self.penalties.after_sentence
         costs[np.searchsorted(places, doc_bounds)] = 0
         return places.tolist(), costs.tolist()

@@ -19,8 +19,8 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from yearbook.functions.batches import per_chunk, values
 from yearbook.llm import corpus
-from yearbook.llm.batches import per_chunk, values
 
 SAMPLE_ROWS = 20_000
 

@@ -169,4 +169,5 @@ def _held_out() -> Column:
 
 
 def _covered(spans: str) -> Column:
-    return F.aggregate(spans, F.lit(0).cast("long"), lambda n, span: n + span["end"] - span["start"])
+    nothing = F.lit(0).cast("long")
+    return F.aggregate(spans, nothing, lambda total, span: total + span["end"] - span["start"])

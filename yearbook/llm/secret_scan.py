@@ -16,8 +16,8 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from yearbook.functions.batches import per_chunk, values
 from yearbook.llm import corpus
-from yearbook.llm.batches import per_chunk, values
 
 KINDS = ("assign", "access", "hex", "novel")
 SPANS = "array<struct<kind: string, start: int, end: int>>"

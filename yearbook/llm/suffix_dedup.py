@@ -21,9 +21,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from yearbook.functions.batches import per_row, values
 from yearbook.llm import corpus
 from yearbook.llm.arrays import chain_hash, covered_by, runs, sliding
-from yearbook.llm.batches import per_row, values
 from yearbook.llm.induced_sort import descending_suffixes
 from yearbook.llm.spill import Workspace, group_bounds, mapped, spill_file
 from yearbook.operators.skew import splittable
@@ -116,11 +116,13 @@ def _shards(segments: DataFrame, window: int, shard_bytes: int) -> DataFrame:
     shifts = F.explode(F.sequence(F.lit(0), F.length("content") - window))
     windows = segments.join(crowded, "anchor", "left_semi").withColumn("shift", shifts)
     content, start = _bytes_at("content", F.col("shift"), window), F.col("start") + F.col("shift")
-    windows = windows.withColumns({"anchor": F.xxhash64(content), "content": content, "start": start})
+    windows = windows.withColumns({"content": content, "start": start})
+    windows = windows.withColumn("anchor", F.xxhash64("content"))
     routed = segments.join(crowded, "anchor", "left_anti").unionByName(_earliest_copies(windows))
     cores = segments.sparkSession.sparkContext.defaultParallelism
     count = max(ceil((total.get["bytes"] or 0) / shard_bytes), cores)
-    return routed.repartition(count, "anchor").drop("anchor").sortWithinPartitions("doc_id", "start")
+    dealt = routed.repartition(count, "anchor").drop("anchor")
+    return dealt.sortWithinPartitions("doc_id", "start")
 
 
 def _segments(text: bytes, window: int) -> tuple[np.ndarray, ...]:
@@ -153,7 +155,8 @@ def _first_windows(
     for positions, shared in descending_suffixes(text, 256, space):
         # The shard is in corpus order, so a group's least position is its earliest occurrence.
         occurrences = np.append(open_group, np.where(is_window.take(positions), positions, nowhere))
-        earliest = np.minimum.reduceat(occurrences, np.flatnonzero(np.append(True, shared < window)))
+        groups = np.flatnonzero(np.append(True, shared < window))
+        earliest = np.minimum.reduceat(occurrences, groups)
         is_first[earliest[:-1]], open_group = True, earliest[-1]
     is_first[open_group] = True
     for part in space.parts(len(text)):
@@ -193,7 +196,8 @@ def _remove(text: bytes, *segments: np.ndarray, window: int) -> tuple:
     if not len(suspect_starts):
         return len(text), [], text
     suspect = covered_by(suspect_starts, suspect_starts + suspect_windows, len(text))
-    starts, ends = runs(suspect & ~covered_by(first_starts, first_starts + first_windows, len(text)))
+    first = covered_by(first_starts, first_starts + first_windows, len(text))
+    starts, ends = runs(suspect & ~first)
     removed = covered_by(starts, ends + window - 1, len(text))
     kept = np.frombuffer(text, np.uint8)[~removed].tobytes()
     return len(text), list(zip(*runs(removed), strict=True)), kept

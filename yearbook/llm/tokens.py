@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from yearbook.llm.batches import values
+from yearbook.functions.batches import values
 
 _CACHED_WORDS = 400_000
 _BYTE_LEVEL = {"type": "ByteLevel", "use_regex": True, "add_prefix_space": False}
@@ -78,7 +78,7 @@ class Encoder:
         return [data[start:end].to_pybytes() for start, end in pairwise(places.tolist())]
 
     def _cached(self, words: Sequence[bytes]) -> list[bytes]:
-        """The ids of distinct words. The cache keeps the first it meets, the frequent among them."""
+        """The ids of distinct words. The cache keeps the first it meets, and so the frequent."""
         encoded = list(map(self._cache.get, words))
         missing = [place for place, ids in enumerate(encoded) if ids is None]
         for first in range(0, len(missing), 4096):
