@@ -41,35 +41,40 @@ def outliers(facts: DataFrame, threshold: float = 6, min_years: int = 10) -> Dat
     )
 
 
-def unit_slips(facts: DataFrame, tolerance: float = 2) -> DataFrame:
+def unit_slips(facts: DataFrame, tolerance: float = 2, reach: int = 4) -> DataFrame:
     """Figures that were published in thousands or millions by mistake, with the likely value.
 
     Such a figure differs from the nearest earlier and the nearest later figure by the same power
-    of 1,000, give or take a factor of ``tolerance``. A lasting change of unit is not a slip.
+    of 1,000, give or take a factor of ``tolerance``. A lasting change of unit is not a slip. Nor
+    is a right figure between two slips: the likely value must be nearer than the published one to
+    the median of the figure itself and ``reach`` more on each side.
     """
     level = F.log10("gdp_usd")
     steps = positive_facts(facts).withColumns(
         {
             "over_earlier": level - F.lag(level).over(by_year()),
             "over_later": level - F.lead(level).over(by_year()),
+            "nearby": F.collect_list(level).over(by_year().rowsBetween(-reach, reach)),
         }
     )
     digits = 3 * F.round(F.col("over_earlier") / 3)
     misfit = F.greatest(F.abs(F.col("over_earlier") - digits), F.abs(F.col("over_later") - digits))
+    over_median = level - _median(F.col("nearby"))
+    confirmed = F.abs(over_median - digits) < F.abs(over_median) - NOISE
     slips = with_keys(steps, "over_earlier", "over_later").where(
-        (digits != 0) & (misfit < math.log10(tolerance))
+        (digits != 0) & (misfit < math.log10(tolerance)) & confirmed
     )
     factor = F.pow(F.lit(10), digits)
     likely = F.try_divide("gdp_usd", factor)
     return slips.select(*FACT_KEY, "gdp_usd", factor.alias("factor"), likely.alias("likely_value"))
 
 
-def copies(facts: DataFrame, min_distinct: int = 5) -> DataFrame:
+def copies(facts: DataFrame) -> DataFrame:
     """Series whose years and finite figures all equal another's, and so are not separate evidence.
 
-    Each copy names the least series with the same content as its original. Series with fewer than
-    ``min_distinct`` different figures are left out, since they can agree by chance. Content is
-    compared by its SHA-256 digest, so a group of copies of any size makes no pairs.
+    Each copy names the least series with the same content as its original. One with few
+    ``distinct_figures`` may agree by chance. Content is compared by its SHA-256 digest, so a group
+    of copies of any size makes no pairs.
     """
     # Adding zero turns -0.0 into 0.0, which would otherwise be spelt differently.
     content = in_year_order((F.col("gdp_usd") + 0.0).alias("figure"))
@@ -77,11 +82,11 @@ def copies(facts: DataFrame, min_distinct: int = 5) -> DataFrame:
         finite_facts(facts)
         .groupBy(*SERIES)
         .agg(content.alias("points"))
-        .where(F.size(F.array_distinct("points.figure")) >= min_distinct)
         .select(
             F.struct(*SERIES).alias("series"),
             F.sha2(F.to_json("points"), 256).alias("digest"),
             F.size("points").cast("bigint").alias("year_count"),
+            F.size(F.array_distinct("points.figure")).cast("bigint").alias("distinct_figures"),
         )
     )
     matched = with_group_minimum(digests, ["digest"], "series", "original")
@@ -90,6 +95,7 @@ def copies(facts: DataFrame, min_distinct: int = 5) -> DataFrame:
         F.col("original.indicator_key").alias("original_indicator"),
         F.col("original.country_key").alias("original_country"),
         "year_count",
+        "distinct_figures",
     )
 
 

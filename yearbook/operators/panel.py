@@ -16,6 +16,7 @@ from yearbook.runtime import broadcast_if_small
 from yearbook.schemas import DIM_COUNTRY, DIM_INDICATOR, DIM_TIME, FACT, SERIES, Star
 
 BASE_INDICATOR = "GDP"
+LEAST_INEQUALITY = 1e-7
 
 COUNTRY_YEAR = ("country_key", "time_key")
 
@@ -132,3 +133,39 @@ def income_medians(facts: DataFrame, profiles: DataFrame) -> DataFrame:
         .groupBy("indicator_key", "time_key", "income_level")
         .agg(F.count("*").alias("country_count"), F.median("gdp_usd").alias("median_value"))
     )
+
+
+def inequality(facts: DataFrame, countries: DataFrame) -> DataFrame:
+    """Per indicator and year, the Gini and Theil indices, and the part of Theil between regions.
+
+    Positive figures of countries with a region count, each once. The Gini index comes from their
+    ranks, not from pairs. An index below ``LEAST_INEQUALITY`` is floating-point error and is 0.
+    """
+    regions = with_keys(countries, "region").select("country_key", "region")
+    group = ("indicator_key", "time_key")
+    year = Window.partitionBy(*group)
+    # Dividing by the largest figure first keeps sums of huge ones finite.
+    scaled = positive_facts(facts).join(regions, "country_key").withColumns(
+        {
+            "figure": F.col("gdp_usd") / F.max("gdp_usd").over(year),
+            "rank": F.row_number().over(year.orderBy("gdp_usd")),
+        }
+    )
+    mean = F.avg("figure").over(year)
+    regional = F.avg("figure").over(Window.partitionBy(*group, "region"))
+    shares = scaled.withColumns({"own": F.col("figure") / mean, "regional": regional / mean})
+
+    def theil(share: str) -> Column:
+        return F.sum(F.col(share) * F.ln(share)) / F.count("*")
+
+    def reported(index: Column) -> Column:
+        return F.when(index >= LEAST_INEQUALITY, index).otherwise(0.0)
+
+    count = F.count("*")
+    gini = (2 * F.avg(F.col("rank") * F.col("own")) - count - 1) / count
+    return shares.groupBy(*group).agg(
+        count.alias("country_count"),
+        reported(gini).alias("gini"),
+        reported(theil("own")).alias("theil"),
+        reported(F.least(theil("regional"), theil("own"))).alias("theil_between"),
+    )

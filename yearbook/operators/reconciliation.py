@@ -54,17 +54,23 @@ def load_preview(facts: DataFrame, cleaned: DataFrame) -> DataFrame:
 
 
 def fact_changes(before: DataFrame, after: DataFrame) -> DataFrame:
-    """The facts that were ``inserted``, ``updated`` or ``deleted`` between two versions.
+    """The facts that were ``inserted``, ``updated``, ``restamped`` or ``deleted`` in between.
 
     Facts are matched by id, so one that was deleted and loaded again shows as two changes. One that
-    only got a new load time has not changed.
+    only got a new ``loaded_at`` is restamped. Applying the rows to ``before`` gives ``after``.
     """
 
     def side(facts: DataFrame, name: str) -> DataFrame:
-        return facts.select("measurement_id", F.struct(*FACT_KEY, "gdp_usd").alias(name))
+        fact = F.struct(*FACT_KEY, "gdp_usd", "loaded_at")
+        return facts.select("measurement_id", fact.alias(name))
 
     old, new = F.col("old"), F.col("new")
-    kind = F.when(old.isNull(), "inserted").when(new.isNull(), "deleted").otherwise("updated")
+    kind = (
+        F.when(old.isNull(), "inserted")
+        .when(new.isNull(), "deleted")
+        .when(old["gdp_usd"].eqNullSafe(new["gdp_usd"]), "restamped")
+        .otherwise("updated")
+    )
     paired = side(before, "old").join(side(after, "new"), "measurement_id", "full")
     return paired.where(~old.eqNullSafe(new)).select(
         "measurement_id",
@@ -72,4 +78,5 @@ def fact_changes(before: DataFrame, after: DataFrame) -> DataFrame:
         kind.alias("change_type"),
         old["gdp_usd"].alias("old_value"),
         new["gdp_usd"].alias("new_value"),
+        new["loaded_at"].alias("loaded_at"),
     )

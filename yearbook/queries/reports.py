@@ -29,6 +29,12 @@ def ratio_to_gdp(spark: SparkSession, data_dir: str) -> DataFrame:
     return panel.ratios_to_base(read_table(spark, data_dir, FACT))
 
 
+def country_inequality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per indicator and year, how unequal countries are, and how much of it is between regions."""
+    star = read_star(spark, data_dir, [FACT, DIM_COUNTRY])
+    return panel.inequality(star[FACT], star[DIM_COUNTRY])
+
+
 def region_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per indicator, region and year, the growth of the countries that report in both years."""
     star = read_star(spark, data_dir, [FACT, DIM_COUNTRY])

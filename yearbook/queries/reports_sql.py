@@ -172,23 +172,27 @@ UNIT_SLIPS = f"""
 WITH {FINITE_FACTS},
 neighbours AS (
     SELECT *, lag(gdp_usd) OVER series AS earlier, lead(gdp_usd) OVER series AS later,
-           pow(1000, round((log10(gdp_usd) - log10(earlier)) / 3)) AS factor
+           pow(1000, round((log10(gdp_usd) - log10(earlier)) / 3)) AS factor,
+           median(log10(gdp_usd)) OVER (series ROWS BETWEEN 4 PRECEDING AND 4 FOLLOWING) AS usual
     FROM facts WHERE gdp_usd > 0
     WINDOW series AS (PARTITION BY indicator_key, country_key ORDER BY time_key)
 )
-SELECT * EXCLUDE (earlier, later), gdp_usd / factor AS likely_value FROM neighbours
+SELECT * EXCLUDE (earlier, later, usual), gdp_usd / factor AS likely_value FROM neighbours
 WHERE factor <> 1 AND likely_value > earlier / 2 AND likely_value < earlier * 2
   AND likely_value > later / 2 AND likely_value < later * 2
+  AND abs(log10(likely_value) - usual) < abs(log10(gdp_usd) - usual) - 1e-9
 """
 
 COPIED_SERIES = f"""
 WITH {FINITE_FACTS},
 contents AS (
-    SELECT indicator_key, country_key, list((time_key, gdp_usd) ORDER BY time_key) AS points
-    FROM facts GROUP BY ALL HAVING count(DISTINCT gdp_usd) >= 5
+    SELECT indicator_key, country_key, list((time_key, gdp_usd) ORDER BY time_key) AS points,
+           count(DISTINCT gdp_usd) AS distinct_figures
+    FROM facts GROUP BY ALL
 )
 SELECT indicator_key, country_key, first(indicator_key) OVER alike AS original_indicator,
-       first(country_key) OVER alike AS original_country, len(points) AS year_count
+       first(country_key) OVER alike AS original_country, len(points) AS year_count,
+       distinct_figures
 FROM contents WINDOW alike AS (PARTITION BY points ORDER BY indicator_key, country_key)
 QUALIFY row_number() OVER alike > 1
 """
@@ -236,3 +240,27 @@ SELECT indicator_key, lead_years, count(*) AS pair_count,
             THEN if(abs(corr(x, y)) <= 1e-9, 0, corr(x, y)) END AS correlation
 FROM pairs GROUP BY 1, 2 HAVING count(*) >= 15
 """
+
+COUNTRY_INEQUALITY = """
+WITH shares AS (
+    SELECT indicator_key, time_key, gdp_usd / avg(gdp_usd) OVER year AS own,
+           avg(gdp_usd) OVER (PARTITION BY indicator_key, time_key, region)
+               / avg(gdp_usd) OVER year AS regional
+    FROM fact_gdp JOIN dim_country USING (country_key)
+    WHERE gdp_usd > 0 AND isfinite(gdp_usd) AND region IS NOT NULL
+    WINDOW year AS (PARTITION BY indicator_key, time_key)
+),
+gaps AS (
+    SELECT indicator_key, time_key, avg(abs(a.own - b.own)) / 2 AS gini
+    FROM shares a JOIN shares b USING (indicator_key, time_key) GROUP BY ALL
+),
+entropies AS (
+    SELECT indicator_key, time_key, count(*) AS country_count, avg(own * ln(own)) AS theil,
+           avg(regional * ln(regional)) AS theil_between
+    FROM shares GROUP BY ALL
+)
+SELECT indicator_key, time_key, country_count, if(gini < 1e-7, 0, gini) AS gini,
+       if(theil < 1e-7, 0, theil) AS theil,
+       if(theil_between < 1e-7, 0, theil_between) AS theil_between
+FROM entropies JOIN gaps USING (indicator_key, time_key)
+"""

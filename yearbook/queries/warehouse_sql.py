@@ -120,13 +120,17 @@ SELECT *, measurement_id IS NULL AS new_id FROM ({FACTS_WITH_ATTRIBUTES})
 FACT_CHANGES = f"""
 WITH {_STAR_WITHOUT_RETIRED}, {star_after("stg_gdp")}
 SELECT measurement_id, indicator_key, country_key, time_key, 'deleted' AS change_type,
-       gdp_usd AS old_value, NULL::DOUBLE AS new_value
+       gdp_usd AS old_value, NULL::DOUBLE AS new_value, NULL::TIMESTAMP AS loaded_at
 FROM fact_gdp ANTI JOIN old_facts USING (measurement_id)
 UNION ALL
 SELECT measurement_id, now.indicator_key, now.country_key, now.time_key,
-       if(measurement_id IS NULL, 'inserted', 'updated'), old_facts.gdp_usd, now.gdp_usd
+       CASE WHEN measurement_id IS NULL THEN 'inserted'
+            WHEN old_facts.gdp_usd IS DISTINCT FROM now.gdp_usd THEN 'updated'
+            ELSE 'restamped' END,
+       old_facts.gdp_usd, now.gdp_usd, now.loaded_at
 FROM new_facts now LEFT JOIN old_facts USING (measurement_id)
 WHERE measurement_id IS NULL OR old_facts.gdp_usd IS DISTINCT FROM now.gdp_usd
+   OR old_facts.loaded_at IS DISTINCT FROM now.loaded_at
 """
 
 FACTS_AFTER_KNOWN_KEYS = f"WITH {_known_facts_after('stg_gdp', '1')}"
