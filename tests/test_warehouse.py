@@ -5,13 +5,15 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from tests import golden
-from tests.golden import TIME_1, TIME_2
+from tests.awkward import raw_record
+from tests.golden import DAY_1, DAY_2, TIME_1, TIME_2
 from tests.support import assert_rows, frame, rows_of, write_table
-from yearbook.operators import cleaning, star
+from yearbook.operators import cleaning, reconciliation, star
 from yearbook.operators.constraints import Rejected
 from yearbook.plans import load
 from yearbook.queries.quality import check_star
 from yearbook.schemas import (
+    COUNTRY_PROFILES,
     DIM_COUNTRY,
     DIM_INDICATOR,
     DIM_TIME,
@@ -191,3 +193,69 @@ def test_the_star_check_counts_each_broken_rule(spark, tmp_path, sample_data):
         "fact_gdp.indicator_key is not in dim_indicator": 2,
     }
     assert {count for _, count in rows_of(check_star(spark, sample_data))} == {0}
+
+
+def test_dimension_loads_open_no_fact_file(spark, lake, tmp_path):
+    for table in FACT.parents:
+        write_table(tmp_path, table, [])
+    # Spoilt on purpose, so that reading it would fail.
+    (tmp_path / "fact_gdp.parquet").write_text("not Parquet")
+    lake.warehouse.adopt(star_paths(spark, str(tmp_path)))
+    batch = frame(spark, STAGING, [("Arland", "AA", "GDP", 2000, 1.0)])
+    for dimension in FACT.parents:
+        assert load.load_dimension(lake.warehouse, batch, dimension).row_counts[dimension.name] == 1
+    load.classify_countries(lake.warehouse, frame(spark, COUNTRY_PROFILES, [("AA", DAY_1, "N", "")]))
+    assert_rows(lake.warehouse.read()[DIM_COUNTRY], [("AA", "Arland", "N", None)])
+
+
+def test_a_dimension_may_lose_only_unused_keys(loaded):
+    def drop_year(year):
+        change = loaded.warehouse.begin()
+        change.write({DIM_TIME: change.stored[DIM_TIME].where(F.col("time_key") != year)})
+        change.publish()
+
+    drop_year(2010)
+    with pytest.raises(Rejected) as rejection:
+        drop_year(1999)
+    assert rejection.value.violations == {"fact_gdp.time_key is not in dim_time": 1}
+
+
+def test_the_highest_adopted_id_stays_used_after_its_fact_is_deleted(spark, lake, tmp_path):
+    for table in FACT.parents:
+        write_table(tmp_path, table, [])
+    write_table(tmp_path, FACT, [(2**40, "AA", 2000, "GDP", 1.0, None)])
+    lake.warehouse.adopt(star_paths(spark, str(tmp_path)))
+    assert load.retire(lake.warehouse, frame(spark, RETIRED_KEYS, [])).row_counts["fact_gdp"] == 0
+    assert lake.warehouse.last_id() == 2**40
+
+
+def test_the_change_feed_turns_the_old_facts_into_the_new(spark, loaded):
+    before = loaded.warehouse.read()[FACT]
+    load.retire(loaded.warehouse, frame(spark, RETIRED_KEYS, [("country", "CC")]))
+    load_records(loaded, golden.SECOND, TIME_2)
+    after = loaded.warehouse.read()[FACT]
+
+    copy, kinds = {row[0]: row for row in rows_of(before)}, []
+    for row in reconciliation.fact_changes(before, after).collect():
+        kinds.append(row.change_type)
+        key = row.measurement_id, row.country_key, row.time_key, row.indicator_key
+        copy[key[0]] = None if row.change_type == "deleted" else (*key, row.new_value, row.loaded_at)
+    assert_rows(after, filter(None, copy.values()))
+    assert sorted(kinds) == ["deleted", *["inserted"] * 4, "restamped", "updated"]
+
+
+def test_merged_codes_keep_the_current_codes_facts_and_fill_its_gaps(spark, lake):
+    old = [raw_record(DAY_1, "GDP", "AA", "Arland", year, "1") for year in ("1999", "2000")]
+    new = [raw_record(DAY_2, "GDP", "AR", "Arland", "2000", "0"), golden.FIRST[2]]
+    lake.create_warehouse()
+    load_records(lake, old + new, TIME_1)
+    profiles = [("AA", DAY_1, "North", "Low"), ("AR", DAY_1, None, "High")]
+    load.classify_countries(lake.warehouse, frame(spark, COUNTRY_PROFILES, profiles))
+    before = facts_of(lake)
+    before["AR", 1999], _ = before.pop(("AA", 1999)), before.pop(("AA", 2000))
+
+    for _ in range(2):
+        load.merge_countries(lake.warehouse, frame(spark, RAW_OBSERVATIONS, old + new))
+        assert facts_of(lake) == before
+        countries = [("AR", "Arland", "North", "High"), ("BB", "Borvia", None, None)]
+        assert_rows(lake.warehouse.read()[DIM_COUNTRY], countries)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import operator
 from collections.abc import Mapping, Sequence
 from functools import reduce
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -49,32 +50,62 @@ def breaks_row_rule(table: Table) -> Column:
 
 def row_violations(rows: DataFrame, table: Table) -> DataFrame:
     """One row per not-null or length ``rule``, with the ``row_count`` that breaks it."""
+    return _rule_counts(rows, row_rules(table), F.lit(1))
+
+
+def length_violations(rows: DataFrame, table: Table) -> DataFrame:
+    """Like ``row_violations`` for lengths alone, but counting trailing spaces too."""
+    limits = table.max_lengths.items()
+    rules = {f"{table.name}.{name} is longer than {n}": F.length(name) > n for name, n in limits}
+    return _rule_counts(rows, rules, F.lit(1))
+
+
+def _rule_counts(rows: DataFrame, rules: Mapping[str, Column], weight: Column) -> DataFrame:
     counts = (
-        F.struct(F.lit(rule).alias("rule"), F.count_if(broken).alias("row_count"))
-        for rule, broken in row_rules(table).items()
+        F.struct(
+            F.lit(rule).alias("rule"),
+            F.coalesce(F.sum(F.when(broken, weight)), F.lit(0)).alias("row_count"),
+        )
+        for rule, broken in rules.items()
     )
     return rows.agg(F.array(*counts).alias("counts")).select(F.inline("counts"))
 
 
-def key_rules(star: Star, changed: Sequence[Table]) -> dict[str, DataFrame]:
-    """The unique and foreign key rules that a change could break, each with the keys that do."""
-    rules = {}
-    for table in changed:
-        for keys in table.unique:
-            rules[f"{table.name}({', '.join(keys)}) repeats"] = repeated_keys(star[table], keys)
-    for table in star:
-        for parent in table.parents:
-            if table in changed or parent in changed:
-                rule = f"{table.name}.{parent.key} is not in {parent.name}"
-                rules[rule] = missing_keys(star[table], star[parent], parent.key)
-    return rules
+def key_violations(star: Star, changed: Sequence[Table]) -> DataFrame:
+    """Each unique and foreign key ``rule`` of some tables, with the ``row_count`` breaking it."""
+    return union_all(_key_violations(star, table) for table in changed)
 
 
-def key_violations(star: Star, changed: Sequence[Table]) -> DataFrame:
-    """One row per ``rule`` of ``key_rules``, with the ``row_count`` that breaks it."""
-    row_count = F.coalesce(F.sum("row_count"), F.lit(0)).alias("row_count")
-    rules = key_rules(star, changed).items()
-    return union_all(keys.agg(F.lit(rule).alias("rule"), row_count) for rule, keys in rules)
+def _key_violations(star: Star, table: Table) -> DataFrame:
+    """One scan counts the rows by every key, and only the distinct values meet the parents."""
+    sets = [*table.unique, *((parent.key,) for parent in table.parents)]
+    columns = list(dict.fromkeys(chain(*sets)))
+
+    def grouped_by(*keys: str) -> Column:
+        left_out = (1 << place for place, name in enumerate(reversed(columns)) if name not in keys)
+        return F.col("_set") == sum(left_out)
+
+    rows = F.col("_rows")
+    groups = star[table].groupingSets(sets, *columns)
+    counts = groups.agg(F.grouping_id().alias("_set"), F.count("*").alias("_rows"))
+    rules = {f"{table.name}({', '.join(keys)}) repeats": grouped_by(*keys) for keys in table.unique}
+    counts = counts.where((rows > 1) | ~reduce(operator.or_, rules.values()))
+    for parent in table.parents:
+        known = star[parent].select(parent.key, F.lit(True).alias(parent.name))
+        counts = counts.join(known, parent.key, "left")
+        missing = F.isnotnull(parent.key) & F.isnull(parent.name)
+        rules[_foreign_key_rule(table, parent)] = grouped_by(parent.key) & missing
+    return _rule_counts(counts, rules, rows)
+
+
+def orphan_violations(rows: DataFrame, table: Table, parent: Table, lost: DataFrame) -> DataFrame:
+    """The foreign key ``rule``, with the ``row_count`` that uses keys the parent has ``lost``."""
+    used = rows.groupBy(parent.key).count().join(lost, parent.key, "left_semi")
+    return _rule_counts(used, {_foreign_key_rule(table, parent): F.lit(True)}, F.col("count"))
+
+
+def _foreign_key_rule(table: Table, parent: Table) -> str:
+    return f"{table.name}.{parent.key} is not in {parent.name}"
 
 
 def star_violations(star: Star) -> DataFrame:

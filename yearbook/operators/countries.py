@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from yearbook.operators import graphs
@@ -10,7 +10,7 @@ from yearbook.operators.cleaning import with_keys
 from yearbook.operators.merge import latest_per_key
 from yearbook.operators.skew import splittable, with_group_minimum
 from yearbook.runtime import pin
-from yearbook.schemas import DIM_COUNTRY
+from yearbook.schemas import DIM_COUNTRY, FACT, FACT_KEY
 
 CLASSIFICATIONS = ("region", "income_level")
 
@@ -63,6 +63,46 @@ def identities(observations: DataFrame) -> DataFrame:
     )
 
 
+def ranked_codes(observations: DataFrame, countries: DataFrame) -> DataFrame:
+    """The stored codes that share an identity, each with its ``rank`` and the ``survivor``.
+
+    The code seen last ranks first, then the one with most rows on that day, then the least.
+    """
+    daily = pin(observations.groupBy("country_iso3", "country_name", "ingest_date").count())
+    per_day = daily.groupBy("country_iso3", "ingest_date").agg(F.sum("count").alias("rows"))
+    usage = latest_per_key(per_day, ["country_iso3"], "rows", "ingest_date")
+    codes = identities(daily).join(usage, "country_iso3")
+    codes = codes.withColumnRenamed("country_iso3", "country_key")
+    identity = Window.partitionBy("identity_key")
+    best_first = identity.orderBy(F.desc("ingest_date"), F.desc("rows"), "country_key")
+    ranked = codes.join(countries, "country_key", "left_semi").select(
+        "country_key",
+        F.row_number().over(best_first).alias("rank"),
+        F.first("country_key").over(best_first).alias("survivor"),
+        F.count("*").over(identity).alias("codes"),
+    )
+    return ranked.where(F.col("codes") > 1).drop("codes")
+
+
+def merged_countries(countries: DataFrame, ranks: DataFrame) -> DataFrame:
+    """One row per surviving code, with the best-ranked value that each attribute has."""
+
+    def best(attribute: str) -> Column:
+        rank = F.when(F.isnotnull(attribute), F.coalesce("rank", F.lit(1)))
+        return F.min_by(attribute, rank).alias(attribute)
+
+    code = F.coalesce("survivor", "country_key").alias("country_key")
+    members = countries.join(ranks, "country_key", "left")
+    return members.groupBy(code).agg(*map(best, ("country_name", *CLASSIFICATIONS)))
+
+
+def merged_facts(facts: DataFrame, ranks: DataFrame) -> DataFrame:
+    """The facts under surviving codes. Where several meet, the best-ranked code's stays whole."""
+    moved = facts.join(ranks, "country_key").withColumn("country_key", F.col("survivor"))
+    best = moved.groupBy(*FACT_KEY).agg(F.min_by(F.struct(*FACT.columns), "rank").alias("fact"))
+    return best.select("fact.*").unionByName(facts.join(ranks, "country_key", "left_anti"))
+
+
 def _usable(attribute: str) -> Column:
     """A classification without its padding, or null if it is undated, blank or too long."""
     value = F.trim(attribute)

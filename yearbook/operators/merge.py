@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 ID_LANES = 65_536
@@ -67,20 +67,46 @@ def _overwrite(target: DataFrame, source: DataFrame, keys: Sequence[str], how: s
 def assign_ids(
     rows: DataFrame, keys: Sequence[str], id_column: str, last_id: int, lanes: int = ID_LANES
 ) -> DataFrame:
-    """Give each row a unique id above ``last_id``, without a global sort or a counting pass.
+    """Give each row that has no id a unique one above ``last_id``, without a global sort.
 
     Keys are hashed evenly into lanes, and lane ``k`` hands out every ``lanes``-th id from ``k``
     on in key order. Ids have gaps, but depend only on the set of keys, so a retried task issues
     the same ones however the rows were partitioned.
     """
-    lane = F.pmod(F.xxhash64(*keys), F.lit(lanes))
-    place = F.row_number().over(Window.partitionBy(lane).orderBy(*keys)).cast("bigint") - 1
-    return rows.withColumn(id_column, place * lanes + lane + (last_id + 1))
+    return _with_ids(_in_lanes(rows, keys, lanes), _along_lane(keys), id_column, last_id, lanes)
 
 
 def upsert_with_ids(
     target: DataFrame, source: DataFrame, keys: Sequence[str], id_column: str, last_id: int
 ) -> DataFrame:
-    """Upsert so that stored rows keep their id and only new rows are shuffled to get one."""
-    added = assign_ids(unseen(target, source, keys), keys, id_column, last_id)
-    return union_all([update_matched(target, source, keys), added])
+    """Upsert so that stored rows keep their id and new rows get one as in ``assign_ids``.
+
+    Both sides are read once and sorted together by lane and key. That one order puts each source
+    row behind its match and numbers the rest.
+    """
+    sides = union_all([target, source.withColumn("_new", F.lit(True))]).fillna(False, "_new")
+    key, order = F.struct(*keys), _along_lane([*keys, "_new"])
+    matched = F.lead("_new").over(order) & (F.lead(key).over(order) == key)
+    changes = {
+        name: F.when(matched, F.lead(name).over(order)).otherwise(F.col(name))
+        for name in source.columns
+        if name not in keys
+    }
+    used = F.col("_new") & F.lag(key).over(order).eqNullSafe(key)
+    merged = _in_lanes(sides, keys, ID_LANES).withColumns({**changes, "_used": used})
+    return _with_ids(merged.where("NOT _used"), order, id_column, last_id, ID_LANES)[target.columns]
+
+
+def _in_lanes(rows: DataFrame, keys: Sequence[str], lanes: int) -> DataFrame:
+    return rows.withColumn("_lane", F.pmod(F.xxhash64(*keys), F.lit(lanes)))
+
+
+def _along_lane(order: Sequence[str]) -> WindowSpec:
+    return Window.partitionBy("_lane").orderBy(*order)
+
+
+def _with_ids(rows: DataFrame, order: WindowSpec, name: str, last_id: int, lanes: int) -> DataFrame:
+    own = F.col(name) if name in rows.columns else F.lit(None)
+    place = F.count_if(own.isNull()).over(order.rowsBetween(Window.unboundedPreceding, 0)) - 1
+    issued = place * lanes + F.col("_lane") + (last_id + 1)
+    return rows.withColumn(name, F.coalesce(own, issued)).drop("_lane")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import datetime, time
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from yearbook.functions.dates import at_time_of_day, clock_time, decade, era
 from yearbook.operators import merge
 from yearbook.operators.cleaning import with_keys
+from yearbook.runtime import pin
 from yearbook.schemas import (
     CELL,
     DIM_COUNTRY,
@@ -79,11 +81,17 @@ def stamped(figures: DataFrame, load_time: Column) -> DataFrame:
 
 
 def batch_dimensions(rows: DataFrame) -> Star:
-    """What one batch brings to each dimension. A row with a null key still feeds the others."""
+    """What one batch brings to each dimension. A row with a null key still feeds the others.
+
+    One pass over the batch finds the distinct members of all three.
+    """
+    members = [("country_iso3", "country_name"), ("year",), ("indicator_id",)]
+    found = pin(rows.groupingSets(members, *chain(*members)).count().drop("count"))
+    names = _keyed(found, "country_key")
     return {
-        DIM_COUNTRY: greatest_names(rows),
-        DIM_TIME: observed_years(rows),
-        DIM_INDICATOR: observed_indicators(rows),
+        DIM_COUNTRY: merge.largest_per_key(names, ["country_key"], "country_name"),
+        DIM_TIME: observed_years(found),
+        DIM_INDICATOR: observed_indicators(found),
     }
 
 

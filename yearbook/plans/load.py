@@ -9,7 +9,8 @@ from datetime import datetime, time
 from pyspark.sql import DataFrame
 
 from yearbook.functions.dates import clock_time
-from yearbook.operators import countries, star
+from yearbook.operators import cleaning, countries, star
+from yearbook.runtime import broadcast_if_small
 from yearbook.schemas import DIM_COUNTRY, FACT, Star, Table
 from yearbook.sources.staging import Staging
 from yearbook.sources.warehouse import StarChange, Warehouse
@@ -51,7 +52,7 @@ def write_dimensions(change: StarChange, incoming: Star) -> None:
 
 
 def write_facts(change: StarChange, incoming: DataFrame) -> None:
-    change.write({FACT: star.merge_facts(change.stored[FACT], incoming, change.base.last_id)})
+    change.write({FACT: star.merge_facts(change.stored[FACT], incoming, change.last_id)})
 
 
 def load_dimension(warehouse: Warehouse, batch: DataFrame, dimension: Table) -> LoadReport:
@@ -85,6 +86,20 @@ def classify_countries(warehouse: Warehouse, profiles: DataFrame) -> LoadReport:
     return _publish(change)
 
 
+def merge_countries(warehouse: Warehouse, records: DataFrame) -> LoadReport:
+    """Move each country's facts to its current code, going by raw records, and drop its others."""
+    change = warehouse.begin()
+    observations = cleaning.observations(records, "ingest_date")
+    ranks = broadcast_if_small(countries.ranked_codes(observations, change.stored[DIM_COUNTRY]))
+    change.write(
+        {
+            DIM_COUNTRY: countries.merged_countries(change.stored[DIM_COUNTRY], ranks),
+            FACT: countries.merged_facts(change.stored[FACT], ranks),
+        }
+    )
+    return _publish(change)
+
+
 def _publish(change: StarChange, marks: dict[str, str] | None = None) -> LoadReport:
     written = {table.name: rows for table, rows in change.row_counts.items()}
     report = LoadReport(change.publish(marks).number, dict(sorted(written.items())))

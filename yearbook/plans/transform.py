@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from yearbook.functions.dates import as_day
 from yearbook.operators import cleaning, summaries
-from yearbook.operators.constraints import Rejected
+from yearbook.operators.constraints import Rejected, is_overlong
 from yearbook.plans.load import LOAD_CLOCK, LoadReport, load_staged
 from yearbook.runtime import concurrently, observed
+from yearbook.schemas import STAGING
 from yearbook.sources.archive import Archive
 from yearbook.sources.lake import Lake
 
@@ -28,6 +29,7 @@ class CleaningReport:
     raw_rows: int
     cleaned_rows: int
     dropped_rows: int
+    overlong_rows: int
     sample: list[dict]
 
 
@@ -73,10 +75,11 @@ def transform(
     load_time = load_time or datetime.combine(run_date, LOAD_CLOCK)
     cleaned = write_processed(lake, run_date, lake.raw.read() if records is None else records)
     processed = lake.processed.read(run_date)
+    counts = cleaned.cleaned_rows, cleaned.overlong_rows
     summary, warehouse = concurrently(
         lake.spark,
         lambda: write_summary(lake, run_date, processed),
-        lambda: stage_and_load(lake, processed, load_time),
+        lambda: stage_and_load(lake, processed, load_time, counts),
     )
     return TransformReport(cleaned, summary, warehouse)
 
@@ -90,11 +93,12 @@ def transform_archive(
 
 def write_processed(lake: Lake, run_date: date, records: DataFrame) -> CleaningReport:
     """Replace a run's processed folder. The counts are taken in the same pass."""
-    typed, seen = observed(cleaning.observations(records), rows=F.count("*"))
+    overlong = F.count_if(F.isnotnull("gdp_usd") & is_overlong(STAGING))
+    typed, seen = observed(cleaning.observations(records), rows=F.count("*"), overlong=overlong)
     kept = lake.processed.replace(run_date, cleaning.with_figure(typed))
     raw = seen.get["rows"]
     sample = [row.asDict() for row in lake.processed.read(run_date).take(SAMPLE_ROWS)]
-    report = CleaningReport(raw, kept, raw - kept, sample)
+    report = CleaningReport(raw, kept, raw - kept, seen.get["overlong"], sample)
     log.info("%s", report)
     return report
 
@@ -109,12 +113,14 @@ def write_summary(lake: Lake, run_date: date, cleaned: DataFrame) -> SummaryRepo
     return report
 
 
-def stage_and_load(lake: Lake, cleaned: DataFrame, load_time: datetime) -> WarehouseReport:
+def stage_and_load(
+    lake: Lake, cleaned: DataFrame, load_time: datetime, counts: tuple[int, int] | None = None
+) -> WarehouseReport:
     """Replace staging with cleaned rows and load them, creating the star if there is none yet."""
     lake.warehouse.create()
     staged = 0
     try:
-        staged = lake.staging.replace(cleaned)
+        staged = lake.staging.replace(cleaned, counts)
         return WarehouseReport(staged, load=load_staged(lake.warehouse, lake.staging, load_time))
     except Rejected as cause:
         log.error("the batch was rejected and the star is unchanged: %s", cause)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,11 +11,13 @@ from pyspark.sql import functions as F
 from yearbook.operators import cleaning, profiling, summaries
 from yearbook.plans import derived, transform
 from yearbook.queries.sandbox import RUN_DATE, open_lake, reporting_rejection
-from yearbook.schemas import RAW_OBSERVATIONS, STAGING
+from yearbook.schemas import RAW_OBSERVATIONS
 from yearbook.sources import jdbc
 from yearbook.sources.staging import JdbcStaging
 from yearbook.sources.tables import read_table
 
+log = logging.getLogger(__name__)
+
 
 def clean_observations(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """The run's processed folder: a flat, typed row for each raw record that has a figure.
@@ -90,8 +93,11 @@ def stage_cleaned_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     ends empty if any text is too long for it.
     """
     database = jdbc.options_from_settings(spark)
-    staging = JdbcStaging(spark, database) if database else open_lake(spark, data_dir).staging
-    staging.overwrite(read_table(spark, data_dir, STAGING))
+    if database:
+        staging = JdbcStaging(spark, database)
+    else:
+        log.warning("%surl names no database, so staging is Parquet", jdbc.SETTINGS_PREFIX)
+        staging = open_lake(spark, data_dir, staging=True).staging
     with reporting_rejection():
         staging.replace(cleaning.clean(read_table(spark, data_dir, RAW_OBSERVATIONS)))
     return staging.read()

@@ -125,7 +125,7 @@ def reload_after_delete(
     """
     lake = open_lake(spark, data_dir, staging=True, star=True)
     load.retire(lake.warehouse, read_table(spark, data_dir, RETIRED_KEYS))
-    last_id = lake.warehouse.version().last_id
+    last_id = lake.warehouse.last_id()
     _load_staged(lake, load_time)
     return published_facts(lake).withColumn("new_id", F.col(FACT.key) > last_id)
 
@@ -133,7 +133,7 @@ def reload_after_delete(
 def star_change_feed(
     spark: SparkSession, data_dir: str, load_time: datetime = LOAD_TIME
 ) -> DataFrame:
-    """The facts that a delete and then a load insert, update or delete.
+    """The facts that a delete and then a load insert, update, restamp or delete.
 
     A copy of the fact table can apply these rows instead of being exported again.
     """

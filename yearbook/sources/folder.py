@@ -38,6 +38,11 @@ class Folder:
         system, path = self._resolve()
         return system.exists(path)
 
+    def size_bytes(self) -> int:
+        """The size of all files at or below this path, 0 if it is missing."""
+        system, path = self._resolve()
+        return system.getContentSummary(path).getLength() if system.exists(path) else 0
+
     def names(self) -> list[str]:
         """The sorted names of the entries, or none if the folder is missing."""
         system, path = self._resolve()

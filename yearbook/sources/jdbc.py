@@ -1,12 +1,16 @@
-"""Bulk writes to a SQL database, and the session settings that name one."""
+"""Bulk reads, writes and transactions on a SQL database, and the session settings that name one."""
 
 from __future__ import annotations
 
 import logging
+import re
 from collections.abc import Mapping
+from contextlib import closing
 
 from pyspark.sql import DataFrame, SparkSession
 
+from yearbook.schemas import Table
+
 log = logging.getLogger(__name__)
 
 WRITE_TRIES = 3
@@ -41,6 +45,15 @@ def write(rows: DataFrame, options: Mapping[str, str], mode: str) -> None:
     rows.write.format("jdbc").options(**with_defaults(options)).mode(mode).save()
 
 
+def read(
+    spark: SparkSession, table: Table, options: Mapping[str, str], year: str | None = None
+) -> DataFrame:
+    """A table's rows, read in parallel by a ``year`` column. The outer splits are open-ended."""
+    splits = {"partitioncolumn": year, "lowerbound": "1960", "upperbound": "2040"} if year else {}
+    chosen = {"prefertimestampntz": "true", **splits, **with_defaults(options)}
+    return table.conform(spark.read.format("jdbc").options(**chosen).load())
+
+
 def count(spark: SparkSession, options: Mapping[str, str]) -> int:
     """The size of a table, counted by the database."""
     options = with_defaults(options)
@@ -48,8 +61,8 @@ def count(spark: SparkSession, options: Mapping[str, str]) -> int:
     return int(spark.read.format("jdbc").options(**options, query=query).load().first()[0])
 
 
-def replace(rows: DataFrame, options: Mapping[str, str]) -> None:
-    """Make ``rows`` the only contents of a table.
+def replace(rows: DataFrame, options: Mapping[str, str]) -> int:
+    """Make ``rows`` the only contents of a table, and return their number.
 
     Each task commits on its own, so one whose executor is lost just after its commit inserts its
     rows a second time. The table is therefore counted, and written afresh if the count is off.
@@ -59,6 +72,71 @@ def replace(rows: DataFrame, options: Mapping[str, str]) -> None:
         write(rows, options, "overwrite")
         found = count(rows.sparkSession, options)
         if found == expected:
-            return
+            return found
         log.warning("%s holds %d rows instead of %d", options["dbtable"], found, expected)
     raise RuntimeError(f"{options['dbtable']} does not hold the rows that were written to it")
+
+
+class Database:
+    """Single statements on the database, through the connection and dialect that Spark uses."""
+
+    def __init__(self, spark: SparkSession, options: Mapping[str, str]):
+        self.spark = spark
+        self.options = with_defaults(options)
+        self._dialect = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.options["url"])
+        self._jdbc = spark._jvm.org.apache.spark.sql.execution.datasources.jdbc
+
+    def __str__(self) -> str:
+        """The address, without the parts of a URL that may hold a password."""
+        return re.split("[?;]", self.options["url"])[0].rpartition("@")[2]
+
+    def execute(self, *statements: str) -> None:
+        """Run statements as one transaction."""
+        with closing(self._connect("none")) as connection:
+            connection.setAutoCommit(False)
+            try:
+                for statement in statements:
+                    connection.createStatement().execute(statement)
+                connection.commit()
+            except BaseException:
+                connection.rollback()
+                raise
+
+    def create(self, table: Table) -> None:
+        """Create a table with its keys, required columns and text lengths, unless it exists."""
+        with closing(self._connect(table.name)) as connection:
+            if self._jdbc.JdbcUtils.tableExists(connection, self._options_for(table.name)):
+                return
+        primary, *others = (self._quoted(*keys) for keys in table.unique)
+        clauses = []
+        for name in table.columns:
+            required = " NOT NULL" if name in table.required else ""
+            clauses.append(f"{self._quoted(name)} {self._type(table, name)}{required}")
+        clauses += [f"PRIMARY KEY ({primary})", *(f"UNIQUE ({keys})" for keys in others)]
+        for parent in table.parents:
+            key = self._quoted(parent.key)
+            clauses.append(f"FOREIGN KEY ({key}) REFERENCES {parent.name}({key}) ON DELETE CASCADE")
+        self.execute(f"CREATE TABLE {table.name} ({', '.join(clauses)})")
+
+    def insert_statement(self, table: Table, source: str) -> str:
+        """SQL that adds the rows of a table that Spark has made with its own column types."""
+        values = (f"CAST({self._quoted(n)} AS {self._type(table, n)})" for n in table.columns)
+        target = f"{table.name} ({self._quoted(*table.columns)})"
+        return f"INSERT INTO {target} SELECT {', '.join(values)} FROM {source}"
+
+    def _quoted(self, *names: str) -> str:
+        return ", ".join(map(self._dialect.quoteIdentifier, names))
+
+    def _type(self, table: Table, name: str) -> str:
+        for owner in (table, *table.parents):
+            if name in owner.max_lengths:
+                return f"VARCHAR({owner.max_lengths[name]})"
+        kind = self.spark._jvm.org.apache.spark.sql.types.DataType.fromDDL(table.columns[name])
+        return self._jdbc.JdbcUtils.getJdbcType(kind, self._dialect).databaseTypeDefinition()
+
+    def _options_for(self, table: str):
+        options = self.spark._jvm.PythonUtils.toScalaMap({**self.options, "dbtable": table})
+        return self._jdbc.JdbcOptionsInWrite(options)
+
+    def _connect(self, table: str):
+        return self._dialect.createConnectionFactory(self._options_for(table)).apply(-1)

@@ -39,15 +39,15 @@ class Staging(ABC):
         """Empty the table and keep its schema."""
         self.overwrite(STAGING.empty(self.spark))
 
-    def replace(self, rows: DataFrame) -> int:
+    def replace(self, rows: DataFrame, counts: tuple[int, int] | None = None) -> int:
         """Make ``rows`` the only contents and return their number.
 
         Excess trailing spaces are cut. Any other over-long text raises ``Rejected`` and leaves the
-        table empty, so that a later load cannot pick up an older batch by mistake.
+        table empty, so that a later load cannot pick up an older batch by mistake. A caller that
+        already has the ``counts`` of all rows and of the over-long ones saves a pass.
         """
-        total, overlong = rows.agg(
-            F.count("*"), F.count_if(constraints.is_overlong(STAGING))
-        ).first()
+        too_long = F.count_if(constraints.is_overlong(STAGING))
+        total, overlong = counts or rows.agg(F.count("*"), too_long).first()
         if overlong:
             self.clear()
             constraints.enforce(constraints.row_violations(rows, STAGING))
@@ -79,16 +79,12 @@ class JdbcStaging(Staging):
     ``options`` are Spark's JDBC options. Only ``url`` is needed; ``dbtable`` names another table.
     """
 
-    # Reads are split by year. The bounds only place the splits: the outer ones are open.
-    _SPLITS = {"partitioncolumn": "year", "lowerbound": "1960", "upperbound": "2040"}
-
     def __init__(self, spark: SparkSession, options: Mapping[str, str]):
         super().__init__(spark)
         self.options = jdbc.with_defaults({"dbtable": STAGING.name, **options})
 
     def read(self) -> DataFrame:
-        reader = self.spark.read.format("jdbc").options(**{**self._SPLITS, **self.options})
-        return STAGING.conform(reader.load())
+        return jdbc.read(self.spark, STAGING, self.options, "year")
 
     def create(self) -> None:
         jdbc.write(STAGING.empty(self.spark), self.options, "ignore")

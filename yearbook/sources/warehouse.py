@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from functools import cached_property, partial
 from itertools import chain
@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from yearbook.operators import constraints
+from yearbook.operators.merge import union_all
 from yearbook.runtime import concurrently, observed
 from yearbook.schemas import FACT, FACT_KEY, STAR_TABLES, Star, Table
 from yearbook.sources.folder import Folder
@@ -22,13 +23,14 @@ class StarVersion:
     """One published state of the star.
 
     ``folders`` locates each table, relative to the warehouse unless it was adopted. ``last_id``
-    is the highest fact id ever issued, so ids of deleted facts are not used again. ``marks`` hold
-    the progress of jobs that must resume exactly where the published data ends.
+    is the highest fact id ever issued, so ids of deleted facts are not used again; it is None until
+    adopted facts first change. ``marks`` hold the progress of jobs that must resume exactly where
+    the published data ends.
     """
 
     number: int
     folders: Mapping[str, list[str]]
-    last_id: int = 0
+    last_id: int | None = 0
     marks: Mapping[str, str] = field(default_factory=dict)
 
 
@@ -56,8 +58,15 @@ class Warehouse:
             table.name: [Folder(self.spark, path).qualified() for path in paths[table]]
             for table in STAR_TABLES
         }
-        highest = self.read_folders(FACT, folders[FACT.name]).agg(F.max(FACT.key)).first()[0]
-        self.versions.publish(1, asdict(StarVersion(1, folders, last_id=max(highest or 0, 0))))
+        self.versions.publish(1, asdict(StarVersion(1, folders, last_id=None)))
+
+    def last_id(self, version: StarVersion | None = None) -> int:
+        """The highest fact id issued up to a version, by default the newest."""
+        version = version or self.version()
+        if version.last_id is not None:
+            return version.last_id
+        facts = self.read_folders(FACT, version.folders[FACT.name])
+        return max(facts.agg(F.max(FACT.key)).first()[0] or 0, 0)
 
     def version(self, number: int | None = None) -> StarVersion:
         """The newest version, or an earlier one by its number."""
@@ -80,14 +89,19 @@ class Warehouse:
         """Start a change from the newest version."""
         return StarChange(self, self.version())
 
-    def begin_for(self, indicators: DataFrame, buckets: int) -> StarChange:
+    def fact_bytes(self) -> int:
+        """The stored size of the newest facts."""
+        return sum(Folder(self.spark, path).size_bytes() for path in self.paths()[FACT])
+
+    def begin_for(self, indicators: DataFrame, buckets: int | None = None) -> StarChange:
         """Start a change to the facts of some indicators that removes no dimension row.
 
         Facts are then stored in ``buckets`` folders by a hash of their indicator, and the change
         neither reads nor rewrites the folders that it cannot affect. Facts that are not yet stored
-        in that many buckets are all rewritten, once.
+        in that many buckets are all rewritten, once. By default, their size decides the number.
         """
-        base, layout = self.version(), FactBuckets(buckets)
+        base = self.version()
+        layout = FactBuckets(buckets) if buckets else FactBuckets.for_size(self.fact_bytes())
         untouched = layout.untouched(base.folders[FACT.name], indicators)
         return StarChange(self, base, layout, untouched)
 
@@ -121,6 +135,12 @@ class FactBuckets:
 
     count: int
 
+    @classmethod
+    def for_size(cls, stored_bytes: int, bucket_bytes: int = 64 * 1024**2) -> FactBuckets:
+        """Enough buckets to keep each small. A change rewrites all, so their number quadruples."""
+        counts = [4**power for power in range(2, 8)]
+        return cls(next((n for n in counts if stored_bytes <= n * bucket_bytes), counts[-1]))
+
     @property
     def column(self) -> str:
         return f"bucket_of_{self.count}"
@@ -153,7 +173,7 @@ class StarChange:
         self.row_counts: dict[Table, int] = {}
         self._buckets = buckets
         self._untouched_facts = list(untouched_facts)
-        self._last_id = base.last_id
+        self._next_last_id = base.last_id
         own_facts = sorted(set(base.folders[FACT.name]) - set(untouched_facts))
         self._before = {**base.folders, FACT.name: own_facts}
         self._after = dict(self._before)
@@ -163,6 +183,11 @@ class StarChange:
         """The rows that this change may replace, as they were when it began."""
         return self._read(self._before)
 
+    @cached_property
+    def last_id(self) -> int:
+        """The highest fact id that was issued before this change."""
+        return self.warehouse.last_id(self.base)
+
     def current(self) -> Star:
         """The same rows with the writes so far in place."""
         return self._read(self._after)
@@ -176,17 +201,26 @@ class StarChange:
         return StarVersion(
             number=self.base.number + 1,
             folders={**self._after, FACT.name: self._untouched_facts + self._after[FACT.name]},
-            last_id=self._last_id,
+            last_id=self._next_last_id,
             marks={**self.base.marks, **(marks or {})},
         )
 
     def publish(self, marks: Mapping[str, str] | None = None) -> StarVersion:
         """Check unique and foreign keys on the written files, then switch readers over to them."""
-        constraints.enforce(constraints.key_violations(self.current(), list(self.row_counts)))
+        star = self.current()
+        violations = constraints.key_violations(star, list(self.row_counts))
+        constraints.enforce(union_all([violations, *self._orphaned_facts(star)]))
         version = self.next_version(marks)
         self.warehouse.versions.publish(version.number, asdict(version))
         return version
 
+    def _orphaned_facts(self, star: Star) -> Iterator[DataFrame]:
+        """Facts that stay as they are can only be harmed by a key that a dimension has lost."""
+        for dimension in () if FACT in self.row_counts else self.row_counts:
+            lost = self.stored[dimension].join(star[dimension], dimension.key, "left_anti")
+            if not lost.isEmpty():
+                yield constraints.orphan_violations(star[FACT], FACT, dimension, lost)
+
     def _read(self, folders: Mapping[str, list[str]]) -> Star:
         return {t: self.warehouse.read_folders(t, folders[t.name]) for t in STAR_TABLES}
 
@@ -210,7 +244,7 @@ class StarChange:
             altered = self.warehouse.read_folders(table, written).subtract(self.stored[table])
             constraints.enforce(constraints.row_violations(altered, table))
         if table is FACT:
-            self._last_id = max(self._last_id, totals["last_id"] or 0)
+            self._next_last_id = max(self.last_id, totals["last_id"] or 0)
         self.row_counts[table] = totals["rows"]
         self._after[table.name] = written
 
