@@ -8,10 +8,11 @@ from tests import golden
 from tests.support import assert_rows, assert_same, frame, rows_of, run_sql
 from yearbook.operators import cleaning
 from yearbook.operators.constraints import Rejected
-from yearbook.plans.export import export_star
+from yearbook.plans.export import export_star, read_export
+from yearbook.plans.load import retire
 from yearbook.plans.transform import stage_and_load
 from yearbook.queries import layers, layers_sql
-from yearbook.schemas import RAW_OBSERVATIONS, STAGING
+from yearbook.schemas import FACT, RAW_OBSERVATIONS, RETIRED_KEYS, STAGING
 from yearbook.sources import jdbc
 from yearbook.sources.lake import Lake
 from yearbook.sources.staging import JdbcStaging, ParquetStaging
@@ -75,8 +76,27 @@ def test_the_star_loads_from_a_database_and_is_exported_to_it(spark, tmp_path, d
     assert stage_and_load(lake, cleaning.clean(records), golden.TIME_1).staged_rows == 13
     assert lake.staging.read().isEmpty()
 
-    for _ in range(2):
+    report = export_star(lake.warehouse, database)
+    assert report.row_counts == {"dim_country": 6, "dim_time": 9, "dim_indicator": 1, "fact_gdp": 7}
+    retire(lake.warehouse, frame(spark, RETIRED_KEYS, [("country", "BB")]))
+    export_star(lake.warehouse, database)
+    for table, rows in read_export(spark, database).items():
+        assert_rows(rows, rows_of(lake.warehouse.read()[table]))
+
+
+def test_a_refused_export_leaves_the_earlier_one_whole(spark, lake, database):
+    stage_and_load(lake, frame(spark, STAGING, [("", "010", "GDP ", 1999, 1.0)]), golden.TIME_1)
+    export_star(lake.warehouse, database)
+    earlier, target = lake.warehouse.read(), jdbc.Database(spark, database)
+    target.execute('ALTER TABLE fact_gdp ADD CHECK ("gdp_usd" > 0)')
+
+    stage_and_load(lake, frame(spark, STAGING, [("New", "NN", "NEW", 2000, -1.0)]), golden.TIME_2)
+    with pytest.raises(Exception, match="check constraint"):
         export_star(lake.warehouse, database)
-    reader = spark.read.option("preferTimestampNTZ", "true")
-    for table, rows in lake.warehouse.read().items():
-        assert_rows(reader.jdbc(database["url"], table.name), rows_of(rows))
+    for table, rows in read_export(spark, database).items():
+        assert_rows(rows, rows_of(earlier[table]))
+    tables = spark.read.jdbc(database["url"], "sys.systables").where("tabletype = 'T'")
+    assert tables.count() == 4
+
+    target.execute("DELETE FROM dim_time")
+    assert read_export(spark, database)[FACT].isEmpty()

@@ -2,21 +2,60 @@
 
 from __future__ import annotations
 
+import logging
+import uuid
 from collections.abc import Mapping
+from contextlib import ExitStack
+from dataclasses import dataclass
 
-from yearbook.schemas import STAR_TABLES
+from pyspark.sql import SparkSession
+
+from yearbook.operators import constraints
+from yearbook.schemas import FACT, STAR_TABLES, Star
 from yearbook.sources import jdbc
-from yearbook.sources.warehouse import StarVersion, Warehouse
+from yearbook.sources.warehouse import Warehouse
+
+log = logging.getLogger(__name__)
+
+
+@dataclass(frozen=True)
+class ExportReport:
+    """The version of the star that the database now holds, and the size of each table."""
 
+    version: int
+    row_counts: dict[str, int]
 
-def export_star(warehouse: Warehouse, options: Mapping[str, str]) -> StarVersion:
-    """Replace the database's four tables with one version of the star, and return that version.
 
-    Dimensions go first, so that the database's own foreign keys hold; if it has any, also pass the
-    option ``cascadeTruncate``. The copy is not one transaction. Run it again after a failure.
+def export_star(warehouse: Warehouse, options: Mapping[str, str]) -> ExportReport:
+    """Replace the rows of the database's four tables with one version of the star, all at once.
+
+    Missing tables are created with the star's keys and limits. The executors fill tables that are
+    made for this run and dropped after it, and one transaction moves their rows over. After a
+    failure or a stop, readers still find the earlier export whole, and the job can be run again.
     """
-    version = warehouse.version()
-    star = warehouse.read(version)
-    for table in STAR_TABLES:
-        jdbc.replace(star[table], {**options, "dbtable": table.name})
-    return version
+    database, version = jdbc.Database(warehouse.spark, options), warehouse.version()
+    suffix, row_counts, moves = uuid.uuid4().hex[:12], {}, []
+    log.info("exporting version %d to %s", version.number, database)
+    with ExitStack() as cleanup:
+        for table, rows in warehouse.read(version).items():
+            if table.max_lengths:
+                # An adopted table may hold over-long text, which a database could cut silently.
+                constraints.enforce(constraints.length_violations(rows, table))
+            database.create(table)
+            incoming = f"{table.name}_{suffix}"
+            jdbc.write(table.empty(warehouse.spark), {**options, "dbtable": incoming}, "error")
+            cleanup.callback(database.execute, f"DROP TABLE {incoming}")
+            row_counts[table.name] = jdbc.replace(rows, {**options, "dbtable": incoming})
+            moves.append(database.insert_statement(table, incoming))
+        database.execute(*(f"DELETE FROM {table.name}" for table in reversed(STAR_TABLES)), *moves)
+    report = ExportReport(version.number, row_counts)
+    log.info("%s", report)
+    return report
+
+
+def read_export(spark: SparkSession, options: Mapping[str, str]) -> Star:
+    """The four tables as the database has them. The facts are read in parallel, by year."""
+    return {
+        table: jdbc.read(spark, table, {**options, "dbtable": table.name}, year)
+        for table, year in (dict.fromkeys(FACT.parents) | {FACT: "time_key"}).items()
+    }
