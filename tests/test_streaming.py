@@ -19,11 +19,12 @@ from tests.support import (
     write_table,
 )
 from yearbook.operators.star import facts_with_attributes
-from yearbook.queries import layers_sql, streams_sql
+from yearbook.queries import layers_sql, streams, streams_sql
 from yearbook.queries.sandbox import LOAD_TIME
 from yearbook.schemas import API_PAGES, FACT, RAW_OBSERVATIONS, STAR_TABLES, Table
 from yearbook.sources.tables import star_paths, stream_table
-from yearbook.streaming.control import await_all
+from yearbook.sources.warehouse import FactBuckets
+from yearbook.streaming.control import SnapshotReplaced, await_all
 from yearbook.streaming.keyed_table import KeyedTable
 from yearbook.streaming.responses import CompleteAttempts, FetchHealth
 from yearbook.streaming.snapshots import (
@@ -161,3 +162,43 @@ def test_a_keyed_table_keeps_the_newest_rows_when_it_folds_its_folders(spark, la
     unused = set(map(Path, lake.unused_folders(keep_versions=1)))
     in_use = {Path(name.removeprefix("file://")).parent for name in stored.read().inputFiles()}
     assert len(unused) == 2 and not unused & in_use
+
+
+def test_a_day_that_is_landed_again_stops_the_stream_and_is_not_recounted(spark, lake):
+    first = frame(spark, RAW_OBSERVATIONS, golden.FIRST[:2])
+    lake.raw.land_rows(first)
+    job = CountryAverages(lake.streams / "averages")
+    arriving = stream_table(spark, lake.root.uri, RAW_OBSERVATIONS)
+    stream = job.start(arriving, every="1 second")
+    try:
+        stream.processAllAvailable()
+        lake.raw.land_rows(first)
+        with pytest.raises(StreamingQueryException, match="day=01 was landed again"):
+            stream.awaitTermination(60)
+    finally:
+        stream.stop()
+    with pytest.raises(SnapshotReplaced):
+        job.start(arriving)
+
+    rebuilt = CountryAverages(lake.streams / "rebuilt")
+    await_all(rebuilt.start(arriving))
+    for table in (job, rebuilt):
+        assert_rows(table.read(), [("Arland", "AA", 150.0, 2)])
+
+
+def test_the_star_query_takes_a_backlog_in_several_batches(spark, tmp_path, monkeypatch):
+    for table in STAR_TABLES:
+        write_table(tmp_path, table, [])
+    for number, rows in enumerate(shuffled_parts(RAW_OBSERVATIONS, 2)):
+        write_table(tmp_path, RAW_OBSERVATIONS, rows, part=str(number))
+    batches, load = [], StarLoader._load
+    monkeypatch.setattr(StarLoader, "_load", lambda *call: batches.append(load(*call)))
+
+    facts = without_new_ids(streams.stream_star_load(spark, str(tmp_path)).toArrow(), 0)
+    assert_same(facts, run_sql(tmp_path, streams_sql.FACTS_AFTER_STREAM))
+    assert len(batches) == 2
+
+
+def test_fact_buckets_grow_with_the_stored_facts():
+    counts = [FactBuckets.for_size(gib << 30).count for gib in (0, 2, 200, 10**5)]
+    assert counts == [16, 64, 4096, 16384]

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from yearbook.queries.sandbox import LOAD_TIME, open_lake, published_facts
 from yearbook.runtime import scratch_folder
 from yearbook.schemas import API_PAGES, RAW_OBSERVATIONS
-from yearbook.sources.tables import stream_table
+from yearbook.sources.tables import raw_bytes, stream_table
 from yearbook.streaming.control import await_all
 from yearbook.streaming.responses import CompleteAttempts, FetchHealth
 from yearbook.streaming.snapshots import CleanedSnapshots, CountryAverages, LatestValues, StarLoader
@@ -41,11 +41,12 @@ def stream_star_load(
 ) -> DataFrame:
     """The facts after the streamed records were merged into the star by the daily load's rules.
 
-    The backlog is taken as one batch, since a batch that spans all indicators rewrites all facts.
+    A backlog of many files is worked off in bounded batches, each published on its own.
     """
     lake = open_lake(spark, data_dir, star=True)
     job = StarLoader(lake.streams / "star", lake.warehouse, clock=lambda: load_time)
-    await_all(*job.start(stream_table(spark, data_dir, RAW_OBSERVATIONS, batch_bytes=None)))
+    step = job.batch_bytes(raw_bytes(spark, data_dir))
+    await_all(*job.start(stream_table(spark, data_dir, RAW_OBSERVATIONS, step)))
     return published_facts(lake)
 
 

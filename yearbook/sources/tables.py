@@ -81,5 +81,11 @@ def stream_table(
     return reader.schema(table.schema).parquet((lake.root / f"{{{table.name}.parquet}}").uri)
 
 
+def raw_bytes(spark: SparkSession, data_dir: str) -> int:
+    """The stored size of the raw records."""
+    lake = Lake(spark, data_dir)
+    return _parquet(lake, RAW_OBSERVATIONS).size_bytes() or lake.raw.root.size_bytes()
+
+
 def _parquet(lake: Lake, table: Table) -> Folder:
     return lake.root / f"{table.name}.parquet"

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from yearbook.runtime import default_settings
@@ -18,17 +21,42 @@ STATE_SETTINGS = {
 }
 
 
+class SnapshotReplaced(Exception):
+    """A day was landed again after a stream had read it, and a stream cannot take rows back."""
+
+
 def start(writer: DataStreamWriter, home: Folder, every: str | None) -> StreamingQuery:
     """Start a stream whose progress and state live in ``home``, where a restart finds them.
 
     With an interval such as ``"10 minutes"`` it runs until stopped. Without one it works through
     the files that have arrived and then ends.
     """
+    refuse_replaced_days(home)
     trigger = {"processingTime": every} if every else {"availableNow": True}
     with default_settings(home.spark, STATE_SETTINGS):
         return writer.trigger(**trigger).start(checkpointLocation=(home / "checkpoint").uri)
 
 
+def refuse_replaced_days(home: Folder) -> None:
+    """Raise ``SnapshotReplaced`` if a raw day is still there but the stream's files of it are not.
+
+    Spark's own log of the source says which files were read. One name per day is looked up.
+    """
+    log = home / "checkpoint/sources/0"
+    if not log.names():
+        return
+    entries = home.spark.read.schema("path string, batchId long").json(log.uri)
+    day = F.regexp_extract("path", r"\A(.*/year=\d+/month=\d+/day=\d+)/[^/]+\z", 1).alias("day")
+    firsts = entries.groupBy(day).agg(F.min_by("path", "batchId")).where(F.col("day") != "")
+    for row in firsts.collect():
+        folder, file = (Folder(home.spark, unquote(uri)) for uri in row)
+        if folder.exists() and not file.exists():
+            raise SnapshotReplaced(
+                f"{folder} was landed again after the stream in {home} had read it; "
+                "start the stream in a new folder to rebuild its table"
+            )
+
+
 def batch_name(spark: SparkSession, batch_id: int) -> str:
     """A name for the running batch that only its own replays share, unlike its bare number."""
     return f"{spark.sparkContext.getLocalProperty('sql.streaming.queryId')}/{batch_id}"

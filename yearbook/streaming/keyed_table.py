@@ -15,7 +15,7 @@ from yearbook.operators.merge import union_all
 from yearbook.schemas import Table
 from yearbook.sources.folder import Folder
 from yearbook.sources.versions import Versions
-from yearbook.streaming.control import start
+from yearbook.streaming.control import refuse_replaced_days, start
 
 
 @dataclass(frozen=True)
@@ -80,7 +80,9 @@ class RunningAggregate(ABC):
     def read(self) -> DataFrame:
         return self._stored.read()
 
-    def _store(self, changed: DataFrame, _batch_id: int) -> None:
+    def _store(self, changed: DataFrame, batch_id: int) -> None:
+        if batch_id:
+            refuse_replaced_days(self.home)
         self._stored.upsert(changed)
 
     @property

@@ -2,6 +2,9 @@
 
 Snapshots can be days late and every row counts, so there are no watermarks. Instead each result
 is built from sums, minima and maxima, which do not depend on arrival order or batch boundaries.
+
+Rows cannot be taken back, so a day that is landed again stops a stream that has read it, with
+``SnapshotReplaced``: before the next batch is stored, or for a plain append, at the next start.
 """
 
 from __future__ import annotations
@@ -28,8 +31,9 @@ from yearbook.schemas import (
 )
 from yearbook.sources.folder import Folder
 from yearbook.sources.staging import ParquetStaging
+from yearbook.sources.tables import BATCH_BYTES
 from yearbook.sources.warehouse import Warehouse
-from yearbook.streaming.control import batch_name, start
+from yearbook.streaming.control import batch_name, refuse_replaced_days, start
 from yearbook.streaming.keyed_table import KeyedTable, RunningAggregate
 
 # The mark under which the star remembers the last streamed batch that it has taken.
@@ -100,14 +104,21 @@ class StarLoader:
     greatest name of each country. A batch loads those maxima for the cells that it touched, and is
     skipped if it is replayed after it was published. ``clock`` gives each batch's load time.
 
-    A batch rewrites only those of the ``fact_buckets`` that hold its indicators. Choose many more
-    buckets than a usual batch has indicators.
+    A batch rewrites only those of the ``fact_buckets`` that hold its indicators. By default their
+    number follows the size of the stored facts.
     """
 
     home: Folder
     warehouse: Warehouse
     clock: Callable[[], datetime]
-    fact_buckets: int = 16
+    fact_buckets: int | None = None
+
+    def batch_bytes(self, backlog_bytes: int) -> int:
+        """How much of a backlog to take at once, so that a failure repeats only a bounded part.
+
+        A batch may rewrite all facts, so it is not made smaller than they are.
+        """
+        return min(max(self.warehouse.fact_bytes(), backlog_bytes // 16, 1), BATCH_BYTES)
 
     def start(self, records: DataFrame, every: str | None = None) -> list[StreamingQuery]:
         """Start loading, and setting aside the rows that could make the star reject a batch."""
@@ -135,6 +146,8 @@ class StarLoader:
         return _read_appended(self.home / "quarantine", schema)
 
     def _load(self, maxima: DataFrame, batch_id: int) -> None:
+        if batch_id:
+            refuse_replaced_days(self.home)
         # Spark saves a batch's state while its rows are computed, so a replay must do this too.
         staging = ParquetStaging(self.home)
         staging.overwrite(maxima)
