@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import math
+from fractions import Fraction
 from pathlib import Path
 
 import duckdb
@@ -77,7 +78,8 @@ def without_new_ids(facts: pa.Table, last_old_id: int) -> pa.Table:
 
 def with_canonical_json(table: pa.Table, name: str) -> pa.Table:
     """Lay out a column of JSON text in one way, so that only its content is compared."""
-    texts = [json.dumps(json.loads(text), sort_keys=True) for text in table[name].to_pylist()]
+    values = (json.loads(text, parse_float=Fraction) for text in table[name].to_pylist())
+    texts = [json.dumps(value, sort_keys=True, default=repr) for value in values]
     return table.set_column(table.schema.names.index(name), name, pa.array(texts, pa.string()))
 
 

@@ -9,12 +9,12 @@ from tests.golden import DAY_1, DAY_2, TIME_2
 from tests.support import assert_rows, frame, rows_of
 from yearbook.operators import cleaning
 from yearbook.plans import daily
-from yearbook.plans.backfill import backfill
+from yearbook.plans.backfill import BackfillReport, backfill
 from yearbook.plans.load import LOAD_CLOCK
 from yearbook.plans.transform import stage_and_load, transform
 from yearbook.queries import layers
 from yearbook.schemas import API_PAGES, DIM_COUNTRY, DIM_INDICATOR, DIM_TIME, FACT, RAW_OBSERVATIONS
-from yearbook.sources.feed import LoggedFeed
+from yearbook.sources.feed import FeedOutage, LiveFeed, LoggedFeed
 from yearbook.sources.lake import Lake
 from yearbook.sources.layers import ExtractLayer, RawLayer
 from yearbook.sources.staging import Staging
@@ -87,7 +87,7 @@ def test_country_averages_come_highest_first(spark, larger_data):
 def test_a_stage_is_retried_twice_and_then_stops_the_run(lake, second_day_feed, monkeypatch):
     calls = fail_on(monkeypatch, RawLayer, "land", {1, 2, 3})
     with pytest.raises(daily.StageFailed, match="land"):
-        daily.run_day(lake, second_day_feed, DAY_2)
+        daily.run_day(lake, second_day_feed, DAY_2, retry_seconds=0)
     assert len(calls) == 3
     assert not lake.processed.root.exists() and not lake.warehouse.exists()
 
@@ -98,7 +98,7 @@ def test_a_stop_in_every_stage_loses_and_repeats_nothing(lake, second_day_feed,
     fail_on(monkeypatch, StarChange, "publish", {1})
     fail_on(monkeypatch, Staging, "clear", {1})
 
-    assert daily.run_day(lake, second_day_feed, DAY_2).succeeded
+    assert daily.run_day(lake, second_day_feed, DAY_2, retry_seconds=0).succeeded
 
     assert_rows(lake.analytics.read(DAY_2), golden.SUMMARY)
     assert_rows(figures_of(lake), golden.FIGURES)
@@ -126,10 +126,45 @@ def test_a_resumed_backfill_equals_one_load_per_day(spark, lake, tmp_path, monke
 
     fail_on(monkeypatch, StarChange, "publish", {2})
     with pytest.raises(OSError):
-        backfill(lake.warehouse, records, days_per_version=2)
-    report = backfill(lake.warehouse, records, days_per_version=2)
+        backfill(lake, records, days_per_version=2)
+    report = backfill(lake, records, days_per_version=2)
 
     assert report.loaded_days == [last_day]
     assert report.rejected_days == [(bad_day, "0 over-long rows, 1 codes without a name")]
     for table, rows in one_by_one.warehouse.read().items():
         assert_rows(lake.warehouse.read()[table].drop(FACT.key), rows_of(rows.drop(FACT.key)))
+
+
+def one_figure_a_day(spark, *days: int):
+    """Each day of March publishes its number, for 2000 and for a year of its own."""
+    rows = [
+        raw_record(date(2024, 3, day), "GDP", "AA", "Arland", str(year), str(day))
+        for day in days
+        for year in (2000, 2000 + day)
+    ]
+    return frame(spark, RAW_OBSERVATIONS, rows)
+
+
+def test_a_backfill_publishes_each_day_and_replays_a_late_one_in_order(spark, lake):
+    day_3 = date(2024, 3, 3)
+    backfill(lake, one_figure_a_day(spark, 1, 3))
+    first = lake.warehouse.read(lake.warehouse.version(2))[FACT]
+    assert_rows(first.select("time_key", "gdp_usd"), [(2000, 1.0), (2001, 1.0)])
+
+    assert backfill(lake, one_figure_a_day(spark, 2)) == BackfillReport([], [], [DAY_2])
+    assert backfill(lake, one_figure_a_day(spark, 1, 2, 3)).loaded_days == [DAY_2, day_3]
+    assert backfill(lake, one_figure_a_day(spark, 1, 2, 3)) == BackfillReport([], [], [])
+    expected = {2000: 3.0, 2001: 1.0, 2002: 2.0, 2003: 3.0}
+    assert_rows(figures_of(lake).drop("country_key"), expected.items())
+    assert lake.warehouse.version().number == 5 and lake.staging.read().isEmpty()
+
+
+def test_a_dead_live_feed_stops_the_run_before_anything_changes(lake, second_day_feed, monkeypatch):
+    lake.create_warehouse()
+    version, calls = lake.warehouse.version(), fail_on(monkeypatch, LiveFeed, "responses", set())
+    dead = LiveFeed(lambda *_: (None, None), ["GDP"], lake.responses, attempts=1, connections=1)
+    with pytest.raises(daily.StageFailed, match="extract") as failure:
+        daily.run_day(lake, dead, DAY_2, retry_seconds=0)
+    assert isinstance(failure.value.__cause__, FeedOutage) and len(calls) == 3
+    assert lake.warehouse.version() == version
+    assert_rows(lake.store_sizes(TIME_2).where("row_count > 0"), [("raw", 8, None)])

@@ -72,6 +72,7 @@ EXACT = {
     reports.yearly_ranking: reports_sql.YEARLY_RANKINGS,
     reports.ratio_to_gdp: reports_sql.RATIOS_TO_GDP,
     reports.region_growth: reports_sql.REGIONAL_GROWTH,
+    reports.country_inequality: reports_sql.COUNTRY_INEQUALITY,
     reports.income_group_medians: reports_sql.INCOME_MEDIANS,
     reports.yearly_growth: reports_sql.YEARLY_CHANGES,
     reports.decade_growth: reports_sql.DECADE_SUMMARIES,
@@ -103,6 +104,7 @@ WITH_NEW_IDS = {
     jobs.daily_run: jobs_sql.FACTS_AFTER_DAILY_RUN,
     jobs.transform_job: jobs_sql.FACTS_AFTER_TRANSFORM,
     jobs.backfill_star: jobs_sql.FACTS_AFTER_BACKFILL,
+    jobs.merge_country_codes: jobs_sql.FACTS_AFTER_MERGING_CODES,
     warehouse.load_star: warehouse_sql.FACTS_AFTER_LOAD,
     warehouse.load_fact: warehouse_sql.FACTS_AFTER_KNOWN_KEYS,
     warehouse.load_fact_latest: warehouse_sql.FACTS_AFTER_LATEST_FIGURES,

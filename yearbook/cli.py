@@ -106,7 +106,7 @@ def _load(lake: Lake, args: argparse.Namespace) -> None:
 
 def _backfill(lake: Lake, args: argparse.Namespace) -> None:
     """Replay snapshots into the star in date order, resuming where the last backfill ended."""
-    log.info("%s", backfill.backfill(lake.warehouse, _records(lake, args), args.name))
+    log.info("%s", backfill.backfill(lake, _records(lake, args), args.name))
 
 
 def _retire(lake: Lake, args: argparse.Namespace) -> None:
@@ -120,6 +120,11 @@ def _classify(lake: Lake, args: argparse.Namespace) -> None:
     load.classify_countries(lake.warehouse, profiles)
 
 
+def _unite(lake: Lake, _: argparse.Namespace) -> None:
+    """Merge the countries that are stored under several codes."""
+    load.merge_countries(lake.warehouse, lake.raw.read())
+
+
 def _rollback(lake: Lake, args: argparse.Namespace) -> None:
     """Make an earlier version of the star the current one again."""
     log.info("published version %d", lake.warehouse.restore(args.version).number)
@@ -132,7 +137,7 @@ def _rebuild(lake: Lake, args: argparse.Namespace) -> None:
 
 def _stream(lake: Lake, args: argparse.Namespace) -> None:
     """Keep a table current as files arrive."""
-    home = lake.streams / args.table
+    home = lake.streams / (args.name or args.table)
     arriving = partial(stream_table, lake.spark, args.root, batch_bytes=args.batch_bytes)
     if args.table == "star":
         loader = StarLoader(home, lake.warehouse, _now, args.fact_buckets)
@@ -234,7 +239,7 @@ def _parser() -> argparse.ArgumentParser:
         own.add_argument("--incremental", action="store_true", help="parse only newly landed days")
     for own in (clean, replay):
         own.add_argument("--archive", help="read the data.json files below this URI instead")
-    day.add_argument("--retry-seconds", type=float, default=300, help="pause before a retry")
+    day.add_argument("--retry-seconds", type=float, default=daily.RETRY_SECONDS)
     replay.add_argument("--name", default="backfill", help="name under which progress is kept")
 
     command(_init).add_argument("--adopt", help="folder of existing star tables to start from")
@@ -243,14 +248,16 @@ def _parser() -> argparse.ArgumentParser:
     command(_classify).add_argument("profiles", help="Parquet table of country profiles")
     command(_rollback).add_argument("version", type=int, help="number of the version to restore")
     command(_rebuild).add_argument("table", choices=DERIVED_TABLES)
+    command(_unite)
     command(_export)
     command(_unused).add_argument("--keep-versions", type=int, default=2)
 
     stream = command(_stream)
     stream.add_argument("table", choices=["star", *STREAMS])
+    stream.add_argument("--name", help="the stream's folder; a new one rebuilds the table")
     stream.add_argument("--every", help="such as '10 minutes'; default: catch up, then exit")
     stream.add_argument("--batch-bytes", type=int, default=BATCH_BYTES, help="0: no limit")
-    stream.add_argument("--fact-buckets", type=int, default=StarLoader.fact_buckets)
+    stream.add_argument("--fact-buckets", type=int, help="default: by the size of the facts")
 
     query = command(_query)
     purposes = {name: run.__doc__.splitlines()[0] for name, run in sorted(named_queries().items())}

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,52 +13,74 @@ from yearbook.operators import cleaning, constraints, star
 from yearbook.plans.load import LOAD_CLOCK, load
 from yearbook.runtime import materialize
 from yearbook.schemas import STAGING
-from yearbook.sources.warehouse import Warehouse
+from yearbook.sources.lake import Lake
 
 log = logging.getLogger(__name__)
 
-DAYS_PER_VERSION = 31
-
 
 @dataclass(frozen=True)
 class BackfillReport:
-    """The days that this call loaded, and those that it rejected, each with the cause."""
+    """The days that this call loaded, rejected with their cause, and skipped as too late."""
 
     loaded_days: list[date]
     rejected_days: list[tuple[date, str]]
+    skipped_days: list[date]
 
 
 def backfill(
-    warehouse: Warehouse,
-    records: DataFrame,
-    name: str = "backfill",
-    days_per_version: int = DAYS_PER_VERSION,
+    lake: Lake, records: DataFrame, name: str = "backfill", days_per_version: int = 1
 ) -> BackfillReport:
-    """Load records by their ``ingest_date``, oldest first, skipping days that would be rejected.
+    """Stage and load records day by day, oldest first, skipping days that would be rejected.
+
+    Each version stores the days loaded so far under ``name``, in the same step as the data, so a
+    stopped backfill of that name resumes where it was. A day that arrives late is replayed in
+    order: it is loaded, and then the later days again. If ``records`` no longer has all of those,
+    it would overwrite newer figures, and is skipped and reported instead.
 
-    Whether a day is acceptable does not depend on the star, so all days are judged in one pass.
-    Runs of accepted days are then merged together, which rewrites the facts once per run rather
-    than once per day. Each version stores its last day under ``name``, in the same step as the
-    data, so a stopped backfill of that name resumes after that day.
+    With more ``days_per_version``, runs of days are merged without staging. The last version is the
+    same and the facts are rewritten less often, but the days have no versions of their own.
     """
-    warehouse.create()
+    lake.create_warehouse()
+    done = set(map(date.fromisoformat, lake.warehouse.version().marks.get(name, "").split()))
     cleaned = cleaning.with_keys(cleaning.clean(records, "ingest_date"), "ingest_date")
-    done = warehouse.version().marks.get(name)
-    if done:
-        cleaned = cleaned.where(F.col("ingest_date") > date.fromisoformat(done))
-    rows = materialize(constraints.fit_to_limits(cleaned, STAGING), "backfill", "ingest_date")
+    cleaned = constraints.fit_to_limits(cleaned, STAGING)
+    accepted, rejected = _judge_days(cleaned)
+
+    last_fixed = max(done - accepted, default=date.min)
+    skipped = {new for new in accepted - done if new < last_fixed}
+    for late in sorted(skipped):
+        log.warning("the batch of %s is skipped: %s cannot be replayed after it", late, last_fixed)
+    first = min(accepted - done - skipped, default=date.max)
+    pending = sorted(each for each in accepted if each >= first)
+    if pending:
+        rows = materialize(cleaned.where(F.col("ingest_date") >= first), "backfill", "ingest_date")
+        earlier = sorted(each for each in done if each < first)
+        for start in range(0, len(pending), days_per_version):
+            end = start + days_per_version
+            mark = {name: " ".join(map(str, earlier + pending[:end]))}
+            _load_days(lake, rows, pending[start:end], mark)
+    return BackfillReport(pending, rejected, sorted(skipped))
 
-    report = BackfillReport([], [])
-    for day in sorted(constraints.batch_verdicts(rows, "ingest_date").collect()):
+
+def _judge_days(cleaned: DataFrame) -> tuple[set[date], list[tuple[date, str]]]:
+    """Whether a day is acceptable does not depend on the star, so one pass judges them all."""
+    accepted, rejected = set(), []
+    for day in sorted(constraints.batch_verdicts(cleaned, "ingest_date").collect()):
         if day.accepted:
-            report.loaded_days.append(day.ingest_date)
+            accepted.add(day.ingest_date)
         else:
             cause = f"{day.overlong_rows} over-long rows, {day.nameless_codes} codes without a name"
-            report.rejected_days.append((day.ingest_date, cause))
+            rejected.append((day.ingest_date, cause))
             log.warning("the batch of %s is rejected: %s", day.ingest_date, cause)
+    return accepted, rejected
+
 
-    for start in range(0, len(report.loaded_days), days_per_version):
-        days = report.loaded_days[start : start + days_per_version]
-        incoming = star.days_as_star(rows.where(F.col("ingest_date").isin(days)), LOAD_CLOCK)
-        load(warehouse.begin(), incoming, {name: days[-1].isoformat()})
-    return report
+def _load_days(lake: Lake, rows: DataFrame, days: list[date], mark: dict[str, str]) -> None:
+    batch = rows.where(F.col("ingest_date").isin(days))
+    if len(days) > 1:
+        load(lake.warehouse.begin(), star.days_as_star(batch, LOAD_CLOCK), mark)
+        return
+    lake.staging.overwrite(batch)
+    load_time = datetime.combine(days[0], LOAD_CLOCK)
+    load(lake.warehouse.begin(), star.batch_as_star(lake.staging.read(), load_time), mark)
+    lake.staging.clear()

@@ -18,6 +18,7 @@ from yearbook.sources.lake import Lake
 log = logging.getLogger(__name__)
 
 RETRIES = 2
+RETRY_SECONDS = 300
 
 Result = TypeVar("Result")
 
@@ -47,13 +48,14 @@ def run_day(
     run_date: date | str,
     load_time: datetime | None = None,
     retries: int = RETRIES,
-    retry_seconds: float = 0,
+    retry_seconds: float = RETRY_SECONDS,
     incremental: bool = False,
 ) -> DailyReport:
     """Run all three stages for one date, which is fixed here so that midnight changes nothing.
 
     Stages hand over through storage alone and each replaces its own output, so a run that was
-    stopped anywhere is simply started again. A rejected batch is reported without a retry.
+    stopped anywhere is simply started again. A rejected batch is reported without a retry. If a
+    live feed is down, the extract fails, and the layers and the star stay as they were.
 
     An ``incremental`` run parses only newly landed JSON and takes older days from the lake's
     Parquet mirror. The results are the same; it pays off from the second run on.

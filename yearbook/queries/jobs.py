@@ -7,10 +7,13 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from yearbook.operators.countries import CLASSIFICATIONS
 from yearbook.plans.backfill import backfill
 from yearbook.plans.daily import run_day
+from yearbook.plans.load import merge_countries
 from yearbook.plans.transform import transform, transform_archive
 from yearbook.queries.sandbox import RUN_DATE, open_archive, open_lake, published_facts
+from yearbook.schemas import DIM_COUNTRY, FACT
 from yearbook.sources.feed import LoggedFeed
 from yearbook.sources.tables import read_responses
 
@@ -22,7 +25,7 @@ def daily_run(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) ->
     lake, so it shows the outcome of a run before anything is committed to it.
     """
     lake = open_lake(spark, data_dir, raw=True, star=True)
-    run_day(lake, LoggedFeed(read_responses(spark, data_dir)), run_date)
+    run_day(lake, LoggedFeed(read_responses(spark, data_dir)), run_date, retry_seconds=0)
     return published_facts(lake)
 
 
@@ -55,5 +58,20 @@ def backfill_star(spark: SparkSession, data_dir: str) -> DataFrame:
     A later day overwrites an earlier one, and a day that breaks a rule is left out whole.
     """
     lake = open_lake(spark, data_dir, star=True)
-    backfill(lake.warehouse, open_archive(spark, data_dir).scan().records)
+    backfill(lake, open_archive(spark, data_dir).scan(lake.archive_problems).records)
     return published_facts(lake)
+
+
+def merge_country_codes(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+    """The facts after a transform, once each country's codes are merged into its current one.
+
+    A change of code splits a series and counts the country twice. ``source_key`` is a fact's code
+    before the merge.
+    """
+    lake = open_lake(spark, data_dir, raw=True, star=True)
+    transform(lake, run_date)
+    sources = lake.warehouse.read()[FACT].select(FACT.key, F.col("country_key").alias("source_key"))
+    merge_countries(lake.warehouse, lake.raw.read())
+    star = lake.warehouse.read()
+    facts = star[FACT].join(star[DIM_COUNTRY], "country_key").join(sources, FACT.key)
+    return facts.select(*FACT.columns, "country_name", *CLASSIFICATIONS, "source_key")

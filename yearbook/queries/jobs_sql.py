@@ -1,6 +1,7 @@
 """What the queries in ``jobs`` return, as DuckDB SQL. New facts have a null id."""
 
 from yearbook.queries.common_sql import ARCHIVE, EXTRACTED, OBSERVATIONS
+from yearbook.queries.history_sql import COUNTRY_IDENTITIES
 from yearbook.queries.warehouse_sql import FACTS_WITH_ATTRIBUTES, GIVEN_STAR, star_after
 
 FACTS_AFTER_DAILY_RUN = f"""
@@ -29,3 +30,29 @@ SELECT country_name, country_iso3, avg(gdp_usd) AS avg_gdp_usd, count(*) AS year
        EXISTS (SELECT * FROM accepted_rows) AS star_loaded
 FROM archive_cleaned GROUP BY country_name, country_iso3
 """
+
+FACTS_AFTER_MERGING_CODES = f"""
+WITH {OBSERVATIONS}, {GIVEN_STAR}, {star_after("cleaned")},
+last_days AS (
+    SELECT DISTINCT ON (country_iso3) country_iso3, ingest_date, count(*) AS row_count
+    FROM observations GROUP BY ALL ORDER BY ingest_date DESC
+),
+codes AS (
+    SELECT country_key AS source_key, row_number() OVER best AS rank,
+           first(country_key) OVER best AS survivor, first(country_name) OVER best AS country_name,
+           first(region IGNORE NULLS) OVER best AS region,
+           first(income_level IGNORE NULLS) OVER best AS income_level
+    FROM new_countries
+    LEFT JOIN (SELECT * FROM ({COUNTRY_IDENTITIES}) JOIN last_days USING (country_iso3))
+      ON country_iso3 = country_key
+    WINDOW best AS (
+        PARTITION BY coalesce(identity_key, country_key)
+        ORDER BY ingest_date DESC, row_count DESC, country_key
+        ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING
+    )
+)
+SELECT measurement_id, survivor AS country_key, time_key, indicator_key, gdp_usd, loaded_at,
+       country_name, region, income_level, source_key
+FROM new_facts JOIN codes ON new_facts.country_key = source_key
+QUALIFY rank = min(rank) OVER (PARTITION BY survivor, time_key, indicator_key)
+"""

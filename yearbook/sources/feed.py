@@ -38,6 +38,10 @@ _RESPONSE = pa.schema(
 )
 
 
+class FeedOutage(Exception):
+    """Not one indicator could be fetched completely."""
+
+
 class PageSource(Protocol):
     def responses(self, run_date: date) -> DataFrame:
         """The responses that this run should extract, by indicator, attempt and page number."""
@@ -83,19 +87,20 @@ class LiveFeed:
 
     Every response is appended to ``response_log`` before it is looked at, so no later stage or task
     retry asks the feed again. ``connections`` limits how many requests run at once, and each
-    attempt waits ``pause_seconds`` longer than the one before.
+    attempt waits ``pause_seconds`` longer than the one before. ``indicators`` are ids, or a table
+    with an ``indicator_id``. If all of them fail, ``FeedOutage`` is raised.
     """
 
     fetch: PageFetcher
-    indicators: Sequence[str]
+    indicators: Sequence[str] | DataFrame
     response_log: ResponseLog
     attempts: int = 3
     connections: int = 8
     pause_seconds: float = 0
 
     def responses(self, run_date: date) -> DataFrame:
-        ids = pa.table({"indicator_id": pa.array(sorted(set(self.indicators)), pa.string())})
-        pending = self.response_log.root.spark.createDataFrame(ids)
+        pending = pin(self._requested().select("indicator_id").distinct())
+        requested = remaining = pending.count()
         first = self.response_log.next_attempt(run_date)
         for attempt in range(first, first + self.attempts):
             time.sleep(self.pause_seconds * (attempt - first))
@@ -105,8 +110,16 @@ class LiveFeed:
             log.info("attempt %d left %d indicators incomplete", attempt, remaining)
             if not remaining:
                 break
+        if requested and remaining == requested:
+            raise FeedOutage(f"none of the {requested} indicators could be fetched")
         return self.response_log.read_run(run_date)
 
+    def _requested(self) -> DataFrame:
+        if isinstance(self.indicators, DataFrame):
+            return self.indicators
+        ids = pa.table({"indicator_id": pa.array(self.indicators, pa.string())})
+        return self.response_log.root.spark.createDataFrame(ids)
+
     def _attempt(self, indicators: DataFrame, run_date: date, attempt: int) -> DataFrame:
         """Fetch all first pages, then the pages that they announce. Return the complete ones."""
 

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from yearbook.functions.dates import as_day
-from yearbook.schemas import ANALYTICS, PROCESSED
+from yearbook.functions.dates import as_day, clock_time
+from yearbook.operators.merge import union_all
+from yearbook.runtime import pin
+from yearbook.schemas import ANALYTICS, FACT, PROCESSED
 from yearbook.sources.folder import Folder
 from yearbook.sources.layers import ExtractLayer, RawLayer, ResponseLog, RunLayer, YearLayer
 from yearbook.sources.mirror import RawMirror
@@ -51,6 +54,30 @@ class Lake:
         self.staging.create()
         self.warehouse.create()
 
+    def store_sizes(self, load_time: datetime) -> DataFrame:
+        """The ``row_count`` of each layer and star table right now, by ``store_name``.
+
+        The facts also have ``stamped_rows``: those that the load at ``load_time`` has touched.
+        """
+        layers = {
+            "raw": (self.raw.root, self.raw.read),
+            "processed": (self.processed.root, self.processed.read_runs),
+            "analytics": (self.analytics.root, self.analytics.read_runs),
+        }
+        empty = self.spark.range(0)
+        stores = {name: read() if root.exists() else empty for name, (root, read) in layers.items()}
+        stores |= {table.name: rows for table, rows in self.warehouse.read().items()}
+        stamped = {FACT.name: F.count_if(F.col("loaded_at") == clock_time(load_time))}
+        sizes = (
+            rows.agg(
+                F.lit(name).alias("store_name"),
+                F.count("*").alias("row_count"),
+                stamped.get(name, F.lit(None)).cast("bigint").alias("stamped_rows"),
+            )
+            for name, rows in stores.items()
+        )
+        return pin(union_all(sizes))
+
     def unused_folders(self, keep_versions: int = 2) -> list[str]:
         """The superseded and abandoned folders of the star, the mirror and the streams' tables.
 
