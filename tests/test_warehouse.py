@@ -204,7 +204,8 @@ def test_dimension_loads_open_no_fact_file(spark, lake, tmp_path):
     batch = frame(spark, STAGING, [("Arland", "AA", "GDP", 2000, 1.0)])
     for dimension in FACT.parents:
         assert load.load_dimension(lake.warehouse, batch, dimension).row_counts[dimension.name] == 1
-    load.classify_countries(lake.warehouse, frame(spark, COUNTRY_PROFILES, [("AA", DAY_1, "N", "")]))
+    profiles = frame(spark, COUNTRY_PROFILES, [("AA", DAY_1, "N", "")])
+    load.classify_countries(lake.warehouse, profiles)
     assert_rows(lake.warehouse.read()[DIM_COUNTRY], [("AA", "Arland", "N", None)])
 
 
@@ -238,8 +239,8 @@ def test_the_change_feed_turns_the_old_facts_into_the_new(spark, loaded):
     copy, kinds = {row[0]: row for row in rows_of(before)}, []
     for row in reconciliation.fact_changes(before, after).collect():
         kinds.append(row.change_type)
-        key = row.measurement_id, row.country_key, row.time_key, row.indicator_key
-        copy[key[0]] = None if row.change_type == "deleted" else (*key, row.new_value, row.loaded_at)
+        fact = tuple(row[name.replace("gdp_usd", "new_value")] for name in FACT.columns)
+        copy[row.measurement_id] = None if row.change_type == "deleted" else fact
     assert_rows(after, filter(None, copy.values()))
     assert sorted(kinds) == ["deleted", *["inserted"] * 4, "restamped", "updated"]
 

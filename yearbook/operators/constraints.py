@@ -121,11 +121,6 @@ def enforce(violations: DataFrame) -> None:
         raise Rejected(broken)
 
 
-def repeated_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The keys that occur more than once, with their ``row_count``."""
-    return rows.groupBy(*keys).agg(F.count("*").alias("row_count")).where(F.col("row_count") > 1)
-
-
 def key_conflicts(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """The complete keys that occur more than once, and how far their values disagree."""
     spread = with_keys(rows, *keys).groupBy(*keys).agg(
