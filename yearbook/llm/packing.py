@@ -10,6 +10,7 @@ Cuts are optimal within a run; each run's end costs at most one partly filled se
 
 from __future__ import annotations
 
+import os
 from collections import deque
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
@@ -122,6 +123,8 @@ def _lane_edges(texts: DataFrame, lane_bytes: int) -> np.ndarray:
 
 class _LaneEncoder:
     def __init__(self, definition: str, edges: np.ndarray) -> None:
+        # A task has one core, and each further thread would hold memory of its own.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.encoder, self.edges = Encoder(definition), edges
 
     def __call__(self, doc_ids: pa.Array, texts: pa.Array) -> list[tuple[int, bytes]]:

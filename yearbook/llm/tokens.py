@@ -3,32 +3,29 @@
 from __future__ import annotations
 
 import json
-from array import array
 from collections.abc import Sequence
-from itertools import pairwise
+from functools import partial
+from itertools import chain, pairwise, repeat
 from string import ascii_letters, digits, punctuation
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from yearbook.functions.batches import values
 
 _CACHED_WORDS = 400_000
+_WORDS_AT_ONCE = 64
 _BYTE_LEVEL = {"type": "ByteLevel", "use_regex": True, "add_prefix_space": False}
 _SENTENCE_ENDS = (".", "!", "?", "。")
 
-
-def _byte_set(members: bytes) -> np.ndarray:
-    return np.isin(np.arange(256), list(members))
-
-
-_SPACE = _byte_set(b" \t\n\r")
-_ALPHANUMERIC = _byte_set((ascii_letters + digits).encode())
-# An apostrophe may begin a contraction, which the split pattern treats as a word.
-_PUNCTUATION = _byte_set(punctuation.replace("'", "").encode())
 # Controls, the space, and the first UTF-8 bytes of all other white space.
-_MAYBE_SPACE = _byte_set(bytes(range(33)) + b"\xc2\xe1\xe2\xe3")
+_MAYBE_SPACE = bytes(range(33)) + b"\xc2\xe1\xe2\xe3"
+_SPACE = b" \t\n\r"
+_ALPHANUMERIC = (ascii_letters + digits).encode()
+# An apostrophe may begin a contraction, which the split pattern treats as a word.
+_PUNCTUATION = punctuation.replace("'", "").encode()
 
 
 class Encoder:
@@ -45,15 +42,18 @@ class Encoder:
         self.dtype = np.min_scalar_type(self.tokenizer.get_vocab_size())
         added = self.tokenizer.get_added_tokens_decoder().values()
         self._added = [token.content.encode() for token in added]
-        self._by_word = _splits_at_words(self.tokenizer)
-        self._cache: dict[bytes, bytes] = {}
+        self._by_word = _splits_at_words(self.tokenizer) and b" " not in b"".join(self._added)
+        spellings = map(self.tokenizer.id_to_token, range(self.tokenizer.get_vocab_size()))
+        self._token_bytes = np.array([len(spelling or "") for spelling in spellings])
+        self._cached_ids = pa.array([], pa.large_binary())
+        self._cached_at: dict[bytes, int] = {}
 
     def encode(self, column: pa.Array) -> list[bytes]:
         texts = values(column)
         whole = [not self._by_word or any(map(text.__contains__, self._added)) for text in texts]
         encoded = self._by_words(np.where(whole, b"", texts))
         for row in np.flatnonzero(whole):
-            (encoded[row],) = self._packed([texts[row].decode(errors="replace")])
+            encoded[row] = self._ids([texts[row].decode(errors="replace")]).tobytes()
         return encoded
 
     def sentence_marks(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -67,42 +67,63 @@ class Encoder:
         )
 
     def _by_words(self, texts: Sequence[bytes]) -> list[bytes]:
-        joined = b"".join(texts)
-        bounds = np.cumsum([0, *map(len, texts)])
-        cuts = _word_cuts(np.frombuffer(joined, np.uint8), bounds)
-        buffers = [None, pa.py_buffer(cuts), pa.py_buffer(joined)]
-        words = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers).dictionary_encode()
-        known = pa.array(self._cached(values(words.dictionary)), pa.large_binary())
-        _, offsets, data = known.take(words.indices).buffers()
+        joined, bounds = _joined(texts)
+        cuts = _word_cuts(joined, bounds)
+        words = _pieces(joined, cuts).dictionary_encode()
+        _, offsets, data = self._cached(values(words.dictionary)).take(words.indices).buffers()
         places = np.frombuffer(offsets, np.int64)[np.searchsorted(cuts, bounds)]
         return [data[start:end].to_pybytes() for start, end in pairwise(places.tolist())]
 
-    def _cached(self, words: Sequence[bytes]) -> list[bytes]:
+    def _cached(self, words: np.ndarray) -> pa.Array:
         """The ids of distinct words. The cache keeps the first it meets, and so the frequent."""
-        encoded = list(map(self._cache.get, words))
-        missing = [place for place, ids in enumerate(encoded) if ids is None]
-        for first in range(0, len(missing), 4096):
-            places = missing[first : first + 4096]
-            found = self._packed([words[place].decode(errors="replace") for place in places])
-            for place, ids in zip(places, found, strict=True):
-                encoded[place] = ids
-            if len(self._cache) < _CACHED_WORDS:
-                self._cache.update(zip(words[places], found, strict=True))
-        return encoded
+        places = np.fromiter(map(self._cached_at.get, words, repeat(-1)), np.int64, len(words))
+        missing = np.flatnonzero(places < 0)
+        places[missing] = len(self._cached_ids) + np.arange(len(missing))
+        known = pa.concat_arrays([self._cached_ids, self._encoded(words[missing])])
+        if len(known) <= _CACHED_WORDS:
+            self._cached_ids = known
+            self._cached_at.update(zip(words[missing], places[missing].tolist(), strict=True))
+        return known.take(places)
+
+    def _encoded(self, words: Sequence[bytes]) -> pa.Array:
+        """The ids of each word. Those led by one space share a call, and are parted by length."""
+        joined, bounds = _joined([word.decode(errors="replace").encode() for word in words])
+        joinable = _among(joined + b"..", b" ")[:-1] & ~_among(joined + b"  ", _MAYBE_SPACE)[1:]
+        starts_text = np.append(~joinable[bounds[:-1]] | (np.diff(bounds) == 1), True)
+        starts_text[::_WORDS_AT_ONCE] = True
+        ids = self._ids([joined[a:b].decode() for a, b in pairwise(bounds[starts_text].tolist())])
+        ends = np.searchsorted(self._token_bytes[ids].cumsum(), bounds, "right")
+        return _pieces(ids.tobytes(), ends * self.dtype.itemsize)
+
+    def _ids(self, texts: list[str]) -> np.ndarray:
+        encode = partial(self.tokenizer.encode_batch_fast, add_special_tokens=False)
+        batches = (encode(texts[first : first + 256]) for first in range(0, len(texts), 256))
+        lists = (encoding.ids for encoding in chain.from_iterable(batches))
+        return np.fromiter(chain.from_iterable(lists), self.dtype)
+
+
+def _joined(texts: Sequence[bytes]) -> tuple[bytes, np.ndarray]:
+    return b"".join(texts), np.cumsum([0, *map(len, texts)])
+
+
+def _pieces(data: bytes, bounds: np.ndarray) -> pa.Array:
+    buffers = [None, pa.py_buffer(bounds), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)
+
 
-    def _packed(self, texts: list[str]) -> list[bytes]:
-        encodings = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [array(self.dtype.char, encoding.ids).tobytes() for encoding in encodings]
+def _among(data: bytes, members: bytes) -> np.ndarray:
+    return np.frombuffer(data.translate(bytes(byte in members for byte in range(256))), bool)
 
 
 def _splits_at_words(tokenizer: Tokenizer) -> bool:
     if tokenizer.normalizer is not None or tokenizer.pre_tokenizer is None:
         return False
     splitter = json.loads(tokenizer.pre_tokenizer.__getstate__())
-    return _BYTE_LEVEL.items() <= splitter.items()
+    has_all_bytes = None not in map(tokenizer.token_to_id, ByteLevel.alphabet())
+    return has_all_bytes and _BYTE_LEVEL.items() <= splitter.items()
 
 
-def _word_cuts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+def _word_cuts(data: bytes, bounds: np.ndarray) -> np.ndarray:
     """The texts' bounds, and places between them where the byte-level pattern always splits.
 
     It splits before the last white space ahead of a word, and after it unless it is a space. It
@@ -110,8 +131,8 @@ def _word_cuts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """
     cut = np.zeros(len(data) + 1, bool)
     cut[bounds] = True
-    before_word = _SPACE[data[:-1]] & ~_MAYBE_SPACE[data[1:]] & ~cut[1:-1]
+    before_word = _among(data, _SPACE)[:-1] & ~_among(data, _MAYBE_SPACE)[1:] & ~cut[1:-1]
     cut[:-2] |= before_word
-    cut[1:-1] |= before_word & (data[:-1] != ord(" "))
-    cut[1:-1] |= _ALPHANUMERIC[data[:-1]] & _PUNCTUATION[data[1:]]
+    cut[1:-1] |= before_word & ~_among(data, b" ")[:-1]
+    cut[1:-1] |= _among(data, _ALPHANUMERIC)[:-1] & _among(data, _PUNCTUATION)[1:]
     return np.flatnonzero(cut)
