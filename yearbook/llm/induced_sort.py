@@ -4,7 +4,8 @@ A suffix is falling if it is greater than the next one, and rising otherwise. A
 suffix after a falling one. With the valleys in order, one ascending pass through a priority queue
 places every falling suffix, and one descending pass every rising suffix: popping a suffix pushes
 its predecessor. The valleys are ordered by naming the stretches between them with the same two
-passes and sorting the text of names recursively.
+passes and sorting the text of names recursively. The recursion ends at a text that fits in memory
+and has mostly distinct names.
 
 Each queue entry is a suffix with the length of the prefix that it shares with the entry before
 it. Two predecessors in one bucket share one symbol more than the least such length between the
@@ -166,26 +167,25 @@ class _Level:
         return names, distinct
 
     def _ascending_names(self, names: np.ndarray, distinct: int) -> Iterator[Run]:
-        if distinct < len(names):
-            return self._turned(descending_suffixes(names, distinct, self.space), len(names))
-        order = self._zeros(distinct)
-        for part in self.space.parts(distinct):
-            order[names[part]] = np.arange(part.start, part.stop)
-        return ((order[part], 0 * order[part]) for part in self.space.parts(distinct))
+        if len(names) <= min(2 * distinct, self.space.items // 4):
+            order, shared = _sorted_by_doubling(names)
+            return ((order[part], shared[part]) for part in self.space.parts(len(names)))
+        return self._turned(descending_suffixes(names, distinct, self.space), len(names))
 
     def _common_prefixes(
         self, left: np.ndarray, right: np.ndarray, known: np.ndarray, limits: np.ndarray | int
     ) -> np.ndarray:
         """Extend the ``known`` common prefixes of pairs of suffixes, at most to their limits."""
-        limits = np.minimum(limits, len(self.text) - np.maximum(left, right))
-        lengths = known.astype(np.intp)
-        active = np.flatnonzero(lengths < limits)
+        stops = left + np.minimum(limits, len(self.text) - np.maximum(left, right))
+        reached, gaps = np.add(left, known, dtype=np.intp), right - left
+        active = np.flatnonzero(reached < stops)
+        places = reached.take(active)
         while len(active):
-            reached = lengths[active]
-            active = active[self.text[left[active] + reached] == self.text[right[active] + reached]]
-            lengths[active] += 1
-            active = active[lengths[active] < limits[active]]
-        return lengths
+            equal = self.text.take(places) == self.text.take(places + gaps.take(active))
+            reached[active] = places = places + equal
+            going = np.flatnonzero(equal & (places < stops.take(active)))
+            active, places = active.take(going), places.take(going)
+        return reached - left
 
     def _only(self, runs: Iterable[Run], kind: int) -> Iterator[Run]:
         for positions, shared in runs:
@@ -197,7 +197,8 @@ class _Level:
         all_positions, all_shared, end = self._zeros(size), self._zeros(size + 1), size
         for positions, shared in runs:
             start = end - len(positions)
-            all_positions[start:end], all_shared[start + 1 : end + 1] = positions[::-1], shared[::-1]
+            all_positions[start:end] = positions[::-1]
+            all_shared[start + 1 : end + 1] = shared[::-1]
             end = start
         for part in self.space.parts(size):
             yield all_positions[part], all_shared[part]
@@ -246,6 +247,24 @@ class _Prefixes:
         return lengths
 
 
+def _sorted_by_doubling(names: np.ndarray) -> Run:
+    """All suffixes in ascending order, by ranking prefixes of twice the length until none tie."""
+    keys = np.append(names.astype(np.int64), -1)
+    order, rankings = keys.argsort(), []
+    while not (differs := np.diff(keys.take(order)) > 0).all():
+        ranks = np.zeros(len(keys), np.int32)
+        ranks[order[1:]] = differs.cumsum()
+        reach = 1 << len(rankings)
+        rankings.append(ranks)
+        keys = ranks * np.int64(len(ranks))
+        keys[:-reach] += ranks[reach:]
+        order = order.take(keys.take(order).argsort(kind="stable"))
+    shared = np.zeros(len(names), np.intp)
+    for power, ranks in reversed(list(enumerate(rankings))):
+        shared += (ranks.take(order[:-1] + shared) == ranks.take(order[1:] + shared)) << power
+    return order[1:], shared
+
+
 def _range_minima(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """The least value of each half-open range, from a table of minima over powers of two."""
     levels = np.frexp(ends - starts)[1] - np.intp(1)
