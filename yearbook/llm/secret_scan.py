@@ -76,7 +76,9 @@ def common_identifiers(docs: DataFrame, count: int = 4000) -> list[str]:
     found = F.array_distinct(F.regexp_extract_all(corpus.text(), F.lit(_IDENTIFIER), 0))
     counts = docs.select(F.explode(found).alias("name")).groupBy("name").count()
     commonest = counts.where(F.col("count") > 1).orderBy(F.desc("count"), "name").limit(count)
-    return [name for name, _ in reversed(commonest.collect())]
+    # Collecting the rows themselves would fetch the commonest of every partition.
+    in_order = F.sort_array(F.collect_list(F.struct("count", "name")))
+    return commonest.agg(in_order["name"]).first()[0]
 
 
 class _Scanner:
