@@ -18,7 +18,7 @@ ASSIGNMENT = (
 
 
 def pattern_spans(text: str) -> list[tuple[str, int, int]]:
-    spans = [("assign", *m.span()) for m in re.finditer(ASSIGNMENT, text) if len(m[2]) >= 6]
+    spans = [("assign", *m.span(2)) for m in re.finditer(ASSIGNMENT, text) if len(m[2]) >= 6]
     spans += [("access", *m.span()) for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 20]
     spans += [("hex", *m.span()) for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 24]
     return sorted(spans, key=lambda span: span[1])
@@ -40,9 +40,9 @@ def test_patterns_and_their_least_lengths(spark):
         'token=token = abcdefg {"API_KEY":"abcdef"}',
     ]
     assert found_in(spark, texts) == [
-        [("assign", f"Token = '{digest}"), ("hex", digest), ("access", access)],
+        [("assign", digest), ("hex", digest), ("access", access)],
         [],
-        [("assign", 'API_KEY":"abcdef')],
+        [("assign", "abcdef")],
     ]
 
 
@@ -78,9 +78,7 @@ def test_identifiers_of_other_documents_explain_a_name(spark):
 
 def test_odd_rows(spark):
     assert_rows(find_secrets(odd_documents(spark)), [(doc_id, []) for doc_id, _ in ODD_ROWS])
-    assert found_in(spark, [prose(1, 200_000) + " secret=hunter22"]) == [
-        [("assign", "secret=hunter22")]
-    ]
+    assert found_in(spark, [prose(1, 200_000) + " secret=hunter22"]) == [[("assign", "hunter22")]]
     assert find_secrets(documents(spark, [])).isEmpty()
 
 

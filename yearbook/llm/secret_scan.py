@@ -55,9 +55,10 @@ def find_secrets(
 ) -> DataFrame:
     """Each row's ``doc_id`` and the ``spans`` of its secrets, by start and then in ``KINDS`` order.
 
-    Offsets count code points, and ends are exclusive. A candidate is ``novel`` if it costs at
-    least ``min_bits`` compressed bits per character and no pattern's span holds it already. The
-    dictionary is ``identifiers``, by default the ``common_identifiers`` of ``docs``.
+    A span is the secret itself, so of an assignment only the value. Offsets count code points, and
+    ends are exclusive. A candidate is ``novel`` if it costs at least ``min_bits`` compressed bits
+    per character and no pattern's span holds it already. The dictionary is ``identifiers``, by
+    default the ``common_identifiers`` of ``docs``.
 
     Every row is scanned by itself, so repeated rows and null ids are kept. A null or empty text
     has no spans.
@@ -115,7 +116,7 @@ class _Scanner:
 def _pattern_spans(text: str) -> Iterator[tuple[str, int, int]]:
     for match in _ASSIGNMENT.finditer(text):
         if len(match[2]) >= _SHORTEST_ASSIGNED:
-            yield "assign", *match.span()
+            yield "assign", *match.span(2)
     for kind, pattern in (("access", _ACCESS_KEY), ("hex", _HEX)):
         for match in pattern.finditer(text):
             yield kind, *match.span()
