@@ -14,10 +14,11 @@ from yearbook.llm.induced_sort import descending_suffixes
 from yearbook.llm.spill import RankQueue, Workspace
 
 repetitive = st.lists(st.sampled_from([b"a", b"b", b"ab", b"aab", b"\0", b"\xff"]), max_size=80)
+memory_sizes = st.sampled_from([2, 5, 16, 60, 10_000])
 
 
-@settings(max_examples=150, deadline=None)
-@given(st.binary(max_size=60) | repetitive.map(b"".join), st.integers(1, 3), st.integers(2, 500))
+@settings(max_examples=300, deadline=None)
+@given(st.binary(max_size=60) | repetitive.map(b"".join), st.integers(1, 3), memory_sizes)
 def test_suffixes_and_common_prefixes_match_plain_sorting(unit, repeats, memory_items):
     text = unit * repeats
     runs = descending_suffixes(np.frombuffer(text, np.uint8), 256, Workspace(memory_items))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 import numpy as np
+import pyarrow as pa
 
 # 2**64 divided by the golden ratio, the usual multiplier of multiplicative hashing.
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
@@ -48,3 +49,9 @@ def expand(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """All places of the ranges, range after range."""
     before = lengths.cumsum() - lengths
     return np.repeat(starts - before, lengths) + np.arange(lengths.sum())
+
+
+def byte_strings(data: bytes, bounds: np.ndarray) -> pa.Array:
+    """The stretches of ``data`` between consecutive 64-bit bounds, without copying them."""
+    buffers = [None, pa.py_buffer(bounds), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)

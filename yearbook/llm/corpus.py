@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from yearbook.runtime import broadcast_if_small, default_settings, materialize
+from yearbook.runtime import broadcast_if_small, default_settings, materialize, working_folder
 from yearbook.sources.folder import Folder
 
 # Once a result is stored, nothing reads the shuffle files that led to it.
@@ -60,3 +63,11 @@ def stored(rows: DataFrame, label: str) -> DataFrame:
     """Write a result to shared storage, free its shuffle files and continue from the copy."""
     with default_settings(rows.sparkSession, _RELEASE_SHUFFLES):
         return materialize(rows, label)
+
+
+@contextmanager
+def briefly_stored(rows: DataFrame, label: str) -> Iterator[DataFrame]:
+    """A stored copy of rows that a block reads several times, and that goes when it ends."""
+    with working_folder(rows.sparkSession, label) as work:
+        rows.write.parquet((work / "rows").uri)
+        yield (work / "rows").read_parquet(rows.schema)

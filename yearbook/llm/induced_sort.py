@@ -3,9 +3,9 @@
 A suffix is falling if it is greater than the next one, and rising otherwise. A valley is a rising
 suffix after a falling one. With the valleys in order, one ascending pass through a priority queue
 places every falling suffix, and one descending pass every rising suffix: popping a suffix pushes
-its predecessor. The valleys are ordered by naming the stretches between them with the same two
-passes and sorting the text of names recursively. The recursion ends at a text that fits in memory
-and has mostly distinct names.
+its predecessor. The valleys are ordered by naming the stretches between them and sorting the text
+of names recursively. Stretches that do not fit in memory are named by the same two passes. The
+recursion ends at a text that fits in memory and has mostly distinct names.
 
 Each queue entry is a suffix with the length of the prefix that it shares with the entry before
 it. Two predecessors in one bucket share one symbol more than the least such length between the
@@ -19,13 +19,17 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator
 
 import numpy as np
+import pyarrow.compute as pc
 
+from yearbook.llm.arrays import byte_strings
 from yearbook.llm.spill import RankQueue, Workspace, claim, group_bounds
 
 # Consecutive suffixes: where each starts, and how many symbols it shares with the one before it.
 Run = tuple[np.ndarray, np.ndarray]
 
 _FALLING, _RISING, _VALLEY = range(3)
+_IS_FALLING, _IS_VALLEY, _AFTER_FALLING, _AFTER_RISING = 1, 2, 4, 8
+_FLAG_BITS = 4
 _RUN_ITEMS = 16_384
 
 
@@ -33,7 +37,7 @@ def descending_suffixes(text: np.ndarray, alphabet: int, space: Workspace) -> It
     """All suffixes of a text of symbols below ``alphabet``, greatest first."""
     if len(text):
         level = _Level(text, alphabet, space)
-        yield from level.induce(level.ascending_valleys(), with_prefixes=True)
+        yield from level.induce(level.ascending_valleys(), naming=False)
 
 
 class _Level:
@@ -42,17 +46,22 @@ class _Level:
     def __init__(self, text: np.ndarray, alphabet: int, space: Workspace) -> None:
         self.text, self.alphabet, self.space = text, alphabet, space
         self.index_type = np.int32 if len(text) < 2**31 - 1 else np.int64
-        self.kinds = space.zeros(len(text), np.uint8)
+        # All that popping a suffix needs, in one lookup: its flags, then the symbol before it.
+        self.marks = space.zeros(len(text), np.min_scalar_type(alphabet << _FLAG_BITS))
         self.counts = [self._zeros(alphabet) for _ in range(3)]
         self.longest_repeats = [self._zeros(alphabet) for _ in range(3)]
         self._classify()
         self.totals = [int(counts.sum()) for counts in self.counts]
 
-    def induce(self, valleys: Iterable[Run], with_prefixes: bool) -> Iterator[Run]:
-        """All suffixes in descending order, from the valleys in ascending order."""
-        upward = _joined(self._sweep(valleys, _VALLEY, _FALLING, with_prefixes))
-        falling = self._turned(self._only(upward, _FALLING), self.totals[_FALLING])
-        return _joined(self._sweep(falling, _FALLING, _RISING, with_prefixes))
+    def induce(self, valleys: Iterable[Run], naming: bool) -> Iterator[Run]:
+        """All suffixes in descending order, from the valleys in ascending order.
+
+        For ``naming``, the valleys come in any order. Only they are returned, ordered by their
+        stretches and without common prefixes.
+        """
+        upward = _joined(self._sweep(valleys, _VALLEY, _FALLING, naming))
+        falling = self._turned(upward, self.totals[_FALLING])
+        return _joined(self._sweep(falling, _FALLING, _RISING, naming))
 
     def ascending_valleys(self) -> Iterator[Run]:
         """The valleys in order. Prefixes shared in the text of names are extended to symbols."""
@@ -77,40 +86,47 @@ class _Level:
             ends = np.minimum.accumulate(ends[::-1])[::-1]
             repeat_end, repeats = ends[0], (ends - places).astype(self.index_type)
             rising = symbols < text.take(ends, mode="clip")
-            valley = rising & (text.take(places - 1, mode="clip") > symbols)
-            self.kinds[part] = rising.astype(np.uint8) + valley
+            before = text.take(places - 1, mode="clip")
+            after_rising = (before < symbols) | (before == symbols) & rising
+            valley = rising & ~after_rising
+            marks = before.astype(self.marks.dtype)
+            for flag in (after_rising, ~after_rising, valley, ~rising):
+                marks = marks << 1 | flag
+            self.marks[part] = marks
             for kind, chosen in enumerate(map(np.flatnonzero, (~rising, rising, valley))):
                 buckets = symbols[chosen].astype(np.intp)
                 np.add.at(self.counts[kind], buckets, self.index_type(1))
                 np.maximum.at(self.longest_repeats[kind], buckets, repeats[chosen])
+        self.marks[0] &= _IS_FALLING
 
     def _sweep(
-        self, seeds: Iterable[Run], seed_kind: int, kind: int, with_prefixes: bool
+        self, seeds: Iterable[Run], seed_kind: int, kind: int, naming: bool
     ) -> Iterator[Run]:
-        """Merge the seeds with the suffixes of ``kind`` that they induce, in the seeds' order."""
+        """Pop the seeds and the suffixes of ``kind`` they induce, and give those needed next."""
         queue, tails = self._seeded_queue(seeds, seed_kind, kind)
         prefixes = _Prefixes(self._zeros(self.alphabet))
+        pushing, needed = _AFTER_RISING, _IS_VALLEY if naming else None
         if kind == _FALLING:
+            pushing, needed = _AFTER_FALLING, _IS_FALLING
             # The empty suffix precedes all others and pushes the text's last symbol.
             last = self.text[-1:]
             queue.push(claim(tails, last, np.arange(2)), np.array([len(self.text) - 1]), 0 * last)
             prefixes.open_bucket(last)
         while queue:
             rank, positions, shared = queue.pop()
-            yield positions, shared
-            before = positions - np.intp(1)
-            kinds = self.kinds.take(before)
-            wanted = kinds == _FALLING if kind == _FALLING else kinds != _FALLING
-            sources = (wanted & (before >= 0)).nonzero()[0]
-            symbols = self.text.take(before[sources])
+            marks = self.marks.take(positions)
+            given = _flagged(marks, needed) if needed else slice(None)
+            yield positions[given], shared[given]
+            sources = _flagged(marks, pushing)
+            symbols = (marks.take(sources) >> _FLAG_BITS).astype(self.text.dtype)
             order = symbols.argsort(kind="stable")
-            sources, symbols = sources[order], symbols[order].astype(np.intp)
+            sources, symbols = sources.take(order), symbols.take(order)
             bounds = group_bounds(symbols)
-            if with_prefixes:
-                lengths = prefixes.induced(rank, shared, sources, symbols, bounds)
-            else:
+            if naming:
                 lengths = np.zeros(len(sources), self.index_type)
-            queue.push(claim(tails, symbols, bounds), before[sources], lengths)
+            else:
+                lengths = prefixes.induced(rank, shared, sources, symbols, bounds)
+            queue.push(claim(tails, symbols, bounds), positions.take(sources) - 1, lengths)
 
     def _seeded_queue(
         self, seeds: Iterable[Run], seed_kind: int, kind: int
@@ -139,7 +155,7 @@ class _Level:
         """The valleys in text order, and then the end of the text."""
         starts, filled = self._zeros(self.totals[_VALLEY] + 1), 0
         for part in self.space.parts(len(self.text)):
-            found = np.flatnonzero(self.kinds[part] == _VALLEY) + part.start
+            found = _flagged(self.marks[part], _IS_VALLEY) + part.start
             starts[filled : filled + len(found)] = found
             filled += len(found)
         starts[-1] = len(self.text)
@@ -147,13 +163,15 @@ class _Level:
 
     def _names(self, starts: np.ndarray) -> tuple[np.ndarray, int]:
         """The rank of each stretch from one valley to the next, and how many ranks there are."""
+        if len(self.text) <= 2 * self.space.items:
+            return _names_in_memory(self.text, starts[:-1])
         count = len(starts) - 1
         numbers, ranks = self._zeros(len(self.text) // 2 + 1), self._zeros(count)
         for part in self.space.parts(count):
             numbers[starts[part] // 2] = np.arange(part.start, part.stop)
         unsorted = ((starts[part], np.ones_like(starts[part])) for part in self.space.parts(count))
         distinct, before, length_before = 0, len(self.text), 0
-        for positions, _ in self._only(self.induce(unsorted, with_prefixes=False), _VALLEY):
+        for positions, _ in self.induce(unsorted, naming=True):
             own = numbers[positions // 2]
             lengths = starts[own + 1] + 1 - positions
             limits = np.where(lengths == np.append(length_before, lengths[:-1]), lengths, 0)
@@ -187,11 +205,6 @@ class _Level:
             active, places = active.take(going), places.take(going)
         return reached - left
 
-    def _only(self, runs: Iterable[Run], kind: int) -> Iterator[Run]:
-        for positions, shared in runs:
-            if len(chosen := np.flatnonzero(self.kinds.take(positions) == kind)):
-                yield positions[chosen], shared[chosen]
-
     def _turned(self, runs: Iterable[Run], size: int) -> Iterator[Run]:
         """Store a sorted sequence and give it back in the opposite direction."""
         all_positions, all_shared, end = self._zeros(size), self._zeros(size + 1), size
@@ -228,7 +241,7 @@ class _Prefixes:
     ) -> np.ndarray:
         """The prefixes of the suffixes that the ``sources`` of a popped run push to ``symbols``."""
         firsts, lasts = bounds[:-1], bounds[1:] - 1
-        buckets = symbols[firsts]
+        buckets = symbols.take(firsts).astype(np.intp)
         earlier = self.pushed_at[buckets]
         self.pushed_at[buckets] = sources[lasts] + (rank + 2)
 
@@ -247,6 +260,29 @@ class _Prefixes:
         return lengths
 
 
+def _flagged(marks: np.ndarray, flag: int) -> np.ndarray:
+    return (marks & flag != 0).nonzero()[0]
+
+
+def _names_in_memory(text: np.ndarray, valleys: np.ndarray) -> tuple[np.ndarray, int]:
+    """Rank the distinct stretches as byte strings.
+
+    Each is closed by the next valley's symbol and then the greatest one, because a stretch that is
+    a prefix of another rises where the other falls.
+    """
+    closings = valleys + 2 * np.arange(len(valleys))
+    spelt = np.empty(len(text) + 2 * len(valleys), text.dtype.newbyteorder(">"))
+    is_text = np.ones(len(spelt), bool)
+    is_text[closings] = is_text[closings + 1] = False
+    spelt[is_text] = text
+    spelt[closings], spelt[closings + 1] = text.take(valleys), np.iinfo(text.dtype).max
+    bounds = np.append(closings + 2, len(spelt)) * text.itemsize
+    stretches = byte_strings(spelt.tobytes(), bounds).dictionary_encode()
+    distinct = len(stretches.dictionary)
+    ranks = (pc.rank(stretches.dictionary).to_numpy() - 1).astype(np.min_scalar_type(distinct))
+    return ranks.take(stretches.indices.to_numpy()), distinct
+
+
 def _sorted_by_doubling(names: np.ndarray) -> Run:
     """All suffixes in ascending order, by ranking prefixes of twice the length until none tie."""
     keys = np.append(names.astype(np.int64), -1)
@@ -286,5 +322,5 @@ def _joined(runs: Iterable[Run]) -> Iterator[Run]:
         if size >= _RUN_ITEMS:
             yield tuple(map(np.concatenate, zip(*waiting, strict=True)))
             waiting, size = [], 0
-    if waiting:
+    if size:
         yield tuple(map(np.concatenate, zip(*waiting, strict=True)))

@@ -47,7 +47,8 @@ class Workspace:
 
 def group_bounds(keys: np.ndarray) -> np.ndarray:
     """Where each run of equal keys starts, and then where the last one ends."""
-    edges = np.ones(len(keys) + 1, bool)
+    edges = np.empty(len(keys) + 1, bool)
+    edges[0] = edges[-1] = True
     np.not_equal(keys[1:], keys[:-1], out=edges[1:-1])
     return edges.nonzero()[0]
 
@@ -55,7 +56,7 @@ def group_bounds(keys: np.ndarray) -> np.ndarray:
 def claim(tails: np.ndarray, keys: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """Give each of the grouped keys the next free place in ``tails``, which moves on."""
     firsts, sizes = bounds[:-1], bounds[1:] - bounds[:-1]
-    groups = keys[firsts]
+    groups = keys.take(firsts).astype(np.intp)
     free = tails[groups]
     tails[groups] = free + sizes
     return (free - firsts).repeat(sizes) + np.arange(len(keys))

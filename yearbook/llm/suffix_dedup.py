@@ -54,7 +54,9 @@ def remove_repeated_bytes(
     if window < _WORD_BYTES:
         raise ValueError(f"a window needs at least {_WORD_BYTES} bytes")
     texts = corpus.identified_bytes(docs)
-    suspects = corpus.stored(_suspects(texts, window), "suspect-segments")
+    cut = per_row(partial(_segments, window=window), _SEGMENTS)("text").alias("lists")
+    with corpus.briefly_stored(texts.select("doc_id", cut), "segments") as segments:
+        suspects = corpus.stored(_suspects(segments.select("doc_id", "lists.*")), "suspects")
     shards = _shards(_contents(texts, suspects, window), window, shard_bytes)
     search = partial(_first_windows, window=window, space=Workspace(memory_items))
     firsts = shards.mapInArrow(search, "doc_id long, start long, windows long")
@@ -70,10 +72,8 @@ def remove_repeated_bytes(
     return marked.select("doc_id", result.alias("result")).select("doc_id", "result.*")
 
 
-def _suspects(texts: DataFrame, window: int) -> DataFrame:
+def _suspects(lists: DataFrame) -> DataFrame:
     """Per document, the segments whose anchor occurs more than once in the corpus."""
-    cut = per_row(partial(_segments, window=window), _SEGMENTS)("text")
-    lists = texts.select("doc_id", cut.alias("lists")).select("doc_id", "lists.*")
     segments = lists.select("doc_id", F.inline(F.arrays_zip("start", "windows", "anchor")))
     counts = lists.select(F.explode("anchor").alias("anchor")).groupBy("anchor").count()
     repeated = splittable(counts.where(F.col("count") > 1).select("anchor"))
@@ -195,9 +195,17 @@ def _remove(text: bytes, *segments: np.ndarray, window: int) -> tuple:
     suspect_starts, suspect_windows, first_starts, first_windows = segments
     if not len(suspect_starts):
         return len(text), [], text
-    suspect = covered_by(suspect_starts, suspect_starts + suspect_windows, len(text))
-    first = covered_by(first_starts, first_starts + first_windows, len(text))
-    starts, ends = runs(suspect & ~first)
-    removed = covered_by(starts, ends + window - 1, len(text))
-    kept = np.frombuffer(text, np.uint8)[~removed].tobytes()
-    return len(text), list(zip(*runs(removed), strict=True)), kept
+    # First windows lie within suspect ones, so what is left starts and ends at unpaired edges.
+    ends = suspect_starts + suspect_windows, first_starts + first_windows
+    edges = np.sort(np.concatenate((suspect_starts, first_starts, *ends)))
+    bounds = group_bounds(edges)
+    unpaired = edges[bounds[:-1][(bounds[1:] - bounds[:-1]) % 2 == 1]].tolist()
+    cuts = [0]
+    for start, end in zip(unpaired[::2], unpaired[1::2], strict=True):
+        if len(cuts) > 1 and start <= cuts[-1]:
+            cuts[-1] = end + window - 1
+        else:
+            cuts += start, end + window - 1
+    kept = map(slice, cuts[::2], [*cuts[1::2], None])
+    spans = list(zip(cuts[1::2], cuts[2::2], strict=True))
+    return len(text), spans, b"".join(text[part] for part in kept)
