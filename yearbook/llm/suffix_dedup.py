@@ -29,6 +29,9 @@ from yearbook.llm.spill import Workspace, group_bounds, mapped, spill_file
 from yearbook.operators.skew import splittable
 from yearbook.runtime import broadcast_if_small, observed
 
+# A shard is a partition. Beyond this many, shards outgrow memory instead of multiplying.
+MAX_SHARDS = 1 << 17
+
 _WORD_BYTES = 8
 _WINDOWS_AT_ONCE = 1 << 16
 
@@ -120,7 +123,7 @@ def _shards(segments: DataFrame, window: int, shard_bytes: int) -> DataFrame:
     windows = windows.withColumn("anchor", F.xxhash64("content"))
     routed = segments.join(crowded, "anchor", "left_anti").unionByName(_earliest_copies(windows))
     cores = segments.sparkSession.sparkContext.defaultParallelism
-    count = max(ceil((total.get["bytes"] or 0) / shard_bytes), cores)
+    count = min(max(ceil((total.get["bytes"] or 0) / shard_bytes), cores), MAX_SHARDS)
     dealt = routed.repartition(count, "anchor").drop("anchor")
     return dealt.sortWithinPartitions("doc_id", "start")
 
