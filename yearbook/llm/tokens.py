@@ -14,6 +14,7 @@ from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
 from yearbook.functions.batches import values
+from yearbook.llm.arrays import byte_strings
 
 _CACHED_WORDS = 400_000
 _WORDS_AT_ONCE = 64
@@ -69,7 +70,7 @@ class Encoder:
     def _by_words(self, texts: Sequence[bytes]) -> list[bytes]:
         joined, bounds = _joined(texts)
         cuts = _word_cuts(joined, bounds)
-        words = _pieces(joined, cuts).dictionary_encode()
+        words = byte_strings(joined, cuts).dictionary_encode()
         _, offsets, data = self._cached(values(words.dictionary)).take(words.indices).buffers()
         places = np.frombuffer(offsets, np.int64)[np.searchsorted(cuts, bounds)]
         return [data[start:end].to_pybytes() for start, end in pairwise(places.tolist())]
@@ -93,7 +94,7 @@ class Encoder:
         starts_text[::_WORDS_AT_ONCE] = True
         ids = self._ids([joined[a:b].decode() for a, b in pairwise(bounds[starts_text].tolist())])
         ends = np.searchsorted(self._token_bytes[ids].cumsum(), bounds, "right")
-        return _pieces(ids.tobytes(), ends * self.dtype.itemsize)
+        return byte_strings(ids.tobytes(), ends * self.dtype.itemsize)
 
     def _ids(self, texts: list[str]) -> np.ndarray:
         encode = partial(self.tokenizer.encode_batch_fast, add_special_tokens=False)
@@ -106,11 +107,6 @@ def _joined(texts: Sequence[bytes]) -> tuple[bytes, np.ndarray]:
     return b"".join(texts), np.cumsum([0, *map(len, texts)])
 
 
-def _pieces(data: bytes, bounds: np.ndarray) -> pa.Array:
-    buffers = [None, pa.py_buffer(bounds), pa.py_buffer(data)]
-    return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)
-
-
 def _among(data: bytes, members: bytes) -> np.ndarray:
     return np.frombuffer(data.translate(bytes(byte in members for byte in range(256))), bool)
 
