@@ -29,8 +29,11 @@ def data_dir(spark, tmp_path_factory) -> str:
     return str(path)
 
 
-def test_exactly_the_clean_documents_are_packed(spark, data_dir):
-    pieces = corpus_pipeline.run(spark, data_dir)
+def test_the_command_packs_exactly_the_clean_documents(spark, data_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "build_session", lambda: spark)
+    monkeypatch.setattr("sys.argv", ["corpus_pipeline.py", data_dir, str(tmp_path / "packed")])
+    corpus_pipeline.main()
+    pieces = spark.read.parquet(str(tmp_path / "packed"))
     assert_rows(pieces.select("doc_id").distinct(), [row[:1] for row in CLEAN])
 
 
