@@ -7,9 +7,9 @@ import random
 import numpy as np
 import pytest
 
-from tests.llm.corpora import table_rows, with_clashing_columns
-from tests.support import assert_rows, frame, rows_of
-from yearbook.llm import queries
+from tests.llm.corpora import with_clashing_columns
+from tests.support import assert_rows, assert_same, frame, rows_of, run_sql
+from yearbook.llm import queries, queries_sql
 from yearbook.llm.queries import SPAM_WORDS, URL_RULES
 from yearbook.llm.url_filter import host_links, host_scores, judge_urls, seed_hosts
 
@@ -91,6 +91,7 @@ def test_no_pages(spark):
 
 def test_the_query_judges_every_page(spark, sample_data):
     result = queries.url_verdicts(spark, sample_data)
-    assert_rows(result.select("page_id"), table_rows(sample_data, "pages", "page_id"))
+    expected = run_sql(sample_data, queries_sql.FITTING_URL_RULES)
+    assert_same(result.select("page_id", "host", "path", "rule"), expected)
     ruled = set(rows_of(result.select("rule", "verdict").dropna()))
     assert ruled and ruled <= {(str(rule), rule.verdict) for rule in URL_RULES}

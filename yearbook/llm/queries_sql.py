@@ -34,3 +34,19 @@ SELECT doc_id, len(words) AS n_words, len(words) - coalesce(size, 0) AS n_remove
     sha256(coalesce(text, '')) AS kept_sha256
 FROM split LEFT JOIN kept USING (doc_id)
 """
+
+# The columns of the URL verdicts that do not depend on the link graph.
+FITTING_URL_RULES = """
+WITH rules(rule_host, rule_path) AS (
+    VALUES ('net', '/'), ('example.net', '/en/'), ('example.com', '/de/'), ('org', '/fr/')
+), urls AS (
+    SELECT page_id, regexp_extract(coalesce(url, ''), '://[^/?#]*([^?#]*)', 1) AS path,
+        translate(regexp_extract(coalesce(url, ''), '://([^/?#]*)', 1),
+            'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS host
+    FROM pages
+)
+SELECT page_id, host, path, arg_max(rule_host || rule_path, length(rule_host || rule_path)) AS rule
+FROM urls LEFT JOIN rules
+    ON (host = rule_host OR ends_with(host, '.' || rule_host)) AND starts_with(path, rule_path)
+GROUP BY ALL
+"""
