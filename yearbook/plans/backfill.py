@@ -43,17 +43,19 @@ def backfill(
     lake.create_warehouse()
     done = set(map(date.fromisoformat, lake.warehouse.version().marks.get(name, "").split()))
     cleaned = cleaning.with_keys(cleaning.clean(records, "ingest_date"), "ingest_date")
-    cleaned = constraints.fit_to_limits(cleaned, STAGING)
-    accepted, rejected = _judge_days(cleaned)
+    cleaned, day = constraints.fit_to_limits(cleaned, STAGING), F.col("ingest_date")
+    new, rejected = _judge_days(cleaned.where(~day.isin(done)))
+    ahead = {each for each in done if each > min(new, default=date.max)}
+    replayable, _ = _judge_days(cleaned.where(day.isin(ahead)))
 
-    last_fixed = max(done - accepted, default=date.min)
-    skipped = {new for new in accepted - done if new < last_fixed}
+    last_fixed = max(ahead - replayable, default=date.min)
+    skipped = {each for each in new if each < last_fixed}
     for late in sorted(skipped):
         log.warning("the batch of %s is skipped: %s cannot be replayed after it", late, last_fixed)
-    first = min(accepted - done - skipped, default=date.max)
-    pending = sorted(each for each in accepted if each >= first)
+    first = min(new - skipped, default=date.max)
+    pending = sorted(each for each in new | replayable if each >= first)
     if pending:
-        rows = materialize(cleaned.where(F.col("ingest_date") >= first), "backfill", "ingest_date")
+        rows = materialize(cleaned.where(day.isin(pending)), "backfill", "ingest_date")
         earlier = sorted(each for each in done if each < first)
         for start in range(0, len(pending), days_per_version):
             end = start + days_per_version
