@@ -89,6 +89,11 @@ class Archive:
     def _blank_files(self) -> DataFrame:
         """Spark reads no row from a file of no bytes, a failed upload. The executors find those."""
         spark, uri = self.root.spark, _arrow_uri(self.root)
+        try:
+            FileSystem.from_uri(uri)
+        except (OSError, pa.ArrowException) as cause:
+            log.warning("files of no bytes cannot be listed in %s: %s", self.root, cause)
+            return spark.createDataFrame([], "uri string, content string")
         folders = spark.range(0, 1, 1, 1).mapInArrow(partial(_branches, uri), "folder string")
         dealt = folders.repartition(spark.sparkContext.defaultParallelism, "folder")
         names = dealt.mapInArrow(partial(_blank_snapshots, uri), "name string")
