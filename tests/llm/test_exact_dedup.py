@@ -55,6 +55,7 @@ def test_state_outlives_restarts_and_replays(spark, folder, tmp_path):
     stream = deliver(deduplicator, inbox, "second", late)
     (state,) = stream.lastProgress.stateOperators
     assert any(metric.startswith("rocksdb") for metric in state.customMetrics)
+    assert stream._jsq.explainInternal(False).count("FileScan") == 1
 
     # As if the application had stopped just before it noted the batch as done.
     for mark in (tmp_path / "home/checkpoint/commits").glob("*1*"):

@@ -62,8 +62,9 @@ class Deduplicator:
         reader = spark.readStream.schema(_DOCUMENTS).option("maxBytesPerTrigger", self.batch_bytes)
         texts = _located(reader.parquet(source)).where(F.col("doc_id").isNotNull())
         digest = self.digest(F.col("text")).cast("string").alias("digest")
-        # Both branches below read this exchange, so the texts are scanned and hashed once.
-        arrivals = texts.select(digest, "doc_id", "locator").repartition("locator")
+        entry = F.struct(digest, "doc_id", "locator").alias("entry")
+        # As one struct, both branches below share this exchange, so the texts are hashed once.
+        arrivals = texts.select(entry).repartition("entry").select("entry.*")
         # The time is that of the batch, so a later document never displaces a witness.
         timed = arrivals.withColumn("arrived", F.current_timestamp())
         earliest = F.min(F.struct("arrived", "doc_id", "locator")).alias("witness")
