@@ -13,9 +13,11 @@ is in a million documents forms no pairs. Windows are compared by 128-bit finger
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import xxhash
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -54,7 +56,9 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
         raise ValueError("a window needs at least one word")
     cover = _Cover(window, max(period for period in COVERS if 3 * period <= 2 * window + 1))
     texts = corpus.identified_bytes(docs)
-    shared = corpus.stored(_shared_anchors(texts, cover), "shared-anchors")
+    hashes = per_row(cover.anchors, "array<long>")("text").alias("anchors")
+    with corpus.briefly_stored(texts.select("doc_id", hashes), "anchors") as anchors:
+        shared = corpus.stored(_shared_anchors(anchors), "shared-anchors")
     firsts = corpus.stored(_first_windows(texts.join(shared, "doc_id"), cover), "first-windows")
     marked = texts.join(shared, "doc_id", "left").join(firsts, "doc_id", "left")
     result = per_row(cover.remove, _RESULT)("text", "shared", "firsts")
@@ -62,10 +66,9 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
     return removed.withColumn("text", F.col("text").cast("string"))
 
 
-def _shared_anchors(texts: DataFrame, cover: _Cover) -> DataFrame:
+def _shared_anchors(lists: DataFrame) -> DataFrame:
     """Per document, the numbers of its anchors that another document has too."""
-    hashes = per_row(cover.anchors, "array<long>")("text")
-    anchors = texts.select("doc_id", F.posexplode(hashes).alias("number", "anchor"))
+    anchors = lists.select("doc_id", F.posexplode("anchors").alias("number", "anchor"))
     spread = anchors.groupBy("anchor").agg((F.min("doc_id") < F.max("doc_id")).alias("is_shared"))
     shared = splittable(spread.where("is_shared").select("anchor"))
     hits = anchors.join(shared, "anchor", "left_semi")
@@ -94,10 +97,10 @@ class _Cover:
         words = text.split()
         if len(words) < self.window:
             return np.empty(0, np.int64)
-        hashes = sliding(_word_hashes(words)[:, 0], self.window - self.period + 1, chain_hash)
-        count = (len(hashes) // self.period + 1) * len(COVERS[self.period])
+        candidates = sliding_window_view(_word_hashes(words)[:, 0], len(self._weights))
+        count = (len(candidates) // self.period + 1) * len(COVERS[self.period])
         positions = self._positions(np.arange(count))
-        return hashes[positions[positions < len(hashes)]].view(np.int64)
+        return (candidates[positions[positions < len(candidates)]] @ self._weights).view(np.int64)
 
     def extensions(self, text: bytes, shared: np.ndarray) -> tuple[np.ndarray, ...]:
         starts, fingerprints = self._extended(text.split(), shared)
@@ -116,6 +119,12 @@ class _Cover:
         kept = (b" ".join(words[start:end]) for start, end in zip(*runs(~removed), strict=True))
         return len(words), list(zip(*runs(removed), strict=True)), b" ".join(kept)
 
+    @cached_property
+    def _weights(self) -> np.ndarray:
+        """One odd multiplier for each word of an anchor."""
+        places = [b"%d" % place for place in range(self.window - self.period + 1)]
+        return _word_hashes(places)[:, 1] | np.uint64(1)
+
     def _positions(self, numbers: np.ndarray) -> np.ndarray:
         residues = np.array(COVERS[self.period])
         return numbers // len(residues) * self.period + residues[numbers % len(residues)]
