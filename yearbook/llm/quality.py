@@ -112,7 +112,9 @@ def _fit(rows: DataFrame, sample_rows: int) -> QualityModel:
 
 
 def _sample(rows: DataFrame, size: int) -> np.ndarray:
-    chosen = rows.orderBy(F.xxhash64("doc_id", "features")).limit(size).select("features")
+    """Up to ``size`` rows. They are thinned first, or every task would send that many."""
+    lot = F.pmod(F.xxhash64("doc_id", "features"), F.lit(max(rows.count(), 1)))
+    chosen = rows.where(lot < size + 100).orderBy(lot, "features").limit(size).select("features")
     return np.array([described for (described,) in chosen.collect()]).reshape(-1, _FEATURES)
 
 
