@@ -5,12 +5,13 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 from datetime import datetime, time
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from yearbook.functions.dates import clock_time
 from yearbook.operators import cleaning, countries, star
-from yearbook.runtime import broadcast_if_small
+from yearbook.runtime import broadcast_if_small, concurrently
 from yearbook.schemas import DIM_COUNTRY, FACT, Star, Table
 from yearbook.sources.staging import Staging
 from yearbook.sources.warehouse import StarChange, Warehouse
@@ -42,7 +43,8 @@ def load_staged(warehouse: Warehouse, staging: Staging, load_time: datetime) ->
 
 def load(change: StarChange, incoming: Star, marks: dict[str, str] | None = None) -> LoadReport:
     """Merge incoming rows into the star. The dimensions go first: they are cheap to reject."""
-    write_dimensions(change, incoming)
+    dimensions = partial(write_dimensions, change, incoming)
+    concurrently(change.warehouse.spark, dimensions, lambda: change.last_id)
     write_facts(change, incoming[FACT])
     return _publish(change, marks)
 

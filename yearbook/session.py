@@ -17,6 +17,8 @@ SETTINGS = {
     # A load is dozens of short stages. These let them share compiled code instead of rebuilding it.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
+    # Noting the Python line of every column expression takes longer than building it.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
