@@ -7,7 +7,7 @@ import pytest
 
 from tests.llm.corpora import ODD_ROWS, documents, odd_documents, prose, sample_rows, table_rows
 from tests.support import assert_rows, frame, rows_of
-from yearbook.llm import queries
+from yearbook.llm import corpus, queries
 from yearbook.llm.decontamination import decontaminate, find_leaks, normalised
 
 ITEMS = "item_id long, text string"
@@ -62,16 +62,33 @@ def test_an_item_split_over_two_documents_is_in_neither(spark):
     assert_rows(find_leaks(docs, frame(spark, ITEMS, [(0, item)])), [(1, []), (2, [])])
 
 
-def test_odd_rows_and_items(spark):
+@pytest.mark.parametrize("block_bytes", [10**6, 1])
+def test_odd_rows_and_items(spark, block_bytes):
     shouted = prose(4, 90)[50:250].upper().replace(" ", "\n ")
     rows = [(1, shouted), (1, shouted), (2, None), (3, " "), (None, prose(7, 70))]
     items, expected = frame(spark, ITEMS, rows), brute_force(ODD_ROWS, rows, 0.1)
-    assert_rows(find_leaks(odd_documents(spark), items), expected)
-    clean = decontaminate(odd_documents(spark), items)
+    assert_rows(find_leaks(odd_documents(spark), items, block_bytes=block_bytes), expected)
+    clean = decontaminate(odd_documents(spark), items, block_bytes=block_bytes)
     assert clean.columns == odd_documents(spark).columns
     assert_rows(clean.select("doc_id"), [(doc_id,) for doc_id, found in expected if not found])
 
 
+def test_further_blocks_store_their_matches_and_not_the_corpus(spark, monkeypatch):
+    store, sizes = corpus.stored, []
+
+    def counting(rows, label):
+        copy = store(rows, label)
+        sizes.append(copy.count())
+        return copy
+
+    monkeypatch.setattr(corpus, "stored", counting)
+    items = [(number, prose(number, 30)) for number in range(3)]
+    rows = list(enumerate([items[2][1]] * 50 + [prose(9, 30)] * 50))
+    clean = decontaminate(documents(spark, rows), frame(spark, ITEMS, items), block_bytes=1)
+    assert_rows(clean, rows[50:])
+    assert sizes == [0, 1]
+
+
 def test_empty_tables(spark):
     assert find_leaks(documents(spark, []), frame(spark, ITEMS, [(1, "item")])).isEmpty()
     assert_rows(find_leaks(documents(spark, [(1, "text")]), frame(spark, ITEMS, [])), [(1, [])])

@@ -26,6 +26,8 @@ from pyspark.sql import functions as F
 from yearbook.functions.batches import per_chunk, values
 from yearbook.llm import corpus
 from yearbook.llm.arrays import expand
+from yearbook.operators.merge import union_all
+from yearbook.runtime import broadcast_if_small
 
 MATCHES = "array<struct<distance: int, item_id: long>>"
 ERROR_RATE = 0.1
@@ -46,7 +48,7 @@ def find_leaks(
 
     ``items`` has an integer ``item_id`` and a ``text``. An item of n bytes matches if some stretch
     of the document is within ``error_rate * n`` edits of it. Items are broadcast in blocks of
-    ``block_bytes``, each block costs one pass over the documents, and nothing is shuffled.
+    ``block_bytes``. Each block costs one pass over the documents, and stores only its matches.
 
     Every row is judged by itself, so repeated rows and null ids are kept. A null or empty text
     has no matches, a null or blank item matches nothing, and a repeated item is listed once.
@@ -75,19 +77,32 @@ def _with_matches(
 ) -> DataFrame:
     if not 0 <= error_rate < 1:
         raise ValueError("the error rate must be at least 0 and below 1")
-    marked = docs.select(F.struct("*").alias("row"), F.array().cast(MATCHES).alias("matches"))
-    for number, block in enumerate(_blocks(items, block_bytes)):
-        if number:
-            marked = corpus.stored(marked, "leaks")
-        found = _search(docs, block, error_rate)
-        marked = marked.withColumn("matches", F.concat("matches", found))
-    return marked
+    nothing = F.array().cast(MATCHES)
+    searches = (_search(docs, block, error_rate) for block in _blocks(items, block_bytes))
+    row, found = F.struct("*").alias("row"), next(searches, nothing).alias("matches")
+    others = [_leaking_texts(docs, search) for search in searches]
+    if not others:
+        return docs.select(row, found)
+    more = union_all(others).groupBy("digest").agg(F.collect_list("match").alias("more"))
+    marked = docs.select(row, found, _digest()).join(broadcast_if_small(more), "digest", "left")
+    return marked.select("row", F.concat("matches", F.coalesce("more", nothing)).alias("matches"))
+
+
+def _leaking_texts(docs: DataFrame, search: Column) -> DataFrame:
+    """Each ``match`` of one block with the ``digest`` of its text, once for all copies."""
+    found = docs.select(_digest(), search.alias("matches"))
+    matches = found.select("digest", F.explode("matches").alias("match"))
+    return corpus.stored(matches.distinct(), "leaks")
+
+
+def _digest() -> Column:
+    return F.sha2(corpus.text(), 256).alias("digest")
 
 
 def _search(docs: DataFrame, block: list[tuple[int, bytes]], error_rate: float) -> Column:
     shipped = docs.sparkSession.sparkContext.broadcast(block)
     search = per_chunk(lambda: _Matcher(shipped.value, error_rate).search, MATCHES)
-    return search(F.col("row.text").cast("string"))
+    return search(corpus.text())
 
 
 def _blocks(items: DataFrame, block_bytes: int) -> Iterator[list[tuple[int, bytes]]]:
