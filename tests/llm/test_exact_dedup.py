@@ -5,6 +5,8 @@ import re
 from collections import defaultdict
 
 import pyarrow.parquet as pq
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests.llm.corpora import DOCUMENTS, ODD_ROWS, documents, odd_documents
@@ -67,6 +69,26 @@ def test_state_outlives_restarts_and_replays(spark, folder, tmp_path):
     assert witnesses == {10: 10, 11: 10, 3: 10, 12: 12, 20: 12, 13: 13, 21: 21}
 
 
+@pytest.mark.parametrize("max_named_files", [1000, 1])
+def test_few_copies_among_many_files(spark, folder, tmp_path, max_named_files):
+    rows, inbox = [(number, f"text {number % 38}") for number in range(41)], tmp_path / "in box"
+    inbox.mkdir()
+    for row in rows[:39]:
+        pq.write_table(arrow_table(DOCUMENTS, [row]), inbox / f"{row[0]}.parquet")
+    deduplicator = Deduplicator(folder / "home", max_named_files=max_named_files)
+    deliver(deduplicator, inbox, "first", rows[39:40])
+    deliver(deduplicator, inbox, "second", rows[40:])
+    assert_rows(deduplicator.groups(), brute_force(rows))
+
+
+def test_a_witness_that_is_gone_stops_the_stream(spark, folder, tmp_path):
+    deduplicator, inbox = Deduplicator(folder / "home"), tmp_path / "inbox"
+    deliver(deduplicator, inbox, "first", [(1, "a"), (2, "b")])
+    pq.write_table(arrow_table(DOCUMENTS, [(1, "a")]), inbox / "first.parquet")
+    with pytest.raises(StreamingQueryException, match="gone from .*first.parquet"):
+        deliver(deduplicator, inbox, "second", [(3, "b")])
+
+
 def test_colliding_digests_are_told_apart_by_their_bytes(spark, folder, tmp_path):
     early, late = [(1, "aa"), (2, "bb"), (3, "aa")], [(4, "bb"), (5, "cc"), (6, "aa")]
     deduplicator = Deduplicator(folder / "home", digest=F.length)

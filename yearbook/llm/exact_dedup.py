@@ -3,7 +3,8 @@
 For every digest ever seen, state in RocksDB retains a witness: the id of the first document with
 that digest, and the file and row where its text is. There is no watermark, so nothing expires and
 a copy is recognised however late it comes. A digest alone is never trusted: on a hit, both texts
-are fetched by their locators and compared in full. Source files must therefore stay in place.
+are fetched by their locators and compared in full. Source files must therefore stay in place; a
+text that is no longer there stops the stream.
 
 Texts are equal if they are identical once each run of ASCII white space is one space. A null text
 is empty. Rows without an id are left out, and a row that repeats an id and its text counts once.
@@ -14,6 +15,7 @@ from __future__ import annotations
 import re
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -49,12 +51,14 @@ def sha256(text: Column) -> Column:
 class Deduplicator:
     """A stream whose state and ledger live in ``home``, where a restart finds them.
 
-    ``digest`` may be any function of the text. A weak one costs time, but not correctness.
+    ``digest`` may be any function of the text. A weak one costs time, but not correctness. A batch
+    opens just the files with a hit, or if those are over ``max_named_files``, the whole source.
     """
 
     home: Folder
     digest: Callable[[Column], Column] = sha256
     batch_bytes: int = 256 * 1024**3
+    max_named_files: int = 1000
 
     def start(self, source: str, every: str | None = None) -> StreamingQuery:
         """Follow a folder or pattern of files: at an interval, or until those present are done."""
@@ -71,7 +75,8 @@ class Deduplicator:
         state = timed.groupBy("digest").agg(earliest)
         witnesses = state.select("digest", "witness.doc_id", "witness.locator", F.lit(True))
         sightings = arrivals.withColumn("is_witness", F.lit(False)).union(witnesses)
-        writer = sightings.writeStream.outputMode("update").foreachBatch(self._record)
+        writer = sightings.writeStream.outputMode("update")
+        writer = writer.foreachBatch(partial(self._record, source))
         with default_settings(spark, _BOUNDED_STATE):
             return control.start(writer, self.home, every)
 
@@ -99,7 +104,7 @@ class Deduplicator:
         grouped = members.join(splittable(groups), "content")
         return grouped.select("doc_id", "keep_id", "group_size", kept, "digest")
 
-    def _record(self, batch: DataFrame, _: int) -> None:
+    def _record(self, source: str, batch: DataFrame, _: int) -> None:
         """Check a batch's hits against their witnesses and append its documents to the ledger."""
         with working_folder(self.home.spark, "dedup-batch") as work:
             sightings = _through(batch, work / "sightings")
@@ -110,15 +115,22 @@ class Deduplicator:
             arrivals = _through(arrivals, work / "arrivals")
             hits = arrivals.where(F.col("locator") != F.col("witness"))
             wanted = hits.select(F.explode(F.array("locator", "witness")).alias("locator"))
-            texts = _through(_fetched(wanted.distinct()), work / "texts")
-            pairs = hits.join(texts, "locator").join(texts.toDF("witness", "original"), "witness")
-            differs = F.col("text") != F.col("original")
-            checked = pairs.withColumn("collision", F.when(differs, F.col("text")))
+            texts = _through(self._fetched(source, wanted.distinct()), work / "texts")
             firsts = arrivals.where(F.col("locator") == F.col("witness"))
-            entries = checked.unionByName(firsts, allowMissingColumns=True)
+            entries = _compared(hits, texts).unionByName(firsts, allowMissingColumns=True)
             entries = entries.select("doc_id", "digest", "witness_id", "collision")
             entries.write.mode("append").parquet((self.home / "ledger").uri)
 
+    def _fetched(self, source: str, locators: DataFrame) -> DataFrame:
+        """The ``text`` at each ``locator``."""
+        files = locators.select("locator.file_path").distinct().take(self.max_named_files + 1)
+        if not files:
+            return locators.withColumn("text", F.lit(""))
+        named = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(uri)) for (uri,) in files]
+        paths = named if len(named) <= self.max_named_files else [source]
+        texts = _located(self.home.spark.read.schema(_DOCUMENTS).parquet(*paths))
+        return texts.join(broadcast_if_small(locators), "locator", "left_semi").drop("doc_id")
+
 
 def copy_groups_in_files(spark: SparkSession, source: str) -> DataFrame:
     """The ``Deduplicator.groups`` of the files that a folder or pattern holds now."""
@@ -142,15 +154,15 @@ def _located(files: DataFrame) -> DataFrame:
     return files.select("doc_id", locator, tidy)
 
 
-def _fetched(locators: DataFrame) -> DataFrame:
-    """The ``text`` at each ``locator``. Only the files that are named are opened."""
-    spark = locators.sparkSession
-    uris = [uri for (uri,) in locators.select("locator.file_path").distinct().collect()]
-    if not uris:
-        return locators.withColumn("text", F.lit(""))
-    paths = (re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(uri)) for uri in uris)
-    texts = _located(spark.read.schema(_DOCUMENTS).parquet(*paths))
-    return texts.join(broadcast_if_small(locators), "locator", "left_semi").drop("doc_id")
+def _compared(hits: DataFrame, texts: DataFrame) -> DataFrame:
+    """Add ``collision``: a hit's own text, if that differs from its witness's."""
+    originals = texts.toDF("witness", "original")
+    pairs = hits.join(texts, "locator", "left").join(originals, "witness", "left")
+    text, original = F.col("text"), F.col("original")
+    lost = F.when(text.isNull(), F.col("locator")).when(original.isNull(), F.col("witness"))
+    failure = F.raise_error(F.concat(F.lit("a text is gone from "), lost["file_path"]))
+    collision = F.when(lost.isNotNull(), failure).when(text != original, text)
+    return pairs.withColumn("collision", collision)
 
 
 def _through(rows: DataFrame, folder: Folder) -> DataFrame:
