@@ -76,6 +76,19 @@ def test_the_search_finds_every_pair_among_skewed_fingerprints(spark, distance,
     assert set(rows_of(close_pairs(fingerprints(spark, values), distance, partitions))) == expected
 
 
+@pytest.mark.parametrize(("partitions", "max_bucket"), [(None, 10), (2, 1)])
+def test_crowded_buckets_are_looked_up_and_lose_no_pair(spark, partitions, max_bucket):
+    rng = random.Random(1)
+    centres = [rng.getrandbits(64)] * 20 + [rng.getrandbits(64) for _ in range(20)]
+    flips = (sum(1 << bit for bit in rng.sample(range(64), rng.randrange(5))) for _ in range(1500))
+    values = {rng.choice(centres) ^ flip for flip in flips}
+    close = ((a, b) for a, b in combinations(values, 2) if (a ^ b).bit_count() <= 2)
+    expected = {tuple(sorted(map(signed, pair), reverse=True)) for pair in close}
+    pairs = close_pairs(fingerprints(spark, values), 2, partitions, max_bucket)
+    assert "lookups" in pairs._jdf.queryExecution().toString()
+    assert set(rows_of(pairs)) == expected
+
+
 def test_correlated_bits_share_a_partition_that_is_then_skipped(spark):
     rng = random.Random(0)
     locked = sum(1 << bit for bit in range(0, 64, 3))

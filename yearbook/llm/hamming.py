@@ -6,6 +6,10 @@ partition. Any such thresholds find everything, so each fingerprint takes those
 it skips a partition where its bits are common, and searches wider where they are rare. Grouping
 correlated bits makes partitions differ in that way. See Qin et al., "GPH: Similarity Search in
 Hamming Space" (2018).
+
+A large family of near copies can crowd its bucket on every partition. Such a bucket is never
+compared: a probe instead looks up each fingerprint that could be close and in it. That finds the
+same pairs at a fixed cost a probe, spread over all tasks.
 """
 
 from __future__ import annotations
@@ -21,20 +25,29 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from yearbook.runtime import broadcast_if_small
+
 BITS = 64
 
 # Shuffling one probe costs about as much as comparing this many pairs.
 _PROBE_COST = 16
 # Candidate counts are estimated from exact histograms of at most this many bits each.
 _SLICE_BITS = 11
+_BUCKET = ["partition", "key"]
 
 
-def close_pairs(fingerprints: DataFrame, distance: int, partitions: int | None = None) -> DataFrame:
+def close_pairs(
+    fingerprints: DataFrame,
+    distance: int,
+    partitions: int | None = None,
+    max_bucket: int | None = None,
+) -> DataFrame:
     """Each ``fingerprint`` with every ``lesser`` one at most ``distance`` bits away.
 
     The input is a stored table of distinct fingerprints, so each has a bounded number of partners.
-    A pair comes once for every partition that finds it. The number of ``partitions`` changes only
-    the cost, and by default follows from the number of fingerprints.
+    A pair comes once for every partition that finds it. The other arguments change only the cost.
+    By default, the number of ``partitions`` follows from the number of fingerprints, and a bucket
+    is compared up to the size ``max_bucket`` from which looking up is cheaper.
     """
     plan = plan_search(fingerprints, distance, partitions)
     probes = fingerprints.mapInArrow(plan.probes, "partition int, key long, fingerprint long")
@@ -44,7 +57,15 @@ def close_pairs(fingerprints: DataFrame, distance: int, partitions: int | None =
     index = fingerprints.select(entries, F.col("fingerprint").alias("lesser"))
     differing = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("lesser")))
     verified = (F.col("lesser") < F.col("fingerprint")) & (differing <= distance)
-    return probes.join(index, ["partition", "key"]).where(verified).select("fingerprint", "lesser")
+    is_crowded = F.col("count") > (max_bucket or plan.lookup_cost())
+    crowded = broadcast_if_small(index.groupBy(_BUCKET).count().where(is_crowded).select(_BUCKET))
+    candidates = probes.join(index.join(crowded, _BUCKET, "left_anti"), _BUCKET)
+    compared = candidates.where(verified).select("fingerprint", "lesser")
+    if crowded.isEmpty():
+        return compared
+    diverted = probes.join(crowded, _BUCKET, "left_semi")
+    possible = diverted.mapInArrow(plan.lookups, "fingerprint long, lesser long")
+    return compared.unionByName(possible.join(fingerprints.toDF("lesser"), "lesser", "left_semi"))
 
 
 @dataclass(frozen=True)
@@ -83,6 +104,32 @@ class SearchPlan:
                         columns = [numbers, keys.view(np.int64), asking.view(np.int64)]
                         yield pa.record_batch(columns, ["partition", "key", "fingerprint"])
 
+    def lookups(self, probes: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """For each probe, every lesser value with the probe's key that is within the distance."""
+        for batch in probes:
+            fingerprints, keys = _unsigned(batch), batch["key"].to_numpy().view(np.uint64)
+            for number, bits in enumerate(self.partitions):
+                here = batch["partition"].to_numpy() == number
+                yield from self._lesser_values(fingerprints[here], keys[here], bits)
+
+    def _lesser_values(
+        self, fingerprints: np.ndarray, keys: np.ndarray, bits: Sequence[int]
+    ) -> Iterator[pa.RecordBatch]:
+        nearest = fingerprints & ~_mask(bits) | keys
+        spare = self.distance - np.bitwise_count(nearest ^ fingerprints).astype(int)
+        for radius in range(spare.max(initial=-1) + 1):
+            asking, centres = fingerprints[spare >= radius].view(np.int64), nearest[spare >= radius]
+            for flipped in combinations(set(range(BITS)) - set(bits), radius):
+                others = (centres ^ _mask(flipped)).view(np.int64)
+                lesser = others < asking
+                yield pa.record_batch([asking[lesser], others[lesser]], ["fingerprint", "lesser"])
+
+    def lookup_cost(self) -> int:
+        """The most that one probe's ``lookups`` cost, in comparisons."""
+        outside = BITS - min(map(len, self.partitions))
+        values = sum(comb(outside, radius) for radius in range(self.distance + 1))
+        return min(_PROBE_COST * values, np.iinfo(np.int64).max)
+
 
 def plan_search(
     fingerprints: DataFrame, distance: int, partitions: int | None = None
