@@ -43,6 +43,7 @@ def tables() -> dict[schemas.Table, list[tuple]]:
         schemas.RAW_OBSERVATIONS: _raw(chance),
         schemas.API_PAGES: _pages(),
         schemas.SNAPSHOT_FILES: _files(),
+        schemas.OVERLAP_FILES: _later_files(),
         schemas.STAGING: _staged(chance),
         schemas.FACT: _facts(chance),
         schemas.DIM_COUNTRY: [
@@ -202,3 +203,12 @@ def _files() -> list[tuple]:
     damaged += ["{}", "null", "[1]", "[{}, null]"]
     files |= {path(f"damaged{number}", "02"): text for number, text in enumerate(damaged)}
     return [(name, datetime(2024, 12, 1), text) for name, text in files.items()]
+
+
+def _later_files() -> list[tuple]:
+    mixed = json.dumps([record(indicator=name) for name in ("GDP", "POP", "POP", "GONE", None)])
+    contents = {29: mixed, 30: mixed, 28: mixed, 32: mixed, 31: mixed[:-9], 27: "[]"}
+    return [
+        (f"raw/a/year=2024/month=12/day={day}/data.json", datetime(2025, 1, 3), text)
+        for day, text in contents.items()
+    ]

@@ -2,6 +2,7 @@
 
 import json
 import math
+from datetime import date
 from decimal import Decimal
 from pathlib import Path
 
@@ -13,6 +14,7 @@ from yearbook.plans.extract import extract, land, land_archive
 from yearbook.schemas import API_PAGES
 from yearbook.sources.archive import Archive
 from yearbook.sources.feed import LoggedFeed
+from yearbook.sources.mirror import RawMirror
 
 PRECISE = """{
   "country": {"id": "XX"}, "country": {"id": "AA", "value": "Île \\n  😀"},
@@ -75,6 +77,29 @@ def test_an_import_keeps_every_digit_and_reports_every_file_it_leaves_out(lake,
     assert_rows(lake.archive_problems.read_parquet("path string, problem string"), expected)
 
 
+def test_an_import_completes_a_landed_day_and_doubles_nothing(spark, lake, folder):
+    def figure(indicator: str | None, value: int) -> dict:
+        return {"indicator": {"id": indicator}, "value": value}
+
+    first, second = date(2024, 3, 1), date(2024, 3, 2)
+    lines = [(first, json.dumps(figure(name, 1))) for name in ("GDP", "OWN", None)]
+    lake.raw.land(frame(spark, "ingest_date date, record string", lines))
+    mirror = RawMirror(folder / "mirror", lake.raw)
+    assert mirror.read().count() == 3
+    archived = json.dumps([figure(name, 2) for name in ("GDP", "POP", None)])
+    for day in ("01", "02"):
+        write_snapshot(folder / "archive", day, archived)
+
+    expected = [(first, "GDP", "1"), (first, "OWN", "1"), (first, None, "1"), (first, "POP", "2")]
+    expected += [(second, "GDP", "2"), (second, "POP", "2"), (second, None, "2")]
+    for reported in ([first], [first, first, second]):
+        land_archive(lake, Archive(folder / "archive"))
+        for layer in (lake.raw, mirror):
+            assert_rows(layer.read().select("ingest_date", "indicator.id", "value"), expected)
+        problems = lake.archive_problems.read_parquet("ingest_date date, problem string")
+        assert_rows(problems, [(day, "already_landed") for day in reported])
+
+
 def test_a_file_above_128_mib_gives_all_its_records(folder):
     record = json.dumps({"value": 2, "footnote": "x" * 10_000})
     content = f"[{','.join([record] * 13_500)}]"

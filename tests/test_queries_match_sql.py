@@ -35,6 +35,7 @@ EXACT = {
     ingest.land_raw_snapshots: ingest_sql.LANDED_SNAPSHOT_SIZES,
     ingest.read_snapshot_files: ingest_sql.ARCHIVED_RECORDS,
     ingest.import_archive: ingest_sql.IMPORTED_SNAPSHOT_SIZES,
+    ingest.import_overlap: ingest_sql.COMPLETED_SNAPSHOT_SIZES,
     ingest.snapshot_file_audit: ingest_sql.FILE_AUDIT,
     ingest.snapshot_schema_drift: ingest_sql.FIELD_USAGE,
     layers.clean_observations: layers_sql.CLEANED_OBSERVATIONS,

@@ -90,7 +90,7 @@ def _land(lake: Lake, args: argparse.Namespace) -> None:
 
 
 def _import(lake: Lake, args: argparse.Namespace) -> None:
-    """Land the days of an archive of data.json files in the raw layer."""
+    """Add to the raw layer the extracts that only an archive of data.json files holds."""
     extract.land_archive(lake, Archive(Folder(lake.spark, args.archive)))
 
 

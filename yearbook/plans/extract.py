@@ -6,14 +6,15 @@ import logging
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from yearbook.functions.dates import as_day
+from yearbook.functions.documents import core_fields
 from yearbook.operators import pages, snapshots
 from yearbook.operators.cleaning import with_keys
-from yearbook.runtime import observed, pin
-from yearbook.sources.archive import Archive
+from yearbook.runtime import broadcast_if_small, observed, pin
+from yearbook.sources.archive import Archive, report_problems
 from yearbook.sources.feed import PageSource
 from yearbook.sources.lake import Lake
 
@@ -89,10 +90,33 @@ def land(lake: Lake, run_date: date | str) -> list[date]:
 
 
 def land_archive(lake: Lake, archive: Archive) -> None:
-    """Make the readable files of each archived day that day's raw snapshot, with all fields.
+    """Carry the records of an archive's readable files over into the raw layer, with all fields.
 
-    This carries an older history over, so that the daily transform reads one layer. Files that
-    are unreadable, or in folders that name no real date, are listed in ``lake.archive_problems``.
+    Nothing that is landed is lost or doubled. An indicator's records of one day are one full
+    extract, so a day that both hold gains only the indicators that it lacks, and importing again
+    changes nothing. ``lake.archive_problems`` lists the files of which anything was left out, as
+    ``unreadable``, ``undated`` or ``already_landed``.
     """
     dated = with_keys(archive.scan(lake.archive_problems).parsed, "ingest_date")
-    lake.raw.land(snapshots.each_record(dated))
+    records = snapshots.each_record(dated)
+    days = records.agg(F.collect_set("ingest_date")).first()[0]
+    shared = sorted(lake.raw.landings().keys() & days)
+    is_shared = F.col("ingest_date").isin(shared)
+    if shared:
+        _add_missing_extracts(lake, records.where(is_shared), lake.raw.read().where(is_shared))
+    lake.raw.land(records.where(~is_shared))
+
+
+def _add_missing_extracts(lake: Lake, archived: DataFrame, landed: DataFrame) -> None:
+    """As fields of a struct, missing ids are equal, so they are one indicator like any other."""
+
+    def extract_of(indicator: Column) -> Column:
+        return F.struct("ingest_date", indicator["id"].alias("indicator_id")).alias("extract")
+
+    held = broadcast_if_small(landed.select(extract_of(F.col("indicator"))).distinct())
+    records = archived.select("*", extract_of(core_fields(F.col("record"))["indicator"]))
+    files = records.join(held, "extract", "left_semi").select("path", "ingest_date").distinct()
+    problems = files.withColumn("problem", F.lit("already_landed"))
+    if count := report_problems(problems, lake.archive_problems):
+        log.warning("%d files hold extracts that are landed, see %s", count, lake.archive_problems)
+    lake.raw.add(records.join(held, "extract", "left_anti"))

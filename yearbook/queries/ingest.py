@@ -10,6 +10,7 @@ from yearbook.operators import cleaning, pages, profiling, snapshots
 from yearbook.plans.extract import extract, land, land_archive
 from yearbook.queries.sandbox import RUN_DATE, open_archive, open_lake
 from yearbook.runtime import pin
+from yearbook.schemas import OVERLAP_FILES
 from yearbook.sources.feed import LoggedFeed
 from yearbook.sources.layers import RawLayer
 from yearbook.sources.tables import read_files, read_responses
@@ -67,6 +68,16 @@ def import_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.snapshot_sizes(lake.raw.read())
 
 
+def import_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Record counts per day and indicator after ``overlap_files`` joined the landed snapshots.
+
+    Where both hold an indicator's extract of a day, the landed one stays, so none counts twice.
+    """
+    lake = open_lake(spark, data_dir, raw=True)
+    land_archive(lake, open_archive(spark, data_dir, OVERLAP_FILES))
+    return profiling.snapshot_sizes(lake.raw.read())
+
+
 def snapshot_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per archived file: ok, empty, unreadable or ignored, with its day and size.
 

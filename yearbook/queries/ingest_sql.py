@@ -50,6 +50,23 @@ SELECT ingest_date, indicator_id, strftime(ingest_date, 'year=%Y/month=%m/day=%d
 FROM archived WHERE ingest_date IS NOT NULL GROUP BY ALL
 """
 
+COMPLETED_SNAPSHOT_SIZES = f"""
+WITH snapshot_files AS (SELECT * FROM overlap_files), {ARCHIVE},
+landed AS (SELECT ingest_date, indicator.id AS indicator_id, footnote FROM raw_observations),
+completed AS (
+    SELECT * FROM landed
+    UNION ALL
+    SELECT ingest_date, indicator_id, record ->> '$.footnote'
+    FROM archived ANTI JOIN landed
+      ON archived.ingest_date = landed.ingest_date
+     AND archived.indicator_id IS NOT DISTINCT FROM landed.indicator_id
+    WHERE ingest_date IS NOT NULL
+)
+SELECT ingest_date, indicator_id, strftime(ingest_date, 'year=%Y/month=%m/day=%d') AS folder,
+       count(*) AS record_count, count(footnote) AS footnote_count
+FROM completed GROUP BY ALL
+"""
+
 FILE_AUDIT = f"""
 WITH {ARCHIVE}
 SELECT path,

@@ -13,7 +13,7 @@ from yearbook.operators.constraints import Rejected
 from yearbook.operators.star import facts_with_attributes
 from yearbook.plans.load import LOAD_CLOCK
 from yearbook.runtime import concurrently, scratch_folder
-from yearbook.schemas import RAW_OBSERVATIONS, SNAPSHOT_FILES, STAGING
+from yearbook.schemas import RAW_OBSERVATIONS, SNAPSHOT_FILES, STAGING, Table
 from yearbook.sources.archive import Archive, RestoredArchive
 from yearbook.sources.lake import Lake
 from yearbook.sources.tables import read_table, star_paths
@@ -46,9 +46,9 @@ def open_lake(
     return lake
 
 
-def open_archive(spark: SparkSession, data_dir: str) -> Archive:
-    """The data folder's ``snapshot_files`` as real files in their dated folders."""
-    files = read_table(spark, data_dir, SNAPSHOT_FILES)
+def open_archive(spark: SparkSession, data_dir: str, table: Table = SNAPSHOT_FILES) -> Archive:
+    """The data folder's ``table`` of archived files as real files in their dated folders."""
+    files = read_table(spark, data_dir, table)
     return RestoredArchive.unpack(files, scratch_folder(spark, "files"))
 
 

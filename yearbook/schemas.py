@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -91,6 +91,9 @@ SNAPSHOT_FILES = Table(
     "snapshot_files", {"path": "string", "modified_at": "timestamp_ntz", "content": "string"}
 )
 
+# Later files of the archive, from days on which snapshots were already being landed.
+OVERLAP_FILES = replace(SNAPSHOT_FILES, name="overlap_files")
+
 COUNTRY_PROFILES = Table(
     "country_profiles",
     {"country_key": "string", "published_on": "date", "region": "string", "income_level": "string"},

@@ -81,8 +81,7 @@ class Archive:
         if any(counts):
             log.warning("%d snapshot files are unreadable and %d are undated", *counts)
         if any(counts) and report:
-            found = scan.problems.withColumn("found_at", F.current_timestamp())
-            found.write.mode("append").parquet(report.uri)
+            report_problems(scan.problems, report)
             log.warning("they are listed in %s", report)
         return scan
 
@@ -137,6 +136,13 @@ class RestoredArchive(Archive):
         return F.url_decode(F.translate(stored, "~", "%"))
 
 
+def report_problems(problems: DataFrame, report: Folder) -> int:
+    """Append files' ``path``, ``ingest_date`` and ``problem`` with the time, and count them."""
+    found, seen = observed(problems.withColumn("found_at", F.current_timestamp()), n=F.count("*"))
+    found.write.mode("append").parquet(report.uri)
+    return seen.get["n"]
+
+
 # What a stored name may not hold: a start that hides a file or leaves the root, a slash that makes
 # an empty folder name, and any character with a meaning in URIs or patterns.
 _UNSAFE = re.compile(r"(?:\A|(?<=/))[._/]|/\Z|[^\w./=-]", re.ASCII)

@@ -108,13 +108,18 @@ class RawLayer:
         dated = lines.withColumns(day_parts(F.col("ingest_date"))).drop("ingest_date")
         replace_partitions(dated, *DAY_FOLDERS).text(self.root.uri, self.compression)
 
+    def add(self, records: DataFrame) -> None:
+        """Add ``records``, as ``land`` takes them, to their days. No landed file is touched."""
+        dated = records.withColumns(day_parts(F.col("ingest_date"))).select("record", *DAY_FOLDERS)
+        dated.write.mode("append").partitionBy(*DAY_FOLDERS).text(self.root.uri, self.compression)
+
     def land_rows(self, rows: DataFrame) -> None:
         """Land typed rows: all their columns but ``ingest_date`` become the record."""
         fields = F.struct(*(name for name in rows.columns if name != "ingest_date"))
         self.land(rows.withColumn("record", F.to_json(fields, {"ignoreNullFields": "false"})))
 
     def landings(self) -> dict[date, str]:
-        """Each day with a label that changes whenever the day is landed again.
+        """Each day with a label that changes whenever the day is landed again or added to.
 
         Spark puts the id of a write into all its file names, so one name stands for them all.
         """
@@ -124,7 +129,10 @@ class RawLayer:
             for month, days in months.partitions("month").items()
             for day, folder in days.partitions("day").items()
         }
-        return {day: f"{day}/{folder.first_match('part-*')}" for day, folder in folders.items()}
+        return {
+            day: f"{day}/{folder.first_match('part-*')}/{folder.size_bytes()}"
+            for day, folder in folders.items()
+        }
 
     def read(self, reader: Reader | None = None) -> DataFrame:
         """All snapshots. A filter on ``ingest_date`` skips the folders of other days.
