@@ -54,11 +54,11 @@ class Folder:
         prefix = f"{column}="
         return {n.removeprefix(prefix): self / n for n in self.names() if n.startswith(prefix)}
 
-    def first_match(self, pattern: str) -> str | None:
-        """The least name that matches a glob pattern, without fetching the others."""
+    def listing_label(self, pattern: str) -> str | None:
+        """The least name that matches a glob pattern and how many do, fetching no other name."""
         system, path = self._resolve(pattern)
         entries = system.globStatus(path)
-        return entries[0].getPath().getName() if entries else None
+        return f"{entries[0].getPath().getName()}/{len(entries)}" if entries else None
 
     def temporary_child(self, name: str) -> Folder:
         """Make a new folder that is removed when the application ends."""

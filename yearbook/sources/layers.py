@@ -129,10 +129,7 @@ class RawLayer:
             for month, days in months.partitions("month").items()
             for day, folder in days.partitions("day").items()
         }
-        return {
-            day: f"{day}/{folder.first_match('part-*')}/{folder.size_bytes()}"
-            for day, folder in folders.items()
-        }
+        return {day: f"{day}/{folder.listing_label('part-*')}" for day, folder in folders.items()}
 
     def read(self, reader: Reader | None = None) -> DataFrame:
         """All snapshots. A filter on ``ingest_date`` skips the folders of other days.
