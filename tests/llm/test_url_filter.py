@@ -61,6 +61,33 @@ def test_distrust_reaches_linkers_unless_trust_outweighs_it(spark):
     assert_rows(blocked.select("host"), [("scam.test",), ("farm.test",), ("feeder.test",)])
 
 
+def test_unlinked_seeds_change_no_verdict_or_score(spark):
+    rows = [
+        page(1, "library.test", "news.test"),
+        page(2, "news.test", "farm.test", "weather.test", "sport.test"),
+        page(3, "farm.test", "scam.test"),
+        page(4, "feeder.test", "farm.test"),
+    ]
+    seeds = [("library.test", "allow"), ("scam.test", "block")]
+    unlinked = [(f"{walk}{n}.test", walk) for walk in ("allow", "block") for n in range(3000)]
+    few, many = (
+        judge_urls(frame(spark, PAGES, rows), [], frame(spark, SEEDS, given))
+        for given in (seeds, seeds + unlinked)
+    )
+    assert_rows(many.where("verdict = 'block'").select("host"), [("farm.test",), ("feeder.test",)])
+    assert_rows(many, rows_of(few))
+
+
+@pytest.mark.parametrize("min_distrust", [1e-8, 0.0])
+def test_a_low_threshold_is_reached_by_faint_distrust(spark, min_distrust):
+    rows = [page(0, f"{hop}-{n}.test", f"{hop - 1}-0.test") for hop in (1, 2, 3) for n in range(99)]
+    rows += [page(0, "near.test", "3-0.test"), page(1, "far.test", "near.test")]
+    seeds = frame(spark, SEEDS, [("0-0.test", "block")])
+    result = judge_urls(frame(spark, PAGES, rows), [], seeds, min_distrust)
+    far = result.where("page_id = 1").first()
+    assert (far["verdict"], far["distrust"]) == ("block", pytest.approx(0.15 * 0.85**5 / 99**3))
+
+
 def test_scores_solve_the_pagerank_equations(spark):
     rng = random.Random(0)
     edges = {tuple(rng.sample(range(25), 2)) for _ in range(60)} | {(n, 0) for n in range(1, 12)}

@@ -8,6 +8,7 @@ passes a threshold and outweighs its trust.
 from __future__ import annotations
 
 import re
+import sys
 from collections.abc import Sequence
 from dataclasses import dataclass
 from string import ascii_lowercase, ascii_uppercase
@@ -24,6 +25,8 @@ ALLOW, BLOCK = "allow", "block"
 
 _HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
 _LINKED_HOST = r"""(?i)<a\s(?:[^<>]*?\s)?href\s*=\s*["']?(?:https?:)?//([^/?#\s"'<>]+)"""
+# What all scores together may fall short by, as a share of the distrust that blocks one host.
+_SCORE_ERROR = 1e-3
 
 
 @dataclass(frozen=True)
@@ -50,7 +53,8 @@ def judge_urls(
     has an empty host and path and is allowed, as is a host that no seed reaches. Null HTML has no
     links.
     """
-    scores = broadcast_if_small(host_scores(host_links(pages), seeds))
+    tolerance = max(_SCORE_ERROR * min_distrust, sys.float_info.epsilon)
+    scores = broadcast_if_small(host_scores(host_links(pages), seeds, tolerance=tolerance))
     scored = apply_rules(pages, rules).join(scores, "host", "left")
     scored = scored.fillna(0.0, ["trust", "distrust"])
     suspect = (F.col("distrust") >= min_distrust) & (F.col("distrust") > F.col("trust"))
@@ -103,15 +107,16 @@ def host_scores(
 
     Each seed releases one unit, so scores do not shrink as the graph grows. A host keeps
     ``1 - damping`` of what arrives and divides the rest among its neighbours. Both walks advance
-    in the same join, until less than ``tolerance`` of each one's mass is still under way.
+    in the same join, until each has at most ``tolerance`` units under way. A walk's scores then
+    lack less than ``tolerance`` in all, however many seeds there are.
     """
     if not (0 <= damping < 1 and tolerance > 0):
         raise ValueError("the damping must be at least 0 and below 1, and the tolerance positive")
     steps = stored(_steps(stored(links, "host-links")), "host-steps")
     wave = seeds.select("verdict", "host").dropna().distinct().withColumn("mass", F.lit(1.0))
-    wave, released = _measured(wave)
-    waves, under_way = [wave], released
-    while any(under_way[walk] > tolerance * released[walk] for walk in released):
+    wave, under_way = _measured(wave)
+    waves = [wave]
+    while max(under_way.values()) > tolerance:
         moved = wave.join(steps, ["verdict", "host"]).groupBy("verdict", "neighbour")
         arrived = moved.agg(F.sum(F.col("mass") * F.col("share") * damping).alias("mass"))
         wave, under_way = _measured(arrived.withColumnRenamed("neighbour", "host"))
