@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import base64
 import hashlib
 import random
 import re
@@ -32,6 +33,15 @@ def found_in(spark, texts: list[str], **options) -> list[list[tuple[str, str]]]:
     ]
 
 
+def made_up_keys(*sizes: int) -> list[str]:
+    rng = random.Random(1)
+    return ["".join(rng.choices(ascii_letters + digits, k=size)) for size in sizes]
+
+
+def novel(tokens: list[str]) -> list[tuple[str, str]]:
+    return [("novel", token) for token in tokens]
+
+
 def test_patterns_and_their_least_lengths(spark):
     access, digest = "AKIA" + "TEST" * 4, "0a" * 12
     texts = [
@@ -58,6 +68,66 @@ def test_random_strings_are_novel_only_in_a_sensitive_context(spark):
     assert not any(found_in(spark, [f"the key\nimage id {key}" for key in keys]))
 
 
+def test_the_whole_line_is_context(spark):
+    keys = made_up_keys(*[40] * 30)
+    texts = [
+        "keys " + ", ".join(keys),
+        "the password " + "and so on " * 500 + " or ".join(keys),
+        " ".join(keys) + " # old credentials",
+    ]
+    assert found_in(spark, texts) == [novel(keys)] * len(texts)
+
+
+def test_every_part_of_a_web_token_is_found(spark):
+    # The claims and the signature are made up for the test.
+    claims = b'{"alg":"HS256","typ":"JWT"}', b'{"sub":"4711","name":"Nobody","iat":1700000000}'
+    parts = [base64.urlsafe_b64encode(part).decode().rstrip("=") for part in claims]
+    parts += made_up_keys(43)
+    texts = [f"Authorization: Bearer{gap}{'.'.join(parts)}" for gap in (" ", "\n")]
+    assert found_in(spark, texts) == [novel(parts)] * len(texts)
+
+
+def test_every_line_of_a_key_block_is_found(spark):
+    # The blocks are made up for the test: random letters in the layout of a PEM file.
+    *body, other = made_up_keys(*[64] * 25, 12, 40)
+    begin, end = "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----"
+    texts = [
+        "\n".join([begin, *body, end, f"image id {other}"]),
+        "\r\n".join([begin, "Proc-Type: 4,ENCRYPTED", "Comment: made up", "", *body, end]),
+        "\n".join(f"log line: {line}" for line in [begin, *body, end]),
+        "\n".join([begin, *body[:-1]]),
+    ]
+    assert found_in(spark, texts, identifiers=[]) == [novel(body)] * 3 + [novel(body[:-1])]
+
+
+def test_context_goes_on_through_values_on_later_lines(spark):
+    *keys, other = made_up_keys(40, 40, 40, 40)
+    layouts = [
+        "my passwords\n\n{}\n{}\n{}",
+        "keys:\n- {}\n- none\n# no longer used\n- {}\n- {}",
+        "keys:\nfirst one {}\nsecond one {}\nthird one {}",
+        'keys = [\n  "{}",\n  # no longer used\n  b"{}",\n  "{}",\n]',
+        "credentials:\n  live:\n    user: me\n    value: {}\n  test: {}\n  old: {}\nname: shop",
+        "cookie {}\r\n{}\r\n{}",
+        'name = "API_KEY"\nvalue = "{}"\nold = "{}"\nolder = "{}"',
+    ]
+    texts = [f"{layout.format(*keys)}\nsee the picture\n{other}" for layout in layouts]
+    loop = f"for key in table:\n    count += 1\n    show('{other}')"
+    assert found_in(spark, [*texts, loop]) == [novel(keys)] * len(texts) + [[]]
+
+
+def test_sensitive_words_inside_long_tokens(spark):
+    key, *data = made_up_keys(32, 38, 35, 76, 76)
+    by_chance = f"{data[0]}key{data[1]}"
+    texts = [
+        f"send secret_{key}",
+        f"jukeboxWaltzNymphKey = '{key}'",
+        f"<img src='data:image/png;base64,{by_chance}'>",
+        "\n".join([by_chance, *data[2:]]),
+    ]
+    assert found_in(spark, texts) == [novel([f"secret_{key}"]), novel([key]), [], []]
+
+
 def test_names_and_placeholders_are_explained(spark):
     texts = [
         "Authorization: Bearer YOUR_API_KEY_HERE",

@@ -1,13 +1,15 @@
 """Finding credentials: by fixed patterns, and by how badly a string compresses in its context.
 
 Patterns know only a few formats. So every long token on a line that speaks of keys or passwords
-is also a candidate. Zstandard, primed with the corpus's common identifiers, compresses the code
-around the candidate once with it and once without. A name or placeholder adds few bytes, because
-the dictionary or the surroundings explain it. A random string adds nearly all of its own.
+is also a candidate, as is one on the lines that continue it, or in a key block. Zstandard, primed
+with the corpus's common identifiers, compresses the code around the candidate once with it and once
+without. A name or placeholder adds few bytes, because the dictionary or the surroundings explain
+it. A random string adds nearly all of its own.
 """
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Iterator, Sequence
 
@@ -36,7 +38,17 @@ _SENSITIVE = re.compile(
     "|session|signature|token",
     re.ASCII | re.IGNORECASE,
 )
-_SENSITIVE_REACH = 60
+_ENCODED = re.compile("[A-Za-z0-9+/]{60,}")
+_SPELLED = re.compile(r"\b(?:[A-Z]?[a-z]{2,}+[0-9]?|[A-Z]{3,}+)++\b")
+_ASSIGNED_NAME = re.compile(r"""[A-Za-z_-]++["']?(?:\s*[:(]|\s+=|=["'\w$])""")
+_LABEL = re.compile(r"""\b[^\W\d_]\w*+["']?[\s:=(]""")
+_CODE_BLOCK = re.compile(r"(?:async|class|def|elif|except|for|function|if|while|with)[ (]")
+_OPENERS = tuple(":=([{\\")
+_COMMENTS = ("#", "//")
+_KEY_BLOCK = re.compile(r"-----BEGIN (?=[A-Z0-9 ]*KEY)[A-Z0-9 ]++-----((?s:(?!-----).)*+)-----END")
+_KEY_PIECE = re.compile(
+    _CANDIDATE.pattern + r"""|(?<![\w+/])[A-Za-z0-9+/]++={0,2}(?=["']?\x20*[\r\n]|\\[rn])"""
+)
 _CONTEXT_CHARS = 512
 _IDENTIFIER = r"\b[A-Za-z_]{8,40}+\b"
 
@@ -122,9 +134,64 @@ def _pattern_spans(text: str) -> Iterator[tuple[str, int, int]]:
             yield kind, *match.span()
 
 
-def _sensitive_tokens(text: str) -> Iterator[tuple[int, int]]:
-    """The long tokens that follow a sensitive word closely and on the same line."""
-    for match in _CANDIDATE.finditer(text):
-        lead = text[max(match.start() - _SENSITIVE_REACH, 0) : match.start()]
-        if _SENSITIVE.search(lead.rpartition("\n")[2]):
-            yield match.span()
+def _sensitive_tokens(text: str) -> set[tuple[int, int]]:
+    """The long tokens of sensitive lines, and the pieces of key blocks with their short ends."""
+    if not _CANDIDATE.search(text):
+        return set()
+    tokens = set()
+    for start, end in _sensitive_lines(text):
+        word = _SENSITIVE.search(text, start, end)
+        for token in _CANDIDATE.finditer(text, start, end):
+            # The name that announces a secret is not one itself.
+            announces = word and token.start() <= word.start() < token.end()
+            if not (announces and _ASSIGNED_NAME.match(text, token.start(), end)):
+                tokens.add(token.span())
+    for block in _KEY_BLOCK.finditer(text):
+        if first := _CANDIDATE.search(text, *block.span(1)):
+            pieces = _KEY_PIECE.finditer(text, first.start(), block.end(1))
+            tokens.update(piece.span() for piece in pieces)
+    return tokens
+
+
+def _sensitive_lines(text: str) -> Iterator[tuple[int, int]]:
+    """The lines that hold a sensitive word, and those that continue them, however many.
+
+    A line continues one that is left open, and one that it is indented below unless that heads a
+    block of code. So does a line of values without a label, the next entry of a list, and an
+    assignment after a line that names a secret but gives none. Blanks and comments end nothing.
+    """
+    end, depth = -1, None
+    left_open = in_list = lacks_value = False
+    for line in text.split("\n"):
+        start, end = end + 1, end + 1 + len(line)
+        content = line.strip()
+        speaks = _speaks_of_secrets(content)
+        if not content or (depth is None and not speaks):
+            continue
+        indent, tokens = len(line) - len(line.lstrip()), _CANDIDATE.findall(content)
+        continues = depth is not None and (
+            left_open
+            or indent > depth
+            or not _LABEL.search(content.partition(tokens[0])[0] if tokens else content)
+            or (in_list and bool(tokens))
+            or (lacks_value and (":" in content or "=" in content))
+        )
+        if speaks:
+            own_depth = math.inf if _CODE_BLOCK.match(content) else indent
+            depth = min(depth, own_depth) if continues else own_depth
+        elif content.startswith(_COMMENTS) and not tokens:
+            continue
+        elif not continues:
+            depth = None
+            continue
+        left_open, in_list = content.endswith(_OPENERS), continues and bool(tokens)
+        lacks_value = speaks and all(map(_SENSITIVE.search, tokens))
+        yield start, end
+
+
+def _speaks_of_secrets(line: str) -> bool:
+    """Whether the line has a sensitive word, other than one that encoded data spells by chance."""
+    if not _SENSITIVE.search(line):
+        return False
+    spelled = _ENCODED.sub(lambda run: " ".join(_SPELLED.findall(run[0])), line)
+    return bool(_SENSITIVE.search(spelled))
