@@ -19,7 +19,7 @@ ASSIGNMENT = (
 
 
 def pattern_spans(text: str) -> list[tuple[str, int, int]]:
-    spans = [("assign", *m.span(2)) for m in re.finditer(ASSIGNMENT, text) if len(m[2]) >= 6]
+    spans = [("assign", *m.span()) for m in re.finditer(ASSIGNMENT, text) if len(m[2]) >= 6]
     spans += [("access", *m.span()) for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 20]
     spans += [("hex", *m.span()) for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 24]
     return sorted(spans, key=lambda span: span[1])
@@ -152,6 +152,19 @@ def test_odd_rows(spark):
     assert find_secrets(documents(spark, [])).isEmpty()
 
 
+def test_the_query_reports_an_assignment_from_its_keyword_on(spark, tmp_path):
+    texts = [f"😀 Token = '{'0a' * 12}'", "my_api_key:abcdef passwd=short", None]
+    documents(spark, list(enumerate(texts))).write.parquet(str(tmp_path / "documents.parquet"))
+    expected = [((1, 0, 1), "assign:2:35,hex:11:35"), ((1, 0, 0), "assign:3:17"), ((0, 0, 0), "")]
+    assert_rows(
+        queries.secret_spans(spark, str(tmp_path)),
+        [
+            (doc_id, *counts, hashlib.sha256(listed.encode()).hexdigest(), listed, 0)
+            for doc_id, (counts, listed) in enumerate(expected)
+        ],
+    )
+
+
 def test_the_query_matches_the_plain_patterns(spark, larger_data):
     texts = dict(sample_rows(larger_data))
     result = rows_of(queries.secret_spans(spark, larger_data))

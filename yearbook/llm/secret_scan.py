@@ -63,21 +63,25 @@ _STOCK_IDENTIFIERS = """
 
 
 def find_secrets(
-    docs: DataFrame, identifiers: Sequence[str] | None = None, min_bits: float = 4.5
+    docs: DataFrame,
+    identifiers: Sequence[str] | None = None,
+    min_bits: float = 4.5,
+    whole_assignments: bool = False,
 ) -> DataFrame:
     """Each row's ``doc_id`` and the ``spans`` of its secrets, by start and then in ``KINDS`` order.
 
-    A span is the secret itself, so of an assignment only the value. Offsets count code points, and
-    ends are exclusive. A candidate is ``novel`` if it costs at least ``min_bits`` compressed bits
-    per character and no pattern's span holds it already. The dictionary is ``identifiers``, by
-    default the ``common_identifiers`` of ``docs``.
+    A span is the secret itself, so of an assignment only the value; with ``whole_assignments`` it
+    starts at the keyword. Offsets count code points, and ends are exclusive. A candidate is
+    ``novel`` if it costs at least ``min_bits`` compressed bits per character and no pattern's span
+    holds it already. The dictionary is ``identifiers``, by default the ``common_identifiers`` of
+    ``docs``.
 
     Every row is scanned by itself, so repeated rows and null ids are kept. A null or empty text
     has no spans.
     """
     names = common_identifiers(docs) if identifiers is None else identifiers
     primer = " ".join([*names, *_STOCK_IDENTIFIERS]).encode()
-    scan = per_chunk(lambda: _Scanner(primer, min_bits).scan, SPANS)
+    scan = per_chunk(lambda: _Scanner(primer, min_bits, whole_assignments).scan, SPANS)
     return docs.select("doc_id", scan(corpus.text()).alias("spans"))
 
 
@@ -95,16 +99,17 @@ def common_identifiers(docs: DataFrame, count: int = 4000) -> list[str]:
 
 
 class _Scanner:
-    def __init__(self, primer: bytes, min_bits: float) -> None:
+    def __init__(self, primer: bytes, min_bits: float, whole_assignments: bool) -> None:
         dictionary = zstandard.ZstdCompressionDict(primer, zstandard.DICT_TYPE_RAWCONTENT)
         self.compressor = zstandard.ZstdCompressor(19, dictionary, write_content_size=False)
         self.min_bits = min_bits
+        self.whole_assignments = whole_assignments
 
     def scan(self, texts: pa.Array) -> list[list[tuple[str, int, int]]]:
         return [self._spans(text) for text in values(texts)]
 
     def _spans(self, text: str) -> list[tuple[str, int, int]]:
-        spans = list(_pattern_spans(text))
+        spans = list(_pattern_spans(text, self.whole_assignments))
         known = bytearray(len(text))
         for _, start, end in spans:
             known[start:end] = b"\1" * (end - start)
@@ -125,10 +130,10 @@ class _Scanner:
         return len(self.compressor.compress(text.encode()))
 
 
-def _pattern_spans(text: str) -> Iterator[tuple[str, int, int]]:
+def _pattern_spans(text: str, whole_assignments: bool) -> Iterator[tuple[str, int, int]]:
     for match in _ASSIGNMENT.finditer(text):
         if len(match[2]) >= _SHORTEST_ASSIGNED:
-            yield "assign", *match.span(2)
+            yield "assign", *match.span(0 if whole_assignments else 2)
     for kind, pattern in (("access", _ACCESS_KEY), ("hex", _HEX)):
         for match in pattern.finditer(text):
             yield kind, *match.span()
