@@ -1,5 +1,6 @@
 """Reading JSON strictly and keeping it intact. All documents, damaged ones too, are made up."""
 
+import gzip
 import json
 import math
 from datetime import date
@@ -29,7 +30,8 @@ def write_snapshot(folder, day: str, content: str) -> None:
 
 
 def landed(lake) -> list[dict]:
-    lines = (path.read_text().split("\n") for path in Path(lake.raw.root.uri).rglob("part-*"))
+    files = Path(lake.raw.root.uri).rglob("part-*")
+    lines = (gzip.decompress(path.read_bytes()).decode().split("\n") for path in files)
     return [json.loads(line, parse_float=Decimal) for part in lines for line in part if line]
 
 

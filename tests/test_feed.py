@@ -1,5 +1,6 @@
 """The live feed, with made-up fetchers in place of a network."""
 
+import gzip
 import io
 import json
 from datetime import date
@@ -63,7 +64,8 @@ def test_a_rerun_replaces_the_day_and_unknown_fields_reach_the_raw_layer(lake, t
 
     assert read_audit(lake, DAY).first().accepted_attempt == 2
     files = Path(lake.raw.root.uri, "year=2025/month=01/day=08").glob("part-*")
-    landed = [json.loads(line) for path in files for line in path.read_text().splitlines() if line]
+    texts = (gzip.decompress(path.read_bytes()).decode() for path in files)
+    landed = [json.loads(line) for text in texts for line in text.splitlines() if line]
     expected = [page_record("LONG", page) for page in (1, 2, 3)]
     assert sorted(landed, key=lambda item: item["date"]) == expected
 

@@ -20,6 +20,7 @@ from yearbook.sources.archive import Archive
 from yearbook.sources.feed import HttpPages, LiveFeed, LoggedFeed, PageSource
 from yearbook.sources.folder import Folder
 from yearbook.sources.lake import Lake
+from yearbook.sources.layers import JSON_COMPRESSION
 from yearbook.sources.staging import JdbcStaging
 from yearbook.sources.tables import BATCH_BYTES, star_paths, stream_table
 from yearbook.streaming.control import await_all
@@ -216,7 +217,9 @@ def _parser() -> argparse.ArgumentParser:
         own.add_argument("--root", required=True, help="URI of the lake")
         own.add_argument("--conf", type=_setting, action="append", default=[], metavar="NAME=VALUE")
         own.add_argument("--jdbc-staging", action="store_true", help="stage in the SQL database")
-        own.add_argument("--raw-compression", default="none", help="codec for new raw snapshots")
+        own.add_argument(
+            "--raw-compression", default=JSON_COMPRESSION, help="codec for new snapshots, or none"
+        )
         return own
 
     day, fetch, land, clean, staged, replay = map(
