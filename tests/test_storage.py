@@ -43,3 +43,9 @@ def test_plain_and_compressed_days_are_read_together(spark, lake):
     lake.raw.land_rows(frame(spark, RAW_OBSERVATIONS, later))
     assert {path.suffix for path in Path(lake.raw.root.uri).rglob("part-*")} == {".txt", ".gz"}
     assert_rows(lake.raw.read(), RAW + later)
+
+
+def test_merging_codes_works_from_compressed_snapshots(session, data, tmp_path):
+    merged = jobs.merge_country_codes(session, data).select("country_key", "source_key")
+    assert_rows(merged, [(code, code) for code, _ in CELLS])
+    assert stored_share(tmp_path, "raw") < 0.2

@@ -103,6 +103,17 @@ def merged_facts(facts: DataFrame, ranks: DataFrame) -> DataFrame:
     return best.select("fact.*").unionByName(facts.join(ranks, "country_key", "left_anti"))
 
 
+def with_source_keys(facts: DataFrame, before: DataFrame, countries: DataFrame) -> DataFrame:
+    """Give merged facts the code that each had ``before``, as ``source_key``.
+
+    Only a fact whose code has left the merged ``countries`` has moved, so no other is looked up.
+    """
+    moved = before.join(countries, "country_key", "left_anti")
+    sources = moved.select(FACT.key, F.col("country_key").alias("source_key"))
+    traced = facts.join(sources, FACT.key, "left")
+    return traced.withColumn("source_key", F.coalesce("source_key", "country_key"))
+
+
 def _usable(attribute: str) -> Column:
     """A classification without its padding, or null if it is undated, blank or too long."""
     value = F.trim(attribute)
