@@ -49,3 +49,9 @@ def test_merging_codes_works_from_compressed_snapshots(session, data, tmp_path):
     merged = jobs.merge_country_codes(session, data).select("country_key", "source_key")
     assert_rows(merged, [(code, code) for code, _ in CELLS])
     assert stored_share(tmp_path, "raw") < 0.2
+
+
+def test_the_transform_works_from_compressed_snapshots(session, data, tmp_path):
+    facts = jobs.transform_job(session, data).select("country_key", "time_key", "gdp_usd")
+    assert_rows(facts, [(code, int(year), 1.5) for code, year in CELLS])
+    assert stored_share(tmp_path, "raw") < 0.2
