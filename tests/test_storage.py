@@ -55,3 +55,9 @@ def test_the_transform_works_from_compressed_snapshots(session, data, tmp_path):
     facts = jobs.transform_job(session, data).select("country_key", "time_key", "gdp_usd")
     assert_rows(facts, [(code, int(year), 1.5) for code, year in CELLS])
     assert stored_share(tmp_path, "raw") < 0.2
+
+
+def test_a_fetched_day_is_landed_compressed(session, data, tmp_path):
+    sizes = ingest.land_raw_snapshots(session, data).select("ingest_date", "record_count")
+    assert_rows(sizes, [(LANDED, len(CELLS)), (FETCHED, len(CELLS))])
+    assert stored_share(tmp_path, "extracts") < 0.2 and stored_share(tmp_path, "raw") < 0.2
