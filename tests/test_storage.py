@@ -61,3 +61,9 @@ def test_a_fetched_day_is_landed_compressed(session, data, tmp_path):
     sizes = ingest.land_raw_snapshots(session, data).select("ingest_date", "record_count")
     assert_rows(sizes, [(LANDED, len(CELLS)), (FETCHED, len(CELLS))])
     assert stored_share(tmp_path, "extracts") < 0.2 and stored_share(tmp_path, "raw") < 0.2
+
+
+def test_undeclared_fields_are_read_from_compressed_snapshots(session, data, tmp_path):
+    fields = ingest.read_undeclared_fields(session, data).select("field_path", "boolean_value")
+    assert_rows(fields, [("audited", True)] * len(CELLS))
+    assert stored_share(tmp_path, "raw") < 0.2
