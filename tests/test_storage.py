@@ -67,3 +67,8 @@ def test_undeclared_fields_are_read_from_compressed_snapshots(session, data, tmp
     fields = ingest.read_undeclared_fields(session, data).select("field_path", "boolean_value")
     assert_rows(fields, [("audited", True)] * len(CELLS))
     assert stored_share(tmp_path, "raw") < 0.2
+
+
+def test_every_field_comes_back_from_compressed_snapshots(session, data, tmp_path):
+    assert_rows(steps.landed_records(session, data), RAW)
+    assert stored_share(tmp_path, "raw") < 0.2
