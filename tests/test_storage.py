@@ -72,3 +72,9 @@ def test_undeclared_fields_are_read_from_compressed_snapshots(session, data, tmp
 def test_every_field_comes_back_from_compressed_snapshots(session, data, tmp_path):
     assert_rows(steps.landed_records(session, data), RAW)
     assert stored_share(tmp_path, "raw") < 0.2
+
+
+def test_an_import_adds_compressed_files_to_a_landed_day(session, data, tmp_path):
+    sizes = ingest.import_overlap(session, data).select("indicator_id", "record_count")
+    assert_rows(sizes, [("GDP", len(CELLS)), ("POP", len(CELLS))])
+    assert stored_share(tmp_path, "raw") < 0.2
