@@ -6,6 +6,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from tests.support import assert_rows
 from yearbook import runtime
 from yearbook.operators import merge, pages, revisions, star
 from yearbook.queries import ingest, layers, quality, reports
@@ -99,6 +100,24 @@ def test_a_snapshot_that_holds_most_rows_is_split_in_the_join(large_scale):
         assert "skew=true" in final_plan(report(observations))
 
 
+def test_revisions_are_grouped_in_tasks_that_multiply_with_the_rows(large_scale):
+    cores = large_scale.sparkContext.defaultParallelism
+    for tasks in (2 * cores, 6 * cores):
+        observations = large_scale.range(100 * tasks).selectExpr(
+            "string(id DIV 2 % 2) AS indicator_id",
+            "string(id DIV 2) AS country_iso3",
+            "int(id DIV 2 % 7) AS year",
+            "double(2 + id % 2) AS gdp_usd",
+            "date_add(DATE '2025-01-01', int(id % 2)) AS ingest_date",
+        )
+        summary = revisions.summary(observations, rows_per_task=100)
+        plan = final_plan(summary)
+        scan_stage = plan.rpartition("Exchange ")[2]
+        assert f", {tasks}), REPARTITION_BY_NUM" in scan_stage and "Aggregate" not in scan_stage
+        assert shuffles(plan) == 2
+        assert_rows(summary, [(name, 25 * tasks, 25 * tasks, 0, 0.5, 0.5) for name in "01"])
+
+
 def test_a_side_is_broadcast_only_below_the_limit(large_scale):
     facts = large_scale.range(1000)
     side = large_scale.range(100).withColumn("text", F.lit("x" * 100))

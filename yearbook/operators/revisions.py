@@ -4,8 +4,9 @@ A snapshot is everything that one indicator published on one day, so a cell that
 withdrawn. The functions therefore take all observations with their ``ingest_date``, including
 those without a figure or key: such rows still prove that the snapshot exists.
 
-Rows are reduced per cell before any shuffle, and windows only ever span one cell's days. What
-is known about a whole indicator comes in through a join, which Spark can split if it is skewed.
+Except in ``summary``, rows are reduced per cell before any shuffle. Windows only ever span one
+cell's days. What is known about a whole indicator comes in through a join, which Spark can split if
+it is skewed.
 """
 
 from __future__ import annotations
@@ -19,9 +20,11 @@ from pyspark.sql import functions as F
 from yearbook.functions.numbers import is_finite
 from yearbook.operators.cleaning import with_figure, with_keys
 from yearbook.operators.merge import largest_per_key, latest_per_key
+from yearbook.runtime import in_bounded_tasks
 from yearbook.schemas import CELL
 
 SNAPSHOT = ("indicator_id", "ingest_date")
+ROWS_PER_TASK = 1_000_000
 
 
 def cell_figures(observations: DataFrame) -> DataFrame:
@@ -141,9 +144,14 @@ def masked(observations: DataFrame) -> DataFrame:
     return with_keys(explained, "cause")
 
 
-def summary(observations: DataFrame) -> DataFrame:
-    """Per indicator, how often and how far cells moved from first to last finite figure."""
-    finite = snapshot_figures(observations).where(is_finite(F.col("gdp_usd")))
+def summary(observations: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+    """Per indicator, how often and how far cells moved from first to last finite figure.
+
+    Grouping by cell and snapshot in the scan could hold a whole split in memory. So the figures are
+    first dealt out by cell, about ``rows_per_task`` to a task, and grouped twice where they land.
+    """
+    dealt = in_bounded_tasks(cell_figures(observations), observations.count(), rows_per_task, *CELL)
+    finite = snapshot_figures(dealt).where(is_finite(F.col("gdp_usd")))
     cells = finite.groupBy(*CELL).agg(
         F.count("*").alias("snapshots"),
         F.min_by("gdp_usd", "ingest_date").alias("earliest"),
